@@ -1,0 +1,172 @@
+"""Exact top-k search in a factor model, without scoring every track for every user.
+
+A catalog too large for one shelf is sorted by promise: the best score a track could reach, given
+its vector's length and its bias. Every user first visits the most promising shelf, and the k-th
+score found there is a floor for their list. After that they visit only the shelves whose best
+conceivable score reaches that floor. The idea is the length-based pruning of Teflioudi, Gemulla and
+Mykytiuk, "LEMP: Fast Retrieval of Large Entries in a Matrix Product" (2015).
+"""
+
+from collections.abc import Sequence
+from dataclasses import replace
+
+from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import functions as F
+
+from spinrank.functions.columns import TIE_DECIMALS, norm, tie_key
+from spinrank.models.factors import FactorModel
+from spinrank.operators.encoding import TRACK, USER
+from spinrank.operators.metrics import Judgement, truth_sizes
+from spinrank.operators.numbering import number_rows
+from spinrank.operators.pairs import PAIR, users_of
+from spinrank.operators.scoring import TileScorer
+from spinrank.operators.skew import skew_join
+from spinrank.runtime import materialize, task_slots
+from spinrank.sources.records import records_frame
+
+MAX_SHELF_TRACKS = 131_072
+MAX_SHELF_NUMBERS = 8_000_000
+# Shelves are ruled out in tiers that grow geometrically, this many per doubling of the catalog. So
+# even a trillion tracks make fewer than 200 tiers.
+TIERS_PER_DOUBLING = 8
+
+
+def top_tracks(
+    model: FactorModel,
+    k: int,
+    exclude: DataFrame | None = None,
+    decimals: int | None = TIE_DECIMALS,
+) -> DataFrame:
+    """Every user's ``k`` best tracks outside the distinct pairs ``exclude``.
+
+    Returns (user_id, rank, track_id, score). Scores equal to ``decimals`` places go by track id.
+    """
+    return _search(model, TileScorer(k, decimals), _marks(model, exclude))
+
+
+def judge_model(
+    model: FactorModel,
+    truth: DataFrame,
+    k: int,
+    exclude: DataFrame | None = None,
+    groups: Sequence[str] = (),
+    decimals: int | None = TIE_DECIMALS,
+) -> Judgement:
+    """Match the ``top_tracks`` of the users whom the model knows with their held-out pairs."""
+    scorer = TileScorer(k, decimals, wanted_only=True)
+    entries = _search(model.for_users(users_of(truth)), scorer, _marks(model, exclude, truth))
+    hits = truth.join(entries.select(*PAIR, F.col("rank").alias("position")), PAIR)
+    audience = truth_sizes(truth, groups).join(model.users, "user_id", "left_semi")
+    return Judgement(audience, hits, groups, k)
+
+
+def _marks(
+    model: FactorModel, excluded: DataFrame | None, wanted: DataFrame | None = None
+) -> DataFrame:
+    schema = "user_id string, track_id string, wanted boolean"
+    marks = records_frame(model.vectors.sparkSession, [], schema)
+    for pairs, flag in ((excluded, False), (wanted, True)):
+        if pairs is not None:
+            marks = marks.union(pairs.select(*PAIR, F.lit(flag)))
+    return marks
+
+
+def _search(model: FactorModel, scorer: TileScorer, marks: DataFrame) -> DataFrame:
+    if scorer.k < 1:
+        raise ValueError(f"a list must hold at least one track, not {scorer.k}")
+    users, tracks, rank = model.vectors.agg(
+        F.count_if(F.col("kind") == USER),
+        F.count_if(F.col("kind") == TRACK),
+        F.max(F.size("features")),
+    ).first()
+    shelf_size = min(MAX_SHELF_TRACKS, MAX_SHELF_NUMBERS // (rank or 1))
+    if tracks <= shelf_size:
+        return _entries(_visit_one_shelf(model.users, users, model.tracks, marks, scorer))
+    return _search_shelves(model, users, shelf_size, marks, replace(scorer, wanted_only=False))
+
+
+def _entries(lists: DataFrame) -> DataFrame:
+    return lists.select("user_id", F.inline("entries"))
+
+
+def _visit_one_shelf(
+    users: DataFrame, user_count: int, shelf: DataFrame, marks: DataFrame, scorer: TileScorer
+) -> DataFrame:
+    """Send all users to one shelf. It holds at most MAX_SHELF_TRACKS, so its ids are broadcast."""
+    slices = max(task_slots(users.sparkSession), scorer.slices_for(user_count))
+    place = {"first_tile": F.lit(0), "slices": F.lit(slices)}
+    visits = users.withColumn("floor", F.lit(None).cast("double"))
+    marks = marks.join(F.broadcast(shelf.select("track_id")), "track_id", "left_semi")
+    return scorer.lists(*(frame.withColumns(place) for frame in (visits, shelf, marks)), slices)
+
+
+def _search_shelves(
+    model: FactorModel, user_count: int, shelf_size: int, marks: DataFrame, scorer: TileScorer
+) -> DataFrame:
+    users = materialize(model.users.withColumn("norm", norm("features")))
+    tracks = _shelve(model.tracks, users.agg(F.avg("norm")).first()[0] or 0.0, shelf_size)
+    marks = materialize(marks)
+    head, rest = tracks.where(F.col("shelf") == 0), tracks.where(F.col("shelf") > 0)
+
+    head_lists = materialize(_visit_one_shelf(users, user_count, head, marks, scorer))
+    floor = F.get("entries", scorer.k - 1)["score"].alias("floor")
+    users = users.join(head_lists.select("user_id", floor), "user_id")
+    entries = _entries(head_lists.unionByName(_visit_tiers(users, rest, marks, scorer)))
+
+    best_first = [tie_key(F.col("score"), scorer.decimals).desc(), "track_id"]
+    rank = F.row_number().over(Window.partitionBy("user_id").orderBy(*best_first))
+    return entries.withColumn("rank", rank).where(F.col("rank") <= scorer.k)
+
+
+def _shelve(tracks: DataFrame, typical_norm: float, shelf_size: int) -> DataFrame:
+    """Give each track its shelf and tier, by its promise for a user of typical vector length."""
+    promise = F.col("typical_norm") * F.col("norm") + F.col("bias")
+    tracks = tracks.withColumns({"norm": norm("features"), "typical_norm": F.lit(typical_norm)})
+    order = [F.desc("promise"), "track_id"]
+    numbered, _ = number_rows(tracks.withColumn("promise", promise), order, "place")
+    shelved = numbered.withColumn("shelf", F.floor(F.col("place") / shelf_size))
+    return shelved.withColumn("tier", F.floor(TIERS_PER_DOUBLING * F.log2(F.col("shelf") + 1)))
+
+
+def _could_reach_floor(tier: Row) -> Column:
+    """Whether any track of the tier could enter a user's list, by the Cauchy-Schwarz inequality."""
+    surplus = F.col("norm") - tier.typical_norm
+    by_promise = tier.promise + F.greatest(surplus * tier.longest, surplus * tier.shortest)
+    best = F.least(by_promise, F.col("norm") * tier.longest + tier.bias) + F.col("bias")
+    margin = 1e-8 * (1 + F.abs(best))
+    return F.col("floor").isNull() | (best + margin >= F.col("floor"))
+
+
+def _visit_tiers(
+    users: DataFrame, tracks: DataFrame, marks: DataFrame, scorer: TileScorer
+) -> DataFrame:
+    """Send each user, with their floor, to all shelves of the tiers that could reach it."""
+    summaries = tracks.groupBy("tier", "typical_norm").agg(
+        F.min("shelf").alias("first_shelf"),
+        F.max("shelf").alias("last_shelf"),
+        F.min("norm").alias("shortest"),
+        F.max("norm").alias("longest"),
+        F.max("bias").alias("bias"),
+        F.max("promise").alias("promise"),
+    )
+    tiers = {tier.tier: tier for tier in summaries.collect()}
+    reachable = F.array(*[F.when(_could_reach_floor(tier), at) for at, tier in tiers.items()])
+    visitors = materialize(users.withColumn("tier", F.explode(F.array_compact(reachable))))
+
+    layout, tiles = [], 0
+    for at, count in visitors.groupBy("tier").count().collect():
+        tier, slices = tiers[at], scorer.slices_for(count)
+        layout.append(tier.asDict() | {"slices": slices, "tier_start": tiles})
+        tiles += slices * (tier.last_shelf - tier.first_shelf + 1)
+    schema = "tier int, first_shelf int, last_shelf int, slices int, tier_start int"
+    layout = F.broadcast(records_frame(users.sparkSession, layout, schema))
+
+    every_shelf = F.explode(F.sequence("first_shelf", "last_shelf"))
+    marks = skew_join(marks, tracks.select("track_id", "shelf", "tier"), "track_id")
+    frames = [
+        visitors.join(layout, "tier").withColumn("shelf", every_shelf),
+        tracks.join(layout, "tier"),
+        marks.join(layout, "tier"),
+    ]
+    first_tile = F.col("tier_start") + (F.col("shelf") - F.col("first_shelf")) * F.col("slices")
+    return scorer.lists(*(frame.withColumn("first_tile", first_tile) for frame in frames), tiles)

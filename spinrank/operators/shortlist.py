@@ -1,0 +1,155 @@
+"""Approximate top-k search: users of similar taste share a shortlist of candidate tracks.
+
+Users are grouped around centres of taste. The whole catalog is searched once per centre instead of
+once per user, and a user scores only their centre's shortlist. Its length is not guessed but
+measured: it is as long as the exact lists of some probe users require for the wanted recall. The
+exact search serves whoever has heard so much that the shortlist might run out, and everyone if no
+shortlist is good enough.
+"""
+
+import math
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from spinrank.functions.columns import norm, random_key, tie_key
+from spinrank.functions.matrices import to_matrix
+from spinrank.models.factors import FactorModel
+from spinrank.operators.pairs import of_users
+from spinrank.operators.scoring import TileScorer
+from spinrank.operators.search import top_tracks
+from spinrank.operators.skew import skew_join
+from spinrank.runtime import materialize
+from spinrank.sources.records import records_frame
+
+USERS_PER_CENTRE = 400
+MAX_CENTRES = 1_024
+SAMPLED_USERS_PER_CENTRE = 32
+KMEANS_STEPS = 10
+# A centre rates a track as would a user who leans this many standard deviations towards it.
+OPTIMISM = 1.5
+# The longest shortlist worth having, in list lengths.
+MAX_SHORTLIST_FACTOR = 16
+
+
+def some_users(users: DataFrame, count: int, seed: int, purpose: str) -> DataFrame:
+    """A random handful of the rows of ``users``."""
+    return users.orderBy(random_key(seed, purpose, F.col("user_id"))).limit(count)
+
+
+def _nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    return np.argmax(points @ centres.T - 0.5 * (centres**2).sum(axis=1), axis=1)
+
+
+def _find_centres(users: DataFrame, seed: int) -> tuple[np.ndarray, float]:
+    """k-means on a bounded sample. Also returns how far users stray from a centre per dimension."""
+    count = min(MAX_CENTRES, math.ceil(users.count() / USERS_PER_CENTRE))
+    sample = some_users(users, count * SAMPLED_USERS_PER_CENTRE, seed, "centres")
+    points = to_matrix(sample.toArrow()["features"])
+    centres = points[:count].copy()
+    for _ in range(KMEANS_STEPS):
+        nearest = _nearest(points, centres)
+        for centre in np.unique(nearest):
+            centres[centre] = points[nearest == centre].mean(axis=0)
+    return centres, float(np.sqrt(np.mean((points - centres[_nearest(points, centres)]) ** 2)))
+
+
+def _centre_of_user(centres: np.ndarray) -> Column:
+    @F.arrow_udf("int")
+    def centre(features: pa.Array) -> pa.Array:
+        return pa.array(_nearest(to_matrix(features), centres), pa.int32())
+
+    return centre("features")
+
+
+@dataclass(frozen=True)
+class Shortlists:
+    """``tracks`` holds (centre, track_id): ``length`` candidates for each row of ``centres``."""
+
+    centres: np.ndarray
+    tracks: DataFrame
+    length: int
+
+    @classmethod
+    def build(
+        cls, model: FactorModel, exact_lists: DataFrame, k: int, recall: float, seed: int
+    ) -> "Shortlists | None":
+        """The shortest shortlists that hold the share ``recall`` of the probes' ``exact_lists``.
+
+        Returns None if they would be too long to be worth it.
+        """
+        if exact_lists.isEmpty():
+            return None
+        centres, spread = _find_centres(model.users, seed)
+        candidates = materialize(_centre_lists(model, centres, spread, MAX_SHORTLIST_FACTOR * k))
+        probes = model.users.join(exact_lists, "user_id", "left_semi")
+        depths = exact_lists.join(
+            probes.select("user_id", _centre_of_user(centres).alias("centre")), "user_id"
+        ).join(candidates, ["centre", "track_id"], "left")
+        beyond = MAX_SHORTLIST_FACTOR * k + 1
+        needed = depths.agg(F.percentile(F.coalesce("depth", F.lit(beyond)), recall)).first()[0]
+        # The spare places keep ordinary listeners, who have heard a few candidates, on this path.
+        length = max(math.ceil(needed), k + k // 4)
+        if length >= beyond:
+            return None
+        return cls(centres, candidates.where(F.col("depth") <= length).drop("depth"), length)
+
+    def top_tracks(self, model: FactorModel, k: int, exclude: DataFrame) -> DataFrame:
+        """Like the exact ``top_tracks``, with lists as long and scores as exact."""
+        heard = exclude.groupBy("user_id").agg(F.count("*").alias("heard"))
+        may_run_out = F.coalesce(F.col("heard") > self.length - k, F.lit(False))
+        users = materialize(
+            model.users.join(heard, "user_id", "left").withColumns(
+                {"may_run_out": may_run_out, "centre": _centre_of_user(self.centres)}
+            )
+        )
+        heavy, light = users.where("may_run_out"), users.where("NOT may_run_out")
+        exact = top_tracks(FactorModel.of(heavy, model.tracks), k, of_users(exclude, heavy))
+        return self._search(light, model.tracks, TileScorer(k), exclude).unionByName(exact)
+
+    def _search(
+        self, users: DataFrame, tracks: DataFrame, scorer: TileScorer, exclude: DataFrame
+    ) -> DataFrame:
+        layout, tiles = [], 0
+        for centre, count in users.groupBy("centre").count().orderBy("count").collect():
+            layout.append({"centre": centre, "first_tile": tiles, "slices": scorer.slices_for(count)})
+            tiles += scorer.slices_for(count)
+        schema = "centre int, first_tile int, slices int"
+        layout = F.broadcast(records_frame(users.sparkSession, layout, schema))
+
+        visits = users.join(layout, "centre").withColumn("floor", F.lit(None).cast("double"))
+        shelves = self.tracks.join(tracks, "track_id").join(layout, "centre")
+        marks = skew_join(exclude, visits.select("user_id", "first_tile", "slices"), "user_id")
+        lists = scorer.lists(visits, shelves, marks.withColumn("wanted", F.lit(False)), tiles)
+        return lists.select("user_id", F.inline("entries"))
+
+
+def _centre_lists(model: FactorModel, centres: np.ndarray, spread: float, depth: int) -> DataFrame:
+    """(centre, depth, track_id): the exact search with the centres in place of the users.
+
+    One more dimension rewards long track vectors, which gain most when a user strays their way.
+    """
+    records = [
+        {"user_id": str(at), "features": [*centre, OPTIMISM * spread], "bias": 0.0}
+        for at, centre in enumerate(centres)
+    ]
+    schema = "user_id string, features array<double>, bias double"
+    tracks = model.tracks.withColumn("features", F.array_append("features", norm("features")))
+    lists = top_tracks(FactorModel.of(records_frame(tracks.sparkSession, records, schema), tracks), depth)
+    centre = F.col("user_id").cast("int").alias("centre")
+    return lists.select(centre, F.col("rank").alias("depth"), "track_id")
+
+
+def mean_recall(approximate: DataFrame, exact: DataFrame) -> float | None:
+    """The mean share of a list's entries that score at least as high as the exact list's last."""
+    floors = exact.groupBy("user_id").agg(F.min("score").alias("floor"))
+    right = tie_key(F.col("score")) >= tie_key(F.col("floor"))
+    shares = (
+        approximate.join(floors, "user_id")
+        .groupBy("user_id")
+        .agg(F.avg(right.cast("int")).alias("share"))
+    )
+    return shares.agg(F.avg("share")).first()[0]

@@ -1,0 +1,42 @@
+"""Small-file access on whatever file system Spark is configured for."""
+
+from pyspark.sql import SparkSession
+
+
+class Location:
+    """A path on a Hadoop-compatible file system: local disk, HDFS or an object store."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+        self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def exists(self) -> bool:
+        return self._system.exists(self._path)
+
+    def size(self) -> int:
+        """The bytes in this file, or in all files below this folder."""
+        return self._system.getContentSummary(self._path).getLength()
+
+    def read_text(self) -> str:
+        stream = self._system.open(self._path)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def write_text(self, text: str) -> None:
+        """Create the file; fails if it exists."""
+        stream = self._system.create(self._path, False)
+        try:
+            stream.write(bytearray(text.encode()))
+        finally:
+            stream.close()
+
+    def rename_to(self, target: "Location") -> None:
+        """Give the file a name that is not taken yet."""
+        if target.exists() or not self._system.rename(self._path, target._path):
+            raise FileExistsError(f"{target._path.toString()} exists already")
+
+    def remove_on_exit(self) -> None:
+        """Have a scratch folder made by this application removed when the application ends."""
+        self._system.deleteOnExit(self._path)

@@ -1,8 +1,4 @@
-"""Moving columns of equally long vectors between Arrow and NumPy inside a task.
-
-A vector is either an array column or a binary column of packed doubles. The packed form crosses a
-shuffle as one memory copy per row, so the training loops use it between their stages.
-"""
+"""Moving numbers between Arrow columns and NumPy arrays inside a task."""
 
 import numpy as np
 import pyarrow as pa
@@ -10,17 +6,9 @@ import pyarrow.compute as pc
 
 
 def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """One float64 row per vector. There must be at least one, and none may be null."""
-    if isinstance(vectors, pa.ChunkedArray):
-        vectors = vectors.combine_chunks()
-    if pa.types.is_list(vectors.type):
-        values = vectors.flatten().to_numpy().astype(np.float64, copy=False)
-    else:
-        packed = vectors.cast(pa.large_binary())
-        _, offsets, data = packed.buffers()
-        start = np.frombuffer(offsets, np.int64)[packed.offset]
-        values = np.frombuffer(data, np.float64, packed.total_values_length // 8, start)
-    return values.reshape(len(vectors), -1)
+    """One float64 row per array. There must be at least one, and all must be equally long."""
+    values = pc.list_flatten(vectors).to_numpy()
+    return values.astype(np.float64, copy=False).reshape(len(vectors), -1)
 
 
 def to_arrays(matrix: np.ndarray) -> pa.Array:
@@ -29,40 +17,25 @@ def to_arrays(matrix: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(np.arange(rows + 1, dtype=np.int32) * width, matrix.ravel())
 
 
-def to_packed(matrix: np.ndarray) -> pa.Array:
-    """The rows of ``matrix`` as a binary column."""
-    rows, width = matrix.shape
-    data = pa.py_buffer(np.ascontiguousarray(matrix, np.float64))
-    return pa.Array.from_buffers(pa.binary(8 * width), rows, [None, data]).cast(pa.binary())
-
-
-def positions_in(values: pa.ChunkedArray, known: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """Where each value stands in ``known``; -1 if nowhere."""
-    return pc.index_in(values, known).fill_null(-1).to_numpy().astype(np.intp)
+def pack(values: np.ndarray, starts: np.ndarray | tuple[int] = (0,)) -> pa.Array:
+    """A binary column with the bytes of ``values``, cut into one entry per start row.
 
+    Bytes cross a shuffle as one memory copy, whereas Spark converts an array element by element.
+    """
+    values = np.ascontiguousarray(values)
+    offsets = np.r_[starts, len(values)].astype(np.int64) * (values.nbytes // len(values))
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(values)]
+    return pa.Array.from_buffers(pa.large_binary(), len(starts), buffers).cast(pa.binary())
 
-def run_starts(sorted_keys: np.ndarray) -> np.ndarray:
-    """The positions at which a new key begins."""
-    return np.flatnonzero(np.r_[True, sorted_keys[1:] != sorted_keys[:-1]])
 
+def unpack(column: pa.ChunkedArray, dtype: type) -> np.ndarray:
+    """All entries of a packed column, joined into one flat array."""
+    entries = column.cast(pa.large_binary()).combine_chunks()
+    _, offsets, data = entries.buffers()
+    start = np.frombuffer(offsets, np.int64)[entries.offset]
+    return np.frombuffer(data[start : start + entries.total_values_length], dtype)
 
-def best_per_row(
-    scores: np.ndarray, k: int, floors: np.ndarray, decimals: int | None
-) -> tuple[np.ndarray, np.ndarray]:
-    """The k best cells of each row, as flat positions in list order, with their ranks from 1.
 
-    Scores equal to ``decimals`` places tie, and the earlier column wins. Cells at minus infinity
-    never qualify, nor do cells that could not even tie with their row's floor.
-    """
-    columns = scores.shape[1]
-    floors = np.maximum(floors, np.finfo(np.float64).min)
-    if columns > k:
-        floors = np.maximum(floors, np.partition(scores, columns - k, axis=1)[:, columns - k])
-    slack = 0.0 if decimals is None else 2 * 10.0**-decimals
-    cells = np.flatnonzero(scores >= (floors - slack)[:, None])
-    rows, keys = cells // columns, scores.ravel()[cells]
-    if decimals is not None:
-        keys = np.rint(keys * 10.0**decimals)
-    cells = cells[np.lexsort((-keys, rows))]
-    ranks = np.arange(1, len(cells) + 1) - np.searchsorted(rows, np.arange(len(scores)))[rows]
-    return cells[ranks <= k], ranks[ranks <= k]
+def positions_in(values: pa.ChunkedArray, known: pa.Array) -> np.ndarray:
+    """Where each value stands in ``known``; -1 if nowhere."""
+    return pc.index_in(values, known).fill_null(-1).to_numpy().astype(np.intp)

@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass
 from functools import cached_property
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +12,13 @@ from spinrank.operators.pairs import fingerprint
 from spinrank.runtime import materialize
 
 
+class Extent(NamedTuple):
+    """The highest code of either kind, and the highest number of pairs of any one id."""
+
+    highest_code: int
+    most_pairs: int
+
+
 @dataclass(frozen=True)
 class PlayMatrix:
     """``cells`` holds ``size`` stored rows of (user_idx, track_idx, plays), coded by ``index``."""
@@ -29,10 +37,9 @@ class PlayMatrix:
         return cls(index, cells, cells.count())
 
     @cached_property
-    def extent(self) -> tuple[int, int]:
-        """The highest code, and the highest number of pairs of any one id."""
+    def extent(self) -> Extent:
         highest_code, most_pairs = self.index.rows().agg(F.max("idx"), F.max("pairs")).first()
-        return highest_code or 0, most_pairs or 0
+        return Extent(highest_code or 0, most_pairs or 0)
 
     @cached_property
     def fingerprint(self) -> str:

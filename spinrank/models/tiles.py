@@ -1,33 +1,34 @@
 """Sums over each id's pairs that need the vectors of both sides, as every training step does.
 
 Joining two vectors onto every pair would shuffle the pairs, many times enlarged, at each step.
-Instead the pairs are cut once into tiles of bounded size, and stay where they are. A step sends
-each vector to the tiles that mention its id, sums within each tile, and adds up the tiles' partial
-sums per id. A hit track is part of many tiles, so no task ever holds all its listeners.
+Instead the pairs are grouped once into *tiles* of bounded size, and the ids into as many *buckets*.
+A step is two shuffles: each bucket sends each tile the vectors that it needs, and each tile answers
+with its partial sums for those ids. A hit track is part of many tiles and gets one partial sum from
+each, so no task ever holds its listeners.
 
-Users and tracks share one numbering here, as nodes.
+Users and tracks share one numbering here, as *nodes*.
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
-import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from spinrank.functions.matrices import run_starts, to_matrix, to_packed
+from spinrank.functions import parcels
+from spinrank.functions.parcels import PARCELS_SCHEMA, ROUTES_SCHEMA, TILES_SCHEMA, Step, Tile
 from spinrank.models.matrix import PlayMatrix
 from spinrank.operators.encoding import KINDS, TRACK
 from spinrank.operators.skew import skew_join
-from spinrank.runtime import materialize, task_slots
+from spinrank.runtime import materialize, task_slots, tasks_for
 
 # A tile's pairs times the numbers summed per pair stay below this, which bounds a task's memory.
 MAX_TILE_NUMBERS = 16_000_000
 # Smaller tiles cost more in scheduling than they gain in parallelism.
 MIN_TILE_PAIRS = 20_000
-# With more tiles than this, partial sums are added up in two stages.
-MAX_FAN_IN = 4_096
+# Steps that run as one Spark plan before the lineage is cut.
+STEPS_PER_PLAN = 10
 
 
 def node(kind: Column, idx: Column) -> Column:
@@ -40,93 +41,98 @@ def with_nodes(ids: DataFrame) -> DataFrame:
     return ids.select("*", node(F.col("kind"), F.col("idx")))
 
 
+def cells_by_tile(matrix: PlayMatrix, count: int) -> DataFrame:
+    """(tile, user, track, plays), with the two ids as nodes.
+
+    A user's pairs share a tile, so that their vector travels once. Heavy users are split.
+    """
+    share = max(1, matrix.size // (8 * count))
+    heavy = matrix.index.users.where(F.col("pairs") > share)
+    parts = heavy.select("idx", F.ceil(F.col("pairs") / share)).toDF("user_idx", "parts")
+    part = F.pmod(F.xxhash64("track_idx"), F.coalesce("parts", F.lit(1)))
+    return skew_join(matrix.cells, parts, "user_idx", "left").select(
+        F.pmod(F.hash("user_idx") + part, F.lit(count)).cast("int").alias("tile"),
+        *[node(F.lit(kind), F.col(f"{kind}_idx")).alias(kind) for kind in KINDS],
+        "plays",
+    )
+
+
 class Tiling:
-    """A matrix cut into ``count`` cached tiles. Use it in a ``with`` block to release the cache."""
+    """A matrix cut into cached tiles. Use it in a ``with`` block to release the cache.
+
+    Its methods take ``states``: one (node, state) row per id of the matrix, where ``state`` is an
+    array of doubles. The tiles see the first ``shared`` of them.
+    """
 
     def __init__(self, matrix: PlayMatrix, width: int):
         """``width`` is how many numbers the steps will sum per pair."""
-        busy = min(task_slots(matrix.cells.sparkSession), matrix.size // MIN_TILE_PAIRS)
-        self.count = max(2, busy, math.ceil(matrix.size * width / MAX_TILE_NUMBERS))
-
-        # A user's pairs share a tile, so that their vector travels once. Heavy users are split.
-        share = max(1, matrix.size // (8 * self.count))
-        heavy = matrix.index.users.where(F.col("pairs") > share)
-        parts = heavy.select("idx", F.ceil(F.col("pairs") / share)).toDF("user_idx", "parts")
-        part = F.pmod(F.xxhash64("track_idx"), F.coalesce("parts", F.lit(1)))
-        cells = skew_join(matrix.cells, parts, "user_idx", "left").select(
-            self._tile(F.col("user_idx") + part).alias("tile"),
-            *[node(F.lit(kind), F.col(f"{kind}_idx")).alias(kind) for kind in KINDS],
-            "plays",
+        spark = matrix.cells.sparkSession
+        busy = min(task_slots(spark), matrix.size // MIN_TILE_PAIRS)
+        rows = max(matrix.size, matrix.extent.highest_code)
+        self._count = count = max(2, busy, math.ceil(rows * width / MAX_TILE_NUMBERS))
+        self._tasks = tasks_for(spark, count)
+        cells = self._by("tile", cells_by_tile(matrix, count))
+        self._tiles = self._cached("tile", cells.applyInArrow(parcels.pack_tile, TILES_SCHEMA))
+        routes = self._tiles.groupBy("tile").applyInArrow(
+            lambda tile: parcels.routes_of(tile, count), ROUTES_SCHEMA
         )
-        self.cells = cells.repartitionById(self.count, "tile").sortWithinPartitions("tile").persist()
-        mentions = self.cells.select("tile", F.explode(F.array(*KINDS)).alias("node"))
-        tiles = F.collect_list("tile").alias("tiles")
-        self._routes = materialize(mentions.distinct().groupBy("node").agg(tiles))
+        self._routes = self._cached("bucket", routes)
+        self._routes.count()
 
     def __enter__(self) -> "Tiling":
         return self
 
     def __exit__(self, *_) -> None:
-        self.cells.unpersist()
-
-    def _tile(self, *keys: Column | str) -> Column:
-        return F.pmod(F.hash(*keys), F.lit(self.count))
-
-    def route(self, nodes: DataFrame) -> DataFrame:
-        """Add the ``tiles`` that need each node. A node without pairs passes through any one."""
-        routed = nodes.join(self._routes, "node", "left")
-        return routed.withColumn("tiles", F.coalesce("tiles", F.array(self._tile("node"))))
-
-    def in_tiles(
-        self,
-        nodes: DataFrame,
-        compute: Callable[[pa.Table, pa.Table], pa.Table],
-        schema: str,
-        carry: str | None = None,
-    ) -> DataFrame:
-        """Run ``compute(vectors, cells)`` in every tile, given (node, vector, tiles) rows.
-
-        The column ``carry`` travels with the first copy of each vector and is null in the others.
+        self.release()
+
+    def release(self) -> None:
+        self._routes.unpersist()
+        self._tiles.unpersist()
+
+    def iterate(self, states: DataFrame, shared: int, steps: Sequence[Step]) -> DataFrame:
+        """The states after ``steps``.
+
+        They travel along with the vectors, so the steps form a plain chain of shuffles with nothing
+        to join or store in between.
         """
-        copies = nodes.selectExpr("*", "posexplode(tiles) AS (copy, tile)")
-        carried = [f"if(copy = 0, {carry}, NULL) AS {carry}"] if carry else []
-        copies = copies.selectExpr("tile", "node", "vector", *carried)
-        tiled = copies.repartitionById(self.count, "tile").groupBy("tile")
-        return tiled.cogroup(self.cells.groupBy("tile")).applyInArrow(compute, schema)
-
-    def per_node(
-        self, partials: DataFrame, finish: Callable[[pa.Table], pa.Table], schema: str
-    ) -> DataFrame:
-        """Add up the tiles' (node, tiles, sums) rows and pass batches of totals to ``finish``."""
-
-        def buckets(rows: DataFrame, *keys: Column | str):
-            bucketed = rows.withColumn("bucket", self._tile(*keys))
-            return bucketed.repartitionById(self.count, "bucket").groupBy("bucket")
-
-        if self.count > MAX_FAN_IN:
-            neighbours = buckets(partials, "node", F.expr(f"tiles[0] DIV {MAX_FAN_IN}"))
-            partials = neighbours.applyInArrow(_add_up, partials.schema)
-        return buckets(partials, "node").applyInArrow(lambda rows: finish(_add_up(rows)), schema)
-
-
-PARTIALS_SCHEMA = "node bigint, tiles array<int>, sums binary"
-
-
-def partial_sums(nodes: pa.ChunkedArray | np.ndarray, tile: pa.Scalar, sums: np.ndarray) -> pa.Table:
-    """A tile's rows of ``PARTIALS_SCHEMA``, given one row of ``sums`` per node."""
-    tiles = pa.ListArray.from_arrays(np.arange(len(nodes) + 1), pa.repeat(tile, len(nodes)))
-    return pa.table({"node": nodes, "tiles": tiles, "sums": to_packed(sums)})
-
-
-def _add_up(partials: pa.Table) -> pa.Table:
-    """One row per node: its sums added, its tiles joined, and its carried value if it has one."""
-    partials = partials.drop_columns("bucket")
-    carried = [partials[name].is_null().to_numpy() for name in partials.column_names[3:]]
-    nodes = partials["node"].to_numpy()
-    order = np.lexsort([*carried, nodes])
-    starts = run_starts(nodes[order])
-    tiles = partials["tiles"].take(order).combine_chunks()
-    joined = pa.ListArray.from_arrays(tiles.offsets.take(np.r_[starts, len(order)]), tiles.values)
-    sums = np.add.reduceat(to_matrix(partials["sums"])[order], starts)
-    firsts = partials.drop_columns(["tiles", "sums"]).take(order[starts])
-    return firsts.append_column("tiles", joined).append_column("sums", to_packed(sums))
+        for start in range(0, len(steps), STEPS_PER_PLAN):
+            *earlier, last = steps[start : start + STEPS_PER_PLAN]
+            sent = self._send(materialize(states) if start else states, shared)
+            for step in earlier:
+                sent = self._take(step, sent, PARCELS_SCHEMA, parcels.next_parcels, shared)
+            states = self._take(last, sent, "node bigint, state array<double>", parcels.final_states)
+        return states
+
+    def total(self, states: DataFrame, shared: int, measure: Callable[[Tile], float]) -> float:
+        """The sum of ``measure`` over all tiles."""
+
+        def in_tile(sent: pa.Table, tile: pa.Table) -> pa.Table:
+            value = measure(parcels.unpack_tile(sent, tile)) if tile.num_rows else 0.0
+            return pa.table({"value": [value]})
+
+        values = self._in_tiles(self._send(states, shared), in_tile, "value double")
+        return values.agg(F.sum("value")).first()[0] or 0.0
+
+    def _send(self, states: DataFrame, shared: int) -> DataFrame:
+        bucket = f"int(node DIV 2 % {self._count}) AS bucket"
+        buckets = self._by("bucket", states.selectExpr(bucket, "node", "state"))
+        return buckets.cogroup(self._routes.groupBy("bucket")).applyInArrow(
+            lambda own, routes: parcels.first_parcels(own, routes, shared), PARCELS_SCHEMA
+        )
+
+    def _take(self, step: Step, sent: DataFrame, schema: str, finish: Callable, *more) -> DataFrame:
+        """One step: the tiles answer, and ``finish(answers, step, *more)`` runs in each bucket."""
+        count = self._count
+        answers = self._in_tiles(
+            sent, lambda got, tile: parcels.answer(got, tile, step, count), PARCELS_SCHEMA
+        )
+        return self._by("bucket", answers).applyInArrow(lambda got: finish(got, step, *more), schema)
+
+    def _in_tiles(self, sent: DataFrame, work: Callable, schema: str) -> DataFrame:
+        return self._by("tile", sent).cogroup(self._tiles.groupBy("tile")).applyInArrow(work, schema)
+
+    def _by(self, key: str, rows: DataFrame) -> GroupedData:
+        return rows.repartitionById(self._tasks, key).groupBy(key)
+
+    def _cached(self, key: str, rows: DataFrame) -> DataFrame:
+        return rows.repartitionById(self._tasks, key).persist()

@@ -5,9 +5,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spinrank.operators import skew
 from spinrank.operators.numbering import number_within
 from spinrank.operators.pairs import PAIR
-from spinrank.operators.skew import largest_group
 
 LIST = ["algorithm", "user_id"]
 
@@ -33,12 +33,20 @@ class RankedLists:
     @classmethod
     def from_rows(cls, rows: DataFrame) -> "RankedLists":
         """Clean (algorithm, user_id, track_id, rank) rows with nulls, repeats, gaps and ties."""
-        longest = largest_group(rows, LIST)
+        owners = rows.where(F.col("track_id").isNotNull()).select(*LIST).distinct()
+        longest = skew.largest_group(rows, LIST)
+        if longest <= skew.HOT_KEY_ROWS:
+            # Without a hot list, a single shuffle serves both dropping repeats and numbering.
+            rows = rows.repartition(*LIST)
         order = ["rank", "track_id"]
         entries = number_within(distinct_entries(rows), LIST, order, "position", longest)
-        owners = rows.where(F.col("track_id").isNotNull()).select(*LIST).distinct()
         return cls(entries.select(*LIST, "position", "track_id"), owners, longest)
 
+    def top(self, length: int) -> "RankedLists":
+        """The lists cut to their first ``length`` entries."""
+        entries = self.entries.where(F.col("position") <= length)
+        return RankedLists(entries, self.owners, min(self.longest, length))
+
     def without(self, pairs: DataFrame) -> DataFrame:
         """The entries outside ``pairs``, with their ``old_position`` and a new gapless one."""
         left = self.entries.join(pairs, PAIR, "left_anti")

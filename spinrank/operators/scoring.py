@@ -1,117 +1,52 @@
-"""Scoring users against shelves of tracks, one bounded tile per task.
+"""Scoring users against shelves of tracks, one bounded tile at a time.
 
-A shelf is a bounded set of tracks, and a visit sends a user to a shelf. The visitors of a shelf are
-cut into ``slices`` by a hash of their id. Each slice meets its own copy of the shelf in one tile,
+A *shelf* is a bounded set of tracks, and a *visit* sends a user to a shelf. The visitors of a shelf
+are cut into *slices* by a hash of their id. Each slice meets its own copy of the shelf in one tile,
 where scoring is a matrix product. The searches built on this decide who visits which shelf.
 """
 
 import math
-from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spinrank.functions.columns import TIE_DECIMALS
-from spinrank.functions.matrices import best_per_row, positions_in, to_matrix
-from spinrank.runtime import task_slots
+from spinrank.functions.selection import LISTS_SCHEMA, Ranking, rank_tile
+from spinrank.runtime import tasks_for
 
 MAX_TILE_USERS = 32_768
 MAX_TILE_ENTRIES = 4_000_000
-# Scores computed at a time within a tile: few enough to stay in the processor's cache.
-SCORES_PER_STEP = 1 << 18
 
-LISTS_SCHEMA = "user_id string, entries array<struct<rank: int, track_id: string, score: double>>"
-_ENTRY = pa.struct([("rank", pa.int32()), ("track_id", pa.string()), ("score", pa.float64())])
-_LISTS = pa.schema([("user_id", pa.string()), ("entries", pa.list_(_ENTRY))])
 
+def slices_for(visitors: int, k: int) -> int:
+    """Into how many slices the visitors of one shelf must be cut."""
+    return math.ceil(visitors / max(1, min(MAX_TILE_USERS, MAX_TILE_ENTRIES // k)))
 
-@dataclass(frozen=True)
-class TileScorer:
-    """Finds each visit's ``k`` best tracks. Scores equal to ``decimals`` places tie and go by id.
 
-    With ``wanted_only``, a list keeps only its wanted entries, at their ranks in the whole list.
-    """
-
-    k: int
-    decimals: int | None = TIE_DECIMALS
-    wanted_only: bool = False
-
-    def slices_for(self, visitors: int) -> int:
-        """Into how many tiles the visitors of one shelf must be cut."""
-        return math.ceil(visitors / max(1, min(MAX_TILE_USERS, MAX_TILE_ENTRIES // self.k)))
-
-    def lists(
-        self, visits: DataFrame, shelves: DataFrame, marks: DataFrame, tiles: int
-    ) -> DataFrame:
-        """One row of ``LISTS_SCHEMA`` per visit.
-
-        ``visits`` holds (user_id, features, bias, floor); tracks that score below the floor may be
-        left out. ``shelves`` holds (track_id, features, bias). ``marks`` holds (user_id, track_id,
-        wanted); a pair that is marked but not wanted is excluded. All three name their shelf by
-        its ``first_tile`` and its number of ``slices``, and there are ``tiles`` tiles in all.
-        """
-        first, slices, one = F.col("first_tile"), F.col("slices"), F.lit(1.0)
-        own_tile = (first + F.pmod(F.xxhash64("user_id"), slices)).cast("int").alias("tile")
-        every_tile = F.explode(F.sequence(first, first + slices - 1).cast("array<int>"))
-        # With these two extra numbers on each side, the dot product adds both biases.
-        user_vector = F.concat("features", F.array("bias", one)).alias("vector")
-        track_vector = F.concat("features", F.array(one, "bias")).alias("vector")
-
-        slots = task_slots(visits.sparkSession)
-        tasks = max(slots, math.ceil(tiles / 8))
-        if tasks > slots:
-            shelves = shelves.repartition(tasks, "track_id")
-        copies = shelves.select("track_id", track_vector, every_tile.alias("tile"))
-        requests = visits.select(own_tile, "user_id", user_vector, "floor").unionByName(
-            marks.select(own_tile, "user_id", "track_id", "wanted"), allowMissingColumns=True
-        )
-        left, right = (side.repartitionById(tasks, "tile") for side in (requests, copies))
-        tiled = left.groupBy("tile").cogroup(right.groupBy("tile"))
-        return tiled.applyInArrow(lambda asked, shelf: self._score_tile(asked, shelf), LISTS_SCHEMA)
+def score_visits(
+    visits: DataFrame, shelves: DataFrame, marks: DataFrame, tiles: int, ranking: Ranking
+) -> DataFrame:
+    """The best tracks of each visit: (user_id, entries), with a rank, track_id and score per entry.
 
-    def _score_tile(self, requests: pa.Table, shelf: pa.Table) -> pa.Table:
-        users = requests.filter(requests["vector"].is_valid())
-        if users.num_rows == 0 or shelf.num_rows == 0:
-            return _LISTS.empty_table()
-        shelf = shelf.sort_by("track_id")
-        user_ids, track_ids = users["user_id"].combine_chunks(), shelf["track_id"].combine_chunks()
-        user_matrix = to_matrix(users["vector"])
-        track_matrix = np.ascontiguousarray(to_matrix(shelf["vector"]).T)
-        floors = users["floor"].fill_null(-np.inf).to_numpy()
-        excluded, wanted = _marked_cells(requests, user_ids, track_ids)
-
-        width, lists = len(track_ids), []
-        step = max(16, SCORES_PER_STEP // width)
-        for start in range(0, len(user_ids), step):
-            scores = user_matrix[start : start + step] @ track_matrix
-            scores.ravel()[_within(excluded, start * width, scores.size)] = -np.inf
-            cells, ranks = best_per_row(scores, self.k, floors[start : start + step], self.decimals)
-            if self.wanted_only:
-                keep = np.isin(cells, _within(wanted, start * width, scores.size), kind="table")
-                cells, ranks = cells[keep], ranks[keep]
-            rows, columns = np.divmod(cells, width)
-            values = [ranks.astype(np.int32), track_ids.take(columns), scores.ravel()[cells]]
-            offsets = np.searchsorted(rows, np.arange(len(scores) + 1)).astype(np.int32)
-            entries = pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(values, type=_ENTRY))
-            lists.append(pa.record_batch([user_ids[start : start + step], entries], schema=_LISTS))
-        return pa.Table.from_batches(lists)
-
-
-def _marked_cells(
-    requests: pa.Table, user_ids: pa.Array, track_ids: pa.Array
-) -> tuple[np.ndarray, np.ndarray]:
-    """The excluded and the wanted pairs, as sorted flat positions in the tile's score matrix."""
-    marks = requests.filter(requests["wanted"].is_valid())
-    rows = positions_in(marks["user_id"], user_ids)
-    columns = positions_in(marks["track_id"], track_ids)
-    cells, present = rows * len(track_ids) + columns, (rows >= 0) & (columns >= 0)
-    wanted = marks["wanted"].to_numpy()
-    return np.sort(cells[present & ~wanted]), np.sort(cells[present & wanted])
-
-
-def _within(cells: np.ndarray, start: int, size: int) -> np.ndarray:
-    """The sorted ``cells`` that fall in a stretch of the matrix, counted from its start."""
-    low, high = np.searchsorted(cells, [start, start + size])
-    return cells[low:high] - start
+    ``visits`` holds (user_id, features, bias, floor); tracks that score below the floor may be left
+    out. ``shelves`` holds (track_id, features, bias). ``marks`` holds (user_id, track_id, wanted);
+    a pair that is marked but not wanted is excluded. All three name their shelf by its
+    ``first_tile`` and its number of ``slices``, and there are ``tiles`` tiles in all.
+    """
+    first, slices, one = F.col("first_tile"), F.col("slices"), F.lit(1.0)
+    own_tile = (first + F.pmod(F.xxhash64("user_id"), slices)).cast("int").alias("tile")
+    every_tile = F.explode(F.sequence(first, first + slices - 1).cast("array<int>")).alias("tile")
+    # With these two extra numbers on each side, the dot product adds both biases.
+    user_vector = F.concat("features", F.array("bias", one)).alias("vector")
+    track_vector = F.concat("features", F.array(one, "bias")).alias("vector")
+
+    tasks = tasks_for(visits.sparkSession, tiles)
+    if tiles > tasks:
+        # Copying the shelves is then real work, too much for the few tasks that read them.
+        shelves = shelves.repartition(tasks, "track_id")
+    copies = shelves.select("track_id", track_vector, every_tile)
+    # Marks get an empty vector, because a run of null arrays is very slow to convert to Arrow.
+    marks = marks.select(own_tile, "user_id", F.array().alias("vector"), "track_id", "wanted")
+    visits = visits.select(own_tile, "user_id", user_vector, "floor")
+    requests = visits.unionByName(marks, allowMissingColumns=True)
+    left, right = (rows.repartitionById(tasks, "tile").groupBy("tile") for rows in (requests, copies))
+    return left.cogroup(right).applyInArrow(lambda a, b: rank_tile(a, b, ranking), LISTS_SCHEMA)

@@ -8,24 +8,26 @@ Mykytiuk, "LEMP: Fast Retrieval of Large Entries in a Matrix Product" (2015).
 """
 
 from collections.abc import Sequence
-from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from spinrank.functions.columns import TIE_DECIMALS, norm, tie_key
+from spinrank.functions.selection import Ranking
 from spinrank.models.factors import FactorModel
 from spinrank.operators.encoding import TRACK, USER
 from spinrank.operators.metrics import Judgement, truth_sizes
 from spinrank.operators.numbering import number_rows
-from spinrank.operators.pairs import PAIR, users_of
-from spinrank.operators.scoring import TileScorer
+from spinrank.operators.pairs import PAIR, of_users
+from spinrank.operators.scoring import score_visits, slices_for
 from spinrank.operators.skew import skew_join
 from spinrank.runtime import materialize, task_slots
 from spinrank.sources.records import records_frame
 
 MAX_SHELF_TRACKS = 131_072
 MAX_SHELF_NUMBERS = 8_000_000
+# Fewer users than this do not repay a tile's own copy of the shelf.
+MIN_TILE_USERS = 256
 # Shelves are ruled out in tiers that grow geometrically, this many per doubling of the catalog. So
 # even a trillion tracks make fewer than 200 tiers.
 TIERS_PER_DOUBLING = 8
@@ -41,39 +43,44 @@ def top_tracks(
 
     Returns (user_id, rank, track_id, score). Scores equal to ``decimals`` places go by track id.
     """
-    return _search(model, TileScorer(k, decimals), _marks(model, exclude))
+    if exclude is None:
+        exclude = records_frame(model.vectors.sparkSession, [], "user_id string, track_id string")
+    return _search(model, Ranking(k, decimals), _marks(exclude, wanted=False))
 
 
-def judge_model(
-    model: FactorModel,
-    truth: DataFrame,
-    k: int,
-    exclude: DataFrame | None = None,
-    groups: Sequence[str] = (),
-    decimals: int | None = TIE_DECIMALS,
-) -> Judgement:
-    """Match the ``top_tracks`` of the users whom the model knows with their held-out pairs."""
-    scorer = TileScorer(k, decimals, wanted_only=True)
-    entries = _search(model.for_users(users_of(truth)), scorer, _marks(model, exclude, truth))
-    hits = truth.join(entries.select(*PAIR, F.col("rank").alias("position")), PAIR)
-    audience = truth_sizes(truth, groups).join(model.users, "user_id", "left_semi")
-    return Judgement(audience, hits, groups, k)
+class Holdout:
+    """Held-out pairs, prepared once for judging any number of factor models.
 
+    ``exclude`` holds the distinct pairs that must not be listed. ``groups`` names columns of
+    ``truth``, such as the split, whose values are judged apart.
+    """
 
-def _marks(
-    model: FactorModel, excluded: DataFrame | None, wanted: DataFrame | None = None
-) -> DataFrame:
-    schema = "user_id string, track_id string, wanted boolean"
-    marks = records_frame(model.vectors.sparkSession, [], schema)
-    for pairs, flag in ((excluded, False), (wanted, True)):
-        if pairs is not None:
-            marks = marks.union(pairs.select(*PAIR, F.lit(flag)))
-    return marks
+    def __init__(
+        self, truth: DataFrame, exclude: DataFrame | None = None, groups: Sequence[str] = ()
+    ):
+        self._truth, self._groups = truth, groups
+        self.sizes = materialize(truth_sizes(truth, groups))
+        self._marks = _marks(truth, wanted=True)
+        if exclude is not None:
+            relevant = materialize(of_users(exclude.select(PAIR), self.sizes))
+            self._marks = self._marks.union(_marks(relevant, wanted=False))
+
+    def judge(self, model: FactorModel, k: int, decimals: int | None = TIE_DECIMALS) -> Judgement:
+        """Match the ``top_tracks`` of the users whom the model knows with their held-out pairs."""
+        ranking = Ranking(k, decimals, wanted_only=True)
+        entries = _search(model.for_users(self.sizes), ranking, self._marks)
+        hits = self._truth.join(entries.select(*PAIR, F.col("rank").alias("position")), PAIR)
+        audience = self.sizes.join(model.users, "user_id", "left_semi")
+        return Judgement(audience, hits, self._groups, k)
+
+
+def _marks(pairs: DataFrame, wanted: bool) -> DataFrame:
+    return pairs.select(*PAIR, F.lit(wanted).alias("wanted"))
 
 
-def _search(model: FactorModel, scorer: TileScorer, marks: DataFrame) -> DataFrame:
-    if scorer.k < 1:
-        raise ValueError(f"a list must hold at least one track, not {scorer.k}")
+def _search(model: FactorModel, ranking: Ranking, marks: DataFrame) -> DataFrame:
+    if ranking.k < 1:
+        raise ValueError(f"a list must hold at least one track, not {ranking.k}")
     users, tracks, rank = model.vectors.agg(
         F.count_if(F.col("kind") == USER),
         F.count_if(F.col("kind") == TRACK),
@@ -81,8 +88,8 @@ def _search(model: FactorModel, scorer: TileScorer, marks: DataFrame) -> DataFra
     ).first()
     shelf_size = min(MAX_SHELF_TRACKS, MAX_SHELF_NUMBERS // (rank or 1))
     if tracks <= shelf_size:
-        return _entries(_visit_one_shelf(model.users, users, model.tracks, marks, scorer))
-    return _search_shelves(model, users, shelf_size, marks, replace(scorer, wanted_only=False))
+        return _entries(_visit_one_shelf(model.users, users, model.tracks, marks, ranking))
+    return _search_shelves(model, users, shelf_size, marks, ranking._replace(wanted_only=False))
 
 
 def _entries(lists: DataFrame) -> DataFrame:
@@ -90,32 +97,34 @@ def _entries(lists: DataFrame) -> DataFrame:
 
 
 def _visit_one_shelf(
-    users: DataFrame, user_count: int, shelf: DataFrame, marks: DataFrame, scorer: TileScorer
+    users: DataFrame, user_count: int, shelf: DataFrame, marks: DataFrame, ranking: Ranking
 ) -> DataFrame:
     """Send all users to one shelf. It holds at most MAX_SHELF_TRACKS, so its ids are broadcast."""
-    slices = max(task_slots(users.sparkSession), scorer.slices_for(user_count))
+    busy = min(task_slots(users.sparkSession), user_count // MIN_TILE_USERS)
+    slices = max(2, busy, slices_for(user_count, ranking.k))
     place = {"first_tile": F.lit(0), "slices": F.lit(slices)}
     visits = users.withColumn("floor", F.lit(None).cast("double"))
     marks = marks.join(F.broadcast(shelf.select("track_id")), "track_id", "left_semi")
-    return scorer.lists(*(frame.withColumns(place) for frame in (visits, shelf, marks)), slices)
+    placed = [frame.withColumns(place) for frame in (visits, shelf, marks)]
+    return score_visits(*placed, slices, ranking)
 
 
 def _search_shelves(
-    model: FactorModel, user_count: int, shelf_size: int, marks: DataFrame, scorer: TileScorer
+    model: FactorModel, user_count: int, shelf_size: int, marks: DataFrame, ranking: Ranking
 ) -> DataFrame:
     users = materialize(model.users.withColumn("norm", norm("features")))
     tracks = _shelve(model.tracks, users.agg(F.avg("norm")).first()[0] or 0.0, shelf_size)
     marks = materialize(marks)
     head, rest = tracks.where(F.col("shelf") == 0), tracks.where(F.col("shelf") > 0)
 
-    head_lists = materialize(_visit_one_shelf(users, user_count, head, marks, scorer))
-    floor = F.get("entries", scorer.k - 1)["score"].alias("floor")
+    head_lists = materialize(_visit_one_shelf(users, user_count, head, marks, ranking))
+    floor = F.get("entries", ranking.k - 1)["score"].alias("floor")
     users = users.join(head_lists.select("user_id", floor), "user_id")
-    entries = _entries(head_lists.unionByName(_visit_tiers(users, rest, marks, scorer)))
+    entries = _entries(head_lists.unionByName(_visit_tiers(users, rest, marks, ranking)))
 
-    best_first = [tie_key(F.col("score"), scorer.decimals).desc(), "track_id"]
+    best_first = [tie_key(F.col("score"), ranking.decimals).desc(), "track_id"]
     rank = F.row_number().over(Window.partitionBy("user_id").orderBy(*best_first))
-    return entries.withColumn("rank", rank).where(F.col("rank") <= scorer.k)
+    return entries.withColumn("rank", rank).where(F.col("rank") <= ranking.k)
 
 
 def _shelve(tracks: DataFrame, typical_norm: float, shelf_size: int) -> DataFrame:
@@ -138,7 +147,7 @@ def _could_reach_floor(tier: Row) -> Column:
 
 
 def _visit_tiers(
-    users: DataFrame, tracks: DataFrame, marks: DataFrame, scorer: TileScorer
+    users: DataFrame, tracks: DataFrame, marks: DataFrame, ranking: Ranking
 ) -> DataFrame:
     """Send each user, with their floor, to all shelves of the tiers that could reach it."""
     summaries = tracks.groupBy("tier", "typical_norm").agg(
@@ -155,7 +164,7 @@ def _visit_tiers(
 
     layout, tiles = [], 0
     for at, count in visitors.groupBy("tier").count().collect():
-        tier, slices = tiers[at], scorer.slices_for(count)
+        tier, slices = tiers[at], slices_for(count, ranking.k)
         layout.append(tier.asDict() | {"slices": slices, "tier_start": tiles})
         tiles += slices * (tier.last_shelf - tier.first_shelf + 1)
     schema = "tier int, first_shelf int, last_shelf int, slices int, tier_start int"
@@ -169,4 +178,5 @@ def _visit_tiers(
         marks.join(layout, "tier"),
     ]
     first_tile = F.col("tier_start") + (F.col("shelf") - F.col("first_shelf")) * F.col("slices")
-    return scorer.lists(*(frame.withColumn("first_tile", first_tile) for frame in frames), tiles)
+    placed = [frame.withColumn("first_tile", first_tile) for frame in frames]
+    return score_visits(*placed, tiles, ranking)

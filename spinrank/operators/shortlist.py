@@ -15,17 +15,17 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spinrank.functions.columns import norm, random_key, tie_key
+from spinrank.functions.columns import TIE_DECIMALS, norm, random_key, tie_key
 from spinrank.functions.matrices import to_matrix
+from spinrank.functions.selection import Ranking
 from spinrank.models.factors import FactorModel
 from spinrank.operators.pairs import of_users
-from spinrank.operators.scoring import TileScorer
+from spinrank.operators.scoring import score_visits, slices_for
 from spinrank.operators.search import top_tracks
 from spinrank.operators.skew import skew_join
 from spinrank.runtime import materialize
 from spinrank.sources.records import records_frame
 
-USERS_PER_CENTRE = 400
 MAX_CENTRES = 1_024
 SAMPLED_USERS_PER_CENTRE = 32
 KMEANS_STEPS = 10
@@ -46,7 +46,7 @@ def _nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
 
 def _find_centres(users: DataFrame, seed: int) -> tuple[np.ndarray, float]:
     """k-means on a bounded sample. Also returns how far users stray from a centre per dimension."""
-    count = min(MAX_CENTRES, math.ceil(users.count() / USERS_PER_CENTRE))
+    count = min(MAX_CENTRES, math.ceil(math.sqrt(users.count()) / 2))
     sample = some_users(users, count * SAMPLED_USERS_PER_CENTRE, seed, "centres")
     points = to_matrix(sample.toArrow()["features"])
     centres = points[:count].copy()
@@ -108,22 +108,21 @@ class Shortlists:
         )
         heavy, light = users.where("may_run_out"), users.where("NOT may_run_out")
         exact = top_tracks(FactorModel.of(heavy, model.tracks), k, of_users(exclude, heavy))
-        return self._search(light, model.tracks, TileScorer(k), exclude).unionByName(exact)
+        return self._search(light, model.tracks, k, exclude).unionByName(exact)
 
-    def _search(
-        self, users: DataFrame, tracks: DataFrame, scorer: TileScorer, exclude: DataFrame
-    ) -> DataFrame:
+    def _search(self, users: DataFrame, tracks: DataFrame, k: int, exclude: DataFrame) -> DataFrame:
         layout, tiles = [], 0
         for centre, count in users.groupBy("centre").count().orderBy("count").collect():
-            layout.append({"centre": centre, "first_tile": tiles, "slices": scorer.slices_for(count)})
-            tiles += scorer.slices_for(count)
+            layout.append({"centre": centre, "first_tile": tiles, "slices": slices_for(count, k)})
+            tiles += slices_for(count, k)
         schema = "centre int, first_tile int, slices int"
         layout = F.broadcast(records_frame(users.sparkSession, layout, schema))
 
         visits = users.join(layout, "centre").withColumn("floor", F.lit(None).cast("double"))
         shelves = self.tracks.join(tracks, "track_id").join(layout, "centre")
         marks = skew_join(exclude, visits.select("user_id", "first_tile", "slices"), "user_id")
-        lists = scorer.lists(visits, shelves, marks.withColumn("wanted", F.lit(False)), tiles)
+        marks = marks.withColumn("wanted", F.lit(False))
+        lists = score_visits(visits, shelves, marks, tiles, Ranking(k, TIE_DECIMALS))
         return lists.select("user_id", F.inline("entries"))
 
 

@@ -6,6 +6,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spinrank.runtime import shuffle_partitions
+
 # A key with more rows than this is spread over several tasks.
 HOT_KEY_ROWS = 100_000
 # Only the heaviest keys are salted. Any other holds under a thousandth of the rows, and adaptive
@@ -46,7 +48,7 @@ def _salts_per_key(facts: DataFrame, keys: list[str]) -> Column | None:
     hot = sizes.where(F.col("rows") > HOT_KEY_ROWS).orderBy(F.desc("rows")).take(MAX_SALTED_KEYS)
     if not hot:
         return None
-    most = 4 * int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    most = 4 * shuffle_partitions(facts.sparkSession)
     entries = ", ".join(f"{key}L, {min(most, math.ceil(rows / HOT_KEY_ROWS))}" for key, rows in hot)
     is_hot = key_hash.isin([key for key, _ in hot])
     return F.when(is_hot, F.expr(f"map({entries})")[key_hash]).otherwise(1)

@@ -27,8 +27,10 @@ def _read_lists(spark: SparkSession, data_dir: str) -> RankedLists:
     return RankedLists.from_rows(read_table(spark, data_dir, "rec_lists"))
 
 
-def _judge(spark: SparkSession, data_dir: str, split: str) -> Judgement:
-    return Judgement.of_lists(_read_lists(spark, data_dir), read_pairs(spark, data_dir, split))
+def _scores_at(spark: SparkSession, data_dir: str, split: str, cutoff: int) -> DataFrame:
+    """The binary metrics of the lists' first ``cutoff`` entries; later ones are never joined."""
+    heads = _read_lists(spark, data_dir).top(cutoff)
+    return Judgement.of_lists(heads, read_pairs(spark, data_dir, split)).binary_metrics(cutoff)
 
 
 def _histories(spark: SparkSession, data_dir: str, lists: RankedLists) -> DataFrame:
@@ -70,8 +72,8 @@ def mean_average_precision(
     spark: SparkSession, data_dir: str, *, split: str = VALIDATION
 ) -> DataFrame:
     """Score whole lists by average precision, per user and as each algorithm's mean."""
-    scores = _judge(spark, data_dir, split).binary_metrics()
-    scores = scores.select(*LIST, "truth_size", "average_precision")
+    judgement = Judgement.of_lists(_read_lists(spark, data_dir), read_pairs(spark, data_dir, split))
+    scores = judgement.binary_metrics().select(*LIST, "truth_size", "average_precision")
     return with_algorithm_mean(scores, "average_precision", "map")
 
 
@@ -79,7 +81,7 @@ def ndcg_at_k(
     spark: SparkSession, data_dir: str, *, split: str = VALIDATION, cutoff: int = CUTOFF
 ) -> DataFrame:
     """Score lists by NDCG at ``cutoff`` with binary gains, per user and as each algorithm's mean."""
-    scores = _judge(spark, data_dir, split).binary_metrics(cutoff)
+    scores = _scores_at(spark, data_dir, split, cutoff)
     return with_algorithm_mean(scores.select(*LIST, "ndcg"), "ndcg", "mean_ndcg")
 
 
@@ -87,7 +89,7 @@ def precision_at_k(
     spark: SparkSession, data_dir: str, *, split: str = VALIDATION, cutoff: int = CUTOFF
 ) -> DataFrame:
     """Score lists by precision at ``cutoff``, per user and as each algorithm's mean."""
-    scores = _judge(spark, data_dir, split).binary_metrics(cutoff)
+    scores = _scores_at(spark, data_dir, split, cutoff)
     scores = scores.select(*LIST, "hits", "precision")
     return with_algorithm_mean(scores, "precision", "mean_precision")
 
@@ -111,7 +113,7 @@ def compare_algorithms(
     spark: SparkSession, data_dir: str, *, split: str = TEST, cutoff: int = CUTOFF
 ) -> DataFrame:
     """Compare every two recommenders on the users they share, to tell a real gap from noise."""
-    return metrics.paired_differences(_judge(spark, data_dir, split).binary_metrics(cutoff), cutoff)
+    return metrics.paired_differences(_scores_at(spark, data_dir, split, cutoff), cutoff)
 
 
 def metrics_by_history_size(

@@ -79,6 +79,15 @@ def task_slots(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def tasks_for(spark: SparkSession, pieces: int) -> int:
+    """Over how many tasks to spread pieces of bounded size. A task works off its pieces in turn."""
+    return max(1, min(pieces, max(task_slots(spark), shuffle_partitions(spark))))
+
+
 def map_concurrently(spark: SparkSession, job: Callable, items: Iterable, limit: int = 4) -> list:
     """``[job(item) for item in items]``, with up to ``limit`` of them submitted to Spark at once."""
     items = list(items)

@@ -9,6 +9,7 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from spinrank.sources import snapshots
 from spinrank.sources.files import Location
@@ -62,11 +63,11 @@ class UpsertStore:
         return spec.merged(rows) if len(current.segments[table]) > 1 else rows
 
     def upsert(self, changes: Mapping[str, DataFrame], properties: Mapping | None = None) -> None:
-        """Merge one frame of changes into each table; a key may occur in it any number of times."""
+        """Merge one frame of changes into each table. It may repeat keys and have extra columns."""
         current = snapshots.latest(self.spark, self.root)
         written, keep = {}, {}
         for name, spec in self.tables.items():
-            rows = changes[name]
+            rows = changes[name].to(StructType.fromDDL(spec.schema))
             keep[name] = current.segments[name] if current else []
             if len(keep[name]) >= MAX_SEGMENTS:
                 first = self._first_small_segment(keep[name])

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from spinrank.functions.columns import utc_date
 from spinrank.models import bias
 from spinrank.models.factors import read_model
-from spinrank.operators.lists import LIST, RankedLists
+from spinrank.operators.lists import RankedLists
 from spinrank.operators.metrics import CUTOFF
 from spinrank.operators.pairs import PAIR, of_users, rejected_rows, to_pairs, users_of, valid_rows
 from spinrank.operators.search import top_tracks
@@ -156,14 +156,13 @@ def stream_list_hits(
     source = Feed(**feed)
     store = UpsertStore(spark, output_folder(spark, out_dir, "stream_list_hits"), LIST_HITS)
     lists = RankedLists.from_rows(read_table(spark, data_dir, "rec_lists"))
-    heads = lists.entries.where(F.col("position") <= cutoff).groupBy(*LIST)
-    heads = materialize(heads.agg(F.collect_list("track_id").alias("head")))
+    heads = materialize(lists.top(cutoff).as_arrays())
 
     def changes(batch: DataFrame, _: int) -> dict[str, DataFrame]:
         additions = {
             "received_date": utc_date(F.col("received_at")),
             "updates": F.lit(1),
-            "hits": F.array_contains("head", F.col("track_id")).cast("int"),
+            "hits": F.array_contains("track_ids", F.col("track_id")).cast("int"),
         }
         return {"list_hits": skew_join(batch, heads, "user_id").withColumns(additions)}
 

@@ -1,5 +1,7 @@
-"""Comparing results, and writing the small tables that tests build."""
+"""Comparing results, and watching or interrupting a job."""
 
+import itertools
+from collections import Counter
 from pathlib import Path
 
 import duckdb
@@ -8,6 +10,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 
+class Stopped(Exception):
+    """Stands for a job that was killed."""
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run DuckDB SQL with each table of ``data_dir`` as a view."""
     with duckdb.connect() as connection:
@@ -21,7 +27,7 @@ def _in_order(table: pa.Table) -> pa.Table:
     """Sorted by the exact columns, so that rounding noise cannot reorder rows."""
     inexact = (pa.types.is_floating, pa.types.is_list)
     keys = [field.name for field in table.schema if not any(test(field.type) for test in inexact)]
-    return table.sort_by([(name, "ascending") for name in keys])
+    return table.sort_by([(name, "ascending") for name in keys]) if keys else table
 
 
 def assert_same_rows(
@@ -45,3 +51,32 @@ def assert_same_rows(
             np.testing.assert_allclose(left, right, tolerance, tolerance / 100, err_msg=name)
         else:
             assert left == right, name
+
+
+def rows_of(frame: DataFrame) -> Counter:
+    """The rows as a multiset of tuples."""
+    return Counter(map(tuple, frame.collect()))
+
+
+def fail_on_call(monkeypatch, owner: object, name: str, number: int) -> None:
+    """Make the ``number``-th call of ``owner.name`` raise Stopped, as if the job had been killed."""
+    original, calls = getattr(owner, name), itertools.count(1)
+
+    def failing(*arguments, **options):
+        if next(calls) == number:
+            raise Stopped(name)
+        return original(*arguments, **options)
+
+    monkeypatch.setattr(owner, name, failing)
+
+
+def record_calls(monkeypatch, owner: object, name: str) -> list[tuple]:
+    """A list that gains the arguments of every call of ``owner.name``."""
+    original, calls = getattr(owner, name), []
+
+    def recording(*arguments, **options):
+        calls.append(arguments)
+        return original(*arguments, **options)
+
+    monkeypatch.setattr(owner, name, recording)
+    return calls

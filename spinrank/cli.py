@@ -72,10 +72,14 @@ def _parser(jobs: dict[str, Callable]) -> argparse.ArgumentParser:
     for name, job in jobs.items():
         about = inspect.getdoc(job)
         parameters = inspect.signature(job).parameters.values()
-        defaults = " ".join(f"{p.name}={p.default!r}" for p in parameters if p.default is not p.empty)
+        defaults = " ".join(
+            f"{p.name}={p.default!r}" for p in parameters if p.default is not p.empty
+        )
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.add_argument("data_dir", help="the folder of the input tables")
-        command.add_argument("options", nargs="*", type=_option, metavar="OPTION=VALUE", help=defaults)
+        command.add_argument(
+            "options", nargs="*", type=_option, metavar="OPTION=VALUE", help=defaults
+        )
         command.add_argument("--save", metavar="FOLDER", help="also store the returned rows there")
         command.add_argument("--show", type=int, default=30, metavar="N", help="rows to print")
     return parser

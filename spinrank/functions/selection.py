@@ -1,6 +1,7 @@
 """Ranking one tile of users against one shelf of tracks, inside a task. See ``operators.scoring``.
 
-A cell of a score matrix is named by its flat position.
+A user's vector ends with (bias, 1) and a track's with (1, bias), so that a dot product is a whole
+score. A cell of a score matrix is named by its flat position.
 """
 
 from collections.abc import Iterator
@@ -13,9 +14,13 @@ from spinrank.functions.matrices import positions_in, to_matrix
 
 # Scores computed at a time: few enough to stay in the processor's cache.
 SCORES_PER_STEP = 100_000
-MIN_USERS_PER_STEP = 8
+MIN_USERS_PER_STEP = 16
+# The most promising tracks, this many list lengths of them, are scored first to find a floor.
+HEAD_FACTOR = 8
 # More groups give a tighter lower bound, and make it dearer to find.
 GROUPS_PER_ENTRY = 4
+# A track is ruled out only if it falls short by more than ties and rounding errors could make up.
+PRUNING_MARGIN = 1e-8
 
 LISTS_SCHEMA = "user_id string, entries array<struct<rank: int, track_id: string, score: double>>"
 _ENTRY = pa.struct([("rank", pa.int32()), ("track_id", pa.string()), ("score", pa.float64())])
@@ -32,20 +37,26 @@ class Ranking(NamedTuple):
     decimals: int | None
     wanted_only: bool = False
 
+    @property
+    def tie_width(self) -> float:
+        """Scores that differ by more than this cannot tie."""
+        return 0.0 if self.decimals is None else 2 * 10.0**-self.decimals
+
 
 def rank_tile(requests: pa.Table, shelf: pa.Table, ranking: Ranking) -> pa.Table:
     """One row of ``LISTS_SCHEMA`` per user. ``requests`` holds both the users and their marks."""
-    is_mark = requests["wanted"].is_valid()
-    users, marks = requests.filter(requests["wanted"].is_null()), requests.filter(is_mark)
+    users = requests.filter(requests["wanted"].is_null())
     if users.num_rows == 0 or shelf.num_rows == 0:
         return _LISTS.empty_table()
+    # Tracks go by id, which settles ties. Users of similar length can skip the same tracks.
     shelf = shelf.sort_by("track_id")
+    users = users.take(np.argsort(_norms(to_matrix(users["vector"]))))
     user_ids, track_ids = users["user_id"].combine_chunks(), shelf["track_id"].combine_chunks()
     steps = _ranked_steps(
         to_matrix(users["vector"]),
-        np.ascontiguousarray(to_matrix(shelf["vector"]).T),
+        to_matrix(shelf["vector"]),
         users["floor"].fill_null(-np.inf).to_numpy(),
-        *_marked_cells(marks, user_ids, track_ids),
+        *_marked_cells(requests.filter(requests["wanted"].is_valid()), user_ids, track_ids),
         ranking,
     )
     lengths, ranks, columns, scores = map(np.concatenate, zip(*steps))
@@ -73,70 +84,90 @@ def _ranked_steps(
     wanted: np.ndarray,
     ranking: Ranking,
 ) -> Iterator[tuple[np.ndarray, ...]]:
-    """For a few users at a time: their list lengths, and the entries' ranks, tracks and scores."""
-    width = tracks.shape[1]
-    step = max(MIN_USERS_PER_STEP, SCORES_PER_STEP // width)
-    tie_slack = 0.0 if ranking.decimals is None else 2 * 10.0**-ranking.decimals
-    buffer = np.empty((step, width))
+    """For a few users at a time: their list lengths, then their entries' ranks, tracks, scores."""
+    size, norms, biases = len(tracks), _norms(tracks), tracks[:, -1].copy()
+    step = max(MIN_USERS_PER_STEP, SCORES_PER_STEP // size)
+    promise = _norms(users).mean() * norms + biases
+    head = np.sort(np.argsort(-promise)[: HEAD_FACTOR * ranking.k])
+    head_vectors = tracks[head].T.copy()
+
+    def marked(cells: np.ndarray, start: int, columns: np.ndarray) -> np.ndarray:
+        """Where a step's part of ``cells`` lies in a matrix of only the sorted ``columns``."""
+        low, high = np.searchsorted(cells, [start * size, (start + step) * size])
+        rows, wide_columns = np.divmod(cells[low:high] - start * size, size)
+        at, beyond = (np.searchsorted(columns, wide_columns, side) for side in ("left", "right"))
+        return (rows * len(columns) + at)[beyond > at]
+
+    def score(start: int, columns: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+        scores = users[start : start + step] @ vectors
+        scores.ravel()[marked(excluded, start, columns)] = -np.inf
+        return scores
+
     for start in range(0, len(users), step):
-        some = users[start : start + step]
-        scores = np.matmul(some, tracks, out=buffer[: len(some)])
-        flat = scores.ravel()
-        flat[_within(excluded, start * width, len(flat))] = -np.inf
-        least = np.maximum(floors[start : start + step], lower_bounds(scores, ranking.k))
-        if ranking.wanted_only:
-            # Nothing below a user's worst wanted candidate can change the rank of any.
-            sought = _within(wanted, start * width, len(flat))
-            sought = sought[flat[sought] >= least[sought // width] - tie_slack]
-            least.fill(np.inf)
-            np.minimum.at(least, sought // width, flat[sought])
-        cells, ranks = rank_cells(scores, least - tie_slack, ranking.k, ranking.decimals)
+        some, floor = users[start : start + step], floors[start : start + step]
+        if size > 2 * len(head):
+            floor = np.maximum(floor, lower_bounds(score(start, head, head_vectors), ranking.k))
+        floor = floor - PRUNING_MARGIN * (1 + np.abs(floor)) - ranking.tie_width
+        columns = np.flatnonzero(_norms(some).max() * norms + biases >= (floor - some[:, -2]).min())
+        scores = score(start, columns, tracks.take(columns, axis=0).T)
         if ranking.wanted_only:
-            is_sought = np.zeros(len(flat), bool)
-            is_sought[sought] = True
-            cells, ranks = cells[is_sought[cells]], ranks[is_sought[cells]]
-        rows = cells // width
+            cells, ranks = _rank_wanted(scores, floor, marked(wanted, start, columns), ranking)
+        else:
+            floor = np.maximum(floor, lower_bounds(scores, ranking.k) - ranking.tie_width)
+            cells, ranks = rank_cells(scores, floor, ranking)
+        rows, at = np.divmod(cells, len(columns))
         lengths = np.bincount(rows, minlength=len(some))
-        yield lengths, ranks.astype(np.int32), cells - rows * width, flat[cells]
+        yield lengths, ranks.astype(np.int32), columns[at], scores.ravel()[cells]
+
+
+def _rank_wanted(
+    scores: np.ndarray, floors: np.ndarray, wanted: np.ndarray, ranking: Ranking
+) -> tuple[np.ndarray, np.ndarray]:
+    """The ``wanted`` among the ranked cells. What scores below all of them need not be sorted."""
+    floors = np.maximum(floors, lower_bounds(scores, ranking.k) - ranking.tie_width)
+    rows, values = wanted // scores.shape[1], scores.ravel()[wanted]
+    lowest = np.full(len(scores), np.inf)
+    np.minimum.at(lowest, rows, np.where(values >= floors[rows], values, np.inf))
+    cells, ranks = rank_cells(scores, lowest - ranking.tie_width, ranking)
+    is_wanted = np.zeros(scores.size, bool)
+    is_wanted[wanted] = True
+    return cells[is_wanted[cells]], ranks[is_wanted[cells]]
 
 
-def _within(cells: np.ndarray, start: int, size: int) -> np.ndarray:
-    """The sorted ``cells`` that fall in a stretch of the matrix, counted from its start."""
-    low, high = np.searchsorted(cells, [start, start + size])
-    return cells[low:high] - start
+def _norms(vectors: np.ndarray) -> np.ndarray:
+    return np.linalg.norm(vectors[:, :-2], axis=1)
 
 
 def lower_bounds(scores: np.ndarray, k: int) -> np.ndarray:
-    """Per row, a finite value that no cell among the k best falls below.
+    """Per row, a value that no cell among the k best falls below.
 
     The columns are dealt into groups. The k best group maxima are k different cells, so the least
     of them is such a value, and it is found much faster than the k-th best cell itself.
     """
     rows, columns = scores.shape
-    lowest = np.full(rows, np.finfo(np.float64).min)
     if columns <= k:
-        return lowest
+        return np.full(rows, -np.inf)
     depth = max(1, columns // (GROUPS_PER_ENTRY * k))
     groups = columns // depth
     maxima = scores[:, : depth * groups].reshape(rows, depth, groups).max(axis=1)
     maxima.partition(groups - k, axis=1)
-    return np.maximum(lowest, maxima[:, groups - k])
+    return maxima[:, groups - k]
 
 
 def rank_cells(
-    scores: np.ndarray, floors: np.ndarray, k: int, decimals: int | None
+    scores: np.ndarray, floors: np.ndarray, ranking: Ranking
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The k best of each row's cells at or above its floor, in list order, and their ranks from 1.
+    """Each row's k best finite cells at or above its floor, in list order, and their ranks from 1.
 
-    Scores equal to ``decimals`` places tie, and the earlier column wins.
+    Among tied cells the earlier column wins.
     """
-    cells = np.flatnonzero(scores >= floors[:, None])
+    cells = np.flatnonzero(scores >= np.maximum(floors, np.finfo(np.float64).min)[:, None])
     rows, keys, count = cells // scores.shape[1], scores.ravel()[cells], len(cells)
-    if decimals is not None:
-        keys = np.rint(keys * 10.0**decimals)
+    if ranking.decimals is not None:
+        keys = np.rint(keys * 10.0**ranking.decimals)
     # Sorting one integer made of row, score level and position beats a stable sort by two keys.
     levels, bits = np.unique(-keys, return_inverse=True)[1], count.bit_length()
     order = np.sort((rows << bits | levels) << bits | np.arange(count)) & ((1 << bits) - 1)
     ranks = np.arange(1, count + 1) - np.searchsorted(rows, np.arange(len(scores)))[rows]
-    listed = ranks <= k
+    listed = ranks <= ranking.k
     return cells[order[listed]], ranks[listed]

@@ -72,7 +72,9 @@ class FactorModel:
     def save(self, folder: str, **properties) -> "FactorModel":
         """Store the model, replacing any in ``folder``, and return the stored one."""
         tables = {"vectors": self.vectors}
-        stored = snapshots.publish(folder, tables, self.properties | properties, partition_by="kind")
+        stored = snapshots.publish(
+            folder, tables, self.properties | properties, partition_by="kind"
+        )
         return FactorModel(stored.read("vectors"), stored.properties)
 
     def materialized(self) -> "FactorModel":

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from spinrank.functions import parcels
-from spinrank.functions.parcels import PARCELS_SCHEMA, ROUTES_SCHEMA, TILES_SCHEMA, Step, Tile
+from spinrank.functions.parcels import PARCELS_SCHEMA, ROUTES_SCHEMA, TILES_SCHEMA, Step, Tile, Wire
 from spinrank.models.matrix import PlayMatrix
 from spinrank.operators.encoding import KINDS, TRACK
 from spinrank.operators.skew import skew_join
@@ -30,6 +30,8 @@ MIN_TILE_PAIRS = 20_000
 # Steps that run as one Spark plan before the lineage is cut.
 STEPS_PER_PLAN = 10
 
+_STATES_SCHEMA = "node bigint, state array<double>"
+
 
 def node(kind: Column, idx: Column) -> Column:
     """Users are the even nodes and tracks the odd ones."""
@@ -61,7 +63,7 @@ class Tiling:
     """A matrix cut into cached tiles. Use it in a ``with`` block to release the cache.
 
     Its methods take ``states``: one (node, state) row per id of the matrix, where ``state`` is an
-    array of doubles. The tiles see the first ``shared`` of them.
+    array of doubles.
     """
 
     def __init__(self, matrix: PlayMatrix, width: int):
@@ -69,8 +71,9 @@ class Tiling:
         spark = matrix.cells.sparkSession
         busy = min(task_slots(spark), matrix.size // MIN_TILE_PAIRS)
         rows = max(matrix.size, matrix.extent.highest_code)
-        self._count = count = max(2, busy, math.ceil(rows * width / MAX_TILE_NUMBERS))
-        self._tasks = tasks_for(spark, count)
+        needed = max(2, busy, math.ceil(rows * width / MAX_TILE_NUMBERS))
+        self._tasks = tasks_for(spark, needed)
+        self._count = count = self._tasks * math.ceil(needed / self._tasks)
         cells = self._by("tile", cells_by_tile(matrix, count))
         self._tiles = self._cached("tile", cells.applyInArrow(parcels.pack_tile, TILES_SCHEMA))
         routes = self._tiles.groupBy("tile").applyInArrow(
@@ -89,7 +92,7 @@ class Tiling:
         self._routes.unpersist()
         self._tiles.unpersist()
 
-    def iterate(self, states: DataFrame, shared: int, steps: Sequence[Step]) -> DataFrame:
+    def iterate(self, states: DataFrame, wire: Wire, steps: Sequence[Step]) -> DataFrame:
         """The states after ``steps``.
 
         They travel along with the vectors, so the steps form a plain chain of shuffles with nothing
@@ -97,39 +100,42 @@ class Tiling:
         """
         for start in range(0, len(steps), STEPS_PER_PLAN):
             *earlier, last = steps[start : start + STEPS_PER_PLAN]
-            sent = self._send(materialize(states) if start else states, shared)
+            sent = self._send(materialize(states) if start else states, wire)
             for step in earlier:
-                sent = self._take(step, sent, PARCELS_SCHEMA, parcels.next_parcels, shared)
-            states = self._take(last, sent, "node bigint, state array<double>", parcels.final_states)
+                sent = self._take(step, sent, wire, parcels.next_parcels, PARCELS_SCHEMA)
+            states = self._take(last, sent, wire, parcels.final_states, _STATES_SCHEMA)
         return states
 
-    def total(self, states: DataFrame, shared: int, measure: Callable[[Tile], float]) -> float:
+    def total(self, states: DataFrame, wire: Wire, measure: Callable[[Tile], float]) -> float:
         """The sum of ``measure`` over all tiles."""
 
         def in_tile(sent: pa.Table, tile: pa.Table) -> pa.Table:
-            value = measure(parcels.unpack_tile(sent, tile)) if tile.num_rows else 0.0
+            value = measure(parcels.unpack_tile(sent, tile, wire)) if tile.num_rows else 0.0
             return pa.table({"value": [value]})
 
-        values = self._in_tiles(self._send(states, shared), in_tile, "value double")
+        values = self._in_tiles(self._send(states, wire), in_tile, "value double")
         return values.agg(F.sum("value")).first()[0] or 0.0
 
-    def _send(self, states: DataFrame, shared: int) -> DataFrame:
+    def _send(self, states: DataFrame, wire: Wire) -> DataFrame:
         bucket = f"int(node DIV 2 % {self._count}) AS bucket"
         buckets = self._by("bucket", states.selectExpr(bucket, "node", "state"))
         return buckets.cogroup(self._routes.groupBy("bucket")).applyInArrow(
-            lambda own, routes: parcels.first_parcels(own, routes, shared), PARCELS_SCHEMA
+            lambda own, routes: parcels.first_parcels(own, routes, wire), PARCELS_SCHEMA
         )
 
-    def _take(self, step: Step, sent: DataFrame, schema: str, finish: Callable, *more) -> DataFrame:
-        """One step: the tiles answer, and ``finish(answers, step, *more)`` runs in each bucket."""
+    def _take(
+        self, step: Step, sent: DataFrame, wire: Wire, finish: Callable, schema: str
+    ) -> DataFrame:
+        """One step: the tiles answer, and ``finish(answers, step, wire)`` runs in each bucket."""
         count = self._count
         answers = self._in_tiles(
-            sent, lambda got, tile: parcels.answer(got, tile, step, count), PARCELS_SCHEMA
+            sent, lambda got, tile: parcels.answer(got, tile, step, wire, count), PARCELS_SCHEMA
         )
-        return self._by("bucket", answers).applyInArrow(lambda got: finish(got, step, *more), schema)
+        return self._by("bucket", answers).applyInArrow(lambda got: finish(got, step, wire), schema)
 
     def _in_tiles(self, sent: DataFrame, work: Callable, schema: str) -> DataFrame:
-        return self._by("tile", sent).cogroup(self._tiles.groupBy("tile")).applyInArrow(work, schema)
+        tiles = self._by("tile", sent).cogroup(self._tiles.groupBy("tile"))
+        return tiles.applyInArrow(work, schema)
 
     def _by(self, key: str, rows: DataFrame) -> GroupedData:
         return rows.repartitionById(self._tasks, key).groupBy(key)

@@ -68,7 +68,9 @@ class IdIndex:
 
     def rows(self) -> DataFrame:
         """Both dictionaries in one frame: (kind, id, pairs, idx)."""
-        users, tracks = (self.of_kind(kind).select(F.lit(kind).alias("kind"), "*") for kind in KINDS)
+        users, tracks = (
+            self.of_kind(kind).select(F.lit(kind).alias("kind"), "*") for kind in KINDS
+        )
         return users.unionByName(tracks)
 
     def encode(self, pairs: DataFrame) -> DataFrame:

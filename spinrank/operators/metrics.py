@@ -27,7 +27,7 @@ def truth_sizes(truth: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
 
 
 @dataclass(frozen=True)
-class Judgement:
+class Scorecard:
     """Lists matched with held-out pairs. A list belongs to a user and to the columns ``groups``.
 
     ``audience`` has one row per list that counts, with its user's ``truth_size``. ``hits`` has one
@@ -41,8 +41,8 @@ class Judgement:
     longest: int
 
     @classmethod
-    def of_lists(cls, lists: RankedLists, truth: DataFrame) -> "Judgement":
-        """Judge the lists whose user has pairs in ``truth``."""
+    def of_lists(cls, lists: RankedLists, truth: DataFrame) -> "Scorecard":
+        """Match the lists whose user has pairs in ``truth``."""
         audience = lists.owners.join(truth_sizes(truth), "user_id")
         return cls(audience, lists.entries.join(truth, PAIR), ["algorithm"], lists.longest)
 
@@ -124,8 +124,8 @@ def share_of_hits(entries: DataFrame, truth: DataFrame) -> DataFrame:
         .groupBy("algorithm", "user_id")
         .agg(F.count("*").alias("list_length"), F.count("plays").alias("hits"))
     )
-    judged = counts.join(truth_sizes(truth), "user_id", "left_semi").select(counts.columns)
-    return judged.withColumn("precision", F.col("hits") / F.col("list_length"))
+    matched = counts.join(truth_sizes(truth), "user_id", "left_semi").select(counts.columns)
+    return matched.withColumn("precision", F.col("hits") / F.col("list_length"))
 
 
 def with_algorithm_mean(scores: DataFrame, metric: str, name: str) -> DataFrame:

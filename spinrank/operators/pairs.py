@@ -101,6 +101,6 @@ def refuse_leaks(leaks: DataFrame) -> None:
 
 
 def fingerprint(rows: DataFrame) -> str:
-    """A digest of distinct rows in any order, to tell whether saved work came from the same data."""
+    """A digest of distinct rows in any order, to tell if saved work came from the same data."""
     count, digest = rows.agg(F.count("*"), F.bit_xor(F.xxhash64(*rows.columns))).first()
     return f"{count}:{digest}"

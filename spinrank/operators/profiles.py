@@ -43,7 +43,7 @@ def quality_report(rows: DataFrame, catalog: DataFrame) -> DataFrame:
     """Per split: invalid rows by reason, repeated pairs, malformed ids and uncataloged tracks."""
     reason = F.col("reason")
     row_counts = _per_split(
-        rows.select("split", F.coalesce(pair_ops.rejection_reason(), F.lit("valid")).alias("reason")),
+        rows.withColumn("reason", F.coalesce(pair_ops.rejection_reason(), F.lit("valid"))),
         total_rows=F.count(reason),
         **{f"{name}_rows": F.count_if(reason == name) for name in (*REJECTION_REASONS, "valid")},
     )
@@ -53,7 +53,7 @@ def quality_report(rows: DataFrame, catalog: DataFrame) -> DataFrame:
         .groupBy("split", "kind", "id")
         .agg(F.count("*").alias("pairs"), F.count_if(F.col("reports") > 1).alias("repeated"))
     )
-    cataloged = catalog.select(F.lit(TRACK), "track_id", F.lit(True)).toDF("kind", "id", "cataloged")
+    cataloged = catalog.selectExpr(f"'{TRACK}' AS kind", "track_id AS id", "true AS cataloged")
     id_counts = _per_split(
         ids.join(cataloged, ["kind", "id"], "left"),
         pairs=F.sum(F.when(_is(USER), F.col("pairs"))),
@@ -111,23 +111,28 @@ def estimated_sizes(rows: DataFrame) -> DataFrame:
     A theta sketch keeps the lowest hashes it has seen, so neither repeats nor order can move it.
     """
     keys = {"users": ["user_id"], "tracks": ["track_id"], "pairs": PAIR}
-    sketches = [F.theta_sketch_agg(F.xxhash64(*keys[name]), SKETCH_BITS).alias(name) for name in keys]
+    sketches = [
+        F.theta_sketch_agg(F.xxhash64(*keys[name]), SKETCH_BITS).alias(name) for name in keys
+    ]
     by_split = pair_ops.valid_rows(rows).groupBy("split").agg(F.count("*").alias("rows"), *sketches)
 
     def totals(label: str, counted: Column) -> Column:
-        unions = {name: F.theta_union_agg(F.when(counted, F.col(name)), SKETCH_BITS) for name in keys}
+        unions = {
+            name: F.theta_union_agg(F.when(counted, F.col(name)), SKETCH_BITS) for name in keys
+        }
         return F.struct(
             F.lit(label).alias("split"),
             F.coalesce(F.sum(F.when(counted, F.col("rows"))), F.lit(0)).alias("valid_rows"),
             *[F.theta_sketch_estimate(union).alias(name) for name, union in unions.items()],
         )
 
-    lines = [*(totals(split, F.col("split") == split) for split in SPLITS), totals("all", F.lit(True))]
+    lines = [totals(split, F.col("split") == split) for split in SPLITS]
+    lines.append(totals("all", F.lit(True)))
     return by_split.agg(F.array(*lines).alias("lines")).select(F.inline("lines"))
 
 
 def estimated_quantiles(pairs: DataFrame, quantiles: Sequence[float]) -> DataFrame:
-    """Quantiles of plays per pair, tracks per user and users per track: (measure, quantile, n, value)."""
+    """(measure, quantile, n, value) for plays per pair, tracks per user and users per track."""
     measures = {
         "plays_per_pair": pairs.select(F.col("plays").alias("value")),
         "tracks_per_user": pairs.groupBy("user_id").agg(F.count("plays").alias("value")),

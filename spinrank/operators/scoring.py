@@ -48,5 +48,7 @@ def score_visits(
     marks = marks.select(own_tile, "user_id", F.array().alias("vector"), "track_id", "wanted")
     visits = visits.select(own_tile, "user_id", user_vector, "floor")
     requests = visits.unionByName(marks, allowMissingColumns=True)
-    left, right = (rows.repartitionById(tasks, "tile").groupBy("tile") for rows in (requests, copies))
+    left, right = (
+        rows.repartitionById(tasks, "tile").groupBy("tile") for rows in (requests, copies)
+    )
     return left.cogroup(right).applyInArrow(lambda a, b: rank_tile(a, b, ranking), LISTS_SCHEMA)

@@ -13,10 +13,10 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from spinrank.functions.columns import TIE_DECIMALS, norm, tie_key
-from spinrank.functions.selection import Ranking
+from spinrank.functions.selection import PRUNING_MARGIN, Ranking
 from spinrank.models.factors import FactorModel
 from spinrank.operators.encoding import TRACK, USER
-from spinrank.operators.metrics import Judgement, truth_sizes
+from spinrank.operators.metrics import Scorecard, truth_sizes
 from spinrank.operators.numbering import number_rows
 from spinrank.operators.pairs import PAIR, of_users
 from spinrank.operators.scoring import score_visits, slices_for
@@ -49,10 +49,10 @@ def top_tracks(
 
 
 class Holdout:
-    """Held-out pairs, prepared once for judging any number of factor models.
+    """Held-out pairs, prepared once for scoring any number of factor models.
 
     ``exclude`` holds the distinct pairs that must not be listed. ``groups`` names columns of
-    ``truth``, such as the split, whose values are judged apart.
+    ``truth``, such as the split, whose values are scored apart.
     """
 
     def __init__(
@@ -65,13 +65,15 @@ class Holdout:
             relevant = materialize(of_users(exclude.select(PAIR), self.sizes))
             self._marks = self._marks.union(_marks(relevant, wanted=False))
 
-    def judge(self, model: FactorModel, k: int, decimals: int | None = TIE_DECIMALS) -> Judgement:
+    def scorecard(
+        self, model: FactorModel, k: int, decimals: int | None = TIE_DECIMALS
+    ) -> Scorecard:
         """Match the ``top_tracks`` of the users whom the model knows with their held-out pairs."""
         ranking = Ranking(k, decimals, wanted_only=True)
         entries = _search(model.for_users(self.sizes), ranking, self._marks)
         hits = self._truth.join(entries.select(*PAIR, F.col("rank").alias("position")), PAIR)
         audience = self.sizes.join(model.users, "user_id", "left_semi")
-        return Judgement(audience, hits, self._groups, k)
+        return Scorecard(audience, hits, self._groups, k)
 
 
 def _marks(pairs: DataFrame, wanted: bool) -> DataFrame:
@@ -137,12 +139,12 @@ def _shelve(tracks: DataFrame, typical_norm: float, shelf_size: int) -> DataFram
     return shelved.withColumn("tier", F.floor(TIERS_PER_DOUBLING * F.log2(F.col("shelf") + 1)))
 
 
-def _could_reach_floor(tier: Row) -> Column:
+def _could_reach_floor(tier: Row, ranking: Ranking) -> Column:
     """Whether any track of the tier could enter a user's list, by the Cauchy-Schwarz inequality."""
     surplus = F.col("norm") - tier.typical_norm
     by_promise = tier.promise + F.greatest(surplus * tier.longest, surplus * tier.shortest)
     best = F.least(by_promise, F.col("norm") * tier.longest + tier.bias) + F.col("bias")
-    margin = 1e-8 * (1 + F.abs(best))
+    margin = PRUNING_MARGIN * (1 + F.abs(best)) + ranking.tie_width
     return F.col("floor").isNull() | (best + margin >= F.col("floor"))
 
 
@@ -159,7 +161,7 @@ def _visit_tiers(
         F.max("promise").alias("promise"),
     )
     tiers = {tier.tier: tier for tier in summaries.collect()}
-    reachable = F.array(*[F.when(_could_reach_floor(tier), at) for at, tier in tiers.items()])
+    reachable = F.array(*[F.when(_could_reach_floor(tiers[at], ranking), at) for at in tiers])
     visitors = materialize(users.withColumn("tier", F.explode(F.array_compact(reachable))))
 
     layout, tiles = [], 0

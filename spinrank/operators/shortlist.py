@@ -137,7 +137,8 @@ def _centre_lists(model: FactorModel, centres: np.ndarray, spread: float, depth:
     ]
     schema = "user_id string, features array<double>, bias double"
     tracks = model.tracks.withColumn("features", F.array_append("features", norm("features")))
-    lists = top_tracks(FactorModel.of(records_frame(tracks.sparkSession, records, schema), tracks), depth)
+    users = records_frame(tracks.sparkSession, records, schema)
+    lists = top_tracks(FactorModel.of(users, tracks), depth)
     centre = F.col("user_id").cast("int").alias("centre")
     return lists.select(centre, F.col("rank").alias("depth"), "track_id")
 

@@ -13,6 +13,8 @@ HOT_KEY_ROWS = 100_000
 # Only the heaviest keys are salted. Any other holds under a thousandth of the rows, and adaptive
 # execution splits what skew is left.
 MAX_SALTED_KEYS = 1_000
+# Hot keys are looked for in a sample. It decides only how the work is spread, never the result.
+SAMPLED_ROWS_PER_HOT_KEY = 200
 
 
 def skew_join(
@@ -43,15 +45,17 @@ def _reads_little(frame: DataFrame) -> bool:
 
 def _salts_per_key(facts: DataFrame, keys: list[str]) -> Column | None:
     """An expression for the number of salts that a row's key needs; None if no key is hot."""
-    key_hash = F.xxhash64(*keys)
-    sizes = facts.groupBy(key_hash.alias("key")).agg(F.count("*").alias("rows"))
+    key_hash, rate = F.xxhash64(*keys), min(1.0, SAMPLED_ROWS_PER_HOT_KEY / HOT_KEY_ROWS)
+    sampled = facts.select(keys).sample(rate, seed=0)
+    sizes = sampled.groupBy(key_hash).agg((F.count("*") / rate).alias("rows"))
     hot = sizes.where(F.col("rows") > HOT_KEY_ROWS).orderBy(F.desc("rows")).take(MAX_SALTED_KEYS)
     if not hot:
         return None
-    most = 4 * shuffle_partitions(facts.sparkSession)
-    entries = ", ".join(f"{key}L, {min(most, math.ceil(rows / HOT_KEY_ROWS))}" for key, rows in hot)
-    is_hot = key_hash.isin([key for key, _ in hot])
-    return F.when(is_hot, F.expr(f"map({entries})")[key_hash]).otherwise(1)
+    # Several salts per task even out the chance by which salts are assigned to tasks.
+    most = shuffle_partitions(facts.sparkSession)
+    salts = {key: 8 * min(most, math.ceil(rows / HOT_KEY_ROWS)) for key, rows in hot}
+    lookup = F.expr(f"map({', '.join(f'{key}L, {count}' for key, count in salts.items())})")
+    return F.when(key_hash.isin(list(salts)), lookup[key_hash]).otherwise(1)
 
 
 def largest_group(rows: DataFrame, keys: Sequence[str]) -> int:

@@ -10,11 +10,17 @@ from spinrank.models import bias
 from spinrank.models.bias import DAMPING, BiasModel
 from spinrank.operators.chart import Chart
 from spinrank.operators.metrics import CUTOFF, LIST_LENGTH, ideal_gains
-from spinrank.operators.pairs import of_users, to_pairs, users_of
-from spinrank.plans.common import for_each_held_out_split, publish_results, read_pairs, stored_pairs
-from spinrank.runtime import Stopwatch, map_concurrently, materialize, output_folder
+from spinrank.operators.pairs import of_users, to_pairs, users_of, valid_rows
+from spinrank.plans.common import (
+    for_each_held_out_split,
+    publish_results,
+    read_histories,
+    read_pairs,
+    stored_pairs,
+)
+from spinrank.runtime import Stopwatch, concurrently, map_concurrently, materialize, output_folder
 from spinrank.sources.records import records_frame
-from spinrank.sources.tables import HELD_OUT, SPLITS, TEST, TRAIN, read_splits
+from spinrank.sources.tables import HELD_OUT, SPLITS, TEST, TRAIN, read_split, read_splits
 
 ALGORITHM = "bias"
 
@@ -46,31 +52,34 @@ def bias_users(spark: SparkSession, data_dir: str, *, damping: float = DAMPING)
 
 def bias_score_pairs(spark: SparkSession, data_dir: str, *, damping: float = DAMPING) -> DataFrame:
     """Predict the plays of every held-out pair, including those of unknown users and tracks."""
-    (train,) = stored_pairs(spark, data_dir, [TRAIN])
-    return BiasModel.fit(train, damping).score(to_pairs(read_splits(spark, data_dir, HELD_OUT)))
+    held_out = read_splits(spark, data_dir, HELD_OUT)
+    histories = read_histories(spark, data_dir, users_of(held_out))
+    model = BiasModel.fit(read_pairs(spark, data_dir, TRAIN), damping, histories)
+    return model.score(to_pairs(held_out))
 
 
 def bias_recommend(
     spark: SparkSession, data_dir: str, *, damping: float = DAMPING, k: int = LIST_LENGTH
 ) -> DataFrame:
     """Produce the baseline's ``k`` best unheard tracks for every test user, known or not."""
-    train, test = stored_pairs(spark, data_dir, [TRAIN, TEST])
-    lists = BiasModel.fit(train, damping).recommend(users_of(test), train, k)
-    return lists.select(F.lit(ALGORITHM).alias("algorithm"), "*")
+    users = users_of(valid_rows(read_split(spark, data_dir, TEST)))
+    heard = materialize(read_histories(spark, data_dir, users))
+    model = BiasModel.fit(read_pairs(spark, data_dir, TRAIN), damping, heard)
+    return model.recommend(users, heard, k).select(F.lit(ALGORITHM).alias("algorithm"), "*")
 
 
 class _GradedTrial:
-    """Scores any number of charts on one held-out split, sharing all that does not depend on them."""
+    """One held-out split, prepared once for scoring any number of charts."""
 
     def __init__(self, train: DataFrame, truth: DataFrame, k: int):
         self._truth, self._k = truth, k
         self._ideals = materialize(ideal_gains(truth))
-        self._heard = of_users(train, self._ideals)
+        self._heard = materialize(of_users(train, self._ideals))
 
     def means(self, chart: Chart) -> dict:
         """The users with a list, their mean share of hits and their mean graded NDCG."""
         lists = chart.lists(self._ideals, self._heard, self._k)
-        scores = lists.judge(self._truth).graded_metrics(self._ideals)
+        scores = lists.scorecard(self._truth).graded_metrics(self._ideals)
         means = scores.agg(
             F.count("*").alias("users"),
             F.avg(F.col("hits") / F.col("list_length")).alias("precision"),
@@ -95,8 +104,14 @@ def bias_experiment(
     with Stopwatch() as loading:
         train, test = stored_pairs(spark, data_dir, [TRAIN, TEST])
     with Stopwatch() as training:
-        model = BiasModel.fit(train, damping).save(f"{folder}/model")
-        means = _GradedTrial(train, test, k).means(model.chart())
+        model = BiasModel.fit(train, damping)
+        trial, chart, _ = concurrently(
+            spark,
+            lambda: _GradedTrial(train, test, k),
+            model.chart,
+            lambda: model.save(f"{folder}/model"),
+        )
+        means = trial.means(chart)
     times = {"load_s": loading.seconds, "train_s": training.seconds}
     schema = """algorithm string, users bigint, precision double, ndcg double,
         load_s double, train_s double"""
@@ -124,7 +139,8 @@ def bias_damping_selection(
 
     records = map_concurrently(spark, validate, sorted(set(dampings)))
     winner = max(records, key=lambda record: round(record["valid_ndcg"] or 0.0, TIE_DECIMALS))
-    winner.update(chosen=True, test_ndcg=_GradedTrial(train, test, k).means(winner["chart"])["ndcg"])
+    tested = _GradedTrial(train, test, k).means(winner["chart"])
+    winner.update(chosen=True, test_ndcg=tested["ndcg"])
     schema = "damping int, valid_ndcg double, chosen boolean, test_ndcg double"
     return records_frame(spark, records, schema)
 
@@ -133,8 +149,11 @@ def most_listened_experiment(
     spark: SparkSession, data_dir: str, *, k: int = LIST_LENGTH, cutoff: int = CUTOFF
 ) -> DataFrame:
     """Score unheard tracks ranked by their number of listeners, with the factor models' metrics."""
-    (train,) = stored_pairs(spark, data_dir, [TRAIN])
-    truth = materialize(to_pairs(read_splits(spark, data_dir, HELD_OUT)))
+    chart, truth = concurrently(
+        spark,
+        lambda: Chart.by(bias.track_totals(read_pairs(spark, data_dir, TRAIN)), F.col("pairs")),
+        lambda: materialize(to_pairs(read_splits(spark, data_dir, HELD_OUT))),
+    )
     users = users_of(truth)
-    lists = Chart.by(bias.track_totals(train), F.col("pairs")).lists(users, of_users(train, users), k)
-    return for_each_held_out_split(lists.judge(truth, ["split"]).summary(cutoff), "users")
+    lists = chart.lists(users, read_histories(spark, data_dir, users), k)
+    return for_each_held_out_split(lists.scorecard(truth, ["split"]).summary(cutoff), "users")

@@ -80,7 +80,7 @@ SELECT damping, valid_ndcg, chosen, if(chosen, on_test, NULL) AS test_ndcg FROM
 """
 
 MOST_LISTENED_METRICS = f"""{BASE_TABLES},
-charts AS (SELECT 'listeners' AS algorithm, track_id, count(*) AS merit FROM train GROUP BY track_id)
+charts AS (SELECT 'listeners' AS algorithm, track_id, count(*) AS merit FROM train GROUP BY ALL)
 {_CHART_LISTS} {USER_METRICS}
 SELECT split, {METRIC_MEANS}
 FROM splits LEFT JOIN user_metrics USING (split) WHERE split <> 'train' GROUP BY split

@@ -12,7 +12,9 @@ delivered AS (
     UNION ALL SELECT 'test', user_id, "count", track_id FROM plays_test
 ),
 valid AS (FROM delivered WHERE user_id IS NOT NULL AND track_id IS NOT NULL AND "count" >= 1),
-all_pairs AS (SELECT split, user_id, track_id, sum("count")::BIGINT AS plays FROM valid GROUP BY ALL),
+all_pairs AS (
+    SELECT split, user_id, track_id, sum("count")::BIGINT AS plays FROM valid GROUP BY ALL
+),
 train AS (SELECT user_id, track_id, plays FROM all_pairs WHERE split = 'train'),
 held_out AS (FROM all_pairs WHERE split <> 'train'),
 updates AS (
@@ -41,7 +43,8 @@ model_scores AS NOT MATERIALIZED (
 ),
 unheard_by_score AS NOT MATERIALIZED (
     SELECT user_id,
-        row_number() OVER (PARTITION BY user_id ORDER BY round(score, 9) DESC, track_id)::INT AS rank,
+        row_number() OVER (PARTITION BY user_id ORDER BY round(score, 9) DESC, track_id)::INT
+            AS rank,
         track_id, score
     FROM model_scores ANTI JOIN train USING (user_id, track_id)
 )
@@ -59,7 +62,7 @@ truth AS (
     )
     GROUP BY ALL
 ),
-judged AS (
+matched AS (
     SELECT *, count(plays) OVER (PARTITION BY split, algorithm, user_id ORDER BY position) AS so_far
     FROM lists JOIN truth USING (user_id) LEFT JOIN held_out USING (split, user_id, track_id)
 ),
@@ -71,7 +74,7 @@ user_metrics AS (
         sum(coalesce(plays, 0) / greatest(1, log2(position))) AS dcg,
         sum(if(plays > 0, so_far / position, 0)) / truth_size AS average_precision,
         sum(if(plays > 0 AND position <= 20, 1 / log2(position + 1), 0)) / binary_ideal AS top_ndcg
-    FROM judged GROUP BY split, algorithm, user_id, truth_size, ideal_dcg, binary_ideal
+    FROM matched GROUP BY split, algorithm, user_id, truth_size, ideal_dcg, binary_ideal
 )
 """
 

@@ -9,18 +9,10 @@ from pyspark.sql import functions as F
 
 from spinrank.operators import metrics
 from spinrank.operators.lists import LIST, RankedLists, distinct_entries, sorted_tracks
-from spinrank.operators.metrics import CUTOFF, Judgement, with_algorithm_mean
-from spinrank.operators.pairs import of_users, to_pairs, users_of
-from spinrank.plans.common import read_pairs
-from spinrank.sources.tables import (
-    HELD_OUT,
-    TEST,
-    TRAIN,
-    VALIDATION,
-    read_split,
-    read_splits,
-    read_table,
-)
+from spinrank.operators.metrics import CUTOFF, Scorecard, with_algorithm_mean
+from spinrank.operators.pairs import to_pairs, users_of
+from spinrank.plans.common import read_histories, read_pairs
+from spinrank.sources.tables import HELD_OUT, TEST, VALIDATION, read_splits, read_table
 
 
 def _read_lists(spark: SparkSession, data_dir: str) -> RankedLists:
@@ -30,18 +22,13 @@ def _read_lists(spark: SparkSession, data_dir: str) -> RankedLists:
 def _scores_at(spark: SparkSession, data_dir: str, split: str, cutoff: int) -> DataFrame:
     """The binary metrics of the lists' first ``cutoff`` entries; later ones are never joined."""
     heads = _read_lists(spark, data_dir).top(cutoff)
-    return Judgement.of_lists(heads, read_pairs(spark, data_dir, split)).binary_metrics(cutoff)
-
-
-def _histories(spark: SparkSession, data_dir: str, lists: RankedLists) -> DataFrame:
-    """The training pairs of the users who have a list."""
-    return to_pairs(of_users(read_split(spark, data_dir, TRAIN), users_of(lists.owners)))
+    return Scorecard.of_lists(heads, read_pairs(spark, data_dir, split)).binary_metrics(cutoff)
 
 
 def exclude_seen(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove the tracks a user has heard in training from their lists, and close the gaps."""
     lists = _read_lists(spark, data_dir)
-    return lists.without(_histories(spark, data_dir, lists))
+    return lists.without(read_histories(spark, data_dir, users_of(lists.owners)))
 
 
 def recommendation_lists(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +45,8 @@ def truth_lists(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pair_with_truth(spark: SparkSession, data_dir: str, *, split: str = VALIDATION) -> DataFrame:
     """Put each list beside its user's held-out tracks, as input for any other ranking metric."""
-    truth = read_pairs(spark, data_dir, split).groupBy("user_id").agg(sorted_tracks().alias("actual"))
+    pairs = read_pairs(spark, data_dir, split)
+    truth = pairs.groupBy("user_id").agg(sorted_tracks().alias("actual"))
     paired = _read_lists(spark, data_dir).as_arrays().join(truth, "user_id")
     return paired.select(*LIST, F.col("track_ids").alias("predicted"), "actual")
 
@@ -71,16 +59,16 @@ def label_hits(spark: SparkSession, data_dir: str, *, split: str = TEST) -> Data
 def mean_average_precision(
     spark: SparkSession, data_dir: str, *, split: str = VALIDATION
 ) -> DataFrame:
-    """Score whole lists by average precision, per user and as each algorithm's mean."""
-    judgement = Judgement.of_lists(_read_lists(spark, data_dir), read_pairs(spark, data_dir, split))
-    scores = judgement.binary_metrics().select(*LIST, "truth_size", "average_precision")
+    """Score whole lists by average precision, per user and per algorithm."""
+    scorecard = Scorecard.of_lists(_read_lists(spark, data_dir), read_pairs(spark, data_dir, split))
+    scores = scorecard.binary_metrics().select(*LIST, "truth_size", "average_precision")
     return with_algorithm_mean(scores, "average_precision", "map")
 
 
 def ndcg_at_k(
     spark: SparkSession, data_dir: str, *, split: str = VALIDATION, cutoff: int = CUTOFF
 ) -> DataFrame:
-    """Score lists by NDCG at ``cutoff`` with binary gains, per user and as each algorithm's mean."""
+    """Score lists by NDCG at ``cutoff`` with binary gains, per user and per algorithm."""
     scores = _scores_at(spark, data_dir, split, cutoff)
     return with_algorithm_mean(scores.select(*LIST, "ndcg"), "ndcg", "mean_ndcg")
 
@@ -88,25 +76,27 @@ def ndcg_at_k(
 def precision_at_k(
     spark: SparkSession, data_dir: str, *, split: str = VALIDATION, cutoff: int = CUTOFF
 ) -> DataFrame:
-    """Score lists by precision at ``cutoff``, per user and as each algorithm's mean."""
+    """Score lists by precision at ``cutoff``, per user and per algorithm."""
     scores = _scores_at(spark, data_dir, split, cutoff)
     scores = scores.select(*LIST, "hits", "precision")
     return with_algorithm_mean(scores, "precision", "mean_precision")
 
 
 def list_precision(spark: SparkSession, data_dir: str, *, split: str = TEST) -> DataFrame:
-    """Score lists by the share of their entries that are hits, per user and as each algorithm's mean."""
+    """Score lists by the share of their entries that are hits, per user and per algorithm."""
     entries = distinct_entries(read_table(spark, data_dir, "rec_lists"))
     scores = metrics.share_of_hits(entries, read_pairs(spark, data_dir, split))
     return with_algorithm_mean(scores, "precision", "mean_precision")
 
 
 def graded_ndcg(spark: SparkSession, data_dir: str, *, split: str = TEST) -> DataFrame:
-    """Score whole lists by NDCG with play counts as gains, per user and as each algorithm's mean."""
+    """Score whole lists by NDCG with play counts as gains, per user and per algorithm."""
     truth = read_pairs(spark, data_dir, split)
-    judgement = Judgement.of_lists(_read_lists(spark, data_dir), truth)
-    scores = judgement.graded_metrics(metrics.ideal_gains(truth))
-    return with_algorithm_mean(scores.select(*LIST, "dcg", "ideal_dcg", "ndcg"), "ndcg", "mean_ndcg")
+    scorecard = Scorecard.of_lists(_read_lists(spark, data_dir), truth)
+    scores = scorecard.graded_metrics(metrics.ideal_gains(truth))
+    return with_algorithm_mean(
+        scores.select(*LIST, "dcg", "ideal_dcg", "ndcg"), "ndcg", "mean_ndcg"
+    )
 
 
 def compare_algorithms(
@@ -124,8 +114,8 @@ def metrics_by_history_size(
     A user's ``band`` is that number rounded down to a power of two, or 0 if training lacks them.
     """
     lists = _read_lists(spark, data_dir)
-    scores = Judgement.of_lists(lists, read_pairs(spark, data_dir, split)).binary_metrics(cutoff)
+    scores = Scorecard.of_lists(lists, read_pairs(spark, data_dir, split)).binary_metrics(cutoff)
     band = F.expr("shiftleft(1L, length(bin(count(*))) - 1)").alias("band")
-    bands = _histories(spark, data_dir, lists).groupBy("user_id").agg(band)
+    bands = read_histories(spark, data_dir, users_of(lists.owners)).groupBy("user_id").agg(band)
     banded = scores.join(bands, "user_id", "left").fillna(0, "band")
     return banded.groupBy("algorithm", "band").agg(*metrics.metric_means(cutoff))

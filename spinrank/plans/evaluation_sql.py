@@ -11,7 +11,8 @@ FROM outside_lists l ANTI JOIN train USING (user_id, track_id)
 """
 
 LIST_ARRAYS = f"""{BASE_TABLES}
-SELECT algorithm, user_id, list(track_id ORDER BY position) AS track_ids, count(*)::INT AS list_length
+SELECT algorithm, user_id, list(track_id ORDER BY position) AS track_ids,
+    count(*)::INT AS list_length
 FROM outside_lists GROUP BY ALL
 """
 
@@ -37,7 +38,8 @@ FROM user_metrics WHERE split = 'validation'
 """
 
 BINARY_NDCGS = f"""{_SCORED}
-SELECT algorithm, user_id, top_ndcg AS ndcg, avg(top_ndcg) OVER (PARTITION BY algorithm) AS mean_ndcg
+SELECT algorithm, user_id, top_ndcg AS ndcg,
+    avg(top_ndcg) OVER (PARTITION BY algorithm) AS mean_ndcg
 FROM user_metrics WHERE split = 'validation'
 """
 

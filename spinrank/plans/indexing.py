@@ -41,7 +41,7 @@ def index_shared(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def extend_index(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Add codes for the users and tracks that only the updates know, leaving all others as they are.
+    """Add codes for the users and tracks that only the updates know, and change no other code.
 
     If ``out_dir`` holds no dictionaries yet, those of the training split are stored there first.
     """

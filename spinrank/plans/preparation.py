@@ -85,7 +85,9 @@ def split_leakage(spark: SparkSession, data_dir: str, *, strict: bool = False) -
     return leaks
 
 
-def filter_to_users(spark: SparkSession, data_dir: str, *, users_from: str = VALIDATION) -> DataFrame:
+def filter_to_users(
+    spark: SparkSession, data_dir: str, *, users_from: str = VALIDATION
+) -> DataFrame:
     """Keep the training rows, as delivered, of every user who appears in another split."""
     users = pair_ops.users_of(read_split(spark, data_dir, users_from))
     return pair_ops.of_users(read_split(spark, data_dir, TRAIN), users)

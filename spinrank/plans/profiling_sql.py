@@ -9,7 +9,8 @@ SELECT split,
     (SELECT count(user_id) FROM delivered WHERE split = s.split AND track_id IS NULL)
         AS null_track_rows,
     (SELECT count(user_id) FROM delivered
-        WHERE split = s.split AND track_id IS NOT NULL AND coalesce("count", 0) < 1) AS bad_count_rows,
+        WHERE split = s.split AND track_id IS NOT NULL AND coalesce("count", 0) < 1)
+        AS bad_count_rows,
     (SELECT count(*) FROM valid WHERE split = s.split) AS valid_rows,
     (SELECT count(*) FROM all_pairs WHERE split = s.split) AS pairs,
     (SELECT count(*) FROM (
@@ -18,7 +19,8 @@ SELECT split,
     (SELECT count(DISTINCT user_id) FROM valid
         WHERE split = s.split AND NOT regexp_full_match(user_id, '[0-9a-f]{{40}}')) AS odd_users,
     (SELECT count(DISTINCT track_id) FROM valid
-        WHERE split = s.split AND NOT regexp_full_match(track_id, 'TR[A-Z0-9]{{16}}')) AS odd_tracks,
+        WHERE split = s.split AND NOT regexp_full_match(track_id, 'TR[A-Z0-9]{{16}}'))
+        AS odd_tracks,
     (SELECT count(DISTINCT track_id) FROM valid ANTI JOIN tracks USING (track_id)
         WHERE split = s.split) AS uncataloged_tracks
 FROM splits s
@@ -30,7 +32,9 @@ sizes AS (
         count(DISTINCT track_id) AS tracks
     FROM splits LEFT JOIN all_pairs USING (split) GROUP BY split
 ),
-shape AS (SELECT count(DISTINCT user_id) AS n_users, count(DISTINCT track_id) AS n_tracks FROM valid)
+shape AS (
+    SELECT count(DISTINCT user_id) AS n_users, count(DISTINCT track_id) AS n_tracks FROM valid
+)
 SELECT *, pairs / nullif(n_users::DOUBLE * n_tracks, 0) AS density FROM sizes, shape
 """
 

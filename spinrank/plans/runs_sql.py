@@ -2,7 +2,8 @@
 
 _CHECKS = """
 WITH last_lines AS (
-    FROM run_scores QUALIFY row_number() OVER (PARTITION BY run_id, epoch ORDER BY logged_at DESC) = 1
+    FROM run_scores
+    QUALIFY row_number() OVER (PARTITION BY run_id, epoch ORDER BY logged_at DESC) = 1
 ),
 checks AS (FROM last_lines WHERE NOT isnan(valid_score))
 """
@@ -22,7 +23,7 @@ FROM by_split JOIN runs USING (run_id)
 """
 
 STOPPING_POINTS = f"""{_CHECKS},
-judged AS (
+matched AS (
     SELECT *, row_number() OVER history > 3
         AND greatest(valid_score, lag(valid_score) OVER history) <= lag(valid_score, 2) OVER history
         AS stalled
@@ -31,7 +32,7 @@ judged AS (
 stops AS (
     SELECT run_id, bool_or(stalled) AS stopped,
         coalesce(min(epoch) FILTER (stalled), max(epoch)) AS stop_epoch
-    FROM judged GROUP BY run_id
+    FROM matched GROUP BY run_id
 )
 SELECT run_id, stopped, stop_epoch, epoch AS best_epoch, valid_score, test_score
 FROM stops JOIN checks USING (run_id) WHERE epoch <= stop_epoch

@@ -41,7 +41,9 @@ class TrainingTable:
         """Add the plays of those updates that were not applied before."""
         applied = self._store.read("applied")
         new = materialize(distinct_updates(updates).join(applied, "update_id", "left_anti"))
-        plays = new.select(*PAIR, F.col("count").alias("plays"), F.col("count").alias("added_plays"))
+        plays = new.select(
+            *PAIR, F.col("count").alias("plays"), F.col("count").alias("added_plays")
+        )
         self._store.upsert({"plays": plays, "applied": new.select("update_id")})
 
     def read(self) -> DataFrame:
@@ -54,8 +56,8 @@ def merge_play_updates(
 ) -> DataFrame:
     """Merge the reported plays into the stored training table before the next fit.
 
-    The updates go in as ``batches`` commits, so a stop loses at most one of them. Returns the table,
-    with each pair's ``status``: inserted, updated or unchanged.
+    The updates go in as ``batches`` commits, so a stop costs the work of at most one. Returns the
+    table, with each pair's ``status``: inserted, updated or unchanged.
     """
     if batches < 1:
         raise ValueError(f"batches must be at least 1, not {batches}")

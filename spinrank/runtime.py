@@ -4,8 +4,10 @@ import logging
 import tempfile
 import time
 import uuid
-from collections.abc import Callable, Iterable
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from spinrank.sources.files import Location
 
 log = logging.getLogger(__name__)
+_scoped_scratch: ContextVar[list[Location] | None] = ContextVar("scoped_scratch", default=None)
 
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -65,15 +68,32 @@ def materialize(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once into a scratch table in the shared folder, and read it from there.
 
     That cuts the lineage, outlives any executor, and gives the optimizer the table's true size.
-    The scratch table is removed when the application ends.
+    The table is removed at the end of the enclosing ``scratch_scope``, or else of the application.
     """
     spark = frame.sparkSession
     folder = _new_folder(spark, "scratch")
     frame.write.parquet(folder)
-    Location(spark, folder).remove_on_exit()
+    scope = _scoped_scratch.get()
+    if scope is None:
+        Location(spark, folder).remove_on_exit()
+    else:
+        scope.append(Location(spark, folder))
     return spark.read.schema(frame.schema).parquet(folder)
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Removes the scratch tables made within the block, so a long loop cannot pile them up."""
+    made: list[Location] = []
+    token = _scoped_scratch.set(made)
+    try:
+        yield
+    finally:
+        _scoped_scratch.reset(token)
+        for table in made:
+            table.remove()
+
+
 def task_slots(spark: SparkSession) -> int:
     """How many tasks the cluster runs at once."""
     return spark.sparkContext.defaultParallelism
@@ -88,17 +108,34 @@ def tasks_for(spark: SparkSession, pieces: int) -> int:
     return max(1, min(pieces, max(task_slots(spark), shuffle_partitions(spark))))
 
 
+class JobPool(ThreadPoolExecutor):
+    """Threads that run Spark jobs in the caller's job group, scheduler pool and scratch scope."""
+
+    def __init__(self, spark: SparkSession, size: int):
+        super().__init__(size)
+        self._spark = spark
+
+    def submit(self, job: Callable, /, *arguments) -> Future:
+        inheriting = inheritable_thread_target(self._spark)(job)
+        return super().submit(copy_context().run, inheriting, *arguments)
+
+    def __exit__(self, error_type, *_) -> None:
+        self.shutdown(cancel_futures=error_type is not None)
+
+
 def map_concurrently(spark: SparkSession, job: Callable, items: Iterable, limit: int = 4) -> list:
-    """``[job(item) for item in items]``, with up to ``limit`` of them submitted to Spark at once."""
+    """``[job(item) for item in items]``, with up to ``limit`` of them running on Spark at once."""
     items = list(items)
     if len(items) < 2:
         return [job(item) for item in items]
-    pool = ThreadPoolExecutor(limit)
-    try:
-        futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+    with JobPool(spark, limit) as pool:
+        futures = [pool.submit(job, item) for item in items]
         return [future.result() for future in futures]
-    finally:
-        pool.shutdown(cancel_futures=True)
+
+
+def concurrently(spark: SparkSession, *jobs: Callable[[], object]) -> list:
+    """The results of independent ``jobs``, run side by side."""
+    return map_concurrently(spark, lambda job: job(), jobs)
 
 
 class Stopwatch:

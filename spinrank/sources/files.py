@@ -37,6 +37,10 @@ class Location:
         if target.exists() or not self._system.rename(self._path, target._path):
             raise FileExistsError(f"{target._path.toString()} exists already")
 
+    def remove(self) -> None:
+        """Remove a scratch folder that this application made."""
+        self._system.delete(self._path, True)
+
     def remove_on_exit(self) -> None:
-        """Have a scratch folder made by this application removed when the application ends."""
+        """Like ``remove``, but when the application ends."""
         self._system.deleteOnExit(self._path)

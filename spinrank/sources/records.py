@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 
 def records_frame(spark: SparkSession, records: Iterable[Mapping], schema: str) -> DataFrame:
-    """One row per record. Fields that a record lacks are null; those not in ``schema`` are dropped."""
+    """One row per record. Missing fields are null, and those not in ``schema`` are dropped."""
     struct = StructType.fromDDL(schema)
     table = pa.Table.from_pylist(list(records), to_arrow_schema(struct))
     return spark.createDataFrame(table, struct)

@@ -99,7 +99,9 @@ def read_split(
         pairs = in_split(published.read(CLEAN_PAIRS), split)
         return pairs.select("user_id", F.col("plays").alias("count"), "track_id")
     rows = read_table(spark, data_dir, layout.table(split), layout.schema)
-    return rows.toDF("user_id", "count", "track_id")
+    # A needless rename would keep Spark from reusing a shuffle of these rows within one plan.
+    names = ["user_id", "count", "track_id"]
+    return rows if rows.columns == names else rows.toDF(*names)
 
 
 def read_splits(
@@ -126,7 +128,8 @@ def held_out(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("split") != TRAIN)
 
 
-def write_splits(pairs: DataFrame, out_dir: str) -> None:
-    """Store labelled pairs as three tables in the input's layout, for any job to read."""
-    rows = pairs.select("split", "user_id", F.col("plays").alias("count"), "track_id")
-    snapshots.publish(out_dir, {STANDARD_LAYOUT.table(name): in_split(rows, name) for name in SPLITS})
+def write_splits(rows: DataFrame, out_dir: str) -> None:
+    """Store labelled rows or pairs as three tables in the input's layout, for any job to read."""
+    rows = rows.withColumnRenamed("plays", "count").select("split", "user_id", "count", "track_id")
+    tables = {STANDARD_LAYOUT.table(split): in_split(rows, split) for split in SPLITS}
+    snapshots.publish(out_dir, tables)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from spinrank.runtime import materialize, scratch_scope
 from spinrank.sources.tables import SCHEMAS, read_table
 from spinrank.sources.upserts import UpsertStore
 
@@ -31,7 +32,7 @@ class Feed:
     files_per_batch: int | None = None
 
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
-        """The updates in ``<data_dir>/play_updates.parquet``, a file or a folder that gains files."""
+        """The updates in ``<data_dir>/play_updates.parquet``, one file or a growing folder."""
         read_table(spark, data_dir, UPDATES)
         reader = spark.readStream.schema(SCHEMAS[UPDATES]).option("maxFileAge", "36500d")
         if self.files_per_batch:
@@ -58,14 +59,14 @@ class Feed:
             query = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
             last = store.properties()
             if last.get("query", query) != query:
-                raise RuntimeError(f"the tables in {store.root} belong to another stream checkpoint")
-            # Computed even when it is skipped, because that is what advances the stream's state.
-            batch.persist().count()
-            try:
+                raise RuntimeError(
+                    f"the tables in {store.root} belong to another stream checkpoint"
+                )
+            with scratch_scope():
+                # Computed even if it is then skipped, because that advances the stream's state.
+                batch = materialize(batch)
                 if batch_id > last.get("batch", -1):
                     store.upsert(changes(batch, batch_id), {"query": query, "batch": batch_id})
-            finally:
-                batch.unpersist()
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = stream.writeStream.option("checkpointLocation", f"{store.root}/_stream")
@@ -84,7 +85,7 @@ def _start(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
 
 
 def first_deliveries(updates: DataFrame) -> DataFrame:
-    """Each update once. A copy may come any time later, so there is no watermark to forget ids by."""
+    """Each update once. A copy may come any time later, so no watermark may forget its id."""
     return updates.dropDuplicates(["update_id"])
 
 

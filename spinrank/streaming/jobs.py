@@ -64,7 +64,7 @@ FRESH_LISTS = {
 def stream_play_counts(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, **feed
 ) -> DataFrame:
-    """Keep the plays per user and track current. Invalid updates go to ``quarantine``, with a reason."""
+    """Keep the plays per user and track current, and quarantine invalid updates with a reason."""
     source = Feed(**feed)
     store = UpsertStore(spark, output_folder(spark, out_dir, "stream_play_counts"), PLAY_COUNTS)
 
@@ -101,7 +101,7 @@ def stream_bias_tracks(
     damping: float = bias.DAMPING,
     **feed,
 ) -> DataFrame:
-    """Keep the baseline's global mean and track biases current, starting from the training plays."""
+    """Keep the baseline's global mean and track biases current, from the training plays on."""
     source = Feed(**feed)
     store = UpsertStore(spark, output_folder(spark, out_dir, "stream_bias_tracks"), TRACK_TOTALS)
     train = valid_rows(read_split(spark, data_dir, TRAIN))
@@ -179,7 +179,7 @@ def stream_refresh_recommendations(
     k: int = CUTOFF,
     **feed,
 ) -> DataFrame:
-    """Replace a listener's top ``k`` whenever they play something, so it never holds a heard track."""
+    """Replace a listener's list whenever their plays arrive, so it never holds a heard track."""
     source = Feed(**feed)
     folder = output_folder(spark, out_dir, "stream_refresh_recommendations")
     store = UpsertStore(spark, folder, FRESH_LISTS)
@@ -188,8 +188,10 @@ def stream_refresh_recommendations(
 
     def changes(batch: DataFrame, batch_id: int) -> dict[str, DataFrame]:
         users = materialize(users_of(batch).join(model.users, "user_id", "left_semi"))
-        heard = of_users(train.unionByName(store.read("heard")).unionByName(batch), users).distinct()
-        entries = F.sort_array(F.collect_list(F.struct("rank", "track_id", "score"))).alias("entries")
+        all_plays = train.unionByName(store.read("heard")).unionByName(batch)
+        heard = of_users(all_plays, users).distinct()
+        entry = F.struct("rank", "track_id", "score")
+        entries = F.sort_array(F.collect_list(entry)).alias("entries")
         lists = top_tracks(model.for_users(users), k, heard).groupBy("user_id").agg(entries)
         # A user who has now heard everything gets a null list, which replaces their last one.
         lists = users.join(lists, "user_id", "left")

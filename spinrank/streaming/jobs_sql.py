@@ -17,7 +17,9 @@ FROM updates GROUP BY ALL
 """
 
 TRACK_BIASES = f"""{BASE_TABLES},
-totals AS (SELECT track_id, count(*) AS pairs, sum(plays)::BIGINT AS plays FROM merged GROUP BY ALL),
+totals AS (
+    SELECT track_id, count(*) AS pairs, sum(plays)::BIGINT AS plays FROM merged GROUP BY ALL
+),
 overall AS (SELECT sum(plays) / count(*) AS global_mean FROM merged)
 SELECT *, (plays - pairs * global_mean) / (pairs + 5) AS bias FROM totals, overall
 """

@@ -60,7 +60,9 @@ def score(user: np.ndarray, tracks: np.ndarray) -> np.ndarray:
     return tracks[..., :-1] @ user[:-1] + user[-1] + tracks[..., -1]
 
 
-def top_lists(users: Vectors, tracks: Vectors, k: int, heard=(), decimals=9) -> dict[str, list[str]]:
+def top_lists(
+    users: Vectors, tracks: Vectors, k: int, heard=(), decimals=9
+) -> dict[str, list[str]]:
     ids = sorted(tracks, key=str.encode)
     matrix, lists = np.array([tracks[track] for track in ids]), {}
     for user, vector in users.items():
@@ -79,7 +81,9 @@ def metric_means(lists: dict[str, list[str]], truth_pairs, cutoff: int = 20) ->
             top = [at for at in hits if at <= cutoff]
             ideal = sum(1 / math.log2(at + 2) for at in range(min(len(truth), cutoff)))
             average = sum(number / at for number, at in enumerate(hits, start=1)) / len(truth)
-            scores.append([average, sum(1 / math.log2(at + 1) for at in top) / ideal, len(top) / cutoff])
+            scores.append(
+                [average, sum(1 / math.log2(at + 1) for at in top) / ideal, len(top) / cutoff]
+            )
     return [len(scores), *np.mean(scores, axis=0)]
 
 
@@ -111,13 +115,17 @@ def als_side(plays: np.ndarray, other: np.ndarray, reg: float, alpha: float) ->
     return np.array(solved)
 
 
-def als_loss(plays: np.ndarray, users: np.ndarray, tracks: np.ndarray, reg: float, alpha: float) -> float:
+def als_loss(
+    plays: np.ndarray, users: np.ndarray, tracks: np.ndarray, reg: float, alpha: float
+) -> float:
     heard = plays > 0
     misfit = ((1 + alpha * plays) * (heard - users @ tracks.T) ** 2).sum()
     return misfit + reg * (heard.sum(1) @ (users**2).sum(1) + heard.sum(0) @ (tracks**2).sum(1))
 
 
-def logistic_epochs(plays: Counter, users: Vectors, tracks: Vectors, alpha: float, epochs: int) -> dict:
+def logistic_epochs(
+    plays: Counter, users: Vectors, tracks: Vectors, alpha: float, epochs: int
+) -> dict:
     """The values per (kind, id) after AdaGrad epochs at rate 0.05. Unknown ids start at zero."""
     width = len(next(iter(users.values())))
     values = defaultdict(lambda: np.zeros(width))

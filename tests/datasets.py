@@ -82,7 +82,9 @@ def _updates(chance: random.Random) -> list[tuple]:
     for number, report in enumerate(reports):
         received = START + timedelta(minutes=30 * (number // 2))
         delay = timedelta(hours=chance.choice([0, 0, 1, 30, -30, 24 * 365 * 60]), microseconds=1)
-        rows.append((2**40 + number, *report, chance.choice([received - delay] * 5 + [None]), received))
+        rows.append(
+            (2**40 + number, *report, chance.choice([received - delay] * 5 + [None]), received)
+        )
     return rows + chance.sample(rows, 40) + rows[:1] * 20
 
 
@@ -95,27 +97,36 @@ def _catalog(chance: random.Random) -> list[tuple]:
         tempo = chance.choice([NAN, INFINITY, None, 90.5, 120.0, 140.25])
         artist = chance.choice([None, "duo", "trio", "solo"])
         timbre = chance.choice([timbre] * 20 + flawed)
-        rows.append((track, "t", artist, "n", None, year, chance.uniform(60, 400), tempo, -7.1, timbre))
+        rows.append(
+            (track, "t", artist, "n", None, year, chance.uniform(60, 400), tempo, -7.1, timbre)
+        )
     return [*rows, ("blank", *[None] * 9)]
 
 
 def _tags(chance: random.Random) -> list[tuple]:
-    tags = ["rock", "Rock", " ROCK  ", "\trock", "soft  rock", "Ébène", "ДЖАЗ", "джаз", "", "  ", None]
+    tags = [
+        "rock", "Rock", " ROCK  ", "\trock", "soft  rock", "Ébène", "ДЖАЗ", "джаз", "", "  ", None
+    ]
     weights = [None, -1, 0, 1, 7, 50, 100, 2**31 - 1]
     tracks = [*TRACKS, *[HIT_TRACK] * 15]
-    return [(chance.choice(tracks), chance.choice(tags), chance.choice(weights)) for _ in range(300)]
+    return [
+        (chance.choice(tracks), chance.choice(tags), chance.choice(weights)) for _ in range(300)
+    ]
 
 
 def _factors(chance: random.Random, ids: list[str]) -> list[tuple]:
     """Coarse values, with zero and repeated vectors, so that many scores tie."""
-    vectors = [[chance.randint(-4, 4) / chance.choice([4, 32]) for _ in range(10)] for _ in range(14)]
+    vectors = [
+        [chance.randint(-4, 4) / chance.choice([4, 32]) for _ in range(10)] for _ in range(14)
+    ]
     return [(id_, chance.choice([*vectors, [0.0] * 10]), chance.randint(-1, 1) / 4) for id_ in ids]
 
 
 def _lists(chance: random.Random) -> list[tuple]:
     owners = [*USERS[:15], *AWKWARD_IDS, "unknown", *[HEARD_MOST] * 12]
+    tracks = [*TRACKS, None]
     rows = [
-        (algorithm, chance.choice(owners), chance.choice([*TRACKS, None]), None, chance.randint(-2, 30))
+        (algorithm, chance.choice(owners), chance.choice(tracks), None, chance.randint(-2, 30))
         for algorithm in ["chart"] * 300 + ["Radio"] * 200 + [""] * 100
     ]
     lonely = [("lonely", HEARD_ALL, TRACKS[-2], 1.0, 1), ("hollow", HEARD_ALL, None, 1.0, 1)]
@@ -124,7 +135,10 @@ def _lists(chance: random.Random) -> list[tuple]:
 
 def _runs(chance: random.Random) -> tuple[list[tuple], list[tuple]]:
     params = [None, {"rank": 5, "reg": 0.1, "alpha": 1.0}, {"damping": 5.0}]
-    runs = [(n, n % 4, "als", chance.choice(params), START, chance.choice([None, 2.5])) for n in range(25)]
+    runs = [
+        (run, run % 4, "als", chance.choice(params), START, chance.choice([None, 2.5]))
+        for run in range(25)
+    ]
     scores = [None, NAN, -0.0, 0.0, 0.1, 0.1, 0.2, 0.2, 0.3, 0.4]
     lines = []
     for number in range(320):

@@ -35,7 +35,9 @@ def assert_same_rows(
 ) -> None:
     """The same columns, types and rows in any order; floating-point values within ``tolerance``."""
     actual, expected = (t.toArrow() if isinstance(t, DataFrame) else t for t in (actual, expected))
-    assert actual.column_names == expected.column_names, (actual.column_names, expected.column_names)
+    assert actual.column_names == expected.column_names, (
+        actual.column_names, expected.column_names
+    )
     assert actual.num_rows == expected.num_rows, (actual.num_rows, expected.num_rows)
     actual, expected = _in_order(actual), _in_order(expected)
     for name in actual.column_names:
@@ -58,8 +60,12 @@ def rows_of(frame: DataFrame) -> Counter:
     return Counter(map(tuple, frame.collect()))
 
 
+def plan_of(frame: DataFrame) -> str:
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
 def fail_on_call(monkeypatch, owner: object, name: str, number: int) -> None:
-    """Make the ``number``-th call of ``owner.name`` raise Stopped, as if the job had been killed."""
+    """Make the ``number``-th call of ``owner.name`` raise Stopped, as if the job were killed."""
     original, calls = getattr(owner, name), itertools.count(1)
 
     def failing(*arguments, **options):

@@ -24,7 +24,7 @@ from spinrank.plans import (
 )
 from spinrank.streaming import jobs as streams
 from spinrank.streaming import jobs_sql as streams_sql
-from tests.helpers import assert_same_rows, run_sql
+from tests.helpers import assert_same_rows, plan_of, run_sql
 
 SQL_OF_JOB = {
     preparation.load_splits: preparation_sql.CLEAN_PAIRS,
@@ -110,7 +110,7 @@ def test_job_equals_its_sql(spark, job, data, request):
 
 @each(SQL_OF_JOB)
 def test_large_scale_paths_give_the_same_rows(spark, job, odd_dir, as_if_huge):
-    plan = check(spark, job, odd_dir)._jdf.queryExecution().executedPlan().toString()
+    plan = plan_of(check(spark, job, odd_dir))
     for operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
         assert operator not in plan
 

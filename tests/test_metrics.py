@@ -34,7 +34,9 @@ def test_list_metrics_worked_by_hand(spark, tmp_path):
     lists, truths = {"u1": "123", "u2": "45", "u3": "678"}, {"u1": "1378", "u2": "5", "u3": "9"}
     data_dir = datasets.write_tables(
         tmp_path,
-        rec_lists=[("x", u, track, None, 10 * at) for u in lists for at, track in enumerate(lists[u])],
+        rec_lists=[
+            ("x", u, track, None, 10 * at) for u in lists for at, track in enumerate(lists[u])
+        ],
         plays_validation=[(user, 1, track) for user in truths for track in truths[user]],
     )
 
@@ -42,7 +44,9 @@ def test_list_metrics_worked_by_hand(spark, tmp_path):
         return [row[-2] for row in sorted(job(spark, data_dir, **options).collect())]
 
     assert scores(evaluation.mean_average_precision) == pytest.approx([5 / 12, 1 / 2, 0])
-    assert scores(evaluation.ndcg_at_k, cutoff=3) == pytest.approx([0.703918, 0.630930, 0], abs=1e-6)
+    assert scores(evaluation.ndcg_at_k, cutoff=3) == pytest.approx(
+        [0.703918, 0.630930, 0], abs=1e-6
+    )
     assert scores(evaluation.precision_at_k, cutoff=3) == pytest.approx([2 / 3, 1 / 3, 0])
 
 
@@ -51,7 +55,9 @@ def test_means_equal_those_of_mllib(spark, small_dir):
     theirs = RankingMetrics(paired.select("predicted", "actual").rdd.map(tuple))
     jobs = (evaluation.mean_average_precision, evaluation.ndcg_at_k, evaluation.precision_at_k)
     ours = [job(spark, small_dir).where("algorithm = 'taste'").first()[-1] for job in jobs]
-    assert ours == pytest.approx([theirs.meanAveragePrecision, theirs.ndcgAt(20), theirs.precisionAt(20)])
+    assert ours == pytest.approx(
+        [theirs.meanAveragePrecision, theirs.ndcgAt(20), theirs.precisionAt(20)]
+    )
 
 
 def test_codes_equal_those_of_the_string_indexer(spark, small_dir):

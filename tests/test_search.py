@@ -1,10 +1,11 @@
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from spinrank.functions.selection import lower_bounds, rank_cells
+from spinrank.functions.selection import Ranking, lower_bounds, rank_cells, rank_tile
 from spinrank.models.factors import read_model
 from spinrank.operators import search
 from spinrank.operators.chart import Chart
@@ -19,7 +20,9 @@ from tests.helpers import record_calls, rows_of
 
 def entries_of(lists: dict[str, list[str]]) -> dict[tuple, int]:
     """Each (user, rank, track) once, in the form of ``rows_of``."""
-    return {(u, rank, t): 1 for u, tracks in lists.items() for rank, t in enumerate(tracks, start=1)}
+    return {
+        (u, rank, t): 1 for u, tracks in lists.items() for rank, t in enumerate(tracks, start=1)
+    }
 
 
 def hits_of(lists: dict[str, list[str]], truth) -> dict[tuple, int]:
@@ -30,9 +33,11 @@ def hits_of(lists: dict[str, list[str]], truth) -> dict[tuple, int]:
 @settings(deadline=None, database=None)
 def test_selection_equals_a_stable_sort(seed, columns, k):
     chance = np.random.default_rng(seed)
-    levels = chance.choice([-np.inf, -1.5, 0.0, 0.25, *chance.normal(size=seed % 30).round(3)], (5, columns))
+    levels = chance.choice(
+        [-np.inf, -1.5, 0.0, 0.25, *chance.normal(size=seed % 30).round(3)], (5, columns)
+    )
     scores = levels + chance.uniform(-1e-12, 1e-12, levels.shape)
-    cells, ranks = rank_cells(scores, lower_bounds(scores, k) - 2e-9, k, decimals=9)
+    cells, ranks = rank_cells(scores, lower_bounds(scores, k) - 2e-9, Ranking(k, decimals=9))
     expected = [
         (row * columns + column, rank)
         for row, values in enumerate(levels)
@@ -42,6 +47,32 @@ def test_selection_equals_a_stable_sort(seed, columns, k):
     assert list(zip(cells, ranks)) == expected
 
 
+@given(st.integers(0, 10_000), st.integers(1, 150), st.integers(1, 6), st.booleans())
+@settings(deadline=None, database=None)
+def test_pruning_within_a_tile_loses_nothing(seed, size, k, wanted_only):
+    chance = np.random.default_rng(seed)
+
+    def vectors(count):
+        values = chance.integers(-3, 4, (count, 4)) / chance.choice([1, 8, 64], (count, 1))
+        return {str(n): row for n, row in enumerate(values)}
+
+    users, tracks = vectors(20), vectors(size)
+    pairs = [(user, track) for user in users for track in tracks]
+    heard, wanted = ({p for p in pairs if chance.random() < rate} for rate in chance.random(2))
+    requests = [{"user_id": u, "vector": [*x, 1], "floor": -np.inf} for u, x in users.items()]
+    for marked, flag in ((heard, False), (wanted, True)):
+        requests += [{"user_id": user, "track_id": track, "wanted": flag} for user, track in marked]
+    shelf = [{"track_id": t, "vector": [*y[:-1], 1, y[-1]]} for t, y in tracks.items()]
+    tables = (pa.Table.from_struct_array(pa.array(rows)) for rows in (requests, shelf))
+    found = rank_tile(*tables, Ranking(k, 9, wanted_only)).to_pylist()
+
+    lists = brute_force.top_lists(users, tracks, k, heard)
+    entries = {
+        (row["user_id"], e["rank"], e["track_id"]): 1 for row in found for e in row["entries"]
+    }
+    assert entries == (hits_of(lists, wanted) if wanted_only else entries_of(lists))
+
+
 @pytest.mark.parametrize("k", [1, 4, 12])
 @pytest.mark.parametrize("biases", [True, False])
 def test_search_equals_scoring_everything(spark, odd_dir, at_both_scales, k, biases):
@@ -53,7 +84,7 @@ def test_search_equals_scoring_everything(spark, odd_dir, at_both_scales, k, bia
     lists = brute_force.top_lists(users, tracks, k, brute_force.pairs(odd_dir, "train"))
     train, test = read_pairs(spark, odd_dir, "train"), read_pairs(spark, odd_dir, "test")
     assert rows_of(top_tracks(model, k, train).drop("score")) == entries_of(lists)
-    hits = Holdout(test, train).judge(model, k).hits.select("user_id", "position", "track_id")
+    hits = Holdout(test, train).scorecard(model, k).hits.select("user_id", "position", "track_id")
     assert rows_of(hits) == hits_of(lists, brute_force.pairs(odd_dir, "test"))
 
 
@@ -74,13 +105,17 @@ def test_chart_lists_equal_filtering_the_whole_chart(spark, odd_dir, at_both_sca
     heard, truth = brute_force.pairs(odd_dir, "train"), brute_force.pairs(odd_dir, "validation")
     listeners = [track for _, track in heard]
     order = sorted(set(listeners), key=lambda track: (-listeners.count(track), track.encode()))
-    expected = {u: [t for t in order if (u, t) not in heard][:k] for u in brute_force.by_user(truth)}
+    expected = {
+        u: [t for t in order if (u, t) not in heard][:k] for u in brute_force.by_user(truth)
+    }
 
-    train, validation = read_pairs(spark, odd_dir, "train"), read_pairs(spark, odd_dir, "validation")
+    train, validation = read_pairs(spark, odd_dir, "train"), read_pairs(
+        spark, odd_dir, "validation"
+    )
     chart, users = Chart.by(train.groupBy("track_id").count(), F.col("count")), users_of(validation)
     lists = chart.lists(users, of_users(train, users), k)
     assert rows_of(lists.entries().select("user_id", "rank", "track_id")) == entries_of(expected)
-    hits = lists.judge(validation).hits.select("user_id", "position", "track_id")
+    hits = lists.scorecard(validation).hits.select("user_id", "position", "track_id")
     assert rows_of(hits) == hits_of(expected, truth)
 
 
@@ -92,7 +127,9 @@ def test_approximate_lists_are_full_unheard_and_nearly_right(
     spark, data, k, catalog_share, out_dir, request
 ):
     data_dir = request.getfixturevalue(data)
-    (users, tracks), heard = brute_force.stored_vectors(data_dir), brute_force.pairs(data_dir, "train")
+    (users, tracks), heard = brute_force.stored_vectors(data_dir), brute_force.pairs(
+        data_dir, "train"
+    )
     exact = {u: best for u, best in brute_force.top_lists(users, tracks, k, heard).items() if best}
     found = stored_models.approx_recommend(spark, data_dir, out_dir, k=k).toArrow().to_pandas()
     assert set(found.user_id) == set(exact)

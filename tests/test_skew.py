@@ -9,7 +9,7 @@ from spinrank.models.matrix import PlayMatrix
 from spinrank.operators.numbering import number_rows, number_within
 from spinrank.operators.skew import skew_join
 from spinrank.plans import preparation
-from tests.helpers import rows_of
+from tests.helpers import plan_of, rows_of
 
 
 @pytest.fixture
@@ -27,8 +27,12 @@ def largest_share(rows, group=None) -> float:
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salted_join_equals_a_plain_join(spark, skewed, as_if_huge, how):
     facts = skewed.union(spark.range(50).withColumn("key", F.lit(None)))
-    dimension = spark.range(800).select((F.col("id") % 400).alias("key"), F.col("id").alias("value"))
-    assert rows_of(skew_join(facts, dimension, "key", how)) == rows_of(facts.join(dimension, "key", how))
+    dimension = spark.range(800).select(
+        (F.col("id") % 400).alias("key"), F.col("id").alias("value")
+    )
+    assert rows_of(skew_join(facts, dimension, "key", how)) == rows_of(
+        facts.join(dimension, "key", how)
+    )
 
 
 def test_salted_join_spreads_the_hot_key(spark, skewed, as_if_huge):
@@ -57,6 +61,6 @@ def test_training_tiles_stay_even_with_a_hot_id(skewed, hot, other):
 
 
 def test_cleaning_reaches_the_scan_and_aggregates_before_its_one_shuffle(spark, small_dir):
-    plan = preparation.drop_low_counts(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    plan = plan_of(preparation.drop_low_counts(spark, small_dir))
     assert plan.count("Exchange") == 1 and "partial_sum" in plan
     assert "IsNotNull(user_id)" in plan.partition("PushedFilters")[2]

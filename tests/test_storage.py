@@ -11,7 +11,7 @@ from spinrank import cli, runtime
 from spinrank.models.bias import BiasModel
 from spinrank.operators.encoding import IdIndex
 from spinrank.operators.pairs import LeakageError
-from spinrank.plans import baselines, indexing, preparation, runs, runs_sql
+from spinrank.plans import indexing, preparation, runs, runs_sql
 from spinrank.sources import snapshots, upserts
 from spinrank.sources.files import Location
 from spinrank.sources.tables import SPLITS, SchemaError, read_split, read_splits
@@ -25,7 +25,8 @@ def test_readers_see_the_last_version_and_other_files_are_left_alone(spark, tmp_
     for size in range(1, 7):
         snapshots.publish(str(tmp_path), {"numbers": spark.range(size)}, {"size": size})
         current = snapshots.load(spark, str(tmp_path))
-        assert current.version == current.properties["size"] == current.read("numbers").count() == size
+        assert current.version == current.properties["size"] == size
+        assert current.read("numbers").count() == size
     assert (tmp_path / "notes.txt").read_text() == "keep me"
 
 
@@ -40,7 +41,9 @@ def test_an_unfinished_write_is_never_seen(spark, out_dir, monkeypatch):
 
 def test_compaction_merges_small_segments_and_spares_a_large_one(spark, out_dir, monkeypatch):
     monkeypatch.setattr(upserts, "MAX_SEGMENTS", 3)
-    store = UpsertStore(spark, out_dir, {"sums": TableSpec("id bigint, n bigint", ["id"], {"n": F.sum})})
+    store = UpsertStore(
+        spark, out_dir, {"sums": TableSpec("id bigint, n bigint", ["id"], {"n": F.sum})}
+    )
     store.upsert({"sums": spark.range(50_000).withColumn("n", F.lit(1))})
     (large,) = snapshots.load(spark, out_dir).segments["sums"]
     for _ in range(6):
@@ -52,7 +55,9 @@ def test_compaction_merges_small_segments_and_spares_a_large_one(spark, out_dir,
 
 def test_missing_and_mistyped_columns_are_named(spark, tmp_path):
     pq.write_table(pa.table({"user_id": ["u"], "count": ["1"]}), tmp_path / "plays_train.parquet")
-    with pytest.raises(SchemaError, match="count is string, not bigint; column track_id is missing"):
+    with pytest.raises(
+        SchemaError, match="count is string, not bigint; column track_id is missing"
+    ):
         read_split(spark, str(tmp_path), "train")
 
 
@@ -82,9 +87,9 @@ def test_loading_accounts_for_every_row_and_a_rerun_does_not_double_it(spark, od
 def test_strict_leak_check_passes_only_disjoint_splits(spark, odd_dir, tmp_path):
     with pytest.raises(LeakageError):
         preparation.split_leakage(spark, odd_dir, strict=True)
-    held_out = datasets.plays(u={"b": 1})
+    train, held_out = datasets.plays(u={"a": 1}), datasets.plays(u={"b": 1})
     disjoint = datasets.write_tables(
-        tmp_path, plays_train=datasets.plays(u={"a": 1}), plays_validation=held_out, plays_test=held_out
+        tmp_path, plays_train=train, plays_validation=held_out, plays_test=held_out
     )
     assert preparation.split_leakage(spark, disjoint, strict=True).isEmpty()
 
@@ -108,7 +113,9 @@ def test_results_do_not_depend_on_how_the_log_is_published(spark, odd_dir, tmp_p
     tables = datasets.odd_tables()
     for number, part in enumerate([2, 0, 1, 0]):
         lines = tables["run_scores"][part::3]
-        data_dir = datasets.write_tables(tmp_path / str(number), runs=tables["runs"], run_scores=lines)
+        data_dir = datasets.write_tables(
+            tmp_path / str(number), runs=tables["runs"], run_scores=lines
+        )
         results = runs.run_results(spark, data_dir, out_dir)
     assert_same_rows(results, run_sql(runs_sql.FINAL_RESULTS, odd_dir))
 

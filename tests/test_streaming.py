@@ -101,7 +101,9 @@ def test_a_late_play_revises_only_its_own_date(spark, inbox, out_dir):
     assert [path.name for path in last_written.glob("play_date=*")] == ["play_date=2024-03-01"]
 
 
-def test_a_stopped_merge_stays_readable_and_a_rerun_completes_it(spark, odd_dir, out_dir, monkeypatch):
+def test_a_stopped_merge_stays_readable_and_a_rerun_completes_it(
+    spark, odd_dir, out_dir, monkeypatch
+):
     with monkeypatch.context() as stopping, pytest.raises(Stopped):
         fail_on_call(stopping, Location, "rename_to", 3)
         merge_play_updates(spark, odd_dir, out_dir)

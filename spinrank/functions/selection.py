@@ -1,4 +1,4 @@
-"""Ranking one tile of users against one shelf of tracks, inside a task. See ``operators.scoring``.
+"""Ranking one tile of users against one shelf of tracks, inside a task. See ``search.scoring``.
 
 A user's vector ends with (bias, 1) and a track's with (1, bias), so that a dot product is a whole
 score. A cell of a score matrix is named by its flat position.

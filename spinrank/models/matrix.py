@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spinrank.operators.encoding import IdIndex
-from spinrank.operators.pairs import fingerprint
 from spinrank.runtime import materialize
+from spinrank.sources.snapshots import fingerprint
 
 
 class Extent(NamedTuple):

@@ -98,9 +98,3 @@ def refuse_leaks(leaks: DataFrame) -> None:
     if found:
         counts = ", ".join(f"{count} in {split}" for split, count in found)
         raise LeakageError(f"held-out pairs also stand in training: {counts}")
-
-
-def fingerprint(rows: DataFrame) -> str:
-    """A digest of distinct rows in any order, to tell if saved work came from the same data."""
-    count, digest = rows.agg(F.count("*"), F.bit_xor(F.xxhash64(*rows.columns))).first()
-    return f"{count}:{digest}"

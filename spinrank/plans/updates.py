@@ -1,5 +1,7 @@
 """Merging newly reported plays into the stored training table."""
 
+from itertools import pairwise
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,6 +53,17 @@ class TrainingTable:
         return self._store.read("plays")
 
 
+def _in_arrival_order(updates: DataFrame, batches: int) -> list[DataFrame]:
+    """All updates, cut into equally long periods by the time they were received."""
+    micros = F.unix_micros("received_at")
+    first, last = updates.agg(F.min(micros), F.max(micros)).first()
+    if first is None:
+        return []
+    cuts = [first + (last + 1 - first) * batch // batches for batch in range(batches + 1)]
+    instants, received = [F.timestamp_micros(F.lit(cut)) for cut in cuts], F.col("received_at")
+    return [updates.where((received >= a) & (received < b)) for a, b in pairwise(instants)]
+
+
 def merge_play_updates(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, batches: int = 3
 ) -> DataFrame:
@@ -62,10 +75,10 @@ def merge_play_updates(
     if batches < 1:
         raise ValueError(f"batches must be at least 1, not {batches}")
     table = TrainingTable(spark, output_folder(spark, out_dir, "merge_play_updates"))
-    updates = read_table(spark, data_dir, "play_updates").select("update_id", *PAIR, "count")
+    updates = read_table(spark, data_dir, "play_updates").drop("played_at")
     table.start_from(read_split(spark, data_dir, TRAIN))
-    for batch in range(batches):
-        table.merge(updates.where(F.pmod(F.hash("update_id"), batches) == batch))
+    for batch in _in_arrival_order(updates, batches):
+        table.merge(batch)
     status = (
         F.when(F.col("added_plays") == 0, "unchanged")
         .when(F.col("added_plays") == F.col("plays"), "inserted")

@@ -12,7 +12,7 @@ from contextvars import ContextVar, copy_context
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from spinrank.sources.files import Location
+from spinrank.files import Location
 
 log = logging.getLogger(__name__)
 _scoped_scratch: ContextVar[list[Location] | None] = ContextVar("scoped_scratch", default=None)

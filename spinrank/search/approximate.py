@@ -20,10 +20,10 @@ from spinrank.functions.matrices import to_matrix
 from spinrank.functions.selection import Ranking
 from spinrank.models.factors import FactorModel
 from spinrank.operators.pairs import of_users
-from spinrank.operators.scoring import score_visits, slices_for
-from spinrank.operators.search import top_tracks
 from spinrank.operators.skew import skew_join
 from spinrank.runtime import materialize
+from spinrank.search.exact import top_tracks
+from spinrank.search.scoring import score_visits, slices_for
 from spinrank.sources.records import records_frame
 
 MAX_CENTRES = 1_024
@@ -40,81 +40,68 @@ def some_users(users: DataFrame, count: int, seed: int, purpose: str) -> DataFra
     return users.orderBy(random_key(seed, purpose, F.col("user_id"))).limit(count)
 
 
-def _nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return np.argmax(points @ centres.T - 0.5 * (centres**2).sum(axis=1), axis=1)
-
-
-def _find_centres(users: DataFrame, seed: int) -> tuple[np.ndarray, float]:
-    """k-means on a bounded sample. Also returns how far users stray from a centre per dimension."""
-    count = min(MAX_CENTRES, math.ceil(math.sqrt(users.count()) / 2))
-    sample = some_users(users, count * SAMPLED_USERS_PER_CENTRE, seed, "centres")
-    points = to_matrix(sample.toArrow()["features"])
-    centres = points[:count].copy()
-    for _ in range(KMEANS_STEPS):
-        nearest = _nearest(points, centres)
-        for centre in np.unique(nearest):
-            centres[centre] = points[nearest == centre].mean(axis=0)
-    return centres, float(np.sqrt(np.mean((points - centres[_nearest(points, centres)]) ** 2)))
-
-
-def _centre_of_user(centres: np.ndarray) -> Column:
-    @F.arrow_udf("int")
-    def centre(features: pa.Array) -> pa.Array:
-        return pa.array(_nearest(to_matrix(features), centres), pa.int32())
-
-    return centre("features")
-
-
 @dataclass(frozen=True)
 class Shortlists:
-    """``tracks`` holds (centre, track_id): ``length`` candidates for each row of ``centres``."""
+    """``tracks`` holds (centre, depth, track_id): the best ``length`` for each of ``centres``."""
 
     centres: np.ndarray
     tracks: DataFrame
     length: int
 
     @classmethod
-    def build(
-        cls, model: FactorModel, exact_lists: DataFrame, k: int, recall: float, seed: int
+    def longest(cls, model: FactorModel, k: int, seed: int) -> "Shortlists | None":
+        """The longest shortlists worth having for lists of ``k`` tracks; None without users."""
+        count = min(MAX_CENTRES, math.ceil(math.sqrt(model.users.count()) / 2))
+        if count == 0:
+            return None
+        sample = some_users(model.users, count * SAMPLED_USERS_PER_CENTRE, seed, "centres")
+        centres, spread = _k_means(to_matrix(sample.toArrow()["features"]), count)
+        length = MAX_SHORTLIST_FACTOR * k
+        return cls(centres, materialize(_centre_lists(model, centres, spread, length)), length)
+
+    def shortened(
+        self, probes: DataFrame, exact_lists: DataFrame, k: int, recall: float
     ) -> "Shortlists | None":
-        """The shortest shortlists that hold the share ``recall`` of the probes' ``exact_lists``.
+        """Just long enough to hold the share ``recall`` of the ``exact_lists`` of ``probes``.
 
-        Returns None if they would be too long to be worth it.
+        Returns None if even the present length is not enough.
         """
-        if exact_lists.isEmpty():
-            return None
-        centres, spread = _find_centres(model.users, seed)
-        candidates = materialize(_centre_lists(model, centres, spread, MAX_SHORTLIST_FACTOR * k))
-        probes = model.users.join(exact_lists, "user_id", "left_semi")
-        depths = exact_lists.join(
-            probes.select("user_id", _centre_of_user(centres).alias("centre")), "user_id"
-        ).join(candidates, ["centre", "track_id"], "left")
-        beyond = MAX_SHORTLIST_FACTOR * k + 1
-        needed = depths.agg(F.percentile(F.coalesce("depth", F.lit(beyond)), recall)).first()[0]
+        centres = probes.select("user_id", self._centre_of_user())
+        entries = exact_lists.join(centres, "user_id")
+        depths = entries.join(self.tracks, ["centre", "track_id"], "left")
+        depth = F.coalesce("depth", F.lit(self.length + 1))
+        needed = depths.agg(F.percentile(depth, recall)).first()[0] or 0
         # The spare places keep ordinary listeners, who have heard a few candidates, on this path.
         length = max(math.ceil(needed), k + k // 4)
-        if length >= beyond:
+        if length > self.length:
             return None
-        return cls(centres, candidates.where(F.col("depth") <= length).drop("depth"), length)
+        return Shortlists(self.centres, self.tracks.where(F.col("depth") <= length), length)
 
     def top_tracks(self, model: FactorModel, k: int, exclude: DataFrame) -> DataFrame:
         """Like the exact ``top_tracks``, with lists as long and scores as exact."""
-        heard = exclude.groupBy("user_id").agg(F.count("*").alias("heard"))
-        may_run_out = F.coalesce(F.col("heard") > self.length - k, F.lit(False))
-        users = materialize(
-            model.users.join(heard, "user_id", "left").withColumns(
-                {"may_run_out": may_run_out, "centre": _centre_of_user(self.centres)}
-            )
-        )
-        heavy, light = users.where("may_run_out"), users.where("NOT may_run_out")
+        heard = exclude.groupBy("user_id").count()
+        may_run_out = heard.where(F.col("count") > self.length - k)
+        centre = F.when(F.isnull("count"), self._centre_of_user())
+        users = model.users.join(may_run_out, "user_id", "left")
+        users = materialize(users.withColumn("centre", centre))
+        sizes = dict(users.groupBy("centre").count().collect())
+        any_heavy = sizes.pop(None, 0) > 0
+        lists = self._search(users, sizes, model.tracks, k, exclude)
+        if not any_heavy:
+            return lists
+        heavy = users.where(F.isnull("centre"))
         exact = top_tracks(FactorModel.of(heavy, model.tracks), k, of_users(exclude, heavy))
-        return self._search(light, model.tracks, k, exclude).unionByName(exact)
+        return lists.unionByName(exact)
 
-    def _search(self, users: DataFrame, tracks: DataFrame, k: int, exclude: DataFrame) -> DataFrame:
+    def _search(
+        self, users: DataFrame, sizes: dict[int, int], tracks: DataFrame, k: int, exclude: DataFrame
+    ) -> DataFrame:
+        """Send users to their centre's shortlist. ``sizes`` counts the users of each centre."""
         layout, tiles = [], 0
-        for centre, count in users.groupBy("centre").count().orderBy("count").collect():
-            layout.append({"centre": centre, "first_tile": tiles, "slices": slices_for(count, k)})
-            tiles += slices_for(count, k)
+        for centre in sorted(sizes, key=sizes.get):
+            slices = slices_for(sizes[centre], k)
+            layout.append({"centre": centre, "first_tile": tiles, "slices": slices})
+            tiles += slices
         schema = "centre int, first_tile int, slices int"
         layout = F.broadcast(records_frame(users.sparkSession, layout, schema))
 
@@ -125,6 +112,29 @@ class Shortlists:
         lists = score_visits(visits, shelves, marks, tiles, Ranking(k, TIE_DECIMALS))
         return lists.select("user_id", F.inline("entries"))
 
+    def _centre_of_user(self) -> Column:
+        centres = self.centres
+
+        @F.arrow_udf("int")
+        def centre(features: pa.Array) -> pa.Array:
+            return pa.array(_nearest(to_matrix(features), centres), pa.int32())
+
+        return centre("features").alias("centre")
+
+
+def _nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    return np.argmax(points @ centres.T - 0.5 * (centres**2).sum(axis=1), axis=1)
+
+
+def _k_means(points: np.ndarray, count: int) -> tuple[np.ndarray, float]:
+    """Centres of a bounded random sample, and how far points stray from them per dimension."""
+    centres = points[:count].copy()
+    for _ in range(KMEANS_STEPS):
+        nearest = _nearest(points, centres)
+        for centre in np.unique(nearest):
+            centres[centre] = points[nearest == centre].mean(axis=0)
+    return centres, float(np.sqrt(np.mean((points - centres[_nearest(points, centres)]) ** 2)))
+
 
 def _centre_lists(model: FactorModel, centres: np.ndarray, spread: float, depth: int) -> DataFrame:
     """(centre, depth, track_id): the exact search with the centres in place of the users.

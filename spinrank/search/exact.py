@@ -19,9 +19,9 @@ from spinrank.operators.encoding import TRACK, USER
 from spinrank.operators.metrics import Scorecard, truth_sizes
 from spinrank.operators.numbering import number_rows
 from spinrank.operators.pairs import PAIR, of_users
-from spinrank.operators.scoring import score_visits, slices_for
 from spinrank.operators.skew import skew_join
 from spinrank.runtime import materialize, task_slots
+from spinrank.search.scoring import score_visits, slices_for
 from spinrank.sources.records import records_frame
 
 MAX_SHELF_TRACKS = 131_072

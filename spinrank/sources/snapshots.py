@@ -13,10 +13,11 @@ from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from spinrank.files import Location
 from spinrank.runtime import map_concurrently
-from spinrank.sources.files import Location
 
 
 @dataclass(frozen=True)
@@ -111,3 +112,9 @@ def publish(
 def publish_table(root: str, name: str, table: DataFrame, **options) -> DataFrame:
     """Publish one table and return its stored rows."""
     return publish(root, {name: table}, **options).read(name)
+
+
+def fingerprint(rows: DataFrame) -> str:
+    """A digest of distinct rows in any order, to tell if saved work came from the same data."""
+    count, digest = rows.agg(F.count("*"), F.bit_xor(F.xxhash64(*rows.columns))).first()
+    return f"{count}:{digest}"

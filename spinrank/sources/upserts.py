@@ -11,8 +11,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from spinrank.files import Location
 from spinrank.sources import snapshots
-from spinrank.sources.files import Location
 from spinrank.sources.records import records_frame
 
 MAX_SEGMENTS = 12

@@ -1,6 +1,7 @@
 """Reading the play updates as a stream, and applying each batch to stored tables exactly once."""
 
 import re
+import threading
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
@@ -8,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from spinrank.files import Location
 from spinrank.runtime import materialize, scratch_scope
 from spinrank.sources.tables import SCHEMAS, read_table
 from spinrank.sources.upserts import UpsertStore
@@ -17,6 +19,7 @@ MAX_BATCH_BYTES = 16 << 30
 
 _STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STARTING = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -33,7 +36,10 @@ class Feed:
 
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """The updates in ``<data_dir>/play_updates.parquet``, one file or a growing folder."""
-        read_table(spark, data_dir, UPDATES)
+        if Location(spark, f"{data_dir}/{UPDATES}.parquet").size() > 0:
+            # A stream would read a missing column as null. The batch reader checks the schema.
+            read_table(spark, data_dir, UPDATES)
+        # By default, a file much older than the newest one would be passed over.
         reader = spark.readStream.schema(SCHEMAS[UPDATES]).option("maxFileAge", "36500d")
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
@@ -75,13 +81,14 @@ class Feed:
 
 def _start(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
     """Start the query with its state on disk, unless the session has chosen a state store."""
-    if spark.conf.get(_STATE_PROVIDER, None) is not None:
-        return writer.start()
-    spark.conf.set(_STATE_PROVIDER, _ROCKSDB)
-    try:
-        return writer.start()
-    finally:
-        spark.conf.unset(_STATE_PROVIDER)
+    with _STARTING:
+        if spark.conf.get(_STATE_PROVIDER, None) is not None:
+            return writer.start()
+        spark.conf.set(_STATE_PROVIDER, _ROCKSDB)
+        try:
+            return writer.start()
+        finally:
+            spark.conf.unset(_STATE_PROVIDER)
 
 
 def first_deliveries(updates: DataFrame) -> DataFrame:

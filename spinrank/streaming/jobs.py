@@ -14,9 +14,9 @@ from spinrank.models.factors import read_model
 from spinrank.operators.lists import RankedLists
 from spinrank.operators.metrics import CUTOFF
 from spinrank.operators.pairs import PAIR, of_users, rejected_rows, to_pairs, users_of, valid_rows
-from spinrank.operators.search import top_tracks
 from spinrank.operators.skew import skew_join
 from spinrank.runtime import materialize, output_folder
+from spinrank.search.exact import top_tracks
 from spinrank.sources.tables import SCHEMAS, TRAIN, read_split, read_table
 from spinrank.sources.upserts import TableSpec, UpsertStore
 from spinrank.streaming.feed import UPDATES, Feed, first_deliveries, first_sightings

@@ -2,12 +2,9 @@ import os
 
 import pytest
 
-from spinrank.functions import selection
-from spinrank.models import als, tiles
-from spinrank.operators import chart, sampling, scoring, search, skew
 from spinrank.runtime import build_session
-from spinrank.sources import upserts
 from tests import datasets
+from tests.limits import shrunken_limits
 
 
 @pytest.fixture(scope="session")
@@ -51,33 +48,9 @@ def out_dir(tmp_path) -> str:
 
 
 @pytest.fixture
-def as_if_huge(spark, monkeypatch):
-    """Shrinks every size limit, so that a few rows take the paths meant for very large data."""
-    limits = [
-        (skew, "HOT_KEY_ROWS", 7),
-        (sampling, "HISTOGRAM_BITS", 2),
-        (sampling, "MAX_FETCHED_KEYS", 20),
-        (chart, "PAGE_PLACES", 6),
-        (search, "MAX_SHELF_TRACKS", 9),
-        (search, "TIERS_PER_DOUBLING", 2),
-        (scoring, "MAX_TILE_USERS", 20),
-        (selection, "SCORES_PER_STEP", 30),
-        (tiles, "MAX_TILE_NUMBERS", 500),
-        (als, "MLLIB_MAX_PARTNER_NUMBERS", 10),
-        (tiles, "STEPS_PER_PLAN", 2),
-        (upserts, "MAX_SEGMENTS", 2),
-    ]
-    for module, name, value in limits:
-        monkeypatch.setattr(module, name, value)
-    settings = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    yield
-    for key in settings:
-        spark.conf.unset(key)
+def as_if_huge(spark):
+    with shrunken_limits(spark):
+        yield
 
 
 @pytest.fixture(params=["usual limits", "as if huge"])

@@ -1,5 +1,7 @@
 """Every job with a fixed result against its naive SQL version."""
 
+from contextlib import nullcontext
+
 import pytest
 
 from spinrank.plans import (
@@ -22,9 +24,11 @@ from spinrank.plans import (
     updates,
     updates_sql,
 )
+from spinrank.runtime import JobPool
 from spinrank.streaming import jobs as streams
 from spinrank.streaming import jobs_sql as streams_sql
 from tests.helpers import assert_same_rows, plan_of, run_sql
+from tests.limits import shrunken_limits
 
 SQL_OF_JOB = {
     preparation.load_splits: preparation_sql.CLEAN_PAIRS,
@@ -92,29 +96,27 @@ JOBS_WITH_LONG_LISTS = [
 ]
 
 
-def each(jobs):
-    return pytest.mark.parametrize("job", jobs, ids=lambda job: job.__name__)
-
-
 def check(spark, job, data_dir):
     result = job(spark, data_dir)
     assert_same_rows(result, run_sql(SQL_OF_JOB[job], data_dir))
-    return result
+    for operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
+        assert operator not in plan_of(result)
 
 
-@each(SQL_OF_JOB)
-@pytest.mark.parametrize("data", ["small_dir", "odd_dir", "empty_dir"])
-def test_job_equals_its_sql(spark, job, data, request):
-    check(spark, job, request.getfixturevalue(data))
+@pytest.fixture(scope="module", params=["small_dir", "odd_dir", "empty_dir", "odd_dir as if huge"])
+def checks(request, spark):
+    """The finished checks of all jobs on one dataset. Run side by side, they take far less time."""
+    data, _, as_if_huge = request.param.partition(" ")
+    data_dir = request.getfixturevalue(data)
+    with shrunken_limits(spark) if as_if_huge else nullcontext(), JobPool(spark, 6) as pool:
+        return {job: pool.submit(check, spark, job, data_dir) for job in SQL_OF_JOB}
 
 
-@each(SQL_OF_JOB)
-def test_large_scale_paths_give_the_same_rows(spark, job, odd_dir, as_if_huge):
-    plan = plan_of(check(spark, job, odd_dir))
-    for operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
-        assert operator not in plan
+@pytest.mark.parametrize("job", SQL_OF_JOB)
+def test_job_equals_its_sql(checks, job):
+    checks[job].result()
 
 
-@each(JOBS_WITH_LONG_LISTS)
+@pytest.mark.parametrize("job", JOBS_WITH_LONG_LISTS)
 def test_lists_are_cut_where_the_sql_cuts_them(spark, job, medium_dir):
     check(spark, job, medium_dir)

@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from spinrank.functions.selection import Ranking, lower_bounds, rank_cells, rank_tile
 from spinrank.models.factors import read_model
-from spinrank.operators import search
 from spinrank.operators.chart import Chart
 from spinrank.operators.pairs import LeakageError, of_users, users_of
-from spinrank.operators.search import Holdout, top_tracks
 from spinrank.plans import stored_models
 from spinrank.plans.common import read_pairs
+from spinrank.search import exact as exact_search
+from spinrank.search.exact import Holdout, top_tracks
 from spinrank.sources import snapshots
 from tests import brute_force, datasets
 from tests.helpers import record_calls, rows_of
@@ -93,7 +93,7 @@ def test_shelves_that_cannot_reach_a_list_are_not_visited(spark, tmp_path, as_if
     users = [(f"u{n}", chance.normal(size=10).tolist(), 0.0) for n in range(30)]
     tracks = [(f"t{n}", (chance.normal(size=10) * 0.9**n).tolist(), 0.0) for n in range(180)]
     data_dir = datasets.write_tables(tmp_path, user_factors=users, track_factors=tracks)
-    passes = record_calls(monkeypatch, search, "score_visits")
+    passes = record_calls(monkeypatch, exact_search, "score_visits")
     found = rows_of(top_tracks(read_model(spark, data_dir), 1).drop("score"))
     assert found == entries_of(brute_force.top_lists(*brute_force.stored_vectors(data_dir), 1))
     shelves = len(tracks) // 9

@@ -8,12 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from spinrank import cli, runtime
+from spinrank.files import Location
 from spinrank.models.bias import BiasModel
 from spinrank.operators.encoding import IdIndex
 from spinrank.operators.pairs import LeakageError
 from spinrank.plans import indexing, preparation, runs, runs_sql
 from spinrank.sources import snapshots, upserts
-from spinrank.sources.files import Location
 from spinrank.sources.tables import SPLITS, SchemaError, read_split, read_splits
 from spinrank.sources.upserts import TableSpec, UpsertStore
 from tests import datasets
@@ -133,6 +133,17 @@ def test_scratch_tables_go_to_the_shared_folder(spark):
     assert runtime.shared_folder(spark).removeprefix("file:") in file
 
 
+def test_a_scope_removes_its_own_scratch_tables_and_no_others(spark):
+    def scratch_file() -> Location:
+        return Location(spark, runtime.materialize(spark.range(3)).inputFiles()[0])
+
+    outside = scratch_file()
+    with runtime.scratch_scope():
+        inside = runtime.concurrently(spark, scratch_file, scratch_file)
+        assert all(file.exists() for file in inside)
+    assert outside.exists() and not any(file.exists() for file in inside)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = Mock()
     cluster.sparkContext.master = "yarn"

@@ -1,6 +1,8 @@
 """Batch cuts, arrival order and restarts must not change what a stream or a merge leaves behind."""
 
 import random
+import shutil
+import time
 from datetime import timedelta
 from pathlib import Path
 
@@ -8,10 +10,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from spinrank.files import Location
 from spinrank.plans import updates_sql
 from spinrank.plans.updates import TrainingTable, merge_play_updates
+from spinrank.runtime import JobPool
 from spinrank.sources import snapshots, upserts
-from spinrank.sources.files import Location
 from spinrank.sources.upserts import UpsertStore
 from spinrank.streaming import jobs, jobs_sql
 from tests import brute_force, datasets
@@ -40,7 +43,9 @@ class Inbox:
 
     def deliver(self, rows: list[tuple]) -> None:
         name = f"{len(list(self._updates.iterdir()))}.parquet"
-        pq.write_table(datasets.as_arrow("play_updates", rows), self._updates / name)
+        # A running stream ignores the file until it is complete and has its final name.
+        pq.write_table(datasets.as_arrow("play_updates", rows), self._updates / f"_{name}")
+        (self._updates / f"_{name}").rename(self._updates / name)
 
 
 @pytest.fixture
@@ -101,6 +106,29 @@ def test_a_late_play_revises_only_its_own_date(spark, inbox, out_dir):
     assert [path.name for path in last_written.glob("play_date=*")] == ["play_date=2024-03-01"]
 
 
+def test_a_running_stream_takes_files_as_they_arrive(spark, inbox, out_dir):
+    store, deadline = UpsertStore(spark, out_dir, jobs.PLAY_COUNTS), time.monotonic() + 120
+    with JobPool(spark, 1) as background:
+        running = background.submit(
+            lambda: jobs.stream_play_counts(spark, inbox.data_dir, out_dir, interval="1 second")
+        )
+        for batch in range(2):
+            inbox.deliver([(batch, "u", 2, "t", None, datasets.START)])
+            while store.properties().get("batch") != batch and time.monotonic() < deadline:
+                time.sleep(0.2)
+        for query in spark.streams.active:
+            query.stop()
+    assert running.done() and store.read("play_counts").collect() == [("u", "t", 4, 2, None)]
+
+
+def test_tables_without_their_checkpoint_are_refused_rather_than_doubled(spark, inbox, tmp_path):
+    inbox.deliver(inbox.pending)
+    jobs.stream_play_counts(spark, inbox.data_dir, tmp_path / "whole")
+    shutil.copytree(tmp_path / "whole", tmp_path / "bare", ignore=shutil.ignore_patterns("_stream"))
+    with pytest.raises(StreamingQueryException, match="another stream checkpoint"):
+        jobs.stream_play_counts(spark, inbox.data_dir, tmp_path / "bare")
+
+
 def test_a_stopped_merge_stays_readable_and_a_rerun_completes_it(
     spark, odd_dir, out_dir, monkeypatch
 ):

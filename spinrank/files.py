@@ -1,6 +1,12 @@
-"""Small-file access on whatever file system Spark is configured for."""
+"""Files on whatever file system Spark is configured for."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+
+
+def parquet_writer(table: DataFrame) -> DataFrameWriter:
+    """A writer that spares vectors the vain try at a dictionary, which doubles their write time."""
+    has_vectors = any(kind in ("array<float>", "array<double>") for _, kind in table.dtypes)
+    return table.write.format("parquet").option("parquet.enable.dictionary", not has_vectors)
 
 
 class Location:

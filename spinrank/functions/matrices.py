@@ -12,7 +12,7 @@ def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
 
 
 def to_arrays(matrix: np.ndarray) -> pa.Array:
-    """The rows of ``matrix`` as an array<double> column."""
+    """The rows of ``matrix`` as an array column."""
     rows, width = matrix.shape
     return pa.ListArray.from_arrays(np.arange(rows + 1, dtype=np.int32) * width, matrix.ravel())
 

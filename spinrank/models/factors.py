@@ -83,7 +83,8 @@ class FactorModel:
     def side(self, kind: str) -> DataFrame:
         """The users or the tracks: (<kind>_id, features, bias)."""
         of_kind = self.vectors.where(F.col("kind") == kind)
-        return of_kind.select(F.col("id").alias(f"{kind}_id"), "features", "bias")
+        features = F.col("features").cast("array<double>")
+        return of_kind.select(F.col("id").alias(f"{kind}_id"), features, "bias")
 
     @property
     def users(self) -> DataFrame:

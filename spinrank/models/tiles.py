@@ -30,7 +30,7 @@ MIN_TILE_PAIRS = 20_000
 # Steps that run as one Spark plan before the lineage is cut.
 STEPS_PER_PLAN = 10
 
-_STATES_SCHEMA = "node bigint, state array<double>"
+_SQL_TYPES = {"float32": "float", "float64": "double"}
 
 
 def node(kind: Column, idx: Column) -> Column:
@@ -63,7 +63,7 @@ class Tiling:
     """A matrix cut into cached tiles. Use it in a ``with`` block to release the cache.
 
     Its methods take ``states``: one (node, state) row per id of the matrix, where ``state`` is an
-    array of doubles.
+    array of numbers.
     """
 
     def __init__(self, matrix: PlayMatrix, width: int):
@@ -98,12 +98,13 @@ class Tiling:
         They travel along with the vectors, so the steps form a plain chain of shuffles with nothing
         to join or store in between.
         """
+        schema = f"node bigint, state array<{_SQL_TYPES[wire.dtype]}>"
         for start in range(0, len(steps), STEPS_PER_PLAN):
             *earlier, last = steps[start : start + STEPS_PER_PLAN]
             sent = self._send(materialize(states) if start else states, wire)
             for step in earlier:
                 sent = self._take(step, sent, wire, parcels.next_parcels, PARCELS_SCHEMA)
-            states = self._take(last, sent, wire, parcels.final_states, _STATES_SCHEMA)
+            states = self._take(last, sent, wire, parcels.final_states, schema)
         return states
 
     def total(self, states: DataFrame, wire: Wire, measure: Callable[[Tile], float]) -> float:

@@ -30,7 +30,9 @@ def skew_join(
     salts = None if _reads_little(dimension) else _salts_per_key(facts, keys)
     if salts is None:
         return facts.join(dimension, keys, how)
-    spread = facts.withColumn("_salt", F.pmod(F.hash(*facts.columns), salts))
+    # The partition tells identical copies apart. Unlike rand(), it is the same after a retry.
+    salt = F.pmod(F.hash(F.spark_partition_id(), *facts.columns), salts)
+    spread = facts.withColumn("_salt", salt)
     repeated = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return spread.join(repeated, [*keys, "_salt"], how).drop("_salt")
 

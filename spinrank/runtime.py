@@ -12,7 +12,7 @@ from contextvars import ContextVar, copy_context
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from spinrank.files import Location
+from spinrank.files import Location, parquet_writer
 
 log = logging.getLogger(__name__)
 _scoped_scratch: ContextVar[list[Location] | None] = ContextVar("scoped_scratch", default=None)
@@ -64,15 +64,16 @@ def output_folder(spark: SparkSession, out_dir: str | None, job: str) -> str:
     return folder
 
 
-def materialize(frame: DataFrame) -> DataFrame:
+def materialize(frame: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     """Compute ``frame`` once into a scratch table in the shared folder, and read it from there.
 
     That cuts the lineage, outlives any executor, and gives the optimizer the table's true size.
     The table is removed at the end of the enclosing ``scratch_scope``, or else of the application.
+    It is read in the frame's own session unless ``reader`` names another.
     """
-    spark = frame.sparkSession
+    spark = reader or frame.sparkSession
     folder = _new_folder(spark, "scratch")
-    frame.write.parquet(folder)
+    parquet_writer(frame).save(folder)
     scope = _scoped_scratch.get()
     if scope is None:
         Location(spark, folder).remove_on_exit()

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from spinrank.files import Location
+from spinrank.files import Location, parquet_writer
 from spinrank.runtime import map_concurrently
 
 
@@ -91,11 +91,11 @@ def publish(
     folder = f"data-{version:08d}-{uuid.uuid4().hex[:12]}"
 
     def write(name: str) -> list[str]:
-        writer = tables[name].write
+        writer = parquet_writer(tables[name])
         if partition_by in tables[name].columns:
             writer = writer.partitionBy(partition_by)
         segment = f"{folder}/{name}.parquet"
-        writer.parquet(f"{root}/{segment}")
+        writer.save(f"{root}/{segment}")
         return [*(keep or {}).get(name, []), segment]
 
     manifest = {

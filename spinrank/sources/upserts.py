@@ -74,6 +74,9 @@ class UpsertStore:
                 rows = current.read(name, first).unionByName(rows)
                 keep[name] = keep[name][:first]
             written[name] = spec.merged(rows)
+            if self.partition_by in rows.columns:
+                # Few files per folder, while adaptive execution still splits a large one.
+                written[name] = written[name].hint("rebalance", self.partition_by)
         snapshots.publish(self.root, written, properties, partition_by=self.partition_by, keep=keep)
 
     def _first_small_segment(self, segments: list[str]) -> int:

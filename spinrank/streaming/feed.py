@@ -15,7 +15,8 @@ from spinrank.sources.tables import SCHEMAS, read_table
 from spinrank.sources.upserts import UpsertStore
 
 UPDATES = "play_updates"
-MAX_BATCH_BYTES = 16 << 30
+# This also bounds how many copies of one update can meet in a task.
+MAX_BATCH_BYTES = 4 << 30
 
 _STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -70,7 +71,8 @@ class Feed:
                 )
             with scratch_scope():
                 # Computed even if it is then skipped, because that advances the stream's state.
-                batch = materialize(batch)
+                # It moves to the caller's session, since the stream's has no adaptive execution.
+                batch = materialize(batch, store.spark)
                 if batch_id > last.get("batch", -1):
                     store.upsert(changes(batch, batch_id), {"query": query, "batch": batch_id})
 

@@ -1,11 +1,15 @@
 import os
 
+import hypothesis
 import pytest
 
 from spinrank.runtime import build_session
 from tests import datasets
 from tests.limits import shrunken_limits
 
+hypothesis.settings.register_profile("repeatable", deadline=None, derandomize=True)
+hypothesis.settings.load_profile("repeatable")
+
 
 @pytest.fixture(scope="session")
 def spark():

@@ -1,7 +1,7 @@
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -30,7 +30,6 @@ def hits_of(lists: dict[str, list[str]], truth) -> dict[tuple, int]:
 
 
 @given(st.integers(0, 10_000), st.integers(1, 90), st.integers(1, 12))
-@settings(deadline=None, database=None)
 def test_selection_equals_a_stable_sort(seed, columns, k):
     chance = np.random.default_rng(seed)
     levels = chance.choice(
@@ -48,7 +47,6 @@ def test_selection_equals_a_stable_sort(seed, columns, k):
 
 
 @given(st.integers(0, 10_000), st.integers(1, 150), st.integers(1, 6), st.booleans())
-@settings(deadline=None, database=None)
 def test_pruning_within_a_tile_loses_nothing(seed, size, k, wanted_only):
     chance = np.random.default_rng(seed)
 

@@ -41,6 +41,11 @@ def test_salted_join_spreads_the_hot_key(spark, skewed, as_if_huge):
     assert largest_share(skew_join(skewed, dimension, "key")) < 1 / 5
 
 
+def test_salted_join_spreads_identical_copies(spark, skewed, as_if_huge):
+    copies = skewed.repartition(40, "id").select("key")
+    assert largest_share(skew_join(copies, spark.range(701).toDF("key"), "key")) < 1 / 5
+
+
 def test_numbering_within_groups_equals_a_window_and_splits_the_hot_group(skewed, as_if_huge):
     numbered = number_within(skewed, ["key"], [F.desc("id")], "n")
     window = Window.partitionBy("key").orderBy(F.desc("id"))

@@ -5,9 +5,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spinrank.operators import skew
 from spinrank.operators.numbering import number_within
 from spinrank.operators.pairs import PAIR
+from spinrank.operators.skew import hot_groups
 
 LIST = ["algorithm", "user_id"]
 
@@ -23,35 +23,35 @@ class RankedLists:
     """One list per algorithm and user.
 
     ``entries`` has one row per listed track, at a ``position`` from 1 without gaps, and ``owners``
-    one row per list. No list is longer than ``longest``, which decides how they can be numbered.
+    one row per list. ``hot`` selects the lists that are too long for one task, if any are.
     """
 
     entries: DataFrame
     owners: DataFrame
-    longest: int
+    hot: Column | None = None
 
     @classmethod
     def from_rows(cls, rows: DataFrame) -> "RankedLists":
         """Clean (algorithm, user_id, track_id, rank) rows with nulls, repeats, gaps and ties."""
         owners = rows.where(F.col("track_id").isNotNull()).select(*LIST).distinct()
-        longest = skew.largest_group(rows, LIST)
-        if longest <= skew.HOT_KEY_ROWS:
+        hot = hot_groups(rows, LIST)
+        if hot is None:
             # Without a hot list, a single shuffle serves both dropping repeats and numbering.
             rows = rows.repartition(*LIST)
         order = ["rank", "track_id"]
-        entries = number_within(distinct_entries(rows), LIST, order, "position", longest)
-        return cls(entries.select(*LIST, "position", "track_id"), owners, longest)
+        entries = number_within(distinct_entries(rows), LIST, order, "position", hot)
+        return cls(entries.select(*LIST, "position", "track_id"), owners, hot)
 
     def top(self, length: int) -> "RankedLists":
         """The lists cut to their first ``length`` entries."""
         entries = self.entries.where(F.col("position") <= length)
-        return RankedLists(entries, self.owners, min(self.longest, length))
+        return RankedLists(entries, self.owners)
 
     def without(self, pairs: DataFrame) -> DataFrame:
         """The entries outside ``pairs``, with their ``old_position`` and a new gapless one."""
         left = self.entries.join(pairs, PAIR, "left_anti")
         left = left.select(*LIST, "track_id", F.col("position").alias("old_position"))
-        return number_within(left, LIST, ["old_position"], "position", self.longest)
+        return number_within(left, LIST, ["old_position"], "position", self.hot)
 
     def labelled(self, truth: DataFrame) -> DataFrame:
         """Every entry with ``hit``, whether ``truth`` holds it, and ``gain``, its plays there."""

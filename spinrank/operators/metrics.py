@@ -14,7 +14,7 @@ from spinrank.functions.columns import zero_filled
 from spinrank.operators.lists import RankedLists
 from spinrank.operators.numbering import number_within
 from spinrank.operators.pairs import PAIR
-from spinrank.operators.skew import skew_join
+from spinrank.operators.skew import hot_groups, skew_join
 
 # Lists are this long, and precision and binary NDCG look at their first CUTOFF positions.
 LIST_LENGTH = 500
@@ -31,20 +31,20 @@ class Scorecard:
     """Lists matched with held-out pairs. A list belongs to a user and to the columns ``groups``.
 
     ``audience`` has one row per list that counts, with its user's ``truth_size``. ``hits`` has one
-    row per held-out pair in a list, with its ``position`` and ``plays``. No list is longer than
-    ``longest``. Each metric returns the audience with added columns, which are 0 without hits.
+    row per held-out pair in a list, with its ``position`` and ``plays``. ``hot`` is as in
+    RankedLists. Each metric returns the audience with added columns, which are 0 without hits.
     """
 
     audience: DataFrame
     hits: DataFrame
     groups: Sequence[str]
-    longest: int
+    hot: Column | None = None
 
     @classmethod
     def of_lists(cls, lists: RankedLists, truth: DataFrame) -> "Scorecard":
         """Match the lists whose user has pairs in ``truth``."""
         audience = lists.owners.join(truth_sizes(truth), "user_id")
-        return cls(audience, lists.entries.join(truth, PAIR), ["algorithm"], lists.longest)
+        return cls(audience, lists.entries.join(truth, PAIR), ["algorithm"], lists.hot)
 
     @property
     def keys(self) -> list[str]:
@@ -63,7 +63,7 @@ class Scorecard:
         """
         position = F.col("position")
         totals = self._totals(
-            number_within(self.hits, self.keys, ["position"], "hit_number", self.longest),
+            number_within(self.hits, self.keys, ["position"], "hit_number", self.hot),
             hits=F.count_if(position <= cutoff),
             dcg=F.sum(F.when(position <= cutoff, 1 / F.log2(position + 1))),
             precision_sum=F.sum(F.col("hit_number") / position),
@@ -113,7 +113,8 @@ def _discounted_plays() -> Column:
 
 def ideal_gains(truth: DataFrame) -> DataFrame:
     """Each user's ``ideal_dcg``: that of a list of all their held-out tracks, most played first."""
-    ideal_lists = number_within(truth, ["user_id"], [F.desc("plays"), "track_id"], "position")
+    order, hot = [F.desc("plays"), "track_id"], hot_groups(truth, ["user_id"])
+    ideal_lists = number_within(truth, ["user_id"], order, "position", hot)
     return ideal_lists.groupBy("user_id").agg(F.sum(_discounted_plays()).alias("ideal_dcg"))
 
 

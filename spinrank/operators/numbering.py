@@ -6,7 +6,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spinrank.operators import skew
+from spinrank.operators.skew import skew_join
 from spinrank.runtime import materialize
 
 # monotonically_increasing_id() counts a partition's rows in its lowest 33 bits.
@@ -34,19 +34,18 @@ def number_within(
     keys: Sequence[str],
     order: Sequence[Column | str],
     name: str,
-    largest: int | None = None,
+    hot: Column | None,
 ) -> DataFrame:
     """Number the rows of each key from 1 in ``order``. Keys must not be null.
 
-    A window does it while every group is small. With a hot group, all rows are numbered together
-    and each group's first number is subtracted. ``largest`` is a known bound on the group size,
-    which saves measuring it.
+    ``hot`` selects the groups that are too large for a window, as ``hot_groups`` finds them. Those
+    are numbered together, and each group's first number is subtracted.
     """
-    if largest is None:
-        largest = skew.largest_group(rows, keys)
-    if largest <= skew.HOT_KEY_ROWS:
-        return rows.withColumn(name, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
-    numbered, _ = number_rows(rows, [*keys, *order], name)
-    firsts = numbered.groupBy(*keys).agg(F.min(name).alias("_first"))
-    position = (F.col(name) - F.col("_first") + 1).cast("int").alias(name)
-    return skew.skew_join(numbered, firsts, keys).select(*rows.columns, position)
+    in_window = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    if hot is None:
+        return rows.withColumn(name, in_window)
+    numbered, _ = number_rows(rows.where(hot), [*keys, *order], name)
+    firsts = materialize(numbered.groupBy(*keys).agg(F.min(name).alias("_first")))
+    number = (F.col(name) - F.col("_first") + 1).cast("int").alias(name)
+    large_groups = skew_join(numbered, firsts, keys).select(*rows.columns, number)
+    return rows.where(~hot).withColumn(name, in_window).unionByName(large_groups)

@@ -1,4 +1,4 @@
-"""A join that stays balanced when a few keys hold much of the data."""
+"""Finding the few keys that hold much of the data, and a join that stays balanced despite them."""
 
 import math
 from collections.abc import Sequence
@@ -10,26 +10,49 @@ from spinrank.runtime import shuffle_partitions
 
 # A key with more rows than this is spread over several tasks.
 HOT_KEY_ROWS = 100_000
-# Only the heaviest keys are salted. Any other holds under a thousandth of the rows, and adaptive
-# execution splits what skew is left.
-MAX_SALTED_KEYS = 1_000
+# Only the heaviest keys are named. Any other holds under a thousandth of the rows.
+MAX_HOT_KEYS = 1_000
 # Hot keys are looked for in a sample. It decides only how the work is spread, never the result.
 SAMPLED_ROWS_PER_HOT_KEY = 200
 
 
+def _key_hash(keys: Sequence[str]) -> Column:
+    """Of the keys as text, so that it agrees on two sides that hold them as int and bigint."""
+    return F.xxhash64(*[F.col(key).cast("string") for key in keys])
+
+
+def _hot_key_sizes(rows: DataFrame, keys: Sequence[str]) -> dict[int, float]:
+    """The estimated number of rows of the heaviest hot keys, by the key's hash."""
+    rate = min(1.0, SAMPLED_ROWS_PER_HOT_KEY / HOT_KEY_ROWS)
+    sampled = rows.select(*keys).sample(rate, seed=0)
+    sizes = sampled.groupBy(_key_hash(keys)).agg((F.count("*") / rate).alias("rows"))
+    hot = sizes.where(F.col("rows") > HOT_KEY_ROWS)
+    return dict(hot.orderBy(F.desc("rows")).take(MAX_HOT_KEYS))
+
+
+def hot_groups(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+    """A condition on ``keys`` that holds for every hot group of ``rows``; None if there is none."""
+    hot = _hot_key_sizes(rows, keys)
+    if len(hot) == MAX_HOT_KEYS:
+        return F.lit(True)
+    return _key_hash(keys).isin(list(hot)) if hot else None
+
+
 def skew_join(
     facts: DataFrame, dimension: DataFrame, keys: str | Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """``facts.join(dimension, keys, how)``, for facts in which a key may be hot.
 
     ``dimension`` has few rows per key, and ``how`` is inner, left, semi or anti. A small dimension
-    is left to Spark, which broadcasts it by its size. Otherwise the facts of each hot key are
-    spread by a salt, and that key's dimension rows are repeated once per salt.
+    is left to Spark, which broadcasts it by its size. Otherwise the facts of the hottest keys are
+    spread by a salt, and their dimension rows are repeated once per salt. Adaptive execution splits
+    what skew is left.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
-    salts = None if _reads_little(dimension) else _salts_per_key(facts, keys)
-    if salts is None:
+    hot = {} if _reads_little(dimension) else _hot_key_sizes(facts, keys)
+    if not hot:
         return facts.join(dimension, keys, how)
+    salts = _salts_per_key(_key_hash(keys), hot, shuffle_partitions(facts.sparkSession))
     # The partition tells identical copies apart. Unlike rand(), it is the same after a retry.
     salt = F.pmod(F.hash(F.spark_partition_id(), *facts.columns), salts)
     spread = facts.withColumn("_salt", salt)
@@ -37,30 +60,16 @@ def skew_join(
     return spread.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
+def _salts_per_key(key_hash: Column, hot: dict[int, float], tasks: int) -> Column:
+    """How many salts a row's key gets. Several per task even out how chance assigns them."""
+    salts = {key: 8 * min(tasks, math.ceil(rows / HOT_KEY_ROWS)) for key, rows in hot.items()}
+    entries = ", ".join(f"{key}L, {count}" for key, count in salts.items())
+    return F.when(key_hash.isin(list(salts)), F.expr(f"map({entries})")[key_hash]).otherwise(1)
+
+
 def _reads_little(frame: DataFrame) -> bool:
     """Whether all tables behind ``frame`` together stay below the session's broadcast threshold."""
     tables = frame._jdf.queryExecution().analyzed().collectLeaves()
     size = sum(tables.apply(at).computeStats().sizeInBytes() for at in range(tables.size()))
     settings = frame.sparkSession._jsparkSession.sessionState().conf()
     return size <= settings.autoBroadcastJoinThreshold()
-
-
-def _salts_per_key(facts: DataFrame, keys: list[str]) -> Column | None:
-    """An expression for the number of salts that a row's key needs; None if no key is hot."""
-    key_hash, rate = F.xxhash64(*keys), min(1.0, SAMPLED_ROWS_PER_HOT_KEY / HOT_KEY_ROWS)
-    sampled = facts.select(keys).sample(rate, seed=0)
-    sizes = sampled.groupBy(key_hash).agg((F.count("*") / rate).alias("rows"))
-    hot = sizes.where(F.col("rows") > HOT_KEY_ROWS).orderBy(F.desc("rows")).take(MAX_SALTED_KEYS)
-    if not hot:
-        return None
-    # Several salts per task even out the chance by which salts are assigned to tasks.
-    most = shuffle_partitions(facts.sparkSession)
-    salts = {key: 8 * min(most, math.ceil(rows / HOT_KEY_ROWS)) for key, rows in hot}
-    lookup = F.expr(f"map({', '.join(f'{key}L, {count}' for key, count in salts.items())})")
-    return F.when(key_hash.isin(list(salts)), lookup[key_hash]).otherwise(1)
-
-
-def largest_group(rows: DataFrame, keys: Sequence[str]) -> int:
-    """An upper bound on the number of rows that share a key."""
-    sizes = rows.groupBy(F.xxhash64(*keys)).agg(F.count("*").alias("rows"))
-    return sizes.agg(F.max("rows")).first()[0] or 0

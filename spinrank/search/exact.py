@@ -73,7 +73,7 @@ class Holdout:
         entries = _search(model.for_users(self.sizes), ranking, self._marks)
         hits = self._truth.join(entries.select(*PAIR, F.col("rank").alias("position")), PAIR)
         audience = self.sizes.join(model.users, "user_id", "left_semi")
-        return Scorecard(audience, hits, self._groups, k)
+        return Scorecard(audience, hits, self._groups)
 
 
 def _marks(pairs: DataFrame, wanted: bool) -> DataFrame:

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 
 from spinrank.models import tiles
 from spinrank.models.matrix import PlayMatrix
+from spinrank.operators import skew
 from spinrank.operators.numbering import number_rows, number_within
-from spinrank.operators.skew import skew_join
+from spinrank.operators.skew import hot_groups, skew_join
 from spinrank.plans import preparation
 from tests.helpers import plan_of, rows_of
 
@@ -28,7 +29,7 @@ def largest_share(rows, group=None) -> float:
 def test_salted_join_equals_a_plain_join(spark, skewed, as_if_huge, how):
     facts = skewed.union(spark.range(50).withColumn("key", F.lit(None)))
     dimension = spark.range(800).select(
-        (F.col("id") % 400).alias("key"), F.col("id").alias("value")
+        (F.col("id") % 400).cast("int").alias("key"), F.col("id").alias("value")
     )
     assert rows_of(skew_join(facts, dimension, "key", how)) == rows_of(
         facts.join(dimension, "key", how)
@@ -46,8 +47,12 @@ def test_salted_join_spreads_identical_copies(spark, skewed, as_if_huge):
     assert largest_share(skew_join(copies, spark.range(701).toDF("key"), "key")) < 1 / 5
 
 
-def test_numbering_within_groups_equals_a_window_and_splits_the_hot_group(skewed, as_if_huge):
-    numbered = number_within(skewed, ["key"], [F.desc("id")], "n")
+@pytest.mark.parametrize("named_keys", [1, 1000])
+def test_numbering_within_groups_equals_a_window_and_splits_the_hot_group(
+    skewed, as_if_huge, monkeypatch, named_keys
+):
+    monkeypatch.setattr(skew, "MAX_HOT_KEYS", named_keys)
+    numbered = number_within(skewed, ["key"], [F.desc("id")], "n", hot_groups(skewed, ["key"]))
     window = Window.partitionBy("key").orderBy(F.desc("id"))
     assert rows_of(numbered) == rows_of(skewed.withColumn("n", F.row_number().over(window)))
     assert largest_share(numbered) < 1 / 5

@@ -5,6 +5,7 @@ import ast
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from spinrank.plans import (
     als,
@@ -43,11 +44,11 @@ JOB_MODULES = (
 )
 
 
-def find_jobs() -> dict[str, Callable]:
+def find_jobs(modules: Sequence[ModuleType] = JOB_MODULES) -> dict[str, Callable]:
     """The public functions of the job modules that take a session and an input folder."""
     return {
         name: function
-        for module in JOB_MODULES
+        for module in modules
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__
         and not name.startswith("_")
@@ -67,7 +68,7 @@ def _option(text: str) -> tuple[str, object]:
 
 
 def _parser(jobs: dict[str, Callable]) -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="spinrank", description="Top-k recommenders on Spark.")
+    parser = argparse.ArgumentParser(prog="spinrank", description="Run one job on Spark.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
     for name, job in jobs.items():
         about = inspect.getdoc(job)
@@ -85,8 +86,10 @@ def _parser(jobs: dict[str, Callable]) -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    jobs = find_jobs()
+def main(
+    arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = JOB_MODULES
+) -> None:
+    jobs = find_jobs(modules)
     chosen = _parser(jobs).parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("spinrank").setLevel(logging.INFO)

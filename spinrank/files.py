@@ -23,6 +23,13 @@ class Location:
         """The bytes in this file, or in all files below this folder."""
         return self._system.getContentSummary(self._path).getLength()
 
+    def uri(self) -> str:
+        """The full path with its scheme, for libraries that do not know Spark's default."""
+        return self._system.makeQualified(self._path).toUri().toString()
+
+    def make_folder(self) -> None:
+        self._system.mkdirs(self._path)
+
     def read_text(self) -> str:
         stream = self._system.open(self._path)
         try:

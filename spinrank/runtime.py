@@ -4,7 +4,7 @@ import logging
 import tempfile
 import time
 import uuid
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from spinrank.files import Location, parquet_writer
 
 log = logging.getLogger(__name__)
-_scoped_scratch: ContextVar[list[Location] | None] = ContextVar("scoped_scratch", default=None)
+_open_scope: ContextVar["ScratchScope | None"] = ContextVar("open_scope", default=None)
 
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -40,7 +40,7 @@ def build_session(master: str | None = None, settings: dict | None = None) -> Sp
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, as named by ``spark.checkpoint.dir``.
 
-    Only a local session may leave it unset, and then gets a temporary folder.
+    Only a local session may leave it unset, and then gets a folder that ends with the application.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
@@ -48,6 +48,7 @@ def shared_folder(spark: SparkSession) -> str:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="spinrank-")
+        Location(spark, folder).remove_on_exit()
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
@@ -64,35 +65,81 @@ def output_folder(spark: SparkSession, out_dir: str | None, job: str) -> str:
     return folder
 
 
-def materialize(frame: DataFrame, reader: SparkSession | None = None) -> DataFrame:
+class ScratchScope:
+    """The scratch folders made within one ``scratch_scope`` block."""
+
+    def __init__(self, outer: "ScratchScope | None"):
+        self._outer = outer
+        self._folders: dict[object, Location] = {}
+
+    def keep(self, table: DataFrame) -> DataFrame:
+        """Let a table from ``materialize`` outlive the block, as if it had been made outside."""
+        _register(self._outer, table, self._folders.pop(table))
+        return table
+
+    def release(self, *tables: DataFrame) -> None:
+        """Remove tables made in this block ahead of its end. Any other frame is left alone."""
+        for table in tables:
+            if table in self._folders:
+                self._folders.pop(table).remove()
+
+
+def _register(scope: ScratchScope | None, owner: object, folder: Location) -> None:
+    if scope is None:
+        folder.remove_on_exit()
+    else:
+        scope._folders[owner] = folder
+
+
+@contextmanager
+def scratch_scope() -> Iterator[ScratchScope]:
+    """Removes the scratch tables made within the block, so a long loop cannot pile them up."""
+    scope = ScratchScope(_open_scope.get())
+    token = _open_scope.set(scope)
+    try:
+        yield scope
+    finally:
+        _open_scope.reset(token)
+        scope.release(*scope._folders)
+
+
+def scratch_folder(spark: SparkSession) -> str:
+    """A new folder in the shared one, which lasts as long as a table from ``materialize``."""
+    folder = _new_folder(spark, "scratch")
+    Location(spark, folder).make_folder()
+    _register(_open_scope.get(), folder, Location(spark, folder))
+    return folder
+
+
+def materialize(
+    frame: DataFrame, reader: SparkSession | None = None, options: Mapping | None = None
+) -> DataFrame:
     """Compute ``frame`` once into a scratch table in the shared folder, and read it from there.
 
     That cuts the lineage, outlives any executor, and gives the optimizer the table's true size.
     The table is removed at the end of the enclosing ``scratch_scope``, or else of the application.
-    It is read in the frame's own session unless ``reader`` names another.
+    It is read in the frame's own session unless ``reader`` names another. ``options`` go to the
+    Parquet writer.
     """
     spark = reader or frame.sparkSession
     folder = _new_folder(spark, "scratch")
-    parquet_writer(frame).save(folder)
-    scope = _scoped_scratch.get()
-    if scope is None:
-        Location(spark, folder).remove_on_exit()
-    else:
-        scope.append(Location(spark, folder))
-    return spark.read.schema(frame.schema).parquet(folder)
+    parquet_writer(frame).options(**(options or {})).save(folder)
+    table = spark.read.schema(frame.schema).parquet(folder)
+    _register(_open_scope.get(), table, Location(spark, folder))
+    return table
 
 
 @contextmanager
-def scratch_scope() -> Iterator[None]:
-    """Removes the scratch tables made within the block, so a long loop cannot pile them up."""
-    made: list[Location] = []
-    token = _scoped_scratch.set(made)
+def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Applies SQL settings to the session for the length of the block."""
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        _scoped_scratch.reset(token)
-        for table in made:
-            table.remove()
+        for name, value in before.items():
+            spark.conf.set(name, value)
 
 
 def task_slots(spark: SparkSession) -> int:

@@ -103,7 +103,17 @@ def publish(
         "schemas": {name: table.schema.jsonValue() for name, table in tables.items()},
         "properties": dict(properties or {}),
     }
-    draft = Location(spark, f"{root}/_versions/{folder}.draft")
+    return _commit(spark, root, version, manifest)
+
+
+def publish_properties(spark: SparkSession, root: str, properties: Mapping) -> Snapshot:
+    """Publish a version without tables, whose properties name files that the caller wrote."""
+    manifest = {"segments": {}, "schemas": {}, "properties": dict(properties)}
+    return _commit(spark, root, _last_version(spark, root) + 1, manifest)
+
+
+def _commit(spark: SparkSession, root: str, version: int, manifest: dict) -> Snapshot:
+    draft = Location(spark, f"{root}/_versions/{version:08d}-{uuid.uuid4().hex[:12]}.draft")
     draft.write_text(json.dumps(manifest, indent=1))
     draft.rename_to(_manifest(spark, root, version))
     return Snapshot(spark, root, version, **manifest)

@@ -1,4 +1,4 @@
-"""Each operator applied to its whole table in a data folder, as a report without the texts."""
+"""Each operator applied to its whole table in a data folder."""
 
 import os
 from collections.abc import Sequence
@@ -7,9 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spinrank.functions.columns import DEFAULT_SEED
-from spinrank.llm import chunk_dedup, line_dedup, mixing, quality
-from spinrank.llm.tables import read_documents
+from spinrank.llm import chunk_dedup, decontamination, line_dedup, mixing, quality
+from spinrank.llm.common.frames import stored
+from spinrank.llm.jaccard.join import jaccard_join
+from spinrank.llm.suffixes.dedup import remove_repeats
+from spinrank.llm.tables import read_benchmark, read_documents, read_pages
 from spinrank.llm.token_counts import Tokenizer, TokenRollup
+from spinrank.llm.web.extraction import extract_text
+from spinrank.llm.web.warc_reader import read_records, resolve_revisits
+from spinrank.llm.web.warc_writer import write_archives
 from spinrank.runtime import output_folder
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.tiktoken"
@@ -23,6 +29,15 @@ def common_line_report(
     return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
 
 
+def contamination_report(spark: SparkSession, data_dir: str, min_score: float = 0.5) -> DataFrame:
+    """Search all passages for the benchmark's items; per document, the items that it holds."""
+    docs, items = read_documents(spark, data_dir), read_benchmark(spark, data_dir)
+    criteria = decontamination.LeakCriteria(min_score=min_score)
+    flagged = decontamination.flag_leaks(docs, items, criteria)
+    n_items = F.size("item_ids").cast("long").alias("n_items")
+    return flagged.select("doc_id", "contaminated", n_items, "item_ids")
+
+
 def source_mix_report(
     spark: SparkSession,
     data_dir: str,
@@ -38,6 +53,11 @@ def source_mix_report(
     return mixing.draw_copies(docs, plan, seed).select(columns)
 
 
+def repeated_string_report(spark: SparkSession, data_dir: str, window: int = 50) -> DataFrame:
+    """Remove byte strings that an earlier document has; per document, what went and is left."""
+    return _removal_report(remove_repeats(read_documents(spark, data_dir), window), "kept")
+
+
 def quality_report(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, policy: str = "v2"
 ) -> DataFrame:
@@ -68,6 +88,26 @@ def token_totals(
     return rollup.totals()
 
 
+def near_duplicate_groups(
+    spark: SparkSession, data_dir: str, width: int = 5, threshold: float = 0.75
+) -> DataFrame:
+    """Join documents by the Jaccard similarity of word shingles; each one's group and links."""
+    return jaccard_join(read_documents(spark, data_dir), width, threshold)
+
+
+def archive_round_trip(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the pages as WARC archives and read them back; per page, its record and payload."""
+    folder = output_folder(spark, out_dir, "archive_round_trip")
+    records = read_records(write_archives(read_pages(spark, data_dir), folder))
+    payload = {
+        "payload_bytes": F.octet_length("payload").cast("long"),
+        "payload_digest": F.sha2("payload", 256),
+    }
+    links = ["page_id", "record_type", "record_id", "original_id"]
+    resolved = resolve_revisits(stored(records.withColumns(payload)[[*links, *payload]]), payload)
+    return resolved.select("page_id", *payload, "record_type", "refers_to")
+
+
 def repeated_chunk_report(
     spark: SparkSession, data_dir: str, radius: int = 24, min_bytes: int = 50
 ) -> DataFrame:
@@ -76,6 +116,13 @@ def repeated_chunk_report(
     return _removal_report(cleaned, "text")
 
 
+def visible_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Render every page as plain text that keeps its blocks, lists and tables."""
+    rendered = extract_text(read_pages(spark, data_dir))
+    n_chars = F.length("text").cast("long").alias("n_chars")
+    return rendered.select("page_id", "url", "title", "text", n_chars)
+
+
 def _removal_report(cleaned: DataFrame, kept: str) -> DataFrame:
     n_spans = F.size("spans").cast("long").alias("n_spans")
     kept_sha256 = F.sha2(kept, 256).alias("kept_sha256")

@@ -6,6 +6,7 @@ so they need no old texts, and reading the totals never touches a document.
 
 import base64
 import hashlib
+import re
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from pathlib import Path
@@ -20,6 +21,8 @@ from spinrank.sources.upserts import TableSpec, UpsertStore
 
 # How byte-level BPE vocabularies split a text before merging. Rank files do not record it.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# On such runs of white space, that pattern overflows the stack of the library's matcher.
+_ENDLESS_SPACE = re.compile(r"((?<!{0}){0}{{10000,}}(?={0}|\Z))".format(r"[^\S\x1c-\x1f]"))
 
 _GROUP = ["source", "lang", "tokenizer"]
 _GROUP_SCHEMA = "source string, lang string, tokenizer string"
@@ -42,10 +45,15 @@ def _rank_file_counter(content: bytes) -> Callable[[str], int]:
 
     lines = map(bytes.split, content.splitlines())
     ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
-    encoding = tiktoken.Encoding(
-        "ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
-    )
-    return lambda text: len(encoding.encode_ordinary(text))
+    # Cut out and given alone, an endless run is taken whole without backtracking.
+    pattern = rf"\s++$|{SPLIT_PATTERN}"
+    encoding = tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+
+    def count(text: str) -> int:
+        parts = _ENDLESS_SPACE.split(text) if len(text) > 100_000 else [text]
+        return sum(len(encoding.encode_ordinary(part)) for part in parts)
+
+    return count
 
 
 def _json_counter(content: bytes) -> Callable[[str], int]:

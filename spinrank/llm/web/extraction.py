@@ -14,7 +14,7 @@ _RENDERED = pa.struct([("title", pa.string()), ("text", pa.string())])
 def page_text(html: str) -> tuple[str | None, str]:
     """The title, if there is one, and the visible text of a page."""
     cleaned = html.replace("\r\n", "\n").replace("\r", "\n").replace("\0", "")
-    root = parse(cleaned.removeprefix("﻿"))
+    root = parse(cleaned.removeprefix("\N{BYTE ORDER MARK}"))
     titles = (node for node in root.children if isinstance(node, Element) and node.tag == "title")
     return next((" ".join("".join(node.children).split()) for node in titles), None), render(root)
 

@@ -1,8 +1,8 @@
 """A forgiving HTML tree builder, with the implied tags that decide how a page is laid out."""
 
+import html
 import re
 from dataclasses import dataclass, field
-from html import unescape
 
 # As in browsers, elements nested deeper than this become siblings. Their text is kept.
 MAX_DEPTH = 200
@@ -48,6 +48,8 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _RAW_TEXT_END = {tag: re.compile(rf"</{tag}[\s/>]|\Z", re.IGNORECASE) for tag in _RAW_TEXT}
 
+_ENDLESS_NUMBER = re.compile(r"&#(?=\d{9})0*(\d{1,8})\d*")
+
 
 @dataclass
 class Element:
@@ -60,7 +62,7 @@ def parse(page: str) -> Element:
     """The body of any string. What belongs in the head stays in it, and is hidden by its tag."""
     tree, at = _OpenElements(), 0
     while markup := _MARKUP.search(page, at):
-        tree.add_text(unescape(page[at : markup.start()]))
+        tree.add_text(_unescape(page[at : markup.start()]))
         at = markup.end()
         tag = (markup["tag"] or "").lower()
         if not markup["closed"] or tag in ("html", "head", "body"):
@@ -69,12 +71,17 @@ def parse(page: str) -> Element:
             tree.end(tag)
         elif tree.start(tag, markup["attributes"]) and tag in _RAW_TEXT_END:
             end = _RAW_TEXT_END[tag].search(page, at).start()
-            tree.add_text(unescape(page[at:end]) if tag in ("textarea", "title") else page[at:end])
+            tree.add_text(_unescape(page[at:end]) if tag in ("textarea", "title") else page[at:end])
             at = end
-    tree.add_text(unescape(page[at:]))
+    tree.add_text(_unescape(page[at:]))
     return tree.root
 
 
+def _unescape(text: str) -> str:
+    """Eight digits are beyond Unicode already, and thousands would be too many for ``int``."""
+    return html.unescape(_ENDLESS_NUMBER.sub(r"&#\1", text)) if "&" in text else text
+
+
 class _OpenElements:
     def __init__(self):
         self.root = Element("body")

@@ -1,5 +1,8 @@
 """Files on whatever file system Spark is configured for."""
 
+import hashlib
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 
@@ -13,9 +16,15 @@ class Location:
     """A path on a Hadoop-compatible file system: local disk, HDFS or an object store."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self.name = str(path).rstrip("/").rpartition("/")[2]
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @classmethod
+    def of_uri(cls, spark: SparkSession, uri: str) -> "Location":
+        """For the escaped form in which Spark lists a frame's input files."""
+        return cls(spark, unquote(uri))
+
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
@@ -23,6 +32,12 @@ class Location:
         """The bytes in this file, or in all files below this folder."""
         return self._system.getContentSummary(self._path).getLength()
 
+    def stamp(self) -> int:
+        """A number that changes with a file's path, size or time of modification."""
+        status = self._system.getFileStatus(self._path)
+        facts = f"{self._path.toString()} {status.getLen()} {status.getModificationTime()}"
+        return int.from_bytes(hashlib.sha256(facts.encode()).digest()[:16], "big")
+
     def uri(self) -> str:
         """The full path with its scheme, for libraries that do not know Spark's default."""
         return self._system.makeQualified(self._path).toUri().toString()

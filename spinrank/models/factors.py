@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from spinrank.functions.columns import dot
 from spinrank.operators.encoding import KINDS, TRACK, USER
-from spinrank.operators.skew import skew_join
+from spinrank.operators.skew import star_join
 from spinrank.runtime import map_concurrently, materialize
 from spinrank.sources import snapshots
 from spinrank.sources.tables import read_table
@@ -113,12 +113,12 @@ class FactorModel:
 
     def score(self, pairs: DataFrame) -> DataFrame:
         """Add ``score``. Pairs whose user or track has no vector are dropped."""
-        joined = pairs
-        for kind in KINDS:
-            side = self.side(kind).toDF(f"{kind}_id", f"{kind}_features", f"{kind}_bias")
-            joined = skew_join(joined, side, f"{kind}_id")
+        sides = [
+            (self.side(kind).toDF(f"{kind}_id", f"{kind}_features", f"{kind}_bias"), f"{kind}_id")
+            for kind in KINDS
+        ]
         score = dot("user_features", "track_features") + F.col("user_bias") + F.col("track_bias")
-        return joined.select(*pairs.columns, score.alias("score"))
+        return star_join(pairs, sides).select(*pairs.columns, score.alias("score"))
 
 
 def read_model(

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spinrank.operators.numbering import number_rows
-from spinrank.operators.skew import skew_join
+from spinrank.operators.skew import star_join
 from spinrank.runtime import map_concurrently
 from spinrank.sources import snapshots
 
@@ -75,11 +75,11 @@ class IdIndex:
 
     def encode(self, pairs: DataFrame) -> DataFrame:
         """Add user_idx and track_idx. Pairs with an id that has no code are dropped."""
-        coded = pairs
-        for kind in KINDS:
-            codes = self.of_kind(kind).select("id", "idx").toDF(f"{kind}_id", f"{kind}_idx")
-            coded = skew_join(coded, codes, f"{kind}_id")
-        return coded.select(*pairs.columns, "user_idx", "track_idx")
+        codes = [
+            (self.of_kind(kind).select("id", "idx").toDF(f"{kind}_id", f"{kind}_idx"), f"{kind}_id")
+            for kind in KINDS
+        ]
+        return star_join(pairs, codes).select(*pairs.columns, "user_idx", "track_idx")
 
 
 def append_new_ids(folder: str, updates: DataFrame) -> IdIndex:

@@ -15,10 +15,12 @@ from spinrank.operators.lists import RankedLists
 from spinrank.operators.numbering import number_within
 from spinrank.operators.pairs import PAIR
 from spinrank.operators.skew import hot_groups, skew_join
+from spinrank.runtime import materialize
 
 # Lists are this long, and precision and binary NDCG look at their first CUTOFF positions.
 LIST_LENGTH = 500
 CUTOFF = 20
+MAX_BROADCAST_MEANS = 10_000
 
 
 def truth_sizes(truth: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
@@ -132,10 +134,16 @@ def share_of_hits(entries: DataFrame, truth: DataFrame) -> DataFrame:
 def with_algorithm_mean(scores: DataFrame, metric: str, name: str) -> DataFrame:
     """Repeat each algorithm's mean of ``metric`` in its rows.
 
-    A window would send all of an algorithm's users to one task, so the means are joined back.
+    A window would send all of an algorithm's users to one task, so the means are joined back: by
+    broadcast if they turn out to be few, and else with salts.
     """
+    scores = materialize(scores)
     means = scores.groupBy("algorithm").agg(F.avg(metric).alias(name))
-    return skew_join(scores, means, "algorithm").select(*scores.columns, name)
+    first = means.limit(MAX_BROADCAST_MEANS + 1).toArrow()
+    if len(first) > MAX_BROADCAST_MEANS:
+        return skew_join(scores, means, "algorithm").select(*scores.columns, name)
+    means = F.broadcast(scores.sparkSession.createDataFrame(first))
+    return scores.join(means, "algorithm").select(*scores.columns, name)
 
 
 def paired_differences(scores: DataFrame, cutoff: int) -> DataFrame:

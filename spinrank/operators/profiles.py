@@ -10,7 +10,7 @@ from spinrank.functions.columns import zero_filled
 from spinrank.operators import pairs as pair_ops
 from spinrank.operators.encoding import KINDS, TRACK, USER
 from spinrank.operators.pairs import PAIR, REJECTION_REASONS
-from spinrank.operators.skew import skew_join
+from spinrank.operators.skew import star_join
 from spinrank.sources.tables import SPLITS
 
 # What a well-formed id looks like. \z, unlike $, does not let a final line break pass.
@@ -88,10 +88,11 @@ def matrix_shape(pairs: DataFrame) -> DataFrame:
 
 def cold_share(held_out: DataFrame, train_rows: DataFrame) -> DataFrame:
     """Held-out pairs, plays, users and tracks, by whether training knows the user and the track."""
-    flagged = held_out
-    for kind in KINDS:
-        known = train_rows.select(f"{kind}_id").distinct().withColumn(f"known_{kind}", F.lit(True))
-        flagged = skew_join(flagged, known, f"{kind}_id", "left")
+    known = [
+        (train_rows.select(f"{kind}_id", F.lit(True).alias(f"known_{kind}")).distinct(), f"{kind}_id")
+        for kind in KINDS
+    ]
+    flagged = star_join(held_out, known, "left")
     groups = ["split", "known_user", "known_track"]
     ids = (
         flagged.fillna(False)

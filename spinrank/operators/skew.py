@@ -1,11 +1,14 @@
 """Finding the few keys that hold much of the data, and a join that stays balanced despite them."""
 
 import math
+import re
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spinrank.files import Location
 from spinrank.runtime import shuffle_partitions
 
 # A key with more rows than this is spread over several tasks.
@@ -21,18 +24,22 @@ def _key_hash(keys: Sequence[str]) -> Column:
     return F.xxhash64(*[F.col(key).cast("string") for key in keys])
 
 
-def _hot_key_sizes(rows: DataFrame, keys: Sequence[str]) -> dict[int, float]:
-    """The estimated number of rows of the heaviest hot keys, by the key's hash."""
+def _hot_key_sizes(rows: DataFrame, *key_sets: Sequence[str]) -> list[dict[int, float]]:
+    """Per set of keys, the estimated rows of its heaviest hot keys by hash, all from one pass."""
+    if not key_sets:
+        return []
     rate = min(1.0, SAMPLED_ROWS_PER_HOT_KEY / HOT_KEY_ROWS)
-    sampled = rows.select(*keys).sample(rate, seed=0)
-    sizes = sampled.groupBy(_key_hash(keys)).agg((F.count("*") / rate).alias("rows"))
-    hot = sizes.where(F.col("rows") > HOT_KEY_ROWS)
-    return dict(hot.orderBy(F.desc("rows")).take(MAX_HOT_KEYS))
+    sampled = rows.select(*{key for keys in key_sets for key in keys}).sample(rate, seed=0)
+    hashes = sampled.select(F.posexplode(F.array(*map(_key_hash, key_sets))).alias("set", "key"))
+    sizes = hashes.groupBy("set", "key").agg((F.count("*") / rate).alias("rows"))
+    hot = sizes.where(F.col("rows") > HOT_KEY_ROWS).orderBy(F.desc("rows"))
+    found = hot.take(MAX_HOT_KEYS * len(key_sets))
+    return [{key: rows for at, key, rows in found if at == own} for own in range(len(key_sets))]
 
 
 def hot_groups(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """A condition on ``keys`` that holds for every hot group of ``rows``; None if there is none."""
-    hot = _hot_key_sizes(rows, keys)
+    (hot,) = _hot_key_sizes(rows, keys)
     if len(hot) == MAX_HOT_KEYS:
         return F.lit(True)
     return _key_hash(keys).isin(list(hot)) if hot else None
@@ -48,16 +55,31 @@ def skew_join(
     spread by a salt, and their dimension rows are repeated once per salt. Adaptive execution splits
     what skew is left.
     """
-    keys = [keys] if isinstance(keys, str) else list(keys)
-    hot = {} if _reads_little(dimension) else _hot_key_sizes(facts, keys)
-    if not hot:
-        return facts.join(dimension, keys, how)
-    salts = _salts_per_key(_key_hash(keys), hot, shuffle_partitions(facts.sparkSession))
-    # The partition tells identical copies apart. Unlike rand(), it is the same after a retry.
-    salt = F.pmod(F.hash(F.spark_partition_id(), *facts.columns), salts)
-    spread = facts.withColumn("_salt", salt)
-    repeated = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return spread.join(repeated, [*keys, "_salt"], how).drop("_salt")
+    return star_join(facts, [(dimension, keys)], how)
+
+
+def star_join(
+    facts: DataFrame, dimensions: Sequence[tuple[DataFrame, str | Sequence[str]]], how: str = "inner"
+) -> DataFrame:
+    """``skew_join`` with each (dimension, keys) in turn. Hot keys are found once, in ``facts``."""
+    joins = [(rows, (keys,) if isinstance(keys, str) else tuple(keys)) for rows, keys in dimensions]
+    shuffled = [keys for rows, keys in joins if not _reads_little(rows)]
+    hot_by_keys = dict(zip(shuffled, _hot_key_sizes(facts, *shuffled)))
+    for dimension, keys in joins:
+        if not (hot := hot_by_keys.get(keys)):
+            facts = facts.join(dimension, list(keys), how)
+            continue
+        salts = _salts_per_key(_key_hash(keys), hot, shuffle_partitions(facts.sparkSession))
+        # The partition tells identical copies apart. Unlike rand(), it is the same after a retry.
+        salt = F.pmod(F.hash(F.spark_partition_id(), *_plain_columns(facts)), salts)
+        repeated = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+        facts = facts.withColumn("_salt", salt).join(repeated, [*keys, "_salt"], how).drop("_salt")
+    return facts
+
+
+def _plain_columns(rows: DataFrame) -> list[str]:
+    """Nested columns may hold maps, which cannot be hashed."""
+    return [name for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
 
 
 def _salts_per_key(key_hash: Column, hot: dict[int, float], tasks: int) -> Column:
@@ -68,8 +90,10 @@ def _salts_per_key(key_hash: Column, hot: dict[int, float], tasks: int) -> Colum
 
 
 def _reads_little(frame: DataFrame) -> bool:
-    """Whether all tables behind ``frame`` together stay below the session's broadcast threshold."""
-    tables = frame._jdf.queryExecution().analyzed().collectLeaves()
-    size = sum(tables.apply(at).computeStats().sizeInBytes() for at in range(tables.size()))
-    settings = frame.sparkSession._jsparkSession.sessionState().conf()
-    return size <= settings.autoBroadcastJoinThreshold()
+    """Whether all files behind ``frame`` together stay below the session's broadcast threshold."""
+    spark = frame.sparkSession
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").lower()
+    number, unit = re.fullmatch(r"\s*(-?\d+)([kmgtp]?)b?\s*", threshold).groups()
+    limit = int(number) * 1024 ** " kmgtp".index(unit or " ")
+    sizes = (Location.of_uri(spark, file).size() for file in frame.inputFiles())
+    return all(total <= limit for total in accumulate(sizes, initial=0))

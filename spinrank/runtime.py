@@ -8,6 +8,7 @@ from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
+from functools import wraps
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -77,6 +78,13 @@ class ScratchScope:
         _register(self._outer, table, self._folders.pop(table))
         return table
 
+    def keep_inputs_of(self, result: DataFrame) -> DataFrame:
+        """``keep`` all the tables that ``result`` reads."""
+        read = {name for file in result.inputFiles() for name in file.split("/")}
+        for owner in [owner for owner, folder in self._folders.items() if folder.name in read]:
+            self.keep(owner)
+        return result
+
     def release(self, *tables: DataFrame) -> None:
         """Remove tables made in this block ahead of its end. Any other frame is left alone."""
         for table in tables:
@@ -103,6 +111,17 @@ def scratch_scope() -> Iterator[ScratchScope]:
         scope.release(*scope._folders)
 
 
+def releases_scratch(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """When the job returns, removes the scratch tables it made and its result does not read."""
+
+    @wraps(job)
+    def run(*arguments, **options) -> DataFrame:
+        with scratch_scope() as scope:
+            return scope.keep_inputs_of(job(*arguments, **options))
+
+    return run
+
+
 def scratch_folder(spark: SparkSession) -> str:
     """A new folder in the shared one, which lasts as long as a table from ``materialize``."""
     folder = _new_folder(spark, "scratch")

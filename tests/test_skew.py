@@ -10,7 +10,7 @@ from spinrank.operators import skew
 from spinrank.operators.numbering import number_rows, number_within
 from spinrank.operators.skew import hot_groups, skew_join
 from spinrank.plans import preparation
-from tests.helpers import plan_of, rows_of
+from tests.helpers import plan_of, record_calls, rows_of
 
 
 @pytest.fixture
@@ -74,3 +74,12 @@ def test_cleaning_reaches_the_scan_and_aggregates_before_its_one_shuffle(spark,
     plan = plan_of(preparation.drop_low_counts(spark, small_dir))
     assert plan.count("Exchange") == 1 and "partial_sum" in plan
     assert "IsNotNull(user_id)" in plan.partition("PushedFilters")[2]
+
+
+def test_a_star_join_looks_for_hot_keys_once_in_its_facts(spark, skewed, as_if_huge, monkeypatch):
+    facts = skewed.withColumn("other", F.col("id") % 2)
+    dimensions = [(spark.range(500).toDF("key"), "key"), (spark.range(1).toDF("other"), "other")]
+    searches = record_calls(monkeypatch, skew, "_hot_key_sizes")
+    joined = skew.star_join(facts, dimensions).select(facts.columns)
+    assert rows_of(joined) == rows_of(facts.where("key < 500 AND other = 0"))
+    assert searches == [(facts, ("key",), ("other",))] and largest_share(joined) < 1 / 3

@@ -23,13 +23,15 @@ def pack(values: np.ndarray, starts: np.ndarray | tuple[int] = (0,)) -> pa.Array
     Bytes cross a shuffle as one memory copy, whereas Spark converts an array element by element.
     """
     values = np.ascontiguousarray(values)
-    offsets = np.r_[starts, len(values)].astype(np.int64) * (values.nbytes // len(values))
-    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(values)]
+    offsets = np.r_[starts, len(values)].astype(np.int64) * values[:1].nbytes
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(values.ravel())]
     return pa.Array.from_buffers(pa.large_binary(), len(starts), buffers).cast(pa.binary())
 
 
 def unpack(column: pa.ChunkedArray, dtype: type) -> np.ndarray:
     """All entries of a packed column, joined into one flat array."""
+    if len(column) == 0:
+        return np.empty(0, dtype)
     entries = column.cast(pa.large_binary()).combine_chunks()
     _, offsets, data = entries.buffers()
     start = np.frombuffer(offsets, np.int64)[entries.offset]
@@ -38,4 +40,7 @@ def unpack(column: pa.ChunkedArray, dtype: type) -> np.ndarray:
 
 def positions_in(values: pa.ChunkedArray, known: pa.Array) -> np.ndarray:
     """Where each value stands in ``known``; -1 if nowhere."""
+    if pa.types.is_dictionary(values.type):
+        values = values.combine_chunks()
+        return positions_in(values.dictionary, known)[values.indices.to_numpy()]
     return pc.index_in(values, known).fill_null(-1).to_numpy().astype(np.intp)

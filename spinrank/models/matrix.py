@@ -2,7 +2,6 @@
 
 from dataclasses import dataclass
 from functools import cached_property
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,13 +11,6 @@ from spinrank.runtime import materialize
 from spinrank.sources.snapshots import fingerprint
 
 
-class Extent(NamedTuple):
-    """The highest code of either kind, and the highest number of pairs of any one id."""
-
-    highest_code: int
-    most_pairs: int
-
-
 @dataclass(frozen=True)
 class PlayMatrix:
     """``cells`` holds ``size`` stored rows of (user_idx, track_idx, plays), coded by ``index``."""
@@ -37,9 +29,8 @@ class PlayMatrix:
         return cls(index, cells, cells.count())
 
     @cached_property
-    def extent(self) -> Extent:
-        highest_code, most_pairs = self.index.rows().agg(F.max("idx"), F.max("pairs")).first()
-        return Extent(highest_code or 0, most_pairs or 0)
+    def highest_code(self) -> int:
+        return self.index.rows().agg(F.max("idx")).first()[0] or 0
 
     @cached_property
     def fingerprint(self) -> str:

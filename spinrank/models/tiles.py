@@ -1,4 +1,4 @@
-"""Sums over each id's pairs that need the vectors of both sides, as every training step does.
+"""Sums over each id's pairs that need the vectors of both sides, as a gradient step does.
 
 Joining two vectors onto every pair would shuffle the pairs, many times enlarged, at each step.
 Instead the pairs are grouped once into *tiles* of bounded size, and the ids into as many *buckets*.
@@ -68,9 +68,9 @@ class Tiling:
 
     def __init__(self, matrix: PlayMatrix, width: int):
         """``width`` is how many numbers the steps will sum per pair."""
-        spark = matrix.cells.sparkSession
+        spark, self.size = matrix.cells.sparkSession, matrix.size
         busy = min(task_slots(spark), matrix.size // MIN_TILE_PAIRS)
-        rows = max(matrix.size, matrix.extent.highest_code)
+        rows = max(matrix.size, matrix.highest_code)
         needed = max(2, busy, math.ceil(rows * width / MAX_TILE_NUMBERS))
         self._tasks = tasks_for(spark, needed)
         self._count = count = self._tasks * math.ceil(needed / self._tasks)

@@ -4,16 +4,17 @@ A user's vector ends with (bias, 1) and a track's with (1, bias), so that a dot
 score. A cell of a score matrix is named by its flat position.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from spinrank.functions.matrices import positions_in, to_matrix
 
 # Scores computed at a time: few enough to stay in the processor's cache.
-SCORES_PER_STEP = 100_000
+SCORES_PER_STEP = 250_000
 MIN_USERS_PER_STEP = 16
 # The most promising tracks, this many list lengths of them, are scored first to find a floor.
 HEAD_FACTOR = 8
@@ -27,15 +28,34 @@ _ENTRY = pa.struct([("rank", pa.int32()), ("track_id", pa.string()), ("score", p
 _LISTS = pa.schema([("user_id", pa.string()), ("entries", pa.list_(_ENTRY))])
 
 
+class Lists(NamedTuple):
+    """Some ``users`` of a tile, the ``lengths`` of their lists, and those lists end to end."""
+
+    users: np.ndarray
+    lengths: np.ndarray
+    ranks: np.ndarray
+    tracks: np.ndarray
+    scores: np.ndarray
+
+    @classmethod
+    def joined(cls, parts: Iterator["Lists"]) -> "Lists":
+        return cls(*map(np.concatenate, zip(*parts)))
+
+
 class Ranking(NamedTuple):
     """Lists of the ``k`` best tracks. Scores equal to ``decimals`` places tie and go by track id.
 
     With ``wanted_only``, a list keeps only its wanted entries, at their ranks in the whole list.
+    A wanted pair that brings its own score may lie on any shelf. It always gets an entry, whose
+    rank is one more than the tracks of this shelf that beat it, counted up to ``k``.
+
+    ``search`` replaces the exact search within a tile.
     """
 
     k: int
     decimals: int | None
     wanted_only: bool = False
+    search: Callable[["Tile", "Ranking"], Iterator[Lists]] | None = None
 
     @property
     def tie_width(self) -> float:
@@ -43,95 +63,171 @@ class Ranking(NamedTuple):
         return 0.0 if self.decimals is None else 2 * 10.0**-self.decimals
 
 
-def rank_tile(requests: pa.Table, shelf: pa.Table, ranking: Ranking) -> pa.Table:
+class Marks:
+    """Marked tracks by user."""
+
+    def __init__(self, users: np.ndarray, tracks: np.ndarray, user_count: int):
+        self.order = np.argsort(users, kind="stable")
+        self.tracks, self.counts = tracks[self.order], np.bincount(users, minlength=user_count)
+        self._ends = self.counts.cumsum()
+
+    def of(self, users: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For each mark of ``users``: the user's place among them, and the mark's number."""
+        counts = self.counts[users]
+        rows = np.repeat(np.arange(len(users)), counts)
+        return rows, (self._ends[users] - counts.cumsum())[rows] + np.arange(len(rows))
+
+
+class Tile:
+    """Users and tracks, each numbered in the order of their ids, and the marks between them."""
+
+    def __init__(self, users: pa.Table, shelf: pa.Table, marks: list[pa.Table]):
+        users, shelf = users.sort_by("user_id"), shelf.sort_by("track_id")
+        self.user_ids = users["user_id"].combine_chunks()
+        self.track_ids = shelf["track_id"].combine_chunks()
+        self.users, self.tracks = to_matrix(users["vector"]), to_matrix(shelf["vector"])
+        self.floors = users["floor"].fill_null(-np.inf).to_numpy()
+        self.cells_scored = 0
+
+        rows = np.concatenate([positions_in(part["user_id"], self.user_ids) for part in marks])
+        wanted = np.concatenate([part["wanted"].to_numpy() for part in marks]) & (rows >= 0)
+        scores = np.concatenate([_own_scores(part) for part in marks])
+        self._admit_guests(marks)
+        tracks = np.concatenate([positions_in(part["track_id"], self.track_ids) for part in marks])
+        on_shelf = (rows >= 0) & (tracks >= 0) & (tracks < len(self.tracks))
+        excluded, wanted = on_shelf & ~wanted, wanted & (on_shelf | ~np.isnan(scores))
+        self.excluded = Marks(rows[excluded], tracks[excluded], len(users))
+        self.wanted = Marks(rows[wanted], tracks[wanted], len(users))
+        self.own_scores = scores[wanted][self.wanted.order]
+
+    def _admit_guests(self, marks: list[pa.Table]) -> None:
+        """Numbers the scored tracks of other shelves after this one's, and orders all by id."""
+        for part in marks:
+            scored = part["track_id"].filter(~np.isnan(_own_scores(part))).cast(pa.string()).unique()
+            guests = scored.filter(pc.invert(pc.is_in(scored, self.track_ids)))
+            self.track_ids = pa.concat_arrays([self.track_ids, guests])
+        self.id_order = pc.rank(self.track_ids).to_numpy().astype(np.int64)
+
+    def scorer(self, tracks: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
+        """Gives some users' scores of ``tracks``, and minus infinity for excluded pairs."""
+        vectors, places = self.tracks.take(tracks, axis=0).T, np.full(len(self.tracks), -1, np.int32)
+        places[tracks] = np.arange(len(tracks))
+
+        def score(users: np.ndarray) -> np.ndarray:
+            scores = self.users[users] @ vectors
+            rows, marks = self.excluded.of(users)
+            columns = places[self.excluded.tracks[marks]]
+            scores[rows[columns >= 0], columns[columns >= 0]] = -np.inf
+            self.cells_scored += scores.size
+            return scores
+
+        return score
+
+
+def _own_scores(marks: pa.Table) -> np.ndarray:
+    if "score" not in marks.column_names:
+        return np.full(len(marks), np.nan)
+    return marks["score"].fill_null(np.nan).to_numpy()
+
+
+def rank_tile(
+    requests: pa.Table, shelf: pa.Table, ranking: Ranking, *more_marks: pa.Table
+) -> pa.Table:
     """One row of ``LISTS_SCHEMA`` per user. ``requests`` holds both the users and their marks."""
     users = requests.filter(requests["wanted"].is_null())
     if users.num_rows == 0 or shelf.num_rows == 0:
         return _LISTS.empty_table()
-    # Tracks go by id, which settles ties. Users of similar length can skip the same tracks.
-    shelf = shelf.sort_by("track_id")
-    users = users.take(np.argsort(_norms(to_matrix(users["vector"]))))
-    user_ids, track_ids = users["user_id"].combine_chunks(), shelf["track_id"].combine_chunks()
-    steps = _ranked_steps(
-        to_matrix(users["vector"]),
-        to_matrix(shelf["vector"]),
-        users["floor"].fill_null(-np.inf).to_numpy(),
-        *_marked_cells(requests.filter(requests["wanted"].is_valid()), user_ids, track_ids),
-        ranking,
-    )
-    lengths, ranks, columns, scores = map(np.concatenate, zip(*steps))
-    entries = pa.StructArray.from_arrays([ranks, track_ids.take(columns), scores], type=_ENTRY)
-    offsets = np.r_[0, lengths.cumsum()].astype(np.int32)
-    return pa.table([user_ids, pa.ListArray.from_arrays(offsets, entries)], schema=_LISTS)
+    tile = Tile(users, shelf, [requests.filter(requests["wanted"].is_valid()), *more_marks])
+    lists = Lists.joined((ranking.search or exact_lists)(tile, ranking))
+    fields = [lists.ranks.astype(np.int32), tile.track_ids.take(lists.tracks), lists.scores]
+    offsets = np.r_[0, lists.lengths.cumsum()].astype(np.int32)
+    entries = pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(fields, type=_ENTRY))
+    return pa.table([tile.user_ids.take(lists.users), entries], schema=_LISTS)
 
 
-def _marked_cells(
-    marks: pa.Table, user_ids: pa.Array, track_ids: pa.Array
-) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted cells of the excluded pairs, and those of the wanted pairs."""
-    rows = positions_in(marks["user_id"], user_ids)
-    columns = positions_in(marks["track_id"], track_ids)
-    cells, present = rows * len(track_ids) + columns, (rows >= 0) & (columns >= 0)
-    wanted = marks["wanted"].to_numpy()
-    return np.sort(cells[present & ~wanted]), np.sort(cells[present & wanted])
+def in_steps(users: np.ndarray, tracks: int) -> list[np.ndarray]:
+    step = max(MIN_USERS_PER_STEP, SCORES_PER_STEP // tracks)
+    return [users[start : start + step] for start in range(0, len(users), step)]
+
+
+def exact_lists(tile: Tile, ranking: Ranking, users: np.ndarray | None = None) -> Iterator[Lists]:
+    """Scores the head of the shelf, and then only the other tracks that could reach its floor."""
+    lengths, norms, biases = _norms(tile.users), _norms(tile.tracks), tile.tracks[:, -1]
+    by_promise, head_size = np.argsort(-(lengths.mean() * norms + biases)), HEAD_FACTOR * ranking.k
+    head, tail = np.split(by_promise, [head_size if 2 * head_size < len(norms) else len(norms)])
+    score_head, norms, biases = tile.scorer(head), norms[tail], biases[tail]
+
+    users = np.arange(len(lengths)) if users is None else users
+    # Users of similar length can skip the same tracks.
+    for some in in_steps(users[np.argsort(lengths[users])], len(by_promise)):
+        scores, tracks = score_head(some), head
+        floors = raised_floors(tile.floors[some], scores, ranking)
+        needed = floors - PRUNING_MARGIN * (1 + np.abs(floors)) - tile.users[some, -2]
+        if len(hopeful := tail[lengths[some].max() * norms + biases >= needed.min()]):
+            scores = np.hstack([scores, tile.scorer(hopeful)(some)])
+            tracks = np.concatenate([head, hopeful])
+            floors = np.maximum(floors, raised_floors(tile.floors[some], scores, ranking))
+        select = _wanted_entries if ranking.wanted_only else best_entries
+        yield select(tile, some, tracks, scores, floors, ranking)
+
 
+def raised_floors(floors: np.ndarray, scores: np.ndarray, ranking: Ranking) -> np.ndarray:
+    """Per row, a score below which nothing is listed, and nothing ties with what is."""
+    floors = floors - PRUNING_MARGIN * np.abs(floors)
+    return np.maximum(floors, lower_bounds(scores, ranking.k)) - ranking.tie_width
 
-def _ranked_steps(
+
+def best_entries(
+    tile: Tile,
     users: np.ndarray,
     tracks: np.ndarray,
+    scores: np.ndarray,
     floors: np.ndarray,
-    excluded: np.ndarray,
-    wanted: np.ndarray,
     ranking: Ranking,
-) -> Iterator[tuple[np.ndarray, ...]]:
-    """For a few users at a time: their list lengths, then their entries' ranks, tracks, scores."""
-    size, norms, biases = len(tracks), _norms(tracks), tracks[:, -1].copy()
-    step = max(MIN_USERS_PER_STEP, SCORES_PER_STEP // size)
-    promise = _norms(users).mean() * norms + biases
-    head = np.sort(np.argsort(-promise)[: HEAD_FACTOR * ranking.k])
-    head_vectors = tracks[head].T.copy()
-
-    def marked(cells: np.ndarray, start: int, columns: np.ndarray) -> np.ndarray:
-        """Where a step's part of ``cells`` lies in a matrix of only the sorted ``columns``."""
-        low, high = np.searchsorted(cells, [start * size, (start + step) * size])
-        rows, wide_columns = np.divmod(cells[low:high] - start * size, size)
-        at, beyond = (np.searchsorted(columns, wide_columns, side) for side in ("left", "right"))
-        return (rows * len(columns) + at)[beyond > at]
-
-    def score(start: int, columns: np.ndarray, vectors: np.ndarray) -> np.ndarray:
-        scores = users[start : start + step] @ vectors
-        scores.ravel()[marked(excluded, start, columns)] = -np.inf
-        return scores
-
-    for start in range(0, len(users), step):
-        some, floor = users[start : start + step], floors[start : start + step]
-        if size > 2 * len(head):
-            floor = np.maximum(floor, lower_bounds(score(start, head, head_vectors), ranking.k))
-        floor = floor - PRUNING_MARGIN * (1 + np.abs(floor)) - ranking.tie_width
-        columns = np.flatnonzero(_norms(some).max() * norms + biases >= (floor - some[:, -2]).min())
-        scores = score(start, columns, tracks.take(columns, axis=0).T)
-        if ranking.wanted_only:
-            cells, ranks = _rank_wanted(scores, floor, marked(wanted, start, columns), ranking)
-        else:
-            floor = np.maximum(floor, lower_bounds(scores, ranking.k) - ranking.tie_width)
-            cells, ranks = rank_cells(scores, floor, ranking)
-        rows, at = np.divmod(cells, len(columns))
-        lengths = np.bincount(rows, minlength=len(some))
-        yield lengths, ranks.astype(np.int32), columns[at], scores.ravel()[cells]
-
-
-def _rank_wanted(
-    scores: np.ndarray, floors: np.ndarray, wanted: np.ndarray, ranking: Ranking
-) -> tuple[np.ndarray, np.ndarray]:
-    """The ``wanted`` among the ranked cells. What scores below all of them need not be sorted."""
-    floors = np.maximum(floors, lower_bounds(scores, ranking.k) - ranking.tie_width)
-    rows, values = wanted // scores.shape[1], scores.ravel()[wanted]
-    lowest = np.full(len(scores), np.inf)
-    np.minimum.at(lowest, rows, np.where(values >= floors[rows], values, np.inf))
-    cells, ranks = rank_cells(scores, lowest - ranking.tie_width, ranking)
-    is_wanted = np.zeros(scores.size, bool)
-    is_wanted[wanted] = True
-    return cells[is_wanted[cells]], ranks[is_wanted[cells]]
+) -> Lists:
+    cells, ranks = rank_cells(scores, floors, ranking, tracks)
+    rows, columns = np.divmod(cells, len(tracks))
+    lengths = np.bincount(rows, minlength=len(users))
+    return Lists(users, lengths, ranks, tracks[columns], scores.ravel()[cells])
+
+
+def _wanted_entries(
+    tile: Tile,
+    users: np.ndarray,
+    tracks: np.ndarray,
+    scores: np.ndarray,
+    floors: np.ndarray,
+    ranking: Ranking,
+) -> Lists:
+    """Counts the tracks that beat each wanted pair. What scores below them all is not sorted."""
+    places = np.full(len(tile.id_order), -1, np.int32)
+    places[tracks] = np.arange(len(tracks))
+    rows, marks = tile.wanted.of(users)
+    wanted, own_scores = tile.wanted.tracks[marks], tile.own_scores[marks]
+    # The score from this matrix comes first, lest a track beat itself by a rounding error.
+    values = np.where(places[wanted] >= 0, scores[rows, places[wanted]], own_scores)
+
+    live = np.flatnonzero((values >= floors[rows]) & (values > -np.inf))
+    lowest = np.full(len(users), np.inf)
+    np.minimum.at(lowest, rows[live], values[live] - ranking.tie_width)
+    rivals = np.flatnonzero(scores >= lowest[:, None])
+    rival_rows, rival_columns = np.divmod(rivals, len(tracks))
+    order, positions = _list_order(
+        np.append(rows[live], rival_rows),
+        np.append(values[live], scores.ravel()[rivals]),
+        np.append(2 * tile.id_order[wanted[live]], 2 * tile.id_order[tracks[rival_columns]] + 1),
+        ranking,
+    )
+    is_wanted = order < len(live)
+    wanted_before = is_wanted.cumsum() - is_wanted
+    beaten_by = positions - (wanted_before - wanted_before[np.arange(len(order)) - positions])
+    ranks = np.full(len(rows), ranking.k + 1)
+    ranks[live[order[is_wanted]]] = np.minimum(beaten_by[is_wanted], ranking.k) + 1
+
+    kept = np.flatnonzero((ranks <= ranking.k) | ~np.isnan(own_scores))
+    kept = kept[np.argsort(rows[kept], kind="stable")]
+    lengths = np.bincount(rows[kept], minlength=len(users))
+    return Lists(users, lengths, ranks[kept], wanted[kept], values[kept])
 
 
 def _norms(vectors: np.ndarray) -> np.ndarray:
@@ -155,19 +251,28 @@ def lower_bounds(scores: np.ndarray, k: int) -> np.ndarray:
 
 
 def rank_cells(
-    scores: np.ndarray, floors: np.ndarray, ranking: Ranking
+    scores: np.ndarray, floors: np.ndarray, ranking: Ranking, tracks: np.ndarray | None = None
 ) -> tuple[np.ndarray, np.ndarray]:
     """Each row's k best finite cells at or above its floor, in list order, and their ranks from 1.
 
-    Among tied cells the earlier column wins.
+    Among tied cells the lower of the columns' ``tracks`` wins, or else the earlier column.
     """
     cells = np.flatnonzero(scores >= np.maximum(floors, np.finfo(np.float64).min)[:, None])
-    rows, keys, count = cells // scores.shape[1], scores.ravel()[cells], len(cells)
+    rows, columns = np.divmod(cells, scores.shape[1])
+    ties = columns if tracks is None else tracks[columns]
+    order, positions = _list_order(rows, scores.ravel()[cells], ties, ranking)
+    listed = positions < ranking.k
+    return cells[order[listed]], positions[listed] + 1
+
+
+def _list_order(
+    rows: np.ndarray, scores: np.ndarray, ties: np.ndarray, ranking: Ranking
+) -> tuple[np.ndarray, np.ndarray]:
+    """The order by row, falling score and tie; and in that order, the positions within the rows."""
     if ranking.decimals is not None:
-        keys = np.rint(keys * 10.0**ranking.decimals)
-    # Sorting one integer made of row, score level and position beats a stable sort by two keys.
-    levels, bits = np.unique(-keys, return_inverse=True)[1], count.bit_length()
-    order = np.sort((rows << bits | levels) << bits | np.arange(count)) & ((1 << bits) - 1)
-    ranks = np.arange(1, count + 1) - np.searchsorted(rows, np.arange(len(scores)))[rows]
-    listed = ranks <= ranking.k
-    return cells[order[listed]], ranks[listed]
+        scores = np.rint(scores * 10.0**ranking.decimals)
+    # Sorting one integer made of row, score level and tie beats a stable sort by three keys.
+    levels = np.unique(-scores, return_inverse=True)[1]
+    order = np.argsort((rows * len(levels) + levels) * (ties.max(initial=0) + 1) + ties)
+    sizes = np.bincount(rows)
+    return order, np.arange(len(rows)) - np.repeat(sizes.cumsum() - sizes, sizes)

@@ -1,165 +1,175 @@
 """Approximate top-k search: users of similar taste share a shortlist of candidate tracks.
 
-Users are grouped around centres of taste. The whole catalog is searched once per centre instead of
-once per user, and a user scores only their centre's shortlist. Its length is not guessed but
-measured: it is as long as the exact lists of some probe users require for the wanted recall. The
-exact search serves whoever has heard so much that the shortlist might run out, and everyone if no
-shortlist is good enough.
+It runs in the tiles of the exact search, so it needs no further pass over the data. Each tile groups
+all its users around centres of taste. The shelf is rated once per centre instead of once per user,
+and a user scores only their centre's shortlist. Shortlists are lengthened until they hold enough of
+the exact lists of some probe users, and further for whoever has heard much of them. Other users,
+who had no part in that, are searched both ways to measure the recall and the time.
 """
 
 import math
+import time
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
+from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-
-from spinrank.functions.columns import TIE_DECIMALS, norm, random_key, tie_key
-from spinrank.functions.matrices import to_matrix
-from spinrank.functions.selection import Ranking
+from pyspark import Accumulator
+from pyspark.accumulators import AddingAccumulatorParam
+from pyspark.sql import DataFrame
+
+from spinrank.functions.columns import DEFAULT_SEED, TIE_DECIMALS
+from spinrank.functions.selection import (
+    Lists,
+    Ranking,
+    Tile,
+    best_entries,
+    exact_lists,
+    in_steps,
+    raised_floors,
+)
 from spinrank.models.factors import FactorModel
-from spinrank.operators.pairs import of_users
-from spinrank.operators.skew import skew_join
-from spinrank.runtime import materialize
-from spinrank.search.exact import top_tracks
-from spinrank.search.scoring import score_visits, slices_for
-from spinrank.sources.records import records_frame
-
-MAX_CENTRES = 1_024
-SAMPLED_USERS_PER_CENTRE = 32
-KMEANS_STEPS = 10
+from spinrank.search.exact import Shelves, search
+
+KMEANS_STEPS = 5
 # A centre rates a track as would a user who leans this many standard deviations towards it.
 OPTIMISM = 1.5
-# The longest shortlist worth having, in list lengths.
-MAX_SHORTLIST_FACTOR = 16
-
-
-def some_users(users: DataFrame, count: int, seed: int, purpose: str) -> DataFrame:
-    """A random handful of the rows of ``users``."""
-    return users.orderBy(random_key(seed, purpose, F.col("user_id"))).limit(count)
 
 
 @dataclass(frozen=True)
-class Shortlists:
-    """``tracks`` holds (centre, depth, track_id): the best ``length`` for each of ``centres``."""
-
-    centres: np.ndarray
-    tracks: DataFrame
-    length: int
-
-    @classmethod
-    def longest(cls, model: FactorModel, k: int, seed: int) -> "Shortlists | None":
-        """The longest shortlists worth having for lists of ``k`` tracks; None without users."""
-        count = min(MAX_CENTRES, math.ceil(math.sqrt(model.users.count()) / 2))
-        if count == 0:
-            return None
-        sample = some_users(model.users, count * SAMPLED_USERS_PER_CENTRE, seed, "centres")
-        centres, spread = _k_means(to_matrix(sample.toArrow()["features"]), count)
-        length = MAX_SHORTLIST_FACTOR * k
-        return cls(centres, materialize(_centre_lists(model, centres, spread, length)), length)
-
-    def shortened(
-        self, probes: DataFrame, exact_lists: DataFrame, k: int, recall: float
-    ) -> "Shortlists | None":
-        """Just long enough to hold the share ``recall`` of the ``exact_lists`` of ``probes``.
-
-        Returns None if even the present length is not enough.
-        """
-        centres = probes.select("user_id", self._centre_of_user())
-        entries = exact_lists.join(centres, "user_id")
-        depths = entries.join(self.tracks, ["centre", "track_id"], "left")
-        depth = F.coalesce("depth", F.lit(self.length + 1))
-        needed = depths.agg(F.percentile(depth, recall)).first()[0] or 0
-        # The spare places keep ordinary listeners, who have heard a few candidates, on this path.
-        length = max(math.ceil(needed), k + k // 4)
-        if length > self.length:
-            return None
-        return Shortlists(self.centres, self.tracks.where(F.col("depth") <= length), length)
-
-    def top_tracks(self, model: FactorModel, k: int, exclude: DataFrame) -> DataFrame:
-        """Like the exact ``top_tracks``, with lists as long and scores as exact."""
-        heard = exclude.groupBy("user_id").count()
-        may_run_out = heard.where(F.col("count") > self.length - k)
-        centre = F.when(F.isnull("count"), self._centre_of_user())
-        users = model.users.join(may_run_out, "user_id", "left")
-        users = materialize(users.withColumn("centre", centre))
-        sizes = dict(users.groupBy("centre").count().collect())
-        any_heavy = sizes.pop(None, 0) > 0
-        lists = self._search(users, sizes, model.tracks, k, exclude)
-        if not any_heavy:
-            return lists
-        heavy = users.where(F.isnull("centre"))
-        exact = top_tracks(FactorModel.of(heavy, model.tracks), k, of_users(exclude, heavy))
-        return lists.unionByName(exact)
-
-    def _search(
-        self, users: DataFrame, sizes: dict[int, int], tracks: DataFrame, k: int, exclude: DataFrame
-    ) -> DataFrame:
-        """Send users to their centre's shortlist. ``sizes`` counts the users of each centre."""
-        layout, tiles = [], 0
-        for centre in sorted(sizes, key=sizes.get):
-            slices = slices_for(sizes[centre], k)
-            layout.append({"centre": centre, "first_tile": tiles, "slices": slices})
-            tiles += slices
-        schema = "centre int, first_tile int, slices int"
-        layout = F.broadcast(records_frame(users.sparkSession, layout, schema))
-
-        visits = users.join(layout, "centre").withColumn("floor", F.lit(None).cast("double"))
-        shelves = self.tracks.join(tracks, "track_id").join(layout, "centre")
-        marks = skew_join(exclude, visits.select("user_id", "first_tile", "slices"), "user_id")
-        marks = marks.withColumn("wanted", F.lit(False))
-        lists = score_visits(visits, shelves, marks, tiles, Ranking(k, TIE_DECIMALS))
-        return lists.select("user_id", F.inline("entries"))
-
-    def _centre_of_user(self) -> Column:
-        centres = self.centres
-
-        @F.arrow_udf("int")
-        def centre(features: pa.Array) -> pa.Array:
-            return pa.array(_nearest(to_matrix(features), centres), pa.int32())
-
-        return centre("features").alias("centre")
-
-
-def _nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return np.argmax(points @ centres.T - 0.5 * (centres**2).sum(axis=1), axis=1)
-
-
-def _k_means(points: np.ndarray, count: int) -> tuple[np.ndarray, float]:
-    """Centres of a bounded random sample, and how far points stray from them per dimension."""
-    centres = points[:count].copy()
-    for _ in range(KMEANS_STEPS):
-        nearest = _nearest(points, centres)
-        for centre in np.unique(nearest):
-            centres[centre] = points[nearest == centre].mean(axis=0)
-    return centres, float(np.sqrt(np.mean((points - centres[_nearest(points, centres)]) ** 2)))
-
-
-def _centre_lists(model: FactorModel, centres: np.ndarray, spread: float, depth: int) -> DataFrame:
-    """(centre, depth, track_id): the exact search with the centres in place of the users.
-
-    One more dimension rewards long track vectors, which gain most when a user strays their way.
+class Shortlisting:
+    """There is a centre for every ``users_per_centre`` users, so their number grows with the users.
+
+    Shortlists hold at least ``length`` tracks of a shelf, by default a quarter more than a list,
+    and as many more as ``recall`` takes. Each tile sizes them on ``probes`` users and measures on
+    as many others.
     """
-    records = [
-        {"user_id": str(at), "features": [*centre, OPTIMISM * spread], "bias": 0.0}
-        for at, centre in enumerate(centres)
-    ]
-    schema = "user_id string, features array<double>, bias double"
-    tracks = model.tracks.withColumn("features", F.array_append("features", norm("features")))
-    users = records_frame(tracks.sparkSession, records, schema)
-    lists = top_tracks(FactorModel.of(users, tracks), depth)
-    centre = F.col("user_id").cast("int").alias("centre")
-    return lists.select(centre, F.col("rank").alias("depth"), "track_id")
-
-
-def mean_recall(approximate: DataFrame, exact: DataFrame) -> float | None:
-    """The mean share of a list's entries that score at least as high as the exact list's last."""
-    floors = exact.groupBy("user_id").agg(F.min("score").alias("floor"))
-    right = tie_key(F.col("score")) >= tie_key(F.col("floor"))
-    shares = (
-        approximate.join(floors, "user_id")
-        .groupBy("user_id")
-        .agg(F.avg(right.cast("int")).alias("share"))
-    )
-    return shares.agg(F.avg("share")).first()[0]
+
+    users_per_centre: int = 64
+    length: int | None = None
+    recall: float = 0.95
+    probes: int = 64
+    seed: int = DEFAULT_SEED
+
+    def __post_init__(self):
+        if self.users_per_centre < 1 or self.probes < 1 or not 0 < self.recall <= 1:
+            raise ValueError(f"the counts must be positive, and recall between 0 and 1: {self}")
+
+
+class Audit(NamedTuple):
+    """Sums over all tiles. ``due`` entries of the measured visits' exact lists were ``found``."""
+
+    visits: float
+    shortlisted: float
+    cells_scored: float
+    approximate_s: float
+    measured: float
+    due: float
+    found: float
+    exact_s: float
+
+    def report(self) -> dict:
+        """Both times are seconds of work in the tasks for as many users as were measured."""
+        visits = self.visits or 1
+        return {
+            "users": round(self.measured),
+            "shortlist_length": round(self.shortlisted / visits),
+            "cells_scored": round(self.cells_scored),
+            "recall": self.found / self.due if self.due else None,
+            "exact_s": self.exact_s,
+            "approximate_s": self.approximate_s * self.measured / visits,
+        }
+
+
+class ApproximateSearch:
+    """``lists`` are as long and their scores as exact as those of ``top_tracks``."""
+
+    def __init__(self, model: FactorModel, k: int, exclude: DataFrame, settings: Shortlisting):
+        zero = np.zeros(len(Audit._fields))
+        context = exclude.sparkSession.sparkContext
+        self._sums = context.accumulator(zero, AddingAccumulatorParam(0.0))
+        ranking = Ranking(k, TIE_DECIMALS, search=partial(_search_tile, settings, self._sums))
+        self.lists = search(model.users, Shelves.of(model), ranking, exclude)
+
+    def audit(self) -> Audit:
+        """What the tiles measured. Ask for it once the lists are computed."""
+        return Audit(*self._sums.value.tolist())
+
+
+class _Tastes:
+    """The users of a tile, grouped by k-means."""
+
+    def __init__(self, tile: Tile, first_centres: np.ndarray):
+        points, features = tile.users[:, :-2], tile.tracks[:, :-2]
+        centres = points[first_centres]
+        for _ in range(KMEANS_STEPS):
+            self.of_user = np.argmax(points @ centres.T - 0.5 * (centres**2).sum(axis=1), axis=1)
+            sizes = np.maximum(1, np.bincount(self.of_user, minlength=len(centres)))
+            sums = [np.bincount(self.of_user, values, len(centres)) for values in points.T]
+            centres = np.column_stack(sums) / sizes[:, None]
+        strays = ((points - centres[self.of_user]) ** 2).mean(axis=1)
+        spreads = np.sqrt(np.bincount(self.of_user, strays, len(centres)) / sizes)
+        # One more dimension rewards long track vectors, which gain most when a user strays.
+        self._centres = np.column_stack([centres, OPTIMISM * spreads, np.ones(len(centres))])
+        norms = np.linalg.norm(features, axis=1)
+        self._tracks = np.vstack([features.T, norms, tile.tracks[:, -1]])
+
+    def ratings(self, centre: int) -> np.ndarray:
+        return self._centres[centre] @ self._tracks
+
+    def depths(self, lists: Lists) -> np.ndarray:
+        """How far down the order of its user's centre each entry stands."""
+        depths = []
+        for user, tracks in zip(lists.users, np.split(lists.tracks, lists.lengths.cumsum())):
+            ratings = self.ratings(self.of_user[user])
+            better = np.sort(ratings[ratings >= ratings[tracks].min(initial=np.inf)])
+            depths.append(len(better) - np.searchsorted(better, ratings[tracks]))
+        return np.concatenate(depths)
+
+
+def _search_tile(
+    settings: Shortlisting, sums: Accumulator, tile: Tile, ranking: Ranking
+) -> Iterator[Lists]:
+    started, count = time.process_time(), len(tile.users)
+    lot = np.random.default_rng(settings.seed).permutation(count)
+    probes = min(settings.probes, (count + 1) // 2)
+    tastes = _Tastes(tile, lot[-math.ceil(count / settings.users_per_centre) :])
+    depths = tastes.depths(Lists.joined(exact_lists(tile, ranking, lot[:probes])))
+    needed = math.ceil(np.quantile(depths, settings.recall)) if len(depths) else 0
+    length = max(needed, ranking.k, settings.length or ranking.k + ranking.k // 4)
+    lists = Lists.joined(_shortlisted(tile, tastes, length, ranking))
+    seconds = time.process_time() - started
+
+    totals = count, count * min(length, len(tile.tracks)), tile.cells_scored, seconds
+    sums.add(np.array([*totals, *_measure(tile, lists, lot[probes : 2 * probes], ranking)]))
+    yield lists
+
+
+def _shortlisted(tile: Tile, tastes: _Tastes, length: int, ranking: Ranking) -> Iterator[Lists]:
+    heard = tile.excluded.counts
+    heard_much = heard > min(length - ranking.k, length // 10)
+    for centre in np.unique(tastes.of_user):
+        ratings, members = -tastes.ratings(centre), tastes.of_user == centre
+        for chosen in (members & ~heard_much, members & heard_much):
+            size = min(len(ratings), length + heard[chosen & heard_much].max(initial=0))
+            if chosen.any():
+                tracks = np.argpartition(ratings, size - 1)[:size]
+                score = tile.scorer(tracks)
+                for users in in_steps(np.flatnonzero(chosen), size):
+                    scores = score(users)
+                    floors = raised_floors(tile.floors[users], scores, ranking)
+                    yield best_entries(tile, users, tracks, scores, floors, ranking)
+
+
+def _measure(tile: Tile, lists: Lists, users: np.ndarray, ranking: Ranking) -> tuple:
+    """An entry counts as found if it scores at least as high as the exact list's last."""
+    if len(users) == 0:
+        return 0, 0, 0, 0.0
+    started = time.process_time()
+    exact = Lists.joined(exact_lists(tile, ranking, users))
+    seconds = time.process_time() - started
+    last = np.full(len(tile.users), np.inf)
+    np.minimum.at(last, exact.users.repeat(exact.lengths), exact.scores - ranking.tie_width)
+    found = np.count_nonzero(lists.scores >= last[lists.users].repeat(lists.lengths))
+    return len(users), len(exact.scores), found, seconds

@@ -1,15 +1,20 @@
 """Exact top-k search in a factor model, without scoring every track for every user.
 
-A catalog too large for one shelf is sorted by promise: the best score a track could reach, given
-its vector's length and its bias. Every user first visits the most promising shelf, and the k-th
-score found there is a floor for their list. After that they visit only the shelves whose best
-conceivable score reaches that floor. The idea is the length-based pruning of Teflioudi, Gemulla and
-Mykytiuk, "LEMP: Fast Retrieval of Large Entries in a Matrix Product" (2015).
+The catalog is cut into shelves by promise: the best score a track could reach, given its vector's
+length and its bias. Every user first visits the most promising shelf, and the k-th score found there
+is a floor for their list. After that they visit only the shelves whose best conceivable score
+reaches that floor. The idea is the length-based pruning of Teflioudi, Gemulla and Mykytiuk, "LEMP:
+Fast Retrieval of Large Entries in a Matrix Product" (2015).
+
+Evaluation builds no lists. Each shelf counts its tracks that beat a held-out pair, and the counts
+add up to the pair's position. There, the floor is the lowest pair that can still be a hit.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Row, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spinrank.functions.columns import TIE_DECIMALS, norm, tie_key
@@ -19,33 +24,84 @@ from spinrank.operators.encoding import TRACK, USER
 from spinrank.operators.metrics import Scorecard, truth_sizes
 from spinrank.operators.numbering import number_rows
 from spinrank.operators.pairs import PAIR, of_users
-from spinrank.operators.skew import skew_join
-from spinrank.runtime import materialize, task_slots
-from spinrank.search.scoring import score_visits, slices_for
+from spinrank.operators.skew import hot_groups, skew_join
+from spinrank.runtime import concurrently, materialize, task_slots
+from spinrank.search.scoring import pack_marks, score_visits, slices_for, track_vector
 from spinrank.sources.records import records_frame
 
 MAX_SHELF_TRACKS = 131_072
 MAX_SHELF_NUMBERS = 8_000_000
-# Fewer users than this do not repay a tile's own copy of the shelf.
+# Fewer users than this do not repay a task of their own.
 MIN_TILE_USERS = 256
 # Shelves are ruled out in tiers that grow geometrically, this many per doubling of the catalog. So
 # even a trillion tracks make fewer than 200 tiers.
 TIERS_PER_DOUBLING = 8
 
 
+@dataclass(frozen=True)
+class Shelves:
+    """A model's tracks, prepared for any number of searches.
+
+    ``head`` is the first shelf, whose size is bounded. ``rest`` holds the other tracks with their
+    shelf and tier, and ``tiers`` the bounds of each tier. A small catalog has no tiers.
+    """
+
+    head: pa.Table
+    rest: DataFrame | None
+    tiers: list[Row]
+
+    @classmethod
+    def of(cls, model: FactorModel) -> "Shelves":
+        is_user = F.col("kind") == USER
+        count, rank, typical_norm = model.vectors.agg(
+            F.count_if(F.col("kind") == TRACK),
+            F.max(F.size("features")),
+            F.avg(F.when(is_user, norm("features"))),
+        ).first()
+        size = min(MAX_SHELF_TRACKS, MAX_SHELF_NUMBERS // (rank or 1))
+        if count <= size:
+            return cls(model.tracks.select("track_id", track_vector()).toArrow(), None, [])
+        tracks = _shelve(model.tracks, typical_norm or 0.0, size)
+        head, rest = tracks.where(F.col("place") < size), tracks.where(F.col("place") >= size)
+        tiers = rest.groupBy("tier", "typical_norm").agg(
+            F.min("shelf").alias("first_shelf"),
+            F.max("shelf").alias("last_shelf"),
+            F.min("norm").alias("shortest"),
+            F.max("norm").alias("longest"),
+            F.max("bias").alias("bias"),
+            F.max("promise").alias("promise"),
+        )
+        return cls(head.select("track_id", track_vector()).toArrow(), rest, tiers.collect())
+
+
 def top_tracks(
     model: FactorModel,
     k: int,
     exclude: DataFrame | None = None,
     decimals: int | None = TIE_DECIMALS,
 ) -> DataFrame:
-    """Every user's ``k`` best tracks outside the distinct pairs ``exclude``.
+    """Every user's ``k`` best tracks outside the pairs ``exclude``.
 
     Returns (user_id, rank, track_id, score). Scores equal to ``decimals`` places go by track id.
     """
-    if exclude is None:
-        exclude = records_frame(model.vectors.sparkSession, [], "user_id string, track_id string")
-    return _search(model, Ranking(k, decimals), _marks(exclude, wanted=False))
+    return search(model.users, Shelves.of(model), Ranking(k, decimals), exclude)
+
+
+def search(
+    users: DataFrame, shelves: Shelves, ranking: Ranking, exclude: DataFrame | None = None
+) -> DataFrame:
+    """``top_tracks`` for the (user_id, features, bias) rows ``users`` on prepared shelves."""
+    _check_length(ranking.k)
+    marks = exclude and _marks(exclude, wanted=False)
+    slices = _head_slices(users.sparkSession, users.count(), ranking.k)
+    if not shelves.tiers:
+        return _entries(_visit_head(users, shelves, marks, slices, ranking))
+
+    marks = marks and materialize(marks)
+    head_lists = materialize(_visit_head(users, shelves, marks, slices, ranking))
+    floors = head_lists.select("user_id", F.get("entries", ranking.k - 1)["score"].alias("floor"))
+    deeper = _visit_tiers(users.join(floors, "user_id"), shelves, marks, None, ranking)
+    return best_per_user(_entries(head_lists.unionByName(deeper)), ranking)
 
 
 class Holdout:
@@ -53,80 +109,119 @@ class Holdout:
 
     ``exclude`` holds the distinct pairs that must not be listed. ``groups`` names columns of
     ``truth``, such as the split, whose values are scored apart.
+
+    The marks are stored packed by the tiles of the first shelf. Only those of very heavy listeners
+    stay rows, of which each tile gets just the ones on its shelf.
     """
 
     def __init__(
         self, truth: DataFrame, exclude: DataFrame | None = None, groups: Sequence[str] = ()
     ):
-        self._truth, self._groups = truth, groups
+        spark, self._truth, self._groups = truth.sparkSession, truth, groups
         self.sizes = materialize(truth_sizes(truth, groups))
-        self._marks = _marks(truth, wanted=True)
-        if exclude is not None:
-            relevant = materialize(of_users(exclude.select(PAIR), self.sizes))
-            self._marks = self._marks.union(_marks(relevant, wanted=False))
+        self._excluded = exclude and materialize(of_users(exclude.select(PAIR), self.sizes))
+        marks = _marks(truth, wanted=True)
+        if self._excluded:
+            marks = marks.union(_marks(self._excluded, wanted=False))
+        users, pairs, heavy = concurrently(
+            spark, self.sizes.count, marks.count, lambda: hot_groups(marks, ["user_id"])
+        )
+        self._slices = _head_slices(spark, users, pairs // max(1, users) + 1)
+        self._heavy_marks = None if heavy is None else marks.where(heavy)
+        light = marks if heavy is None else marks.where(~heavy)
+        self._packed = materialize(pack_marks(light.withColumns(_head_place(self._slices))))
 
     def scorecard(
         self, model: FactorModel, k: int, decimals: int | None = TIE_DECIMALS
     ) -> Scorecard:
-        """Match the ``top_tracks`` of the users whom the model knows with their held-out pairs."""
-        ranking = Ranking(k, decimals, wanted_only=True)
-        entries = _search(model.for_users(self.sizes), ranking, self._marks)
-        hits = self._truth.join(entries.select(*PAIR, F.col("rank").alias("position")), PAIR)
-        audience = self.sizes.join(model.users, "user_id", "left_semi")
-        return Scorecard(audience, hits, self._groups)
+        """Match the ``top_tracks`` of the users whom the model knows with their held-out pairs.
+
+        With ``decimals`` None, rounding errors may decide ties between tracks on different shelves.
+        """
+        _check_length(k)
+        users = model.users.join(self.sizes, "user_id", "left_semi")
+        positions = self._positions(users, Shelves.of(model), Ranking(k, decimals, wanted_only=True))
+        hits = self._truth.join(positions.select(*PAIR, F.col("rank").alias("position")), PAIR)
+        return Scorecard(self.sizes.join(model.users, "user_id", "left_semi"), hits, self._groups)
+
+    def _positions(self, users: DataFrame, shelves: Shelves, ranking: Ranking) -> DataFrame:
+        """The held-out pairs that are listed, with their ``rank``."""
+        guests = self._scored_beyond_head(users, shelves, ranking) if shelves.tiers else None
+        counted = _visit_head(
+            users, shelves, self._heavy_marks, self._slices, ranking, guests, self._packed
+        )
+        hopeful = _entries(counted).where(F.col("rank") <= ranking.k)
+        if not shelves.tiers:
+            return hopeful
+
+        hopeful = materialize(hopeful)
+        floors = hopeful.groupBy("user_id").agg(F.min("score").alias("floor"))
+        excluded = self._excluded and _marks(self._excluded, wanted=False)
+        guests = hopeful.select(*PAIR, F.lit(True).alias("wanted"), "score")
+        deeper = _visit_tiers(users.join(floors, "user_id"), shelves, excluded, guests, ranking)
+        counts = hopeful.unionByName(_entries(deeper).where(F.col("rank") > 1))
+        rank = (F.sum(F.col("rank") - 1) + 1).cast("int").alias("rank")
+        return counts.groupBy(*PAIR).agg(rank).where(F.col("rank") <= ranking.k)
+
+    def _scored_beyond_head(self, users: DataFrame, shelves: Shelves, ranking: Ranking) -> DataFrame:
+        """Marks for the held-out pairs on later shelves. Only a user's best k can be listed."""
+        pairs = self._truth.select(PAIR).distinct()
+        if self._excluded:
+            pairs = pairs.join(self._excluded, PAIR, "left_anti")
+        scored = best_per_user(FactorModel.of(users, shelves.rest).score(pairs), ranking)
+        return scored.select(*PAIR, F.lit(True).alias("wanted"), "score")
+
+
+def _check_length(k: int) -> None:
+    if k < 1:
+        raise ValueError(f"a list must hold at least one track, not {k}")
 
 
 def _marks(pairs: DataFrame, wanted: bool) -> DataFrame:
-    return pairs.select(*PAIR, F.lit(wanted).alias("wanted"))
+    no_score = F.lit(None).cast("double").alias("score")
+    return pairs.select(*PAIR, F.lit(wanted).alias("wanted"), no_score)
 
 
-def _search(model: FactorModel, ranking: Ranking, marks: DataFrame) -> DataFrame:
-    if ranking.k < 1:
-        raise ValueError(f"a list must hold at least one track, not {ranking.k}")
-    users, tracks, rank = model.vectors.agg(
-        F.count_if(F.col("kind") == USER),
-        F.count_if(F.col("kind") == TRACK),
-        F.max(F.size("features")),
-    ).first()
-    shelf_size = min(MAX_SHELF_TRACKS, MAX_SHELF_NUMBERS // (rank or 1))
-    if tracks <= shelf_size:
-        return _entries(_visit_one_shelf(model.users, users, model.tracks, marks, ranking))
-    return _search_shelves(model, users, shelf_size, marks, ranking._replace(wanted_only=False))
+def _either(first: DataFrame | None, second: DataFrame | None) -> DataFrame | None:
+    return first.unionByName(second, allowMissingColumns=True) if first and second else first or second
 
 
 def _entries(lists: DataFrame) -> DataFrame:
     return lists.select("user_id", F.inline("entries"))
 
 
-def _visit_one_shelf(
-    users: DataFrame, user_count: int, shelf: DataFrame, marks: DataFrame, ranking: Ranking
-) -> DataFrame:
-    """Send all users to one shelf. It holds at most MAX_SHELF_TRACKS, so its ids are broadcast."""
-    busy = min(task_slots(users.sparkSession), user_count // MIN_TILE_USERS)
-    slices = max(2, busy, slices_for(user_count, ranking.k))
-    place = {"first_tile": F.lit(0), "slices": F.lit(slices)}
-    visits = users.withColumn("floor", F.lit(None).cast("double"))
-    marks = marks.join(F.broadcast(shelf.select("track_id")), "track_id", "left_semi")
-    placed = [frame.withColumns(place) for frame in (visits, shelf, marks)]
-    return score_visits(*placed, slices, ranking)
-
-
-def _search_shelves(
-    model: FactorModel, user_count: int, shelf_size: int, marks: DataFrame, ranking: Ranking
-) -> DataFrame:
-    users = materialize(model.users.withColumn("norm", norm("features")))
-    tracks = _shelve(model.tracks, users.agg(F.avg("norm")).first()[0] or 0.0, shelf_size)
-    marks = materialize(marks)
-    head, rest = tracks.where(F.col("shelf") == 0), tracks.where(F.col("shelf") > 0)
-
-    head_lists = materialize(_visit_one_shelf(users, user_count, head, marks, ranking))
-    floor = F.get("entries", ranking.k - 1)["score"].alias("floor")
-    users = users.join(head_lists.select("user_id", floor), "user_id")
-    entries = _entries(head_lists.unionByName(_visit_tiers(users, rest, marks, ranking)))
-
+def best_per_user(scored: DataFrame, ranking: Ranking) -> DataFrame:
     best_first = [tie_key(F.col("score"), ranking.decimals).desc(), "track_id"]
     rank = F.row_number().over(Window.partitionBy("user_id").orderBy(*best_first))
-    return entries.withColumn("rank", rank).where(F.col("rank") <= ranking.k)
+    return scored.withColumn("rank", rank).where(F.col("rank") <= ranking.k)
+
+
+def _head_slices(spark: SparkSession, users: int, entries_per_user: int) -> int:
+    busy = min(task_slots(spark), users // MIN_TILE_USERS)
+    return max(2, busy, slices_for(users, entries_per_user))
+
+
+def _head_place(slices: int) -> dict[str, Column]:
+    return {"first_tile": F.lit(0), "slices": F.lit(slices)}
+
+
+def _visit_head(
+    users: DataFrame,
+    shelves: Shelves,
+    marks: DataFrame | None,
+    slices: int,
+    ranking: Ranking,
+    guests: DataFrame | None = None,
+    packed_marks: DataFrame | None = None,
+) -> DataFrame:
+    """Send all users to the first shelf. It is bounded, so it and its ids are broadcast."""
+    if marks:
+        on_shelf = users.sparkSession.createDataFrame(shelves.head.select(["track_id"]))
+        marks = marks.join(F.broadcast(on_shelf), "track_id", "left_semi")
+    marks, place = _either(marks, guests), _head_place(slices)
+    visits = users.withColumns(place | {"floor": F.lit(None).cast("double")})
+    marks = marks and marks.withColumns(place)
+    return score_visits(visits, shelves.head, marks, slices, ranking, packed_marks)
 
 
 def _shelve(tracks: DataFrame, typical_norm: float, shelf_size: int) -> DataFrame:
@@ -140,7 +235,7 @@ def _shelve(tracks: DataFrame, typical_norm: float, shelf_size: int) -> DataFram
 
 
 def _could_reach_floor(tier: Row, ranking: Ranking) -> Column:
-    """Whether any track of the tier could enter a user's list, by the Cauchy-Schwarz inequality."""
+    """Whether any track of the tier could reach a user's floor, by the Cauchy-Schwarz inequality."""
     surplus = F.col("norm") - tier.typical_norm
     by_promise = tier.promise + F.greatest(surplus * tier.longest, surplus * tier.shortest)
     best = F.least(by_promise, F.col("norm") * tier.longest + tier.bias) + F.col("bias")
@@ -149,19 +244,19 @@ def _could_reach_floor(tier: Row, ranking: Ranking) -> Column:
 
 
 def _visit_tiers(
-    users: DataFrame, tracks: DataFrame, marks: DataFrame, ranking: Ranking
+    users: DataFrame,
+    shelves: Shelves,
+    marks: DataFrame | None,
+    guests: DataFrame | None,
+    ranking: Ranking,
 ) -> DataFrame:
-    """Send each user, with their floor, to all shelves of the tiers that could reach it."""
-    summaries = tracks.groupBy("tier", "typical_norm").agg(
-        F.min("shelf").alias("first_shelf"),
-        F.max("shelf").alias("last_shelf"),
-        F.min("norm").alias("shortest"),
-        F.max("norm").alias("longest"),
-        F.max("bias").alias("bias"),
-        F.max("promise").alias("promise"),
-    )
-    tiers = {tier.tier: tier for tier in summaries.collect()}
+    """Send each user, with their floor, to all shelves of the tiers that could reach it.
+
+    A mark goes to the shelf of its track, and a guest to every shelf that its user visits.
+    """
+    tiers = {tier.tier: tier for tier in shelves.tiers}
     reachable = F.array(*[F.when(_could_reach_floor(tiers[at], ranking), at) for at in tiers])
+    users = users.withColumn("norm", norm("features"))
     visitors = materialize(users.withColumn("tier", F.explode(F.array_compact(reachable))))
 
     layout, tiles = [], 0
@@ -172,13 +267,12 @@ def _visit_tiers(
     schema = "tier int, first_shelf int, last_shelf int, slices int, tier_start int"
     layout = F.broadcast(records_frame(users.sparkSession, layout, schema))
 
-    every_shelf = F.explode(F.sequence("first_shelf", "last_shelf"))
-    marks = skew_join(marks, tracks.select("track_id", "shelf", "tier"), "track_id")
-    frames = [
-        visitors.join(layout, "tier").withColumn("shelf", every_shelf),
-        tracks.join(layout, "tier"),
-        marks.join(layout, "tier"),
-    ]
     first_tile = F.col("tier_start") + (F.col("shelf") - F.col("first_shelf")) * F.col("slices")
-    placed = [frame.withColumn("first_tile", first_tile) for frame in frames]
-    return score_visits(*placed, tiles, ranking)
+    every_shelf = F.explode(F.sequence("first_shelf", "last_shelf"))
+    visits = visitors.join(layout, "tier").withColumn("shelf", every_shelf)
+    visits = visits.withColumn("first_tile", first_tile)
+    tracks = shelves.rest.join(layout, "tier").withColumn("first_tile", first_tile)
+    place = ["first_tile", "slices"]
+    marks = marks and skew_join(marks, tracks.select("track_id", *place), "track_id")
+    guests = guests and guests.join(visits.select("user_id", *place), "user_id")
+    return score_visits(visits, tracks, _either(marks, guests), tiles, ranking)

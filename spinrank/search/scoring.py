@@ -1,13 +1,17 @@
 """Scoring users against shelves of tracks, one bounded tile at a time.
 
 A *shelf* is a bounded set of tracks, and a *visit* sends a user to a shelf. The visitors of a shelf
-are cut into *slices* by a hash of their id. Each slice meets its own copy of the shelf in one tile,
-where scoring is a matrix product. The searches built on this decide who visits which shelf.
+are cut into *slices* by a hash of their id. Each slice meets the shelf in one tile, where scoring is
+a matrix product. The searches built on this decide who visits which shelf.
+
+Visits, marks and shelves name their shelf by its ``first_tile`` and its number of ``slices``.
 """
 
 import math
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spinrank.functions.selection import LISTS_SCHEMA, Ranking, rank_tile
@@ -15,40 +19,90 @@ from spinrank.runtime import tasks_for
 
 MAX_TILE_USERS = 32_768
 MAX_TILE_ENTRIES = 4_000_000
+# A shuffled shelf travels in this many packed parts, so that many tasks share the copying.
+SHELF_PARTS = 32
 
 
-def slices_for(visitors: int, k: int) -> int:
+def slices_for(visitors: int, entries_per_visit: int) -> int:
     """Into how many slices the visitors of one shelf must be cut."""
-    return math.ceil(visitors / max(1, min(MAX_TILE_USERS, MAX_TILE_ENTRIES // k)))
+    per_tile = min(MAX_TILE_USERS, MAX_TILE_ENTRIES // entries_per_visit)
+    return math.ceil(visitors / max(1, per_tile))
+
+
+def track_vector() -> Column:
+    """With two extra numbers on each side, the dot product adds both biases."""
+    return F.concat("features", F.array(F.lit(1.0), "bias")).alias("vector")
+
+
+def _user_vector() -> Column:
+    return F.concat("features", F.array("bias", F.lit(1.0))).alias("vector")
+
+
+def _own_tile() -> Column:
+    tile = F.col("first_tile") + F.pmod(F.xxhash64("user_id"), F.col("slices"))
+    return tile.cast("int").alias("tile")
+
+
+def pack_marks(marks: DataFrame) -> DataFrame:
+    """Marks that serve many searches, as one row per tile in which every id stands once."""
+
+    def pack(rows: pa.Table) -> pa.Table:
+        ids = {name: rows[name].combine_chunks().dictionary_encode() for name in ("user_id", "track_id")}
+        table, sink = pa.table(ids | {"wanted": rows["wanted"].combine_chunks()}), pa.BufferOutputStream()
+        with pa.ipc.new_stream(sink, table.schema) as stream:
+            stream.write_table(table)
+        return pa.table({"tile": rows["tile"][:1], "packed": [sink.getvalue().to_pybytes()]})
+
+    by_tile = marks.select(_own_tile(), "user_id", "track_id", "wanted").groupBy("tile")
+    return by_tile.applyInArrow(pack, "tile int, packed binary")
 
 
 def score_visits(
-    visits: DataFrame, shelves: DataFrame, marks: DataFrame, tiles: int, ranking: Ranking
+    visits: DataFrame,
+    shelves: DataFrame | pa.Table,
+    marks: DataFrame | None,
+    tiles: int,
+    ranking: Ranking,
+    packed_marks: DataFrame | None = None,
 ) -> DataFrame:
     """The best tracks of each visit: (user_id, entries), with a rank, track_id and score per entry.
 
     ``visits`` holds (user_id, features, bias, floor); tracks that score below the floor may be left
-    out. ``shelves`` holds (track_id, features, bias). ``marks`` holds (user_id, track_id, wanted);
-    a pair that is marked but not wanted is excluded. All three name their shelf by its
-    ``first_tile`` and its number of ``slices``, and there are ``tiles`` tiles in all.
+    out. ``shelves`` holds (track_id, features, bias), or is the one (track_id, vector) table that
+    all visit, which reaches each executor once. ``marks`` holds (user_id, track_id, wanted, score);
+    a pair that is marked but not wanted is excluded. There are ``tiles`` tiles in all.
     """
-    first, slices, one = F.col("first_tile"), F.col("slices"), F.lit(1.0)
-    own_tile = (first + F.pmod(F.xxhash64("user_id"), slices)).cast("int").alias("tile")
-    every_tile = F.explode(F.sequence(first, first + slices - 1).cast("array<int>")).alias("tile")
-    # With these two extra numbers on each side, the dot product adds both biases.
-    user_vector = F.concat("features", F.array("bias", one)).alias("vector")
-    track_vector = F.concat("features", F.array(one, "bias")).alias("vector")
+    absent = {"track_id": "string", "wanted": "boolean", "score": "double", "packed": "binary"}
+    nulls = [F.lit(None).cast(kind).alias(name) for name, kind in absent.items()]
+    requests = visits.select(_own_tile(), "user_id", _user_vector(), "floor", *nulls)
+    rows = marks and marks.select(_own_tile(), "user_id", "track_id", "wanted", "score")
+    for more in filter(None, [rows, packed_marks]):
+        # They get an empty vector, because a run of null arrays is very slow to convert to Arrow.
+        requests = requests.unionByName(more.withColumn("vector", F.array()), allowMissingColumns=True)
+
+    def rank(own: pa.Table, shelf: pa.Table) -> pa.Table:
+        packed = (pa.ipc.open_stream(part.as_buffer()) for part in own["packed"].drop_null())
+        listed = own.drop_columns("packed").filter(own["packed"].is_null())
+        return rank_tile(listed, shelf, ranking, *(stream.read_all() for stream in packed))
 
     tasks = tasks_for(visits.sparkSession, tiles)
-    if tiles > tasks:
-        # Copying the shelves is then real work, too much for the few tasks that read them.
-        shelves = shelves.repartition(tasks, "track_id")
-    copies = shelves.select("track_id", track_vector, every_tile)
-    # Marks get an empty vector, because a run of null arrays is very slow to convert to Arrow.
-    marks = marks.select(own_tile, "user_id", F.array().alias("vector"), "track_id", "wanted")
-    visits = visits.select(own_tile, "user_id", user_vector, "floor")
-    requests = visits.unionByName(marks, allowMissingColumns=True)
-    left, right = (
-        rows.repartitionById(tasks, "tile").groupBy("tile") for rows in (requests, copies)
+    requests = requests.repartitionById(tasks, "tile").groupBy("tile")
+    if isinstance(shelves, pa.Table):
+        return requests.applyInArrow(lambda own: rank(own, shelves), LISTS_SCHEMA)
+    copies = _copies(shelves).repartitionById(tasks, "tile").groupBy("tile")
+    return requests.cogroup(copies).applyInArrow(
+        lambda own, parts: rank(own, _assembled(parts)), LISTS_SCHEMA
     )
-    return left.cogroup(right).applyInArrow(lambda a, b: rank_tile(a, b, ranking), LISTS_SCHEMA)
+
+
+def _copies(shelves: DataFrame) -> DataFrame:
+    part = F.pmod(F.xxhash64("track_id"), F.lit(SHELF_PARTS))
+    tracks = F.collect_list(F.struct("track_id", track_vector())).alias("tracks")
+    first = F.col("first_tile")
+    every_tile = F.sequence(first, first + F.col("slices") - 1).cast("array<int>")
+    parts = shelves.groupBy("first_tile", "slices", part).agg(tracks)
+    return parts.select("tracks", F.explode(every_tile).alias("tile"))
+
+
+def _assembled(parts: pa.Table) -> pa.Table:
+    return pa.Table.from_struct_array(pc.list_flatten(parts["tracks"].combine_chunks()))

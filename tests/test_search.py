@@ -141,6 +141,8 @@ def test_approximate_lists_are_full_unheard_and_nearly_right(
     assert np.mean(recalls) >= 0.9
     report = snapshots.load(spark, f"{out_dir}/results").read("results").first()
     assert report.shortlist_length < catalog_share * len(tracks)
+    if catalog_share < 1:
+        assert report.cells_scored < (catalog_share + 0.1) * len(tracks) * len(users)
     assert report.recall == pytest.approx(np.mean(recalls), abs=0.03)
 
 

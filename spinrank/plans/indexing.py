@@ -5,22 +5,27 @@ from pyspark.sql import functions as F
 
 from spinrank.operators.encoding import IdIndex, append_new_ids
 from spinrank.operators.pairs import PAIR, to_pairs, valid_rows
-from spinrank.runtime import materialize, output_folder
+from spinrank.runtime import materialize, output_folder, releases_scratch
 from spinrank.sources import snapshots
+from spinrank.sources.origins import record_origin, require_origin
 from spinrank.sources.tables import TRAIN, in_split, read_split, read_splits, read_table
 
 
-def _store_training_index(spark: SparkSession, data_dir: str, folder: str) -> IdIndex:
-    pairs = materialize(to_pairs(read_split(spark, data_dir, TRAIN)).select(PAIR))
-    return IdIndex.by_frequency(pairs).save(folder)
+def _store_training_index(train: DataFrame, folder: str) -> IdIndex:
+    return IdIndex.by_frequency(materialize(train.select(PAIR).distinct())).save(folder)
 
 
+@releases_scratch
 def index_by_frequency(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build and store dense codes for the training users and tracks, most frequent first."""
     folder = output_folder(spark, out_dir, "index_by_frequency")
-    return _store_training_index(spark, data_dir, folder).rows()
+    train = valid_rows(read_split(spark, data_dir, TRAIN))
+    index = _store_training_index(train, folder)
+    record_origin(folder, train)
+    return index.rows()
 
 
+@releases_scratch
 def apply_index(spark: SparkSession, data_dir: str, *, index_dir: str | None = None) -> DataFrame:
     """Encode all splits with the training dictionaries, dropping pairs with an unknown id.
 
@@ -35,23 +40,29 @@ def apply_index(spark: SparkSession, data_dir: str, *, index_dir: str | None = N
     return index.encode(pairs).select("split", *PAIR, "user_idx", "track_idx", "plays")
 
 
+@releases_scratch
 def index_shared(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build one id space for users and one for tracks over all three splits, in id order."""
     return IdIndex.by_id(valid_rows(read_splits(spark, data_dir))).rows().drop("pairs")
 
 
+@releases_scratch
 def extend_index(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Add codes for the users and tracks that only the updates know, and change no other code.
 
     If ``out_dir`` holds no dictionaries yet, those of the training split are stored there first.
+    Dictionaries that were built from another training split are refused.
     """
     folder = output_folder(spark, out_dir, "extend_index")
+    train = valid_rows(read_split(spark, data_dir, TRAIN))
+    require_origin(folder, train)
     if snapshots.latest(spark, folder) is None:
-        _store_training_index(spark, data_dir, folder)
+        _store_training_index(train, folder)
     index = append_new_ids(folder, valid_rows(read_table(spark, data_dir, "play_updates")))
     return index.rows().select("kind", "id", "idx", (F.col("pairs") == 0).alias("is_new"))
 
 
+@releases_scratch
 def interaction_matrix(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the splits as sparse matrices in one id space, with both dictionaries.
 

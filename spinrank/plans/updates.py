@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spinrank.operators.pairs import PAIR, distinct_updates, valid_rows
-from spinrank.runtime import materialize, output_folder
+from spinrank.runtime import materialize, output_folder, releases_scratch
+from spinrank.sources.origins import require_origin
 from spinrank.sources.records import records_frame
 from spinrank.sources.tables import TRAIN, read_split, read_table
 from spinrank.sources.upserts import TableSpec, UpsertStore
@@ -32,7 +33,11 @@ class TrainingTable:
         self._store = UpsertStore(spark, folder, _TABLES)
 
     def start_from(self, rows: DataFrame) -> None:
-        """Fill the table with the delivered training rows, unless it exists already."""
+        """Fill the table with the delivered training rows, unless it holds them already.
+
+        Raises a StaleStateError if it was started from other rows.
+        """
+        require_origin(self._store.root, valid_rows(rows))
         if not self._store.exists():
             none_added = F.lit(0).cast("bigint").alias("added_plays")
             plays = valid_rows(rows).select(*PAIR, F.col("count").alias("plays"), none_added)
@@ -64,6 +69,7 @@ def _in_arrival_order(updates: DataFrame, batches: int) -> list[DataFrame]:
     return [updates.where((received >= a) & (received < b)) for a, b in pairwise(instants)]
 
 
+@releases_scratch
 def merge_play_updates(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, batches: int = 3
 ) -> DataFrame:

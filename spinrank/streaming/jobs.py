@@ -3,20 +3,27 @@
 Each keeps its tables and its checkpoint in ``out_dir``, goes on from there when run again, and
 returns the stored result. ``feed`` takes the options of Feed. No update is dropped for being late,
 and neither batch cuts nor arrival order change a result.
+
+The static tables that a stream looks things up in are stored once in ``<out_dir>/static``, in parts,
+and a batch reads only the parts that it touches. A folder that was started from other training plays
+is refused.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spinrank.functions.columns import utc_date
+from spinrank.functions.columns import TIE_DECIMALS, utc_date
+from spinrank.functions.selection import Ranking
 from spinrank.models import bias
 from spinrank.models.factors import read_model
 from spinrank.operators.lists import RankedLists
 from spinrank.operators.metrics import CUTOFF
 from spinrank.operators.pairs import PAIR, of_users, rejected_rows, to_pairs, users_of, valid_rows
 from spinrank.operators.skew import skew_join
-from spinrank.runtime import materialize, output_folder
-from spinrank.search.exact import top_tracks
+from spinrank.runtime import concurrently, materialize, output_folder, releases_scratch
+from spinrank.search.exact import Shelves, search
+from spinrank.sources.origins import require_origin
+from spinrank.sources.parted import PART, PartedTable
 from spinrank.sources.tables import SCHEMAS, TRAIN, read_split, read_table
 from spinrank.sources.upserts import TableSpec, UpsertStore
 from spinrank.streaming.feed import UPDATES, Feed, first_deliveries, first_sightings
@@ -57,10 +64,11 @@ FRESH_LISTS = {
         keys=["user_id"],
         merge={"entries": lambda name: F.max_by(name, "batch"), "batch": F.max},
     ),
-    "heard": TableSpec("user_id string, track_id string"),
+    "heard": TableSpec(f"user_id string, track_id string, {PART} int"),
 }
 
 
+@releases_scratch
 def stream_play_counts(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, **feed
 ) -> DataFrame:
@@ -93,6 +101,7 @@ def current_track_biases(
     )
 
 
+@releases_scratch
 def stream_bias_tracks(
     spark: SparkSession,
     data_dir: str,
@@ -105,13 +114,15 @@ def stream_bias_tracks(
     source = Feed(**feed)
     store = UpsertStore(spark, output_folder(spark, out_dir, "stream_bias_tracks"), TRACK_TOTALS)
     train = valid_rows(read_split(spark, data_dir, TRAIN))
+    require_origin(store.root, train)
+    pairs = PartedTable.kept_in(f"{store.root}/static/pairs", train, PAIR, to_pairs)
     if not store.exists():
-        store.upsert({"track_totals": bias.track_totals(to_pairs(train))})
+        store.upsert({"track_totals": bias.track_totals(pairs.rows)})
 
     def changes(batch: DataFrame, _: int) -> dict[str, DataFrame]:
         sighted = batch.where("NOT is_update").select(PAIR)
         # Training is first reduced to the batch's pairs, so a small batch does not shuffle it.
-        known = skew_join(train, sighted, PAIR, "left_semi").select(PAIR).distinct()
+        known = pairs.near(sighted).join(sighted, PAIR, "left_semi")
         new_pairs = sighted.join(known, PAIR, "left_anti").select("track_id", F.lit(1), F.lit(0))
         new_plays = batch.where("is_update").select("track_id", F.lit(0), "count")
         return {"track_totals": new_pairs.union(new_plays).toDF("track_id", "pairs", "plays")}
@@ -121,6 +132,7 @@ def stream_bias_tracks(
     return current_track_biases(spark, store.root, damping)
 
 
+@releases_scratch
 def stream_daily_track_plays(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, **feed
 ) -> DataFrame:
@@ -149,14 +161,20 @@ def stream_daily_track_plays(
     return store.read("daily_plays")
 
 
+@releases_scratch
 def stream_list_hits(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, cutoff: int = CUTOFF, **feed
 ) -> DataFrame:
     """Monitor, per recommender and day, how many plays were among the listener's top entries."""
     source = Feed(**feed)
     store = UpsertStore(spark, output_folder(spark, out_dir, "stream_list_hits"), LIST_HITS)
-    lists = RankedLists.from_rows(read_table(spark, data_dir, "rec_lists"))
-    heads = materialize(lists.top(cutoff).as_arrays())
+    heads = PartedTable.kept_in(
+        f"{store.root}/static/list_heads",
+        read_table(spark, data_dir, "rec_lists"),
+        ["user_id"],
+        lambda rows: RankedLists.from_rows(rows).top(cutoff).as_arrays(),
+        cutoff=cutoff,
+    )
 
     def changes(batch: DataFrame, _: int) -> dict[str, DataFrame]:
         additions = {
@@ -164,12 +182,13 @@ def stream_list_hits(
             "updates": F.lit(1),
             "hits": F.array_contains("track_ids", F.col("track_id")).cast("int"),
         }
-        return {"list_hits": skew_join(batch, heads, "user_id").withColumns(additions)}
+        return {"list_hits": skew_join(batch, heads.near(batch), "user_id").withColumns(additions)}
 
     source.maintain(store, first_deliveries(valid_rows(source.read(spark, data_dir))), changes)
     return store.read("list_hits").withColumn("hit_rate", F.col("hits") / F.col("updates"))
 
 
+@releases_scratch
 def stream_refresh_recommendations(
     spark: SparkSession,
     data_dir: str,
@@ -182,20 +201,30 @@ def stream_refresh_recommendations(
     """Replace a listener's list whenever their plays arrive, so it never holds a heard track."""
     source = Feed(**feed)
     folder = output_folder(spark, out_dir, "stream_refresh_recommendations")
-    store = UpsertStore(spark, folder, FRESH_LISTS)
+    store = UpsertStore(spark, folder, FRESH_LISTS, partition_by=PART)
     model = read_model(spark, data_dir, model_dir)
     train = valid_rows(read_split(spark, data_dir, TRAIN)).select(PAIR)
+    require_origin(folder, train)
+    histories, vectors, shelves = concurrently(
+        spark,
+        lambda: PartedTable.kept_in(f"{folder}/static/heard", train, ["user_id"], lambda rows: rows.distinct()),
+        lambda: PartedTable.kept_in(f"{folder}/static/users", model.users, ["user_id"]),
+        lambda: Shelves.of(model),
+    )
 
     def changes(batch: DataFrame, batch_id: int) -> dict[str, DataFrame]:
-        users = materialize(users_of(batch).join(model.users, "user_id", "left_semi"))
-        all_plays = train.unionByName(store.read("heard")).unionByName(batch)
-        heard = of_users(all_plays, users).distinct()
+        users = materialize(vectors.near(batch).join(users_of(batch), "user_id", "left_semi"))
+        earlier = histories.rows.unionByName(store.read("heard")).where(histories.touched_by(users))
+        heard = of_users(earlier.select(PAIR).unionByName(batch), users).distinct()
         entry = F.struct("rank", "track_id", "score")
         entries = F.sort_array(F.collect_list(entry)).alias("entries")
-        lists = top_tracks(model.for_users(users), k, heard).groupBy("user_id").agg(entries)
+        lists = search(users, shelves, Ranking(k, TIE_DECIMALS), heard)
         # A user who has now heard everything gets a null list, which replaces their last one.
-        lists = users.join(lists, "user_id", "left")
-        return {"lists": lists.withColumn("batch", F.lit(batch_id).cast("bigint")), "heard": batch}
+        lists = users.join(lists.groupBy("user_id").agg(entries), "user_id", "left")
+        return {
+            "lists": lists.withColumn("batch", F.lit(batch_id).cast("bigint")),
+            "heard": batch.withColumn(PART, histories.part),
+        }
 
     new_pairs = valid_rows(source.read(spark, data_dir)).select(PAIR).dropDuplicates()
     source.maintain(store, new_pairs, changes)

@@ -12,9 +12,11 @@ from pyspark.errors import StreamingQueryException
 
 from spinrank.files import Location
 from spinrank.plans import updates_sql
+from spinrank.plans.indexing import extend_index
 from spinrank.plans.updates import TrainingTable, merge_play_updates
 from spinrank.runtime import JobPool
-from spinrank.sources import snapshots, upserts
+from spinrank.sources import parted, snapshots, upserts
+from spinrank.sources.origins import StaleStateError
 from spinrank.sources.upserts import UpsertStore
 from spinrank.streaming import jobs, jobs_sql
 from tests import brute_force, datasets
@@ -143,3 +145,44 @@ def test_a_stopped_merge_stays_readable_and_a_rerun_completes_it(
     expected = run_sql(updates_sql.MERGED_PLAYS, odd_dir)
     assert_same_rows(merge_play_updates(spark, odd_dir, out_dir, batches=2), expected)
     assert_same_rows(merge_play_updates(spark, odd_dir, out_dir, batches=1), expected)
+
+
+@pytest.mark.parametrize(
+    "job",
+    [jobs.stream_bias_tracks, jobs.stream_list_hits, jobs.stream_refresh_recommendations],
+    ids=lambda job: job.__name__,
+)
+def test_a_one_user_batch_reads_a_small_part_of_the_static_tables(
+    spark, job, inbox, out_dir, monkeypatch
+):
+    monkeypatch.setattr(parted, "PART_ROWS", 5)
+    inbox.deliver(inbox.pending[:3])
+    job(spark, inbox.data_dir, out_dir)
+    update = (10**6, datasets.USERS[5], 1, datasets.TRACKS[9], None, datasets.START)
+    batch = spark.createDataFrame(datasets.as_arrow("play_updates", [update]))
+    # Every part but the user's is spoiled on purpose, so that reading it would be an error.
+    for folder in (tables := list(Path(out_dir, "static").iterdir())):
+        stored = snapshots.load(spark, str(folder)).properties
+        table = parted.PartedTable(batch, stored["origin"]["keys"], stored["parts"])
+        own = f"part={batch.select(table.part).first()[0]}"
+        others = [file for file in folder.glob("*/*/*/*.parquet") if file.parent.name != own]
+        assert len(others) >= 4
+        for file in others:
+            file.write_bytes(b"spoiled")
+    inbox.deliver([update])
+    result = job(spark, inbox.data_dir, out_dir)
+    assert_same_rows(result, run_sql(SQL_OF_STREAM[job], inbox.data_dir))
+    assert {snapshots.load(spark, str(folder)).version for folder in tables} == {1}
+
+
+@pytest.mark.parametrize(
+    "job", [merge_play_updates, extend_index, jobs.stream_bias_tracks], ids=lambda job: job.__name__
+)
+def test_a_folder_started_from_other_training_plays_is_refused(spark, job, tmp_path, out_dir):
+    first, copy, other = (
+        datasets.write_tables(tmp_path / name, plays_train=[("u", count, "t")] * 2)
+        for name, count in (("first", 1), ("copy", 1), ("other", 2))
+    )
+    assert_same_rows(job(spark, first, out_dir).toArrow(), job(spark, copy, out_dir))
+    with pytest.raises(StaleStateError, match="other training data"):
+        job(spark, other, out_dir)

@@ -9,10 +9,12 @@ from types import ModuleType
 
 from spinrank.plans import (
     als,
+    backtest,
     baselines,
     cold_start,
     comparison,
     evaluation,
+    exploration,
     indexing,
     logistic,
     preparation,
@@ -36,7 +38,9 @@ JOB_MODULES = (
     als,
     logistic,
     comparison,
+    backtest,
     stored_models,
+    exploration,
     evaluation,
     cold_start,
     runs,

@@ -5,12 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spinrank.functions.columns import TIE_DECIMALS, tie_key
+from spinrank.functions.columns import DEFAULT_SEED, TIE_DECIMALS, tie_key
 from spinrank.models import bias
 from spinrank.models.bias import DAMPING, BiasModel
 from spinrank.operators.chart import Chart
 from spinrank.operators.metrics import CUTOFF, LIST_LENGTH, ideal_gains
 from spinrank.operators.pairs import of_users, to_pairs, users_of, valid_rows
+from spinrank.operators.sampling import draw_share
 from spinrank.plans.common import (
     for_each_held_out_split,
     publish_results,
@@ -18,13 +19,21 @@ from spinrank.plans.common import (
     read_pairs,
     stored_pairs,
 )
-from spinrank.runtime import Stopwatch, concurrently, map_concurrently, materialize, output_folder
+from spinrank.runtime import (
+    Stopwatch,
+    concurrently,
+    map_concurrently,
+    materialize,
+    output_folder,
+    releases_scratch,
+)
 from spinrank.sources.records import records_frame
 from spinrank.sources.tables import HELD_OUT, SPLITS, TEST, TRAIN, read_split, read_splits
 
 ALGORITHM = "bias"
 
 
+@releases_scratch
 def bias_fit(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, damping: float = DAMPING
 ) -> DataFrame:
@@ -33,23 +42,27 @@ def bias_fit(
     return BiasModel.fit(train, damping).save(output_folder(spark, out_dir, "bias_fit")).rows()
 
 
+@releases_scratch
 def bias_global_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the number of training pairs and their mean plays, the baseline's first guess."""
     mean = F.try_divide(F.sum("plays"), F.count("*")).alias("global_mean")
     return read_pairs(spark, data_dir, TRAIN).agg(F.count("*").alias("pairs"), mean)
 
 
+@releases_scratch
 def bias_items(spark: SparkSession, data_dir: str, *, damping: float = DAMPING) -> DataFrame:
     """Show how much more or less than average each track is played by those who listen to it."""
     return BiasModel.fit(read_pairs(spark, data_dir, TRAIN), damping).tracks
 
 
+@releases_scratch
 def bias_users(spark: SparkSession, data_dir: str, *, damping: float = DAMPING) -> DataFrame:
     """Show how much more or less each user plays their tracks than other listeners of them do."""
     (train,) = stored_pairs(spark, data_dir, [TRAIN])
     return BiasModel.fit(train, damping).users
 
 
+@releases_scratch
 def bias_score_pairs(spark: SparkSession, data_dir: str, *, damping: float = DAMPING) -> DataFrame:
     """Predict the plays of every held-out pair, including those of unknown users and tracks."""
     held_out = read_splits(spark, data_dir, HELD_OUT)
@@ -58,6 +71,7 @@ def bias_score_pairs(spark: SparkSession, data_dir: str, *, damping: float = DAM
     return model.score(to_pairs(held_out))
 
 
+@releases_scratch
 def bias_recommend(
     spark: SparkSession, data_dir: str, *, damping: float = DAMPING, k: int = LIST_LENGTH
 ) -> DataFrame:
@@ -88,6 +102,7 @@ class _GradedTrial:
         return means.first().asDict()
 
 
+@releases_scratch
 def bias_experiment(
     spark: SparkSession,
     data_dir: str,
@@ -95,14 +110,22 @@ def bias_experiment(
     *,
     damping: float = DAMPING,
     k: int = LIST_LENGTH,
+    fraction: float = 1.0,
+    seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Fit the bias model, rank unheard tracks per test user, and report precision and graded NDCG.
 
     Stores the ``model``, and ``results`` with the time taken to load and to train and score.
+    ``fraction`` draws that share of each split's rows first.
     """
     folder = output_folder(spark, out_dir, "bias_experiment")
+
+    def load(split: str) -> DataFrame:
+        rows = read_split(spark, data_dir, split)
+        return materialize(to_pairs(rows if fraction == 1 else draw_share(rows, fraction, seed)))
+
     with Stopwatch() as loading:
-        train, test = stored_pairs(spark, data_dir, [TRAIN, TEST])
+        train, test = map_concurrently(spark, load, [TRAIN, TEST])
     with Stopwatch() as training:
         model = BiasModel.fit(train, damping)
         trial, chart, _ = concurrently(
@@ -119,6 +142,7 @@ def bias_experiment(
     return results.drop(*times)
 
 
+@releases_scratch
 def bias_damping_selection(
     spark: SparkSession,
     data_dir: str,
@@ -127,6 +151,8 @@ def bias_damping_selection(
     k: int = LIST_LENGTH,
 ) -> DataFrame:
     """Tune the damping by graded NDCG on validation, and score only the winner on test."""
+    if not dampings or any(damping != int(damping) for damping in dampings):
+        raise ValueError(f"dampings must be one or more whole numbers, not {dampings}")
     train, validation, test = stored_pairs(spark, data_dir, SPLITS)
     totals = materialize(bias.track_totals(train))
     mean, _ = bias.global_mean(totals)
@@ -137,7 +163,7 @@ def bias_damping_selection(
         ndcg = trial.means(chart)["ndcg"]
         return {"damping": damping, "chart": chart, "valid_ndcg": ndcg, "chosen": False}
 
-    records = map_concurrently(spark, validate, sorted(set(dampings)))
+    records = map_concurrently(spark, validate, sorted(set(map(int, dampings))))
     winner = max(records, key=lambda record: round(record["valid_ndcg"] or 0.0, TIE_DECIMALS))
     tested = _GradedTrial(train, test, k).means(winner["chart"])
     winner.update(chosen=True, test_ndcg=tested["ndcg"])
@@ -145,6 +171,7 @@ def bias_damping_selection(
     return records_frame(spark, records, schema)
 
 
+@releases_scratch
 def most_listened_experiment(
     spark: SparkSession, data_dir: str, *, k: int = LIST_LENGTH, cutoff: int = CUTOFF
 ) -> DataFrame:

@@ -8,11 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spinrank.operators import metrics
+from spinrank.operators.exposure import catalog_reach
 from spinrank.operators.lists import LIST, RankedLists, distinct_entries, sorted_tracks
 from spinrank.operators.metrics import CUTOFF, Scorecard, with_algorithm_mean
 from spinrank.operators.pairs import to_pairs, users_of
 from spinrank.plans.common import read_histories, read_pairs
-from spinrank.sources.tables import HELD_OUT, TEST, VALIDATION, read_splits, read_table
+from spinrank.runtime import releases_scratch
+from spinrank.sources.tables import HELD_OUT, TEST, TRAIN, VALIDATION, read_splits, read_table
 
 
 def _read_lists(spark: SparkSession, data_dir: str) -> RankedLists:
@@ -25,17 +27,20 @@ def _scores_at(spark: SparkSession, data_dir: str, split: str, cutoff: int) -> D
     return Scorecard.of_lists(heads, read_pairs(spark, data_dir, split)).binary_metrics(cutoff)
 
 
+@releases_scratch
 def exclude_seen(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove the tracks a user has heard in training from their lists, and close the gaps."""
     lists = _read_lists(spark, data_dir)
     return lists.without(read_histories(spark, data_dir, users_of(lists.owners)))
 
 
+@releases_scratch
 def recommendation_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reduce the recommendation rows to one ordered array of tracks per algorithm and user."""
     return _read_lists(spark, data_dir).as_arrays().withColumn("list_length", F.size("track_ids"))
 
 
+@releases_scratch
 def truth_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Collect each user's held-out tracks per split, the ground truth of every ranking metric."""
     pairs = to_pairs(read_splits(spark, data_dir, HELD_OUT))
@@ -43,6 +48,7 @@ def truth_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     return arrays.withColumn("truth_size", F.size("track_ids"))
 
 
+@releases_scratch
 def pair_with_truth(spark: SparkSession, data_dir: str, *, split: str = VALIDATION) -> DataFrame:
     """Put each list beside its user's held-out tracks, as input for any other ranking metric."""
     pairs = read_pairs(spark, data_dir, split)
@@ -51,11 +57,13 @@ def pair_with_truth(spark: SparkSession, data_dir: str, *, split: str = VALIDATI
     return paired.select(*LIST, F.col("track_ids").alias("predicted"), "actual")
 
 
+@releases_scratch
 def label_hits(spark: SparkSession, data_dir: str, *, split: str = TEST) -> DataFrame:
     """Mark every recommended track as a hit or a miss, with its held-out plays as its gain."""
     return _read_lists(spark, data_dir).labelled(read_pairs(spark, data_dir, split))
 
 
+@releases_scratch
 def mean_average_precision(
     spark: SparkSession, data_dir: str, *, split: str = VALIDATION
 ) -> DataFrame:
@@ -65,6 +73,7 @@ def mean_average_precision(
     return with_algorithm_mean(scores, "average_precision", "map")
 
 
+@releases_scratch
 def ndcg_at_k(
     spark: SparkSession, data_dir: str, *, split: str = VALIDATION, cutoff: int = CUTOFF
 ) -> DataFrame:
@@ -73,6 +82,7 @@ def ndcg_at_k(
     return with_algorithm_mean(scores.select(*LIST, "ndcg"), "ndcg", "mean_ndcg")
 
 
+@releases_scratch
 def precision_at_k(
     spark: SparkSession, data_dir: str, *, split: str = VALIDATION, cutoff: int = CUTOFF
 ) -> DataFrame:
@@ -82,6 +92,7 @@ def precision_at_k(
     return with_algorithm_mean(scores, "precision", "mean_precision")
 
 
+@releases_scratch
 def list_precision(spark: SparkSession, data_dir: str, *, split: str = TEST) -> DataFrame:
     """Score lists by the share of their entries that are hits, per user and per algorithm."""
     entries = distinct_entries(read_table(spark, data_dir, "rec_lists"))
@@ -89,6 +100,7 @@ def list_precision(spark: SparkSession, data_dir: str, *, split: str = TEST) ->
     return with_algorithm_mean(scores, "precision", "mean_precision")
 
 
+@releases_scratch
 def graded_ndcg(spark: SparkSession, data_dir: str, *, split: str = TEST) -> DataFrame:
     """Score whole lists by NDCG with play counts as gains, per user and per algorithm."""
     truth = read_pairs(spark, data_dir, split)
@@ -99,6 +111,7 @@ def graded_ndcg(spark: SparkSession, data_dir: str, *, split: str = TEST) -> Dat
     )
 
 
+@releases_scratch
 def compare_algorithms(
     spark: SparkSession, data_dir: str, *, split: str = TEST, cutoff: int = CUTOFF
 ) -> DataFrame:
@@ -106,6 +119,7 @@ def compare_algorithms(
     return metrics.paired_differences(_scores_at(spark, data_dir, split, cutoff), cutoff)
 
 
+@releases_scratch
 def metrics_by_history_size(
     spark: SparkSession, data_dir: str, *, split: str = TEST, cutoff: int = CUTOFF
 ) -> DataFrame:
@@ -119,3 +133,11 @@ def metrics_by_history_size(
     bands = read_histories(spark, data_dir, users_of(lists.owners)).groupBy("user_id").agg(band)
     banded = scores.join(bands, "user_id", "left").fillna(0, "band")
     return banded.groupBy("algorithm", "band").agg(*metrics.metric_means(cutoff))
+
+
+@releases_scratch
+def catalog_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how much of the catalog each recommender reaches, and how it leans on popular tracks."""
+    entries = distinct_entries(read_table(spark, data_dir, "rec_lists"))
+    catalog = read_table(spark, data_dir, "tracks")
+    return catalog_reach(entries, catalog, read_pairs(spark, data_dir, TRAIN))

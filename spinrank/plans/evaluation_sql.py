@@ -78,3 +78,27 @@ bands AS (SELECT user_id, (2 ** floor(log2(count(*))))::BIGINT AS power FROM tra
 SELECT algorithm, coalesce(power, 0) AS band, {METRIC_MEANS}
 FROM user_metrics LEFT JOIN bands USING (user_id) WHERE split = 'test' GROUP BY ALL
 """
+
+CATALOG_REACH = f"""{BASE_TABLES},
+exposures AS (
+    SELECT algorithm, track_id, count(user_id) AS exposure
+    FROM (SELECT DISTINCT algorithm FROM outside_lists) CROSS JOIN tracks
+    LEFT JOIN outside_lists USING (algorithm, track_id) GROUP BY ALL
+),
+gaps AS (
+    SELECT algorithm, sum(abs(a.exposure - b.exposure)) / 2 AS differences
+    FROM exposures a JOIN exposures b USING (algorithm) GROUP BY ALL
+),
+reach AS (
+    SELECT algorithm, count(*) AS n, count(*) FILTER (exposure > 0) AS covered, sum(exposure) AS total
+    FROM exposures GROUP BY ALL
+)
+SELECT algorithm, count(DISTINCT user_id) AS users, count(*) AS entries,
+    count(*) FILTER (track_id NOT IN (SELECT track_id FROM tracks)) AS uncataloged_entries,
+    avg(coalesce(listeners, 0)) AS mean_listeners, coalesce(covered, 0) AS covered_tracks,
+    covered / n AS coverage, differences / nullif(n * total, 0) AS gini
+FROM outside_lists
+LEFT JOIN (SELECT track_id, count(*) AS listeners FROM train GROUP BY ALL) USING (track_id)
+LEFT JOIN reach USING (algorithm) LEFT JOIN gaps USING (algorithm)
+GROUP BY ALL
+"""

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from spinrank.operators import pairs as pair_ops
 from spinrank.operators.pairs import PAIR, to_pairs
-from spinrank.runtime import materialize, output_folder
+from spinrank.runtime import materialize, output_folder, releases_scratch
 from spinrank.sources import snapshots
 from spinrank.sources.tables import (
     CLEAN_PAIRS,
@@ -19,6 +19,7 @@ from spinrank.sources.tables import (
 )
 
 
+@releases_scratch
 def load_splits(
     spark: SparkSession,
     data_dir: str,
@@ -44,6 +45,7 @@ def load_splits(
     return snapshots.publish(folder, tables, partition_by="split").read(CLEAN_PAIRS)
 
 
+@releases_scratch
 def canonical_columns(
     spark: SparkSession,
     data_dir: str,
@@ -60,21 +62,25 @@ def canonical_columns(
     return rows.select(*PAIR, F.col("count").alias("plays"))
 
 
+@releases_scratch
 def union_splits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pool the rows of the three splits as delivered, each labelled with its split."""
     return read_splits(spark, data_dir)
 
 
+@releases_scratch
 def distinct_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the users of each split: those to sample from, or to recommend for."""
     return pair_ops.valid_rows(read_splits(spark, data_dir)).select("split", "user_id").distinct()
 
 
+@releases_scratch
 def overlap_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every user's pairs per split, and mark those in both training and validation."""
     return pair_ops.user_activity(to_pairs(read_splits(spark, data_dir)))
 
 
+@releases_scratch
 def split_leakage(spark: SparkSession, data_dir: str, *, strict: bool = False) -> DataFrame:
     """Find held-out pairs that also stand in training. With ``strict``, finding any is an error."""
     pairs = to_pairs(read_splits(spark, data_dir))
@@ -85,6 +91,7 @@ def split_leakage(spark: SparkSession, data_dir: str, *, strict: bool = False) -
     return leaks
 
 
+@releases_scratch
 def filter_to_users(
     spark: SparkSession, data_dir: str, *, users_from: str = VALIDATION
 ) -> DataFrame:
@@ -93,11 +100,13 @@ def filter_to_users(
     return pair_ops.of_users(read_split(spark, data_dir, TRAIN), users)
 
 
+@releases_scratch
 def drop_low_counts(spark: SparkSession, data_dir: str, *, min_plays: int = 2) -> DataFrame:
     """Remove weak feedback from training: keep the pairs played at least ``min_plays`` times."""
     return pair_ops.with_min_plays(to_pairs(read_split(spark, data_dir, TRAIN)), min_plays)
 
 
+@releases_scratch
 def confidence_weights(spark: SparkSession, data_dir: str, *, alpha: float = 0.1) -> DataFrame:
     """Give each training pair its weight in the loss, 1 + alpha * plays."""
     pairs = to_pairs(read_split(spark, data_dir, TRAIN))

@@ -7,31 +7,37 @@ from pyspark.sql import DataFrame, SparkSession
 from spinrank.operators import profiles
 from spinrank.operators.metrics import LIST_LENGTH
 from spinrank.operators.pairs import to_pairs, valid_rows
+from spinrank.runtime import releases_scratch
 from spinrank.sources.tables import TRAIN, held_out, in_split, read_split, read_splits, read_table
 
 
+@releases_scratch
 def split_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each split's invalid rows, repeated pairs, malformed ids and uncataloged tracks."""
     catalog = read_table(spark, data_dir, "tracks")
     return profiles.quality_report(read_splits(spark, data_dir), catalog)
 
 
+@releases_scratch
 def matrix_shape(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report each split's size and density, and the shape of the shared user-by-track matrix."""
     return profiles.matrix_shape(to_pairs(read_splits(spark, data_dir)))
 
 
+@releases_scratch
 def cold_start_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how much of each held-out split concerns users or tracks unknown to training."""
     rows = read_splits(spark, data_dir)
     return profiles.cold_share(to_pairs(held_out(rows)), valid_rows(in_split(rows, TRAIN)))
 
 
+@releases_scratch
 def approx_split_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the distinct users, tracks and pairs of each split and of all three, in one scan."""
     return profiles.estimated_sizes(read_splits(spark, data_dir))
 
 
+@releases_scratch
 def approx_play_quantiles(
     spark: SparkSession, data_dir: str, *, quantiles: Sequence[float] = (0.25, 0.5, 0.75, 0.9, 0.99)
 ) -> DataFrame:
@@ -39,6 +45,7 @@ def approx_play_quantiles(
     return profiles.estimated_quantiles(to_pairs(read_split(spark, data_dir, TRAIN)), quantiles)
 
 
+@releases_scratch
 def approx_most_listened(spark: SparkSession, data_dir: str, *, k: int = LIST_LENGTH) -> DataFrame:
     """Estimate which tracks have the most listeners, counting the newest plays too."""
     train = read_split(spark, data_dir, TRAIN)

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spinrank.operators import run_logs
-from spinrank.runtime import output_folder
+from spinrank.runtime import output_folder, releases_scratch
 from spinrank.sources.tables import read_table
 from spinrank.sources.upserts import TableSpec, UpsertStore
 
@@ -33,6 +33,7 @@ _RESULTS = TableSpec(
 )
 
 
+@releases_scratch
 def run_results(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish each run's parameters, final scores and timings in one results table.
 
@@ -45,11 +46,13 @@ def run_results(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     return store.read("results").drop("logged_at")
 
 
+@releases_scratch
 def early_stop(spark: SparkSession, data_dir: str, *, patience: int = 2) -> DataFrame:
     """Decide for every logged run where it should stop and which checkpoint to restore."""
     return run_logs.stopping_points(read_table(spark, data_dir, "run_scores"), patience)
 
 
+@releases_scratch
 def select_best_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pick the winner of every parameter search on validation and report its test score."""
     runs, lines = read_table(spark, data_dir, "runs"), read_table(spark, data_dir, "run_scores")

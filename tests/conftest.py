@@ -5,6 +5,7 @@ import pytest
 
 from spinrank.runtime import build_session
 from tests import datasets
+from tests.helpers import assert_scalable_plan
 from tests.limits import shrunken_limits
 
 hypothesis.settings.register_profile("repeatable", deadline=None, derandomize=True)
@@ -13,7 +14,10 @@ hypothesis.settings.load_profile("repeatable")
 
 @pytest.fixture(scope="session")
 def spark():
-    """A local session. Its time zone is far from UTC, on which no result may depend."""
+    """A local session that checks the plan of every table before it is written.
+
+    Its time zone is far from UTC, on which no result may depend.
+    """
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "Pacific/Auckland",
@@ -22,18 +26,33 @@ def spark():
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
-    return session
+    frame_type = type(session.range(0))
+    unchecked = frame_type.write.fget
+
+    def checked(frame):
+        assert_scalable_plan(frame)
+        return unchecked(frame)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(frame_type, "write", property(checked))
+        yield session
+
+
+def _given_tables(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
 @pytest.fixture(scope="session")
 def small_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return _given_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir() -> str:
     """Over a thousand tracks: enough for a model to beat chance clearly."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _given_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")

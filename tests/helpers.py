@@ -64,6 +64,12 @@ def plan_of(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def assert_scalable_plan(frame: DataFrame) -> None:
+    plan = plan_of(frame)
+    for operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
+        assert operator not in plan, f"the plan holds a {operator}"
+
+
 def fail_on_call(monkeypatch, owner: object, name: str, number: int) -> None:
     """Make the ``number``-th call of ``owner.name`` raise Stopped, as if the job were killed."""
     original, calls = getattr(owner, name), itertools.count(1)

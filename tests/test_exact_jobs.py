@@ -27,7 +27,7 @@ from spinrank.plans import (
 from spinrank.runtime import JobPool
 from spinrank.streaming import jobs as streams
 from spinrank.streaming import jobs_sql as streams_sql
-from tests.helpers import assert_same_rows, plan_of, run_sql
+from tests.helpers import assert_same_rows, assert_scalable_plan, run_sql
 from tests.limits import shrunken_limits
 
 SQL_OF_JOB = {
@@ -74,6 +74,7 @@ SQL_OF_JOB = {
     evaluation.graded_ndcg: evaluation_sql.GRADED_NDCGS,
     evaluation.compare_algorithms: evaluation_sql.PAIRED_DIFFERENCES,
     evaluation.metrics_by_history_size: evaluation_sql.METRICS_BY_HISTORY_SIZE,
+    evaluation.catalog_coverage: evaluation_sql.CATALOG_REACH,
     cold_start.track_features: cold_start_sql.STANDARDIZED_FEATURES,
     cold_start.track_tag_features: cold_start_sql.TAG_VECTORS,
     runs.run_results: runs_sql.FINAL_RESULTS,
@@ -99,8 +100,7 @@ JOBS_WITH_LONG_LISTS = [
 def check(spark, job, data_dir):
     result = job(spark, data_dir)
     assert_same_rows(result, run_sql(SQL_OF_JOB[job], data_dir))
-    for operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
-        assert operator not in plan_of(result)
+    assert_scalable_plan(result)
 
 
 @pytest.fixture(scope="module", params=["small_dir", "odd_dir", "empty_dir", "odd_dir as if huge"])

@@ -150,3 +150,20 @@ def test_a_cluster_must_name_its_shared_folder():
     cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         runtime.shared_folder(cluster)
+
+
+def test_a_finished_job_leaves_only_the_scratch_tables_that_its_result_reads(spark):
+    @runtime.releases_scratch
+    def job():
+        made.extend(runtime.materialize(spark.range(size)) for size in (3, 0, 5))
+        return made[0].union(made[1])
+
+    made = []
+    assert job().count() == 3
+    left = [Location.of_uri(spark, table.inputFiles()[0]).exists() for table in made]
+    assert left == [True, True, False]
+
+
+def test_the_plan_of_a_stored_table_is_checked_before_it_is_written(spark):
+    with pytest.raises(AssertionError, match="the plan holds"):
+        runtime.materialize(spark.range(2).crossJoin(spark.range(2).toDF("other")))

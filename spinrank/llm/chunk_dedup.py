@@ -27,8 +27,8 @@ GEAR_WINDOW = 16
 MAX_CHUNK_RADII = 16
 
 _GEAR = (mix(np.arange(1, 257)) >> 48).astype(np.uint16)
-_CHUNKS_SCHEMA = """doc_id long, row_key binary,
-    chunks array<struct<start: int, end: int, digest_high: long, digest_low: long, echo: boolean>>"""
+_CHUNK = "struct<start: int, end: int, digest_high: long, digest_low: long, echo: boolean>"
+_CHUNKS_SCHEMA = f"doc_id long, row_key binary, chunks array<{_CHUNK}>"
 _DIGEST = ["digest_high", "digest_low"]
 
 
@@ -50,7 +50,8 @@ def _chunk_starts(texts: Texts, radius: int) -> np.ndarray:
     # Near the ends of a text, a cut would depend on its neighbours in the batch.
     rows = rows_of(texts.bounds(cuts))
     cuts = cuts[: len(rows)]
-    inner = (cuts >= texts.starts[rows] + GEAR_WINDOW + radius) & (cuts + radius <= texts.ends[rows])
+    inner = cuts >= texts.starts[rows] + GEAR_WINDOW + radius
+    inner &= cuts <= texts.ends[rows] - radius
     starts = np.sort(np.concatenate([texts.starts[texts.ends > texts.starts], cuts[inner]]))
 
     longest = MAX_CHUNK_RADII * radius
@@ -76,7 +77,8 @@ def _chunk_batch(batch: pa.RecordBatch, radius: int) -> pa.RecordBatch:
     echo = np.ones(len(starts), bool)
     echo[np.unique(high.astype(np.uint64) ^ mix(rows), return_index=True)[1]] = False
     edges = [(edge - texts.starts[rows]).astype(np.int32) for edge in (starts, ends)]
-    fields = pa.StructArray.from_arrays([*edges, high, low, echo], ["start", "end", *_DIGEST, "echo"])
+    names = ["start", "end", *_DIGEST, "echo"]
+    fields = pa.StructArray.from_arrays([*edges, high, low, echo], names)
     lists = pa.ListArray.from_arrays(bounds.astype(np.int32), fields)
     return batch.select(["doc_id", "row_key"]).append_column("chunks", lists)
 
@@ -124,7 +126,7 @@ def _repeated_spans(docs: DataFrame, radius: int, min_bytes: int) -> DataFrame:
     each = listed.select("row_key", precedence().alias("place"), F.inline("chunks"))
     places = each.groupBy(*_DIGEST).agg(F.min("place").alias("first"), F.max("place").alias("last"))
     shared = stored(places.where(F.col("first") < F.col("last")).drop("last"))
-    located = each.select("row_key", "place", "echo", *_DIGEST, span(each.start, each.end).alias("at"))
+    located = each.withColumn("at", span(F.col("start"), F.col("end"))).drop("start", "end")
     later = skew_join(located.where(~F.col("echo")), shared, _DIGEST).where("place > first")
     repeated = later.select("row_key", "at").union(located.where("echo").select("row_key", "at"))
 

@@ -12,7 +12,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from spinrank.llm.common.arrays import (
-    bounds_of,
     frequencies,
     from_binary,
     in_chunks,

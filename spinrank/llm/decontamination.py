@@ -112,7 +112,7 @@ def _leaks_in(batch: pa.RecordBatch, shard: Shard, criteria: LeakCriteria) -> li
         nearby = words[bounds[row] : bounds[row + 1]][around].tolist()
         matched = [_matched_words(part, nearby, criteria.gram_words) for part in parts]
         overlaps = [count / len(part) if part else None for count, part in zip(matched, parts)]
-        proven = [n for n, overlap in zip(matched, overlaps) if n and overlap >= criteria.min_overlap]
+        proven = [n for n, share in zip(matched, overlaps) if n and share >= criteria.min_overlap]
         if sum(proven) >= criteria.min_words:
             leaks[row, item_row] = {
                 "doc_id": batch["doc_id"][row].as_py(),

@@ -54,7 +54,8 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.7
     alone = attach(rows, groups.select("text_key"), "text_key", "anti")
     leaders = groups.where("leads").select("text_key", "group_id")
     tied = attach(rows, leaders, "text_key", "inner").where(precedence() == F.col("group_id"))
-    firsts = tied.groupBy("text_key").agg(F.min_by("row", F.xxhash64(F.to_json("row"))).alias("row"))
+    content = F.xxhash64(F.to_json("row"))
+    firsts = tied.groupBy("text_key").agg(F.min_by("row", content).alias("row"))
     return unwrap(alone.select("row").union(firsts.select("row")))
 
 

@@ -1,6 +1,6 @@
 """The regions that the join starts from.
 
-Almost all pairs of texts share no shingle, and so lie at distance exactly 1. To any pivot drawn from
+Almost all pairs of texts share no shingle, and so lie at distance exactly 1. To a pivot drawn from
 the whole corpus almost all texts look the same. Two exact arguments first cut that empty space
 away, so that pivots are drawn only among texts that lie near each other.
 """
@@ -33,7 +33,7 @@ def shingle_counts(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
     def if_linkable(counts: np.ndarray) -> bytes | None:
         shared = np.count_nonzero(counts > 1)
-        return counts.tobytes() if shared and shared >= similarity.min_overlap(len(counts)) else None
+        return counts.tobytes() if shared >= max(1, similarity.min_overlap(len(counts))) else None
 
     expected = total(texts, "n_bytes") // _TYPICAL_WORD_BYTES
     counted = tally(
@@ -57,7 +57,9 @@ def neighbourhoods(texts: DataFrame, counts: DataFrame, similarity: Similarity)
     schema = "text_id long, copies long, shingles binary, leading array<long>"
     sets = stored(rows.mapInArrow(as_sets, schema))
     leading = sets.select("text_id", F.explode("leading").alias("shingle"))
-    holders = leading.groupBy("shingle").agg(F.min("text_id").alias("first"), F.count("*").alias("n"))
+    holders = leading.groupBy("shingle").agg(
+        F.min("text_id").alias("first"), F.count("*").alias("n")
+    )
     edges = skew_join(leading, holders.where(F.col("n") > 1), "shingle").select("text_id", "first")
     regions = connected_components(edges.distinct()).select(
         F.col("node").alias("text_id"), F.col("component").cast("string").alias("region")
@@ -73,5 +75,6 @@ def _as_sets(batch: pa.RecordBatch, similarity: Similarity) -> pa.RecordBatch:
         spare = len(own) - similarity.min_overlap(len(own))
         rarest = np.argsort(counts, kind="stable")[: spare + 1]
         leading.append(own[rarest[counts[rarest] > 1]].view(np.int64))
-    sets = batch.select(["text_id", "copies"]).append_column("shingles", to_binary(shingles, bounds))
+    sets = batch.select(["text_id", "copies"])
+    sets = sets.append_column("shingles", to_binary(shingles, bounds))
     return sets.append_column("leading", pa.array(leading, pa.list_(pa.int64())))

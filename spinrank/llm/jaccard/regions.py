@@ -52,7 +52,8 @@ def final_regions(members: DataFrame, similarity: Similarity) -> DataFrame:
             F.bit_and("guest").alias("all_guests"),
         )
         sizes = stored(sizes.where((F.col("population") > 1) & (F.col("all_guests") == 0)))
-        again = F.col("population").between(LEAF_SETS + 1, F.col("limit")) & (level + 1 < MAX_LEVELS)
+        again = F.col("population").between(LEAF_SETS + 1, F.col("limit"))
+        again &= F.lit(level + 1 < MAX_LEVELS)
         members = cells.drop("population")
         final.append(attach(members, sizes.where(~again).select("region"), "region", "semi"))
         splitting = sizes.where(again).select("region", "population")

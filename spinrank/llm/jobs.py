@@ -26,7 +26,8 @@ def common_line_report(
 ) -> DataFrame:
     """Drop the lines that many documents share; per document, the counts and what is left."""
     cleaned = line_dedup.dedup_lines(read_documents(spark, data_dir), min_documents, batches)
-    return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+    kept_sha256 = F.sha2("text", 256).alias("kept_sha256")
+    return cleaned.select("doc_id", "n_lines", "n_dropped", kept_sha256)
 
 
 def contamination_report(spark: SparkSession, data_dir: str, min_score: float = 0.5) -> DataFrame:

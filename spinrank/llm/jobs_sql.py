@@ -1,4 +1,4 @@
-"""The corpus jobs with a fixed result, restated naively in DuckDB SQL with their default options."""
+"""The corpus jobs with a fixed result, with their default options, as naive DuckDB SQL."""
 
 _LOWER_ASCII = "'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'"
 _WORD = r"'[^\x20\x09-\x0D]+'"
@@ -42,7 +42,8 @@ covered AS (
         bool_or(repeats) OVER (PARTITION BY row ORDER BY position ROWS 49 PRECEDING) AS removed
     FROM judged),
 edged AS (
-    SELECT *, removed AND NOT lag(removed, 1, false) OVER (PARTITION BY row ORDER BY position) AS opens
+    SELECT *,
+        removed AND NOT lag(removed, 1, false) OVER (PARTITION BY row ORDER BY position) AS opens
     FROM covered)
 SELECT doc_id, count(byte) AS n_bytes, count(*) FILTER (removed) AS n_removed,
     count(*) FILTER (opens) AS n_spans,
@@ -99,7 +100,9 @@ NEAR_DUPLICATE_GROUPS = f"""
 WITH RECURSIVE {_DOCS},
 words AS (
     SELECT row, unnest(words) AS word, generate_subscripts(words, 1) AS position, len(words) AS n
-    FROM (SELECT row, regexp_extract_all(translate(text, {_LOWER_ASCII}), {_WORD}) AS words FROM docs)),
+    FROM (
+        SELECT row, regexp_extract_all(translate(text, {_LOWER_ASCII}), {_WORD}) AS words
+        FROM docs)),
 shingles AS MATERIALIZED (
     SELECT DISTINCT row, string_agg(word, ' ') OVER (
         PARTITION BY row ORDER BY position ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING) AS shingle

@@ -32,7 +32,8 @@ class BlockMaxIndex:
         self._impacts = impacts[order]
         self._block_postings = run_bounds(self._postings // BLOCK_ENTRIES)
         firsts = self._block_postings[:-1]
-        owners, self._block_numbers = divmod(self._postings[firsts] // BLOCK_ENTRIES, self._n_blocks)
+        blocks = self._postings[firsts] // BLOCK_ENTRIES
+        owners, self._block_numbers = divmod(blocks, self._n_blocks)
         self._block_max = np.maximum.reduceat(self._impacts, firsts)
         self._term_blocks = run_bounds(owners)
 
@@ -79,7 +80,8 @@ class BlockMaxIndex:
         while len(cursors):
             places = queries * self._n_entries + self._postings[cursors] % self._n_entries
             order = np.argsort(places)
-            places, queries, blocks, cursors = (a[order] for a in (places, queries, blocks, cursors))
+            places, queries = places[order], queries[order]
+            blocks, cursors = blocks[order], cursors[order]
             bounds = run_bounds(places // BLOCK_ENTRIES)
             reach = np.cumsum(self._block_max[blocks])
             pivots = np.searchsorted(reach, np.append(0.0, reach)[bounds[:-1]] + threshold)

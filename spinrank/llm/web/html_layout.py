@@ -179,7 +179,8 @@ def _aligned(rows: list[list[tuple[Element, str]]]) -> Iterator[str]:
             lines, following = text.split("\n"), column + max(1, _number(cell, "colspan"))
             taken_until[column] = number + _number(cell, "rowspan"), following
             width = max(map(_width, lines)) if following == column + 1 else 0
-            widths[column] = max(widths[column], min(width, MAX_COLUMN_WIDTH) + COLUMN_GAP * bool(width))
+            room = min(width, MAX_COLUMN_WIDTH) + COLUMN_GAP if width else 0
+            widths[column] = max(widths[column], room)
             grid[-1].append((column, lines))
             column = following
     columns = sorted(widths)

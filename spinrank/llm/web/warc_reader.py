@@ -28,7 +28,7 @@ VERBATIM_BYTES = 65_535
 
 _BUFFER_BYTES = 2**22
 _STEP_BYTES = 2**13
-_RECORD_SCHEMA = "path string, offset long, length long, headers map<string, string>, payload binary"
+_RECORD_SCHEMA = "path string, offset long, length long, headers map<string,string>, payload binary"
 
 
 class DamagedArchiveError(ValueError):
@@ -39,7 +39,8 @@ def list_archives(spark: SparkSession, folder: str) -> DataFrame:
     """(path, size): the archives published in ``folder``, or else all ``*.warc.gz`` below it."""
     if published := snapshots.latest(spark, folder):
         return published.read(ARCHIVES)
-    files = spark.read.load(folder, "binaryFile", pathGlobFilter="*.warc.gz", recursiveFileLookup=True)
+    options = {"pathGlobFilter": "*.warc.gz", "recursiveFileLookup": True}
+    files = spark.read.load(folder, "binaryFile", **options)
     return files.select("_metadata.file_path", "length").toDF("path", "size")
 
 

@@ -22,7 +22,9 @@ PAGE_ID_HEADER = "WARC-Page-ID"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 GZIP_WINDOW = 16 + zlib.MAX_WBITS
 
-_HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+_HTTP_HEAD = (
+    "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 _URL_ESCAPES = {" ": "%20", "\t": "%09", "\r": "%0D", "\n": "%0A"}
 
 
@@ -36,8 +38,8 @@ def write_archives(
     """Write a record for each row of (page_id, url, html). Returns the archives' (path, size).
 
     Among equal payloads of at least ``min_revisit_bytes``, the page with the smallest id, null
-    last, is a response, and the others revisit it. Rows that tie for it are all responses. Null html
-    is an empty payload, a null id or URL leaves out its header, and white space in a URL is
+    last, is a response, and the others revisit it. Rows that tie for it are all responses. Null
+    html is an empty payload, a null id or URL leaves out its header, and white space in a URL is
     percent-encoded. Record ids derive from the content, so identical rows share one.
 
     Each task attempt writes a file of its own, and only the list that is published in ``out_dir``

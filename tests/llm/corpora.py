@@ -19,7 +19,8 @@ CLASHING = """row row_key text_key text_id first_id copies count spans cut lines
 
 
 def prose(chance: random.Random, words: int) -> str:
-    return " ".join("".join(chance.choices(SYLLABLES, k=chance.randint(1, 4))) for _ in range(words))
+    drawn = (chance.choices(SYLLABLES, k=chance.randint(1, 4)) for _ in range(words))
+    return " ".join(map("".join, drawn))
 
 
 def edited(chance: random.Random, text: str, edits: int) -> str:
@@ -41,7 +42,8 @@ def odd_texts() -> list[tuple[int | None, str | None]]:
         *(edited(chance, base, edits) for edits in (0, 0, 0, 1, 2, 3, 4, 5, 6, 9, 14)),
         base.upper().replace(" ", " \t"),
         *(None, None, "", "", " \t\r\n\x0b\x0c", "\n", "one", "One", "one two", "a\xa0b c\x85d\0"),
-        *("x" * 49, "x" * 50, "x" * 51, "x" * 3000, "ab" * 700, "ba" * 600, "語" * 400, "語" * 30 + "誰"),
+        *("x" * 49, "x" * 50, "x" * 51, "x" * 3000, "ab" * 700, "ba" * 600),
+        *("語" * 400, "語" * 30 + "誰"),
         "buy now and save\n" * 40,
         " ".join(f"{word}### |" for word in prose(chance, 60).split()),
         "\n".join(f"• {prose(chance, 8)}…" for _ in range(9)) + "\n - and so on... ",
@@ -59,8 +61,8 @@ def as_documents(texts: list[tuple]) -> list[tuple]:
     """Adds a language, a source and the length, each of them null at times."""
     langs, sources = ["en", "fr", None], ["web", "web", "Books", "ärchiv", "", None, "web"]
     return [
-        (doc_id, text, langs[(doc_id or 0) % 3], sources[(doc_id or 0) % 7], len(text) if text else None)
-        for doc_id, text in texts
+        (n, text, langs[(n or 0) % 3], sources[(n or 0) % 7], len(text) if text else None)
+        for n, text in texts
     ]
 
 

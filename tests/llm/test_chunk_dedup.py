@@ -1,6 +1,7 @@
 import random
 from collections import Counter
 from itertools import groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +29,7 @@ def test_gear_hashes_equal_the_byte_by_byte_rule(data):
     assert gear_hashes(np.frombuffer(data, np.uint8)).tolist() == expected
 
 
-@given(st.lists(st.tuples(st.text("ab é語🎵\n", max_size=90), st.integers(1, 60)), min_size=1, max_size=5))
+@given(st.lists(st.tuples(st.text("ab é語🎵\n", max_size=90), st.integers(1, 60)), min_size=1))
 def test_chunks_cover_a_text_in_whole_characters_whatever_its_neighbours(parts):
     texts = [part * times for part, times in parts]
     for text, chunks in zip(texts, chunks_of(*texts, radius=5)):
@@ -53,7 +54,7 @@ def test_removal_equals_a_pass_in_id_order(spark, at_both_scales):
             (first.setdefault(chunk, place(doc_id)) < place(doc_id) or earliest[chunk] < at, chunk)
             for at, chunk in enumerate(chunks)
         ]
-        runs = [(seen, b"".join(c for _, c in run)) for seen, run in groupby(marked, lambda m: m[0])]
+        runs = [(seen, b"".join(c for _, c in run)) for seen, run in groupby(marked, itemgetter(0))]
         kept = b"".join(run for seen, run in runs if not seen or len(run) < 50)
         expected[doc_id, kept.decode(), sum(map(len, chunks)) - len(kept), "mine"] += 1
     result = dedup_chunks(with_clashing_columns(frame(spark, docs)))

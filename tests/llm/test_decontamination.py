@@ -58,11 +58,12 @@ def test_scores_are_bm25_and_question_and_answer_are_verified_apart(spark):
     question, answer = "which of the two rivers is the longer one", "the northern river"
     items = [(7, question, answer), (8, "name the capital", None)]
     docs = [(1, f"Q: {question}? Some talk. A: {answer}."), (2, question), (3, answer)]
-    leaks = find_leaks(frame(spark, docs), frame(spark, items, "item_id int, question string, answer string"))
+    items = frame(spark, items, "item_id int, question string, answer string")
+    leaks = find_leaks(frame(spark, docs), items)
 
     counts = Counter(f"{question} {answer}".split())
     weights = {
-        word: math.log(1 + (0.5 / 2.5 if word == "the" else 1)) * n / (n + 1.2 * (0.25 + 0.75 * 1.6))
+        word: math.log(1.2 if word == "the" else 2) * n / (n + 1.2 * (0.25 + 0.75 * 1.6))
         for word, n in counts.items()
     }
     share = sum(weights[word] for word in set(question.split())) / sum(weights.values())
@@ -73,7 +74,9 @@ def test_scores_are_bm25_and_question_and_answer_are_verified_apart(spark):
 def test_the_given_corpus_is_flagged_where_it_quotes_an_item(spark, medium_dir):
     items, docs = (brute_force.table(medium_dir, name) for name in ("benchmark", "documents"))
     expected = {
-        doc["doc_id"]: [i["item_id"] for i in items if i["text"].casefold() in doc["text"].casefold()]
+        doc["doc_id"]: [
+            item["item_id"] for item in items if item["text"].casefold() in doc["text"].casefold()
+        ]
         for doc in docs
     }
     report = jobs.contamination_report(spark, medium_dir).collect()
@@ -84,7 +87,8 @@ def test_odd_rows_and_odd_items(spark):
     rows = odd_texts()
     twin = dict(reversed(rows))[600]
     docs = with_clashing_columns(frame(spark, rows))
-    items = frame(spark, [(None, twin), (None, twin), (2, None), (3, ""), (4, "?!"), (5, "one")], ITEMS)
+    odd_items = [(None, twin), (None, twin), (2, None), (3, ""), (4, "?!"), (5, "one")]
+    items = frame(spark, odd_items, ITEMS)
     kept = decontaminate(docs, with_clashing_columns(items))
     assert kept.dtypes == docs.dtypes
     assert bag(kept, "doc_id", "text") == Counter(row for row in rows if twin not in (row[1] or ""))

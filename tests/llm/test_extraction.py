@@ -13,7 +13,7 @@ from tests import brute_force
 from tests.llm.corpora import bag, frame, with_clashing_columns
 
 RENDERINGS = {
-    "<h1> A  title </h1><p>One\n two<p>un<b>broken</b> <i>x</i>": "A title\n\nOne two\n\nunbroken x",
+    "<h1> A  head </h1><p>One\n two<p>un<b>broken</b> <i>x</i>": "A head\n\nOne two\n\nunbroken x",
     "<div><div>a</div></div><div>b<br>c<br><br>d</br>e</div>f": "a\nb\nc\n\nd\ne\nf",
     "a</p>b<hr>c<p>d<div>e</div>": "a\n\nb\n\nc\n\nd\n\ne",
     "x<pre>\n a  b\n\n  c\n</pre>y": "x\n\n a  b\n\n  c\n\ny",
@@ -49,7 +49,8 @@ def test_hand_worked_renderings(html):
 
 @given(st.lists(st.tuples(st.sampled_from(["", "/"]), st.integers(0, 99)), max_size=60))
 def test_tag_soup_loses_and_doubles_no_word(soup):
-    tags = "a b br caption dd div dt h1 h2 li ol option p pre select table tbody td th tr ul".split()
+    tags = "a b br dd div dt h1 h2 li ol option p pre select ul".split()
+    tags += "caption table tbody td th tr".split()
     html = "".join(f"<{slash}{tags[tag % len(tags)]}> w{n} " for n, (slash, tag) in enumerate(soup))
     words = [word for word in page_text(html)[1].split() if word.startswith("w")]
     assert sorted(words) == sorted(f"w{n}" for n in range(len(soup)))
@@ -78,8 +79,8 @@ def test_given_pages_keep_the_text_that_another_parser_sees(spark, medium_dir):
     for page in brute_force.table(medium_dir, "pages"):
         parser = Visible()
         parser.feed(page["html"])
-        seen, shown = (Counter(filter(str.isalpha, t)) for t in (parser.text, rendered[page["page_id"]]))
-        assert seen == shown
+        letters = Counter(filter(str.isalpha, rendered[page["page_id"]]))
+        assert letters == Counter(filter(str.isalpha, parser.text))
 
 
 def test_odd_rows(spark):

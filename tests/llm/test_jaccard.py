@@ -49,7 +49,7 @@ def drifting_texts() -> list[str]:
     ]
 
 
-@given(st.lists(st.text("abAB é\n\t\xa0\0", max_size=40), min_size=1, max_size=6), st.integers(1, 5))
+@given(st.lists(st.text("abAB é\n\t\xa0\0", max_size=40), min_size=1), st.integers(1, 5))
 def test_hashed_sets_intersect_like_the_real_ones(texts, width):
     hashes, bounds = Similarity(width).shingles(pa.array(texts))
     hashed = [set(hashes[start:end].tolist()) for start, end in zip(bounds, bounds[1:])]
@@ -64,7 +64,8 @@ def test_groups_and_link_counts_equal_brute_force(spark, as_if_huge, width, thre
     texts += texts[::9]
     links = links_by_brute_force(texts, width, Fraction(threshold))
     groups, degrees = groups_of(len(texts), links), Counter(node for link in links for node in link)
-    expected = [(n, len(shingles(t, width)), min(groups[n]), degrees[n]) for n, t in enumerate(texts)]
+    sizes = [len(shingles(text, width)) for text in texts]
+    expected = [(n, size, min(groups[n]), degrees[n]) for n, size in enumerate(sizes)]
     result = jaccard_join(frame(spark, enumerate(texts)), width, float(threshold))
     assert bag(result) == Counter(expected)
 

@@ -55,7 +55,8 @@ def test_report_equals_the_plain_calculation(spark, data, request):
 
 
 def test_the_mix_comes_near_its_targets_however_it_is_partitioned(spark, at_both_scales):
-    rows = [(n, "w " * (1 + n % 9), ["big", "big", "big", "small", None][n % 5]) for n in range(6000)]
+    sources = ["big", "big", "big", "small", None]
+    rows = [(n, "w " * (1 + n % 9), sources[n % 5]) for n in range(6000)]
     docs = with_clashing_columns(frame(spark, rows, "doc_id long, text string, source string"))
     plan = mixing.cyclic_plan(docs)
     mixed = mixing.mix(docs, plan)
@@ -67,4 +68,5 @@ def test_the_mix_comes_near_its_targets_however_it_is_partitioned(spark, at_both
 
     drawn = mixing.draw_copies(docs.repartition(5), plan).select("doc_id", "copies").collect()
     copies = Counter((doc_id, copy) for doc_id, count in drawn for copy in range(count))
-    assert bag(mixed, "doc_id", "copy") == copies != bag(mixing.mix(docs, plan, 1), "doc_id", "copy")
+    assert bag(mixed, "doc_id", "copy") == copies
+    assert bag(mixing.mix(docs, plan, seed=1), "doc_id", "copy") != copies

@@ -44,7 +44,7 @@ def test_totals_after_changes_equal_a_recount(spark, out_dir, monkeypatch):
     assert rollup.commit("load", ranks, inserts=rows(docs))
 
     gone = [doc[0] for doc in docs if doc[3] == "Books"] + [None, 12345]
-    revised = [(600, "Now in another source", "de", "moved", 21), (777, "Never seen", None, None, 10)]
+    revised = [(600, "Now elsewhere", "de", "moved", 13), (777, "Never seen", None, None, 10)]
     change = {"revisions": rows(revised), "deletes": frame(spark, zip(gone * 2), "doc_id long")}
     with monkeypatch.context() as stopping, pytest.raises(Stopped):
         fail_on_call(stopping, Location, "rename_to", 1)
@@ -74,5 +74,6 @@ def test_each_format_counts_under_a_version_of_its_own(spark, out_dir):
 
 def test_endless_runs_of_one_kind_are_counted_whole(spark):
     docs = as_documents([(1, " " * 2_000_000), (2, "\n" * 2_000_000 + "x"), (3, "a" * 2_000_000)])
-    counted = count_tokens(frame(spark, docs, tables.DOCUMENTS), vocabulary("byte_bpe_50k.tiktoken"))
-    assert bag(counted, "doc_id", "n_tokens") == Counter([(1, 2_000_000), (2, 1_000_002), (3, 500_000)])
+    ranks = vocabulary("byte_bpe_50k.tiktoken")
+    counted = sorted(count_tokens(frame(spark, docs, tables.DOCUMENTS), ranks).collect())
+    assert [row.n_tokens for row in counted] == [2_000_000, 1_000_002, 500_000]

@@ -26,8 +26,8 @@ from tests.llm.corpora import bag, frame, odd_pages, with_clashing_columns
 
 
 def member(block: bytes, level: int = 6, headers: bytes = b"WARC-Type: resource") -> bytes:
-    record = b"WARC/1.0\r\n%b\r\ncontent-length: %d\r\n\r\n%b\r\n\r\n" % (headers, len(block), block)
-    return gzip.compress(record, level)
+    head = b"WARC/1.0\r\n%b\r\ncontent-length: %d" % (headers, len(block))
+    return gzip.compress(b"\r\n\r\n".join([head, block, b""]), level)
 
 
 def read_in_splits(content: bytes, split_bytes: int) -> list:
@@ -40,7 +40,8 @@ def read_in_splits(content: bytes, split_bytes: int) -> list:
 def test_every_record_has_one_owner_despite_decoys(split_bytes, inner_records):
     chance = random.Random(split_bytes)
     nested = b"".join(member(chance.randbytes(300)) for _ in range(inner_records))
-    blocks = [b"", GZIP_MAGIC * 30, gzip.compress(b"no record"), nested, chance.randbytes(999), nested]
+    decoys = [GZIP_MAGIC * 30, gzip.compress(b"no record"), nested]
+    blocks = [b"", *decoys, chance.randbytes(999), nested]
     members = [member(block, level=0) for block in blocks]
     found = read_in_splits(b"".join(members), split_bytes)
     assert [(m.end, m.block) for m in found] == list(zip(accumulate(map(len, members)), blocks))

@@ -103,14 +103,16 @@ class Tile:
     def _admit_guests(self, marks: list[pa.Table]) -> None:
         """Numbers the scored tracks of other shelves after this one's, and orders all by id."""
         for part in marks:
-            scored = part["track_id"].filter(~np.isnan(_own_scores(part))).cast(pa.string()).unique()
+            scored = part["track_id"].filter(~np.isnan(_own_scores(part)))
+            scored = scored.cast(pa.string()).unique()
             guests = scored.filter(pc.invert(pc.is_in(scored, self.track_ids)))
             self.track_ids = pa.concat_arrays([self.track_ids, guests])
         self.id_order = pc.rank(self.track_ids).to_numpy().astype(np.int64)
 
     def scorer(self, tracks: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
         """Gives some users' scores of ``tracks``, and minus infinity for excluded pairs."""
-        vectors, places = self.tracks.take(tracks, axis=0).T, np.full(len(self.tracks), -1, np.int32)
+        vectors = self.tracks.take(tracks, axis=0).T
+        places = np.full(len(self.tracks), -1, np.int32)
         places[tracks] = np.arange(len(tracks))
 
         def score(users: np.ndarray) -> np.ndarray:

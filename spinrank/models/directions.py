@@ -35,8 +35,8 @@ def nearest_centres(vectors: np.ndarray, centres: np.ndarray, count: int = 1) ->
     step, nearest = max(1, _COSINES_PER_STEP // len(centres)), []
     for start in range(0, len(vectors), step):
         cosines = vectors[start : start + step] @ centres.T
-        best = cosines.argmax(1)[:, None] if count == 1 else cosines.argpartition(-count)[:, -count:]
-        nearest.append(best.astype(np.int32))
+        best = cosines.argmax(axis=1)[:, None] if count == 1 else cosines.argpartition(-count)
+        nearest.append(best[:, -count:].astype(np.int32))
     return np.concatenate(nearest)
 
 

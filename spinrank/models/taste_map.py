@@ -45,7 +45,8 @@ class TasteMap:
         """A struct (x, y): the nearest cell, and within it the lean towards its neighbours."""
         side, _, rank = self.grid.shape
         centres = self.grid.reshape(-1, rank)
-        slopes = normalized(np.stack(np.gradient(self.grid, axis=(0, 1)), axis=2)).reshape(-1, 2, rank)
+        slopes = np.stack(np.gradient(self.grid, axis=(0, 1)), axis=2)
+        slopes = normalized(slopes).reshape(-1, 2, rank)
 
         def locate(column: pa.Array) -> pa.Array:
             vectors = to_matrix(column)

@@ -10,8 +10,8 @@ from spinrank.runtime import materialize
 def catalog_reach(entries: DataFrame, catalog: DataFrame, pairs: DataFrame) -> DataFrame:
     """Per algorithm of the distinct ``entries``: coverage, lean to popular tracks, and inequality.
 
-    The Gini coefficient needs the tracks in the order of their exposure. It is taken from the number
-    of tracks per exposure instead, and n entries allow fewer than sqrt(2n) different exposures.
+    The Gini coefficient needs the tracks in the order of their exposure. It is taken from their
+    number per exposure instead, and n entries allow fewer than sqrt(2n) different exposures.
     """
     size, exposure, tracks = catalog.count(), F.col("exposure"), F.col("tracks")
     listeners = pairs.groupBy("track_id").agg(F.count("*").alias("listeners"))

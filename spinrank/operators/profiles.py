@@ -89,8 +89,8 @@ def matrix_shape(pairs: DataFrame) -> DataFrame:
 def cold_share(held_out: DataFrame, train_rows: DataFrame) -> DataFrame:
     """Held-out pairs, plays, users and tracks, by whether training knows the user and the track."""
     known = [
-        (train_rows.select(f"{kind}_id", F.lit(True).alias(f"known_{kind}")).distinct(), f"{kind}_id")
-        for kind in KINDS
+        (train_rows.select(key).distinct().withColumn(f"known_{kind}", F.lit(True)), key)
+        for kind, key in zip(KINDS, PAIR)
     ]
     flagged = star_join(held_out, known, "left")
     groups = ["split", "known_user", "known_track"]

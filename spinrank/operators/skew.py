@@ -59,7 +59,9 @@ def skew_join(
 
 
 def star_join(
-    facts: DataFrame, dimensions: Sequence[tuple[DataFrame, str | Sequence[str]]], how: str = "inner"
+    facts: DataFrame,
+    dimensions: Sequence[tuple[DataFrame, str | Sequence[str]]],
+    how: str = "inner",
 ) -> DataFrame:
     """``skew_join`` with each (dimension, keys) in turn. Hot keys are found once, in ``facts``."""
     joins = [(rows, (keys,) if isinstance(keys, str) else tuple(keys)) for rows, keys in dimensions]

@@ -90,7 +90,8 @@ gaps AS (
     FROM exposures a JOIN exposures b USING (algorithm) GROUP BY ALL
 ),
 reach AS (
-    SELECT algorithm, count(*) AS n, count(*) FILTER (exposure > 0) AS covered, sum(exposure) AS total
+    SELECT algorithm, count(*) AS n, count(*) FILTER (exposure > 0) AS covered,
+        sum(exposure) AS total
     FROM exposures GROUP BY ALL
 )
 SELECT algorithm, count(DISTINCT user_id) AS users, count(*) AS entries,

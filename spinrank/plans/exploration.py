@@ -45,7 +45,8 @@ def factor_map(
     """
     model = read_model(spark, data_dir, model_dir)
     vectors = materialize(unit_vectors(model.vectors.select("kind", "id", "features")))
-    tastes = TasteMap.fit(vectors.where(F.col("kind") == TRACK), model.rank(), max_side, steps, seed)
+    tracks = vectors.where(F.col("kind") == TRACK)
+    tastes = TasteMap.fit(tracks, model.rank(), max_side, steps, seed)
     places = vectors.withColumn("place", tastes.place("features")).select("kind", "id", "place.*")
 
     key = [F.lit(TRACK).alias("kind"), F.col("track_id").alias("id")]

@@ -1,9 +1,9 @@
 """Approximate top-k search: users of similar taste share a shortlist of candidate tracks.
 
-It runs in the tiles of the exact search, so it needs no further pass over the data. Each tile groups
-all its users around centres of taste. The shelf is rated once per centre instead of once per user,
-and a user scores only their centre's shortlist. Shortlists are lengthened until they hold enough of
-the exact lists of some probe users, and further for whoever has heard much of them. Other users,
+It runs in the tiles of the exact search, so it needs no further pass over the data. Each tile
+groups all its users around centres of taste. The shelf is rated once per centre instead of once per
+user, and a user scores only their centre's shortlist. Shortlists are lengthened until they hold
+enough of the exact lists of some probe users, and further for whoever has heard much. Other users,
 who had no part in that, are searched both ways to measure the recall and the time.
 """
 

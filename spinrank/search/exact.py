@@ -1,8 +1,8 @@
 """Exact top-k search in a factor model, without scoring every track for every user.
 
 The catalog is cut into shelves by promise: the best score a track could reach, given its vector's
-length and its bias. Every user first visits the most promising shelf, and the k-th score found there
-is a floor for their list. After that they visit only the shelves whose best conceivable score
+length and its bias. Every user first visits the most promising shelf, and the k-th score found
+there is a floor for their list. After that they visit only the shelves whose best conceivable score
 reaches that floor. The idea is the length-based pruning of Teflioudi, Gemulla and Mykytiuk, "LEMP:
 Fast Retrieval of Large Entries in a Matrix Product" (2015).
 
@@ -140,7 +140,8 @@ class Holdout:
         """
         _check_length(k)
         users = model.users.join(self.sizes, "user_id", "left_semi")
-        positions = self._positions(users, Shelves.of(model), Ranking(k, decimals, wanted_only=True))
+        ranking = Ranking(k, decimals, wanted_only=True)
+        positions = self._positions(users, Shelves.of(model), ranking)
         hits = self._truth.join(positions.select(*PAIR, F.col("rank").alias("position")), PAIR)
         return Scorecard(self.sizes.join(model.users, "user_id", "left_semi"), hits, self._groups)
 
@@ -163,7 +164,9 @@ class Holdout:
         rank = (F.sum(F.col("rank") - 1) + 1).cast("int").alias("rank")
         return counts.groupBy(*PAIR).agg(rank).where(F.col("rank") <= ranking.k)
 
-    def _scored_beyond_head(self, users: DataFrame, shelves: Shelves, ranking: Ranking) -> DataFrame:
+    def _scored_beyond_head(
+        self, users: DataFrame, shelves: Shelves, ranking: Ranking
+    ) -> DataFrame:
         """Marks for the held-out pairs on later shelves. Only a user's best k can be listed."""
         pairs = self._truth.select(PAIR).distinct()
         if self._excluded:
@@ -183,7 +186,9 @@ def _marks(pairs: DataFrame, wanted: bool) -> DataFrame:
 
 
 def _either(first: DataFrame | None, second: DataFrame | None) -> DataFrame | None:
-    return first.unionByName(second, allowMissingColumns=True) if first and second else first or second
+    if first is None or second is None:
+        return first or second
+    return first.unionByName(second)
 
 
 def _entries(lists: DataFrame) -> DataFrame:
@@ -235,7 +240,7 @@ def _shelve(tracks: DataFrame, typical_norm: float, shelf_size: int) -> DataFram
 
 
 def _could_reach_floor(tier: Row, ranking: Ranking) -> Column:
-    """Whether any track of the tier could reach a user's floor, by the Cauchy-Schwarz inequality."""
+    """Whether any track of the tier could reach a user's floor, by Cauchy-Schwarz."""
     surplus = F.col("norm") - tier.typical_norm
     by_promise = tier.promise + F.greatest(surplus * tier.longest, surplus * tier.shortest)
     best = F.least(by_promise, F.col("norm") * tier.longest + tier.bias) + F.col("bias")

@@ -1,7 +1,7 @@
 """Each track's nearest tracks by cosine, from an inverted file of cells.
 
 Every track is filed under its nearest centre of direction, and visits only the few cells nearest to
-it. How many is measured: as many as the exact lists of some probe tracks need for the wanted recall.
+it: as many as the exact lists of some probe tracks turn out to need for the wanted recall.
 """
 
 import math
@@ -41,9 +41,11 @@ class CellSearch:
         Lists are always full: one that its cells cannot fill comes from the exact search.
         """
         tracks = materialize(directions.unit_vectors(tracks).withColumn("bias", F.lit(0.0)))
-        lists = records_frame(tracks.sparkSession, [], "user_id string, rank int, track_id string, score double")
+        schema = "user_id string, rank int, track_id string, score double"
+        lists = records_frame(tracks.sparkSession, [], schema)
         if count := tracks.count():
-            centres = self._centres(tracks, min(self.max_cells, math.ceil(count / self.cell_tracks)))
+            cells = min(self.max_cells, math.ceil(count / self.cell_tracks))
+            centres = self._centres(tracks, cells)
             filed = materialize(tracks.withColumn("cell", _cells(centres, 1)[0]))
             lists = materialize(_visit_cells(filed, centres, self._reach(filed, centres, k), k))
             full = lists.where(F.col("rank") == min(k, count - 1)).select("user_id")
@@ -96,7 +98,8 @@ def _visit_cells(filed: DataFrame, centres: np.ndarray, reach: int, k: int) -> D
     visits = dict(visitors.groupBy("cell").count().collect())
     layout, tiles = [], 0
     for cell, size in filed.groupBy("cell").count().collect():
-        shelves, slices = math.ceil(size / exact.MAX_SHELF_TRACKS), slices_for(visits.get(cell, 1), k)
+        shelves = math.ceil(size / exact.MAX_SHELF_TRACKS)
+        slices = slices_for(visits.get(cell, 1), k)
         layout.append({"cell": cell, "start": tiles, "shelves": shelves, "slices": slices})
         tiles += shelves * slices
     schema = "cell int, start int, shelves int, slices int"

@@ -1,8 +1,8 @@
 """Scoring users against shelves of tracks, one bounded tile at a time.
 
 A *shelf* is a bounded set of tracks, and a *visit* sends a user to a shelf. The visitors of a shelf
-are cut into *slices* by a hash of their id. Each slice meets the shelf in one tile, where scoring is
-a matrix product. The searches built on this decide who visits which shelf.
+are cut into *slices* by a hash of their id. Each slice meets the shelf in one tile, where scoring
+is a matrix product. The searches built on this decide who visits which shelf.
 
 Visits, marks and shelves name their shelf by its ``first_tile`` and its number of ``slices``.
 """
@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spinrank.functions.selection import LISTS_SCHEMA, Ranking, rank_tile
+from spinrank.operators.pairs import PAIR
 from spinrank.runtime import tasks_for
 
 MAX_TILE_USERS = 32_768
@@ -47,8 +48,9 @@ def pack_marks(marks: DataFrame) -> DataFrame:
     """Marks that serve many searches, as one row per tile in which every id stands once."""
 
     def pack(rows: pa.Table) -> pa.Table:
-        ids = {name: rows[name].combine_chunks().dictionary_encode() for name in ("user_id", "track_id")}
-        table, sink = pa.table(ids | {"wanted": rows["wanted"].combine_chunks()}), pa.BufferOutputStream()
+        columns = {name: rows[name].combine_chunks() for name in (*PAIR, "wanted")}
+        table = pa.table(columns | {name: columns[name].dictionary_encode() for name in PAIR})
+        sink = pa.BufferOutputStream()
         with pa.ipc.new_stream(sink, table.schema) as stream:
             stream.write_table(table)
         return pa.table({"tile": rows["tile"][:1], "packed": [sink.getvalue().to_pybytes()]})
@@ -78,7 +80,8 @@ def score_visits(
     rows = marks and marks.select(_own_tile(), "user_id", "track_id", "wanted", "score")
     for more in filter(None, [rows, packed_marks]):
         # They get an empty vector, because a run of null arrays is very slow to convert to Arrow.
-        requests = requests.unionByName(more.withColumn("vector", F.array()), allowMissingColumns=True)
+        padded = more.withColumn("vector", F.array())
+        requests = requests.unionByName(padded, allowMissingColumns=True)
 
     def rank(own: pa.Table, shelf: pa.Table) -> pa.Table:
         packed = (pa.ipc.open_stream(part.as_buffer()) for part in own["packed"].drop_null())

@@ -4,9 +4,9 @@ Each keeps its tables and its checkpoint in ``out_dir``, goes on from there when
 returns the stored result. ``feed`` takes the options of Feed. No update is dropped for being late,
 and neither batch cuts nor arrival order change a result.
 
-The static tables that a stream looks things up in are stored once in ``<out_dir>/static``, in parts,
-and a batch reads only the parts that it touches. A folder that was started from other training plays
-is refused.
+The static tables that a stream looks things up in are stored once in ``<out_dir>/static``, in
+parts, and a batch reads only the parts that it touches. A folder that was started from other
+training plays is refused.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -207,7 +207,9 @@ def stream_refresh_recommendations(
     require_origin(folder, train)
     histories, vectors, shelves = concurrently(
         spark,
-        lambda: PartedTable.kept_in(f"{folder}/static/heard", train, ["user_id"], lambda rows: rows.distinct()),
+        lambda: PartedTable.kept_in(
+            f"{folder}/static/heard", train, ["user_id"], lambda rows: rows.distinct()
+        ),
         lambda: PartedTable.kept_in(f"{folder}/static/users", model.users, ["user_id"]),
         lambda: Shelves.of(model),
     )

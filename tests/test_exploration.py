@@ -36,16 +36,17 @@ def test_neighbours_are_nearly_right_although_few_cells_are_visited(spark, mediu
     assert reach < len(centres) / 3
 
 
-@pytest.mark.parametrize("k", [3, 100])
-def test_neighbour_lists_are_full_on_odd_vectors(spark, odd_dir, as_if_huge, k):
-    check_neighbours(spark, odd_dir, k, cell_tracks=10 if k == 3 else 2, recall=0.97 if k == 3 else 0.5)
+@pytest.mark.parametrize("k, cell_tracks, recall", [(3, 10, 0.97), (100, 2, 0.5)])
+def test_neighbour_lists_are_always_full(spark, odd_dir, as_if_huge, k, cell_tracks, recall):
+    check_neighbours(spark, odd_dir, k, cell_tracks=cell_tracks, recall=recall)
 
 
 def test_near_points_on_the_map_have_similar_features(spark, medium_dir):
     sides = dict(zip(("user", "track"), map(directions_of, brute_force.stored_vectors(medium_dir))))
     found = exploration.factor_map(spark, medium_dir).toArrow().to_pandas()
     tracks = found[found.kind == "track"]
-    points, features = tracks[["x", "y"]].to_numpy(), np.array([sides["track"][t] for t in tracks.id])
+    points = tracks[["x", "y"]].to_numpy()
+    features = np.array([sides["track"][track] for track in tracks.id])
     assert len(np.unique(points, axis=0)) > 0.9 * len(points)
     for kind, least in (("track", 0.75), ("user", 0.65)):
         rows, closeness = found[found.kind == kind], []
@@ -62,7 +63,10 @@ def test_the_map_is_labelled_and_repeatable(spark, tmp_path):
         track_factors=[("a", [1.0, 0.0], 0.0), ("b", [0.0, 2.0], 0.0), ("zero", [0.0, 0.0], 1.0)],
         user_factors=[("a", [1.0, 1.0], 0.0)],
         tracks=[("a", None, None, "Someone")],
-        track_tags=[("a", " Rock", 5), ("a", "ROCK ", 9), ("a", "soul", 9), ("a", " ", 99), ("b", "x", 0)],
+        track_tags=[
+            *[("a", " Rock", 5), ("a", "ROCK ", 9), ("a", "soul", 9)],
+            *[("a", " ", 99), ("b", "weightless", 0)],
+        ],
     )
     found = exploration.factor_map(spark, data_dir, steps=2)
     assert sorted(found.drop("x", "y").collect()) == [

@@ -33,6 +33,9 @@ from spinrank.models.factors import FactorModel
 from spinrank.search.exact import Shelves, search
 
 KMEANS_STEPS = 5
+# A small tile takes fewer probes, whose exact search would otherwise eat up its saving.
+USERS_PER_PROBE = 16
+MIN_PROBES = 16
 # A centre rates a track as would a user who leans this many standard deviations towards it.
 OPTIMISM = 1.5
 
@@ -42,8 +45,8 @@ class Shortlisting:
     """There is a centre for every ``users_per_centre`` users, so their number grows with the users.
 
     Shortlists hold at least ``length`` tracks of a shelf, by default a quarter more than a list,
-    and as many more as ``recall`` takes. Each tile sizes them on ``probes`` users and measures on
-    as many others.
+    and as many more as ``recall`` takes. Each tile sizes them on up to ``probes`` users and
+    measures on as many others.
     """
 
     users_per_centre: int = 64
@@ -133,7 +136,7 @@ def _search_tile(
 ) -> Iterator[Lists]:
     started, count = time.process_time(), len(tile.users)
     lot = np.random.default_rng(settings.seed).permutation(count)
-    probes = min(settings.probes, (count + 1) // 2)
+    probes = min(settings.probes, max(MIN_PROBES, count // USERS_PER_PROBE), (count + 1) // 2)
     tastes = _Tastes(tile, lot[-math.ceil(count / settings.users_per_centre) :])
     depths = tastes.depths(Lists.joined(exact_lists(tile, ranking, lot[:probes])))
     needed = math.ceil(np.quantile(depths, settings.recall)) if len(depths) else 0

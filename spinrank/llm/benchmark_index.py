@@ -87,7 +87,7 @@ def _hashed_items(items: DataFrame) -> DataFrame:
 
     rows = items.select(
         F.col("item_id").cast("long").alias("item_id"),
-        *(or_empty(part).alias(part) for part in parts),
+        *(F.make_valid_utf8(or_empty(part)).alias(part) for part in parts),
     )
     schema = "item_id long, question binary, answer binary, words array<long>"
     return rows.distinct().mapInArrow(hash_items, schema)

@@ -61,7 +61,7 @@ def find_leaks(
     The columns are doc_id, row_key, item_id, the passage's ``first_word`` and ``score``, and
     ``question_overlap`` and ``answer_overlap``, which are null where an item lacks that part.
     """
-    texts = wrap(docs).drop("row")
+    texts = wrap(docs).drop("row").withColumn("text", F.make_valid_utf8("text"))
     schema = arrow_schema(_LEAK_SCHEMA)
 
     def search(shard: Shard) -> DataFrame:

@@ -117,7 +117,7 @@ def count_tokens(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
         F.col("doc_id").cast("long").alias("doc_id"),
         *(F.col(name).cast("string").alias(name) for name in ("source", "lang")),
         F.lit(tokenizer.version).alias("tokenizer"),
-        F.arrow_udf(count, "long")(or_empty()).alias("n_tokens"),
+        F.arrow_udf(count, "long")(F.make_valid_utf8(or_empty())).alias("n_tokens"),
         F.octet_length(or_empty()).cast("long").alias("n_bytes"),
     )
 

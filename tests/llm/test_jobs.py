@@ -3,11 +3,13 @@
 from collections import Counter
 
 import duckdb
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from spinrank.cli import find_jobs
 from spinrank.llm import jobs, jobs_sql
-from tests.llm.corpora import bag
+from tests.llm.corpora import bag, write_corpus
 
 SQL_OF_JOB = {
     jobs.common_line_report: jobs_sql.COMMON_LINES_DROPPED,
@@ -42,3 +44,14 @@ def test_matches_sql_on_odd_tables(spark, odd_corpus, job, at_both_scales):
 @pytest.mark.parametrize("name", find_jobs([jobs]))
 def test_empty_tables_give_empty_results(spark, empty_corpus, name):
     assert getattr(jobs, name)(spark, empty_corpus).collect() == []
+
+
+@pytest.mark.parametrize("name", find_jobs([jobs]))
+def test_bytes_that_are_not_utf8_are_no_error(spark, tmp_path, name):
+    # The text is corrupted on purpose.
+    broken = pa.array([b"caf\xe9 \xff\xfe " * 30 + b"\x80" * 900 + b"\xe2"]).view(pa.string())
+    data_dir = write_corpus(tmp_path, [(1, "", "en", "web", 0)], [(1, "u", "")], [(1, "")])
+    for table, column in (("documents", "text"), ("pages", "html"), ("benchmark", "text")):
+        rows = pq.read_table(path := tmp_path / f"{table}.parquet")
+        pq.write_table(rows.set_column(rows.column_names.index(column), column, broken), path)
+    assert len(getattr(jobs, name)(spark, data_dir).collect()) == 1

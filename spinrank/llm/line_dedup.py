@@ -62,7 +62,7 @@ def dedup_batch(docs: DataFrame, runs: LineRuns, batch: str) -> DataFrame:
 
 
 def _common_positions(lines: DataFrame, runs: LineRuns) -> DataFrame:
-    common = attach(lines, stored(runs.common_lines()), HASH, "semi")
+    common = attach(lines, runs.common_among(lines), HASH, "semi")
     return stored(common.groupBy("row_key").agg(F.collect_set("position").alias("dropped")))
 
 

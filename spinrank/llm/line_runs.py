@@ -12,13 +12,17 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spinrank.llm.common.frames import union_all
+from spinrank.llm.common.frames import stored, union_all
 from spinrank.runtime import shuffle_partitions, temporary_settings
 from spinrank.sources import snapshots
 
 HASH = ["hash_high", "hash_low"]
 _RUN_COLUMNS = [*HASH, "documents"]
-_TRUST_SORTED_BUCKETS = {"spark.sql.legacy.bucketedTableScan.outputOrdering": "true"}
+_RUN_SETTINGS = {
+    "spark.sql.legacy.bucketedTableScan.outputOrdering": "true",
+    # Otherwise Spark 4.1 takes a union of bucketed scans to be bucketed, and never sums across it.
+    "spark.sql.unionOutputPartitioning": "false",
+}
 
 
 @dataclass(frozen=True)
@@ -56,12 +60,16 @@ class LineRuns:
             counts = counts.join(common.hint("merge"), HASH, "anti")
         return counts
 
-    def common_lines(self) -> DataFrame:
-        """The hashes of the lines that are common over all batches so far."""
+    def common_among(self, lines: DataFrame) -> DataFrame:
+        """Stores the distinct hashes of ``lines`` that are common over all batches so far."""
         state = self._state()
-        if not state["runs"]:
-            return self.spark.range(0).select(*(F.col("id").alias(name) for name in HASH))
-        return self._common(self._merged(state["runs"], state["buckets"]))
+        counts = lines.select(*HASH).distinct().withColumn("documents", F.lit(0))
+        for run in state["runs"]:
+            more = self._read(run, state["buckets"]).toDF(*HASH, "more").hint("merge")
+            total = (F.col("documents") + F.zeroifnull("more")).alias("documents")
+            counts = counts.join(more, HASH, "left").select(*HASH, total)
+        with temporary_settings(self.spark, _RUN_SETTINGS):
+            return stored(self._common(counts))
 
     def levels(self) -> list[int]:
         """The level of each current run, oldest first."""
@@ -80,22 +88,22 @@ class LineRuns:
         """Levels never rise from older runs to newer ones, so a full level is at the end."""
         runs, buckets = state["runs"], state["buckets"]
         while len(full := [r for r in runs if r["level"] == runs[-1]["level"]]) >= self.fanout:
-            merged = self._write(self._merged(full, buckets), full[0]["level"] + 1, buckets)
-            runs[-len(full) :] = [merged]
+            counts = union_all(self._read(run, buckets) for run in full)
+            runs[-len(full) :] = [self._write(counts, full[0]["level"] + 1, buckets)]
             snapshots.publish_properties(self.spark, self.root, state)
 
     def _common(self, counts: DataFrame) -> DataFrame:
         return counts.where(F.col("documents") >= self.min_documents).select(*HASH)
 
-    def _merged(self, runs: list[dict], buckets: int) -> DataFrame:
-        rows = union_all(self._read(run, buckets) for run in runs)
-        return rows.groupBy(*HASH).agg(F.sum("documents").alias("documents"))
-
     def _write(self, counts: DataFrame, level: int, buckets: int) -> dict:
-        """Only catalog tables can be bucketed. Dropping an external one leaves its files."""
-        name = f"line_run_{uuid.uuid4().hex}"
-        writer = counts.repartition(buckets, *HASH).write.bucketBy(buckets, HASH).sortBy(HASH)
-        with temporary_settings(self.spark, _TRUST_SORTED_BUCKETS):
+        """Sums the counts into a new run.
+
+        Only catalog tables can be bucketed, and dropping an external one leaves its files.
+        """
+        name, by_hash = f"line_run_{uuid.uuid4().hex}", counts.repartition(buckets, *HASH)
+        summed = by_hash.groupBy(*HASH).agg(F.sum("documents").alias("documents"))
+        writer = summed.write.bucketBy(buckets, HASH).sortBy(HASH)
+        with temporary_settings(self.spark, _RUN_SETTINGS):
             writer.saveAsTable(name, "parquet", path=f"{self.root}/{name}")
         self.spark.sql(f"DROP TABLE {name}")
         return {"name": name, "level": level}

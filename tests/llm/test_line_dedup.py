@@ -14,10 +14,14 @@ def delivery(spark, number: int):
     return frame(spark, [(2 * number + n, f"own {number} {n}\n Footer ") for n in range(2)])
 
 
+def footer_is_common(runs: LineRuns) -> bool:
+    return runs.common_among(line_hashes(delivery(runs.spark, 0))).count() == 1
+
+
 def test_hand_worked_lines_without_python_on_the_executors(spark, monkeypatch):
     docs = [(1, "Menu\n\nkeep\nmenu \r"), (2, "\tMENU"), (3, "twice\ntwice"), (3, "twice\ntwice")]
     steps = record_calls(monkeypatch, line_dedup, "stored")
-    result = dedup_lines(with_clashing_columns(frame(spark, [*docs, (None, None)])), 2, batches=1)
+    result = dedup_lines(with_clashing_columns(frame(spark, [*docs, (None, None)])), 2, batches=3)
     assert bag(result, "doc_id", "text", "n_lines", "n_dropped", "lines") == Counter(
         [
             (1, "\nkeep", 4, 2, "mine"),
@@ -32,19 +36,19 @@ def test_hand_worked_lines_without_python_on_the_executors(spark, monkeypatch):
 
 def test_counts_add_up_over_batches_and_levels(spark, out_dir):
     runs = LineRuns(spark, out_dir, min_documents=5, fanout=2)
-    assert runs.common_lines().isEmpty()
+    assert not footer_is_common(runs)
     for number, levels, dropped in [(0, [0], 0), (1, [1], 0), (1, [1], 0), (2, [1, 0], 1)]:
         cleaned = dedup_batch(delivery(spark, number), runs, f"crawl {number}")
         assert (runs.levels(), bag(cleaned, "n_dropped")) == (levels, {(dropped,): 2})
     runs.add("crawl 3", line_hashes(delivery(spark, 3)))
-    assert runs.levels() == [2] and runs.common_lines().count() == 1
+    assert runs.levels() == [2] and footer_is_common(runs)
 
     still_open = runs.open_counts(line_hashes(delivery(spark, 4)))
     merge = plan_of(still_open)
     assert "SortMergeJoin" in merge and "LeftAnti" in merge and "Bucketed: true" in merge
     assert bag(still_open, "documents") == {(1,): 2}
     with pytest.raises(ValueError, match="min_documents=5"):
-        LineRuns(spark, out_dir, min_documents=9).common_lines()
+        LineRuns(spark, out_dir, min_documents=9).levels()
 
 
 @pytest.mark.parametrize("stopped_commit", [1, 2], ids=["adding", "compacting"])
@@ -57,6 +61,6 @@ def test_a_stopped_batch_is_counted_once_when_it_comes_again(
         fail_on_call(stopping, Location, "rename_to", stopped_commit)
         runs.add("second", line_hashes(delivery(spark, 1)))
     runs.add("second", line_hashes(delivery(spark, 1)))
-    assert runs.levels() == [1] and runs.common_lines().isEmpty()
+    assert runs.levels() == [1] and not footer_is_common(runs)
     runs.add("third", line_hashes(delivery(spark, 2).limit(1)))
-    assert runs.common_lines().count() == 1
+    assert footer_is_common(runs)

@@ -135,7 +135,8 @@ def test_a_stopped_merge_stays_readable_and_a_rerun_completes_it(
     spark, odd_dir, out_dir, monkeypatch
 ):
     with monkeypatch.context() as stopping, pytest.raises(Stopped):
-        fail_on_call(stopping, Location, "rename_to", 3)
+        # The origin, the training plays and one batch are committed first.
+        fail_on_call(stopping, Location, "rename_to", 4)
         merge_play_updates(spark, odd_dir, out_dir)
     halfway = TrainingTable(spark, out_dir).read().collect()
     from_training = {row[:2]: row.plays - row.added_plays for row in halfway}

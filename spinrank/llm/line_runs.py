@@ -12,17 +12,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spinrank.llm.common.frames import stored, union_all
+from spinrank.llm.common.frames import stored
 from spinrank.runtime import shuffle_partitions, temporary_settings
 from spinrank.sources import snapshots
 
 HASH = ["hash_high", "hash_low"]
-_RUN_COLUMNS = [*HASH, "documents"]
-_RUN_SETTINGS = {
-    "spark.sql.legacy.bucketedTableScan.outputOrdering": "true",
-    # Otherwise Spark 4.1 takes a union of bucketed scans to be bucketed, and never sums across it.
-    "spark.sql.unionOutputPartitioning": "false",
-}
+_RUN_SCHEMA = "hash_high long, hash_low long, documents long"
+_TRUST_SORTED_BUCKETS = {"spark.sql.legacy.bucketedTableScan.outputOrdering": "true"}
 
 
 @dataclass(frozen=True)
@@ -68,7 +64,7 @@ class LineRuns:
             more = self._read(run, state["buckets"]).toDF(*HASH, "more").hint("merge")
             total = (F.col("documents") + F.zeroifnull("more")).alias("documents")
             counts = counts.join(more, HASH, "left").select(*HASH, total)
-        with temporary_settings(self.spark, _RUN_SETTINGS):
+        with temporary_settings(self.spark, _TRUST_SORTED_BUCKETS):
             return stored(self._common(counts))
 
     def levels(self) -> list[int]:
@@ -88,7 +84,9 @@ class LineRuns:
         """Levels never rise from older runs to newer ones, so a full level is at the end."""
         runs, buckets = state["runs"], state["buckets"]
         while len(full := [r for r in runs if r["level"] == runs[-1]["level"]]) >= self.fanout:
-            counts = union_all(self._read(run, buckets) for run in full)
+            # Read as plain files: Spark 4.1 would never sum across a union of bucketed scans.
+            folders = [f"{self.root}/{run['name']}" for run in full]
+            counts = self.spark.read.schema(_RUN_SCHEMA).parquet(*folders)
             runs[-len(full) :] = [self._write(counts, full[0]["level"] + 1, buckets)]
             snapshots.publish_properties(self.spark, self.root, state)
 
@@ -103,7 +101,7 @@ class LineRuns:
         name, by_hash = f"line_run_{uuid.uuid4().hex}", counts.repartition(buckets, *HASH)
         summed = by_hash.groupBy(*HASH).agg(F.sum("documents").alias("documents"))
         writer = summed.write.bucketBy(buckets, HASH).sortBy(HASH)
-        with temporary_settings(self.spark, _RUN_SETTINGS):
+        with temporary_settings(self.spark, _TRUST_SORTED_BUCKETS):
             writer.saveAsTable(name, "parquet", path=f"{self.root}/{name}")
         self.spark.sql(f"DROP TABLE {name}")
         return {"name": name, "level": level}
@@ -111,11 +109,11 @@ class LineRuns:
     def _read(self, run: dict, buckets: int) -> DataFrame:
         name, keys = f"line_run_{uuid.uuid4().hex}", ", ".join(HASH)
         self.spark.sql(
-            f"""CREATE TABLE {name} ({", ".join(f"{column} long" for column in _RUN_COLUMNS)})
+            f"""CREATE TABLE {name} ({_RUN_SCHEMA})
             USING parquet CLUSTERED BY ({keys}) SORTED BY ({keys}) INTO {buckets} BUCKETS
             LOCATION {{folder}}""",
             folder=f"{self.root}/{run['name']}",
         )
-        rows = self.spark.table(name).select(*_RUN_COLUMNS)
+        rows = self.spark.table(name)
         self.spark.sql(f"DROP TABLE {name}")
         return rows

@@ -142,4 +142,4 @@ class Tiling:
         return rows.repartitionById(self._tasks, key).groupBy(key)
 
     def _cached(self, key: str, rows: DataFrame) -> DataFrame:
-        return rows.repartitionById(self._tasks, key).persist()
+        return rows.repartitionById(self._tasks, key).sortWithinPartitions(key).persist()

@@ -1,5 +1,6 @@
 """The session, the cluster's shared folder, and running independent Spark jobs side by side."""
 
+import gc
 import logging
 import tempfile
 import time
@@ -8,7 +9,7 @@ from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
-from functools import wraps
+from functools import cache, wraps
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +26,8 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # By default every sort of a short task first allocates and clears a page of up to 64 MB.
+    "spark.buffer.pageSize": "2m",
     # Training loops leave a shuffle behind per step; a collection lets Spark release them.
     "spark.cleaner.periodicGC.interval": "2min",
 }
@@ -161,6 +164,36 @@ def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iter
             spark.conf.set(name, value)
 
 
+@cache
+def _fixed_plan_session(spark: SparkSession) -> SparkSession:
+    twin = spark.newSession()
+    twin.conf.set("spark.sql.adaptive.enabled", "false")
+    return twin
+
+
+def materialize_chain(frame: DataFrame) -> DataFrame:
+    """``materialize`` for a long chain of shuffles whose partitions are all set by hand.
+
+    Adaptive execution could change nothing there, and would plan the chain anew after every step.
+    A session of its own turns that off without affecting the jobs that run beside it.
+    """
+    spark, view = frame.sparkSession, f"spinrank_{uuid.uuid4().hex}"
+    database = spark.conf.get("spark.sql.globalTempDatabase")
+    frame.createGlobalTempView(view)
+    moved = _fixed_plan_session(spark).table(f"{database}.{view}")
+    spark.catalog.dropGlobalTempView(view)
+    return materialize(moved, reader=spark)
+
+
+def settle_worker() -> None:
+    """For short tasks to call: exempts the Python worker's libraries from garbage collection.
+
+    The worker collects after every task, and walking pandas alone takes longer than such a task.
+    """
+    if gc.get_freeze_count() < 10_000:
+        gc.freeze()
+
+
 def task_slots(spark: SparkSession) -> int:
     """How many tasks the cluster runs at once."""
     return spark.sparkContext.defaultParallelism

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from spinrank.functions.selection import LISTS_SCHEMA, Ranking, rank_tile
 from spinrank.operators.pairs import PAIR
-from spinrank.runtime import tasks_for
+from spinrank.runtime import settle_worker, tasks_for
 
 MAX_TILE_USERS = 32_768
 MAX_TILE_ENTRIES = 4_000_000
@@ -84,6 +84,7 @@ def score_visits(
         requests = requests.unionByName(padded, allowMissingColumns=True)
 
     def rank(own: pa.Table, shelf: pa.Table) -> pa.Table:
+        settle_worker()
         packed = (pa.ipc.open_stream(part.as_buffer()) for part in own["packed"].drop_null())
         listed = own.drop_columns("packed").filter(own["packed"].is_null())
         return rank_tile(listed, shelf, ranking, *(stream.read_all() for stream in packed))

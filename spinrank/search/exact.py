@@ -118,9 +118,14 @@ class Holdout:
         self, truth: DataFrame, exclude: DataFrame | None = None, groups: Sequence[str] = ()
     ):
         spark, self._truth, self._groups = truth.sparkSession, truth, groups
-        self.sizes = materialize(truth_sizes(truth, groups))
+        pairs = truth.select(PAIR)
+        self.sizes, self._pairs = concurrently(
+            spark,
+            lambda: materialize(truth_sizes(truth, groups)),
+            lambda: materialize(pairs.distinct()) if groups else pairs,
+        )
         self._excluded = exclude and materialize(of_users(exclude.select(PAIR), self.sizes))
-        marks = _marks(truth, wanted=True)
+        marks = _marks(self._pairs, wanted=True)
         if self._excluded:
             marks = marks.union(_marks(self._excluded, wanted=False))
         users, pairs, heavy = concurrently(
@@ -168,7 +173,7 @@ class Holdout:
         self, users: DataFrame, shelves: Shelves, ranking: Ranking
     ) -> DataFrame:
         """Marks for the held-out pairs on later shelves. Only a user's best k can be listed."""
-        pairs = self._truth.select(PAIR).distinct()
+        pairs = self._pairs
         if self._excluded:
             pairs = pairs.join(self._excluded, PAIR, "left_anti")
         scored = best_per_user(FactorModel.of(users, shelves.rest).score(pairs), ranking)

@@ -39,8 +39,9 @@ from spinrank.llm.suffixes.range_sort import (
     Positions,
     Splitters,
     choose_splitters,
+    gather,
     map_blocks,
-    sort_and_answer,
+    sort_in_waves,
 )
 from spinrank.operators.skew import skew_join
 from spinrank.runtime import ScratchScope, scratch_scope
@@ -51,7 +52,8 @@ BLOCK_BYTES = 1_000_000
 CORPUS_BYTES_PER_WAVE_RECORD = 24
 MIN_WAVE_RECORDS = 10_000_000
 
-_BLOCK_SCHEMA = "symbols binary, piece_keys binary, sizes binary, owners binary"
+_BLOCK_SCHEMA = """symbols binary, wanted binary, piece_keys binary, sizes binary, owners binary,
+    n_bytes long"""
 
 
 def remove_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
@@ -102,27 +104,21 @@ def _repeats_by_text(docs: DataFrame, window: int, scope: ScratchScope) -> DataF
 def _judge_pieces(pieces: DataFrame, window: int, sorter: SuffixSorter) -> DataFrame:
     """(piece_key, owner, size, spans): each distinct piece, and what its first holder loses."""
     distinct = pieces.groupBy("piece_key", "piece").agg(F.min("first_id").alias("owner"))
-    blocks = distinct.mapInArrow(_pack_blocks, f"{_BLOCK_SCHEMA}, n_bytes long, n_pieces long")
+    blocks = distinct.mapInArrow(lambda rows: _pack_blocks(rows, window), _BLOCK_SCHEMA)
     blocks = stored(blocks.withColumn("block", F.monotonically_increasing_id()))
-    n_bytes, n_pieces = (n or 0 for n in blocks.agg(F.sum("n_bytes"), F.sum("n_pieces")).first())
+    n_bytes = total(blocks, "n_bytes")
 
     ranked, rank_bits = sorter.rank_sample(Strings(blocks, BYTES, n_bytes), window)
     windows = Windows(rank_bits, window)
-    splitters = choose_splitters(ranked, windows, n_bytes - n_pieces * (window - 1))
-    marked = sort_and_answer(
-        ranked,
-        windows,
-        _with_first_owners(splitters, ranked, windows),
-        beside=ranked.select("block", "piece_keys", "sizes", "owners"),
-        column="repeated",
-        wave_records=sorter.wave_records,
-    )
-    sorter.scope.release(ranked)
+    splitters = _with_first_owners(choose_splitters(ranked, windows, n_bytes), ranked, windows)
+    repeats = sort_in_waves(ranked, windows, splitters, sorter.wave_records)
+    marked = gather(repeats, ranked.select("block", "piece_keys", "sizes", "owners"), "repeated")
     schema = "piece_key binary, owner long, size long, spans array<long>"
     return map_blocks(marked, lambda block: _piece_spans(block, window), schema)
 
 
-def _pack_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _pack_blocks(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
+    """Only the suffixes that have a whole window within their piece are wanted."""
     rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
     for block in in_chunks(((len(row[1]), row) for row in rows), BLOCK_BYTES):
         keys, pieces, owners = zip(*block)
@@ -130,11 +126,11 @@ def _pack_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch(
             {
                 "symbols": [b"".join(pieces)],
+                "wanted": to_binary(expand(-sizes, sizes) <= -window),
                 "piece_keys": [b"".join(keys)],
                 "sizes": to_binary(sizes),
                 "owners": to_binary(np.array(owners, np.int64)),
                 "n_bytes": [sizes.sum()],
-                "n_pieces": [len(sizes)],
             }
         )
 
@@ -144,10 +140,7 @@ def _sizes_and_owners(block: dict) -> tuple[np.ndarray, np.ndarray]:
 
 
 class Windows(Suffixes):
-    """The last merge: of the suffixes that have a whole window within their piece.
-
-    Each learns whether a neighbour in the order starts alike and has an earlier owner.
-    """
+    """The last merge. A suffix learns if neighbours that start alike have an earlier owner."""
 
     def __init__(self, rank_bits: int, window: int):
         super().__init__(BYTES, rank_bits, window, [("prefix", np.uint64), ("owner", np.int64)])
@@ -155,17 +148,16 @@ class Windows(Suffixes):
     def positions(self, block: dict) -> Positions:
         suffixes = super().positions(block)
         sizes, owners = _sizes_and_owners(block)
-        n_windows = sizes - self._depth + 1
-        starts, owners = expand(bounds_of(sizes)[:-1], n_windows), np.repeat(owners, n_windows)
-        data = np.frombuffer(block["symbols"], np.uint8)
+        owners, data = np.repeat(owners, sizes), np.frombuffer(block["symbols"], np.uint8)
 
         def records(chosen: np.ndarray) -> np.ndarray:
-            built = suffixes.records(starts[chosen])
-            built["prefix"] = hash_windows(data, starts[chosen], self._depth)
-            built["owner"] = owners[chosen]
+            built = suffixes.records(chosen)
+            starts = built["slot"].astype(np.int64)
+            built["prefix"] = hash_windows(data, starts, self._depth)
+            built["owner"] = owners[starts]
             return built
 
-        return Positions(suffixes.leads[starts], records)
+        return Positions(suffixes.leads, records)
 
     def answers(self, records: np.ndarray, names: np.ndarray) -> np.ndarray:
         order = np.argsort(names)

@@ -16,11 +16,13 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from spinrank.llm.common.arrays import run_heads
+from spinrank.llm.common.frames import stored
 from spinrank.llm.suffixes.range_sort import (
     Ordering,
     Positions,
     choose_splitters,
-    sort_and_answer,
+    gather,
+    sort_in_waves,
     unsigned,
 )
 from spinrank.runtime import ScratchScope
@@ -29,24 +31,34 @@ _SYMBOL_FIELDS = ("first", "second", "third")
 
 
 @dataclass(frozen=True)
-class Alphabet:
-    """How wide a level's symbols are, and how to get them from a row's ``symbols`` column."""
+class Level:
+    """How to read the strings at one depth of the recursion from the rows of a table.
+
+    ``symbols`` gives a row's symbols, which take ``bits`` each. ``wanted`` marks the suffixes whose
+    ranks are needed; it derives from the column of that name, which has a byte per original symbol.
+    """
 
     bits: int
-    decode: Callable[[bytes], np.ndarray]
+    symbols: Callable[[dict], np.ndarray]
+    wanted: Callable[[dict], np.ndarray]
 
-    @classmethod
-    def of_names(cls, bits: int) -> "Alphabet":
-        return cls(bits, lambda packed: np.frombuffer(packed, unsigned(bits)))
+    def of_names(self, bits: int) -> "Level":
+        """The next level, whose ``symbols`` column holds the names of the sampled triples."""
+        return Level(bits, lambda row: np.frombuffer(row["symbols"], unsigned(bits)), self._needed)
 
-    def of_triples(self) -> "Alphabet":
-        """For narrow symbols, whose triples are their own names and need no sort."""
+    def of_packed_triples(self) -> "Level":
+        """The next level for narrow symbols, whose triples are their own names and need no sort."""
 
-        def decode(packed: bytes) -> np.ndarray:
-            symbols = self.decode(packed)
-            return self.leads(symbols, 3)[sampled_positions(len(symbols))].astype(np.uint32) + 1
+        def symbols(row: dict) -> np.ndarray:
+            narrow = self.symbols(row)
+            return self.leads(narrow, 3)[sampled_positions(len(narrow))].astype(np.uint32) + 1
 
-        return Alphabet(3 * self.bits + 1, decode)
+        return Level(3 * self.bits + 1, symbols, self._needed)
+
+    def _needed(self, row: dict) -> np.ndarray:
+        """A wanted suffix needs the ranks of the sampled ones at most two symbols on."""
+        padded = np.pad(self.wanted(row), (2, 1))
+        return (padded[2:] | padded[1:-1] | padded[:-2])[sampled_positions(len(padded) - 3)]
 
     def leads(self, symbols: np.ndarray, most: int) -> np.ndarray:
         """From each position and the end, up to ``most`` symbols as far as they fit 64 bits."""
@@ -59,7 +71,11 @@ class Alphabet:
         return leads
 
 
-BYTES = Alphabet(9, lambda packed: np.frombuffer(packed, np.uint8).astype(np.uint16) + 1)
+BYTES = Level(
+    bits=9,
+    symbols=lambda row: np.frombuffer(row["symbols"], np.uint8).astype(np.uint16) + 1,
+    wanted=lambda row: np.frombuffer(row["wanted"], bool),
+)
 
 
 @dataclass(frozen=True)
@@ -67,7 +83,7 @@ class Strings:
     """A stored table with one string per ``block``, and about how long they are together."""
 
     table: DataFrame
-    alphabet: Alphabet
+    level: Level
     length: int
 
 
@@ -106,57 +122,59 @@ def _combined(columns: Sequence[np.ndarray]) -> np.ndarray:
 
 
 class Triples(Ordering):
-    """Orders the sampled positions, or all of them, by their next ``count`` symbols."""
+    """Orders the sampled positions, or else the wanted ones, by their next ``count`` symbols."""
 
-    def __init__(self, alphabet: Alphabet, sampled: bool, count: int = 3):
-        self._alphabet, self._sampled, self._fields = alphabet, sampled, _SYMBOL_FIELDS[:count]
-        symbol = unsigned(alphabet.bits)
+    def __init__(self, level: Level, sampled: bool, count: int = 3):
+        self._level, self._sampled, self._fields = level, sampled, _SYMBOL_FIELDS[:count]
+        symbol = unsigned(level.bits)
         self.dtype = np.dtype([*((field, symbol) for field in self._fields), ("slot", np.uint32)])
 
     def positions(self, block: dict) -> Positions:
-        symbols = self._alphabet.decode(block["symbols"])
-        places = sampled_positions(len(symbols)) if self._sampled else np.arange(len(symbols))
+        symbols = self._level.symbols(block)
+        if self._sampled:
+            places = sampled_positions(len(symbols))
+        else:
+            places = np.flatnonzero(self._level.wanted(block))
         padded = np.pad(symbols, (0, 3))
 
         def records(chosen: np.ndarray) -> np.ndarray:
             built, at = np.empty(len(chosen), self.dtype), places[chosen]
-            built["slot"] = chosen
+            built["slot"] = chosen if self._sampled else at
             for offset, field in enumerate(self._fields):
                 built[field] = padded[offset:][at]
             return built
 
-        return Positions(self._alphabet.leads(symbols, len(self._fields))[places], records)
+        return Positions(self._level.leads(symbols, len(self._fields))[places], records)
 
     def ranks(self, records: np.ndarray) -> np.ndarray:
         return _ranks(_combined([records[field] for field in self._fields]))
 
 
 class Suffixes(Ordering):
-    """Orders all suffixes, given the ``ranks`` of the sampled ones.
+    """Orders the wanted suffixes, given the ``ranks`` of the sampled ones.
 
     A record holds two symbols, and the ranks of the next positions that are 1 and 2 modulo 3.
     """
 
-    def __init__(self, alphabet: Alphabet, rank_bits: int, depth: int, more_fields: Sequence = ()):
-        self._alphabet, self._rank, self._depth = alphabet, unsigned(rank_bits), depth
-        symbols = [(field, unsigned(alphabet.bits)) for field in _SYMBOL_FIELDS[:2]]
+    def __init__(self, level: Level, rank_bits: int, depth: int, more_fields: Sequence = ()):
+        self._level, self._rank, self._depth = level, unsigned(rank_bits), depth
+        symbols = [(field, unsigned(level.bits)) for field in _SYMBOL_FIELDS[:2]]
         ranks = [("at_one", self._rank), ("at_two", self._rank)]
         self.dtype = np.dtype([*symbols, *ranks, ("slot", np.uint32), *more_fields])
 
     def positions(self, block: dict) -> Positions:
-        symbols = self._alphabet.decode(block["symbols"])
-        padded = np.pad(symbols, (0, 1))
-        parts = np.split(np.frombuffer(block["ranks"], self._rank), [(len(symbols) + 2) // 3])
-        ones, twos = (np.pad(part, (0, 1)) for part in parts)
+        symbols, places = self._level.symbols(block), np.flatnonzero(self._level.wanted(block))
+        padded, third = np.pad(symbols, (0, 1)), (len(symbols) + 2) // 3
+        parts = np.split(np.frombuffer(block["ranks"], self._rank), [third])
+        ones, twos = (np.pad(part, (0, third + 1 - len(part))) for part in parts)
 
         def records(chosen: np.ndarray) -> np.ndarray:
-            built = np.empty(len(chosen), self.dtype)
-            built["slot"] = chosen
-            built["first"], built["second"] = padded[chosen], padded[1:][chosen]
-            built["at_one"], built["at_two"] = ones[(chosen + 1) // 3], twos[chosen // 3]
+            built, at = np.empty(len(chosen), self.dtype), places[chosen]
+            built["slot"], built["first"], built["second"] = at, padded[at], padded[1:][at]
+            built["at_one"], built["at_two"] = ones[(at + 1) // 3], twos[at // 3]
             return built
 
-        return Positions(self._alphabet.leads(symbols, self._depth)[:-1], records)
+        return Positions(self._level.leads(symbols, self._depth)[places], records)
 
     def ranks(self, records: np.ndarray) -> np.ndarray:
         """After each shift two of the three residue classes are sampled, and can be compared."""
@@ -182,36 +200,36 @@ class SuffixSorter:
 
     def rank_sample(self, strings: Strings, depth: int) -> tuple[DataFrame, int]:
         """The table with the ``ranks`` of the sampled suffixes, and the width of those in bits."""
-        length = strings.length * 2 // 3
-        if 3 * strings.alphabet.bits < 32:
-            table = strings.table.select("block", "symbols")
-            reduced = Strings(table, strings.alphabet.of_triples(), length)
+        level, length, blocks = strings.level, strings.length * 2 // 3, ["block", "wanted"]
+        if 3 * level.bits < 32:
+            table, level = strings.table.select(*blocks, "symbols"), level.of_packed_triples()
         else:
-            triples, blocks = Triples(strings.alphabet, sampled=True), strings.table.select("block")
-            table, bits = self._sort(strings.table, triples, length, blocks, "symbols")
-            reduced = Strings(table, Alphabet.of_names(bits), length)
+            names, bits = self._sort(strings.table, Triples(level, sampled=True), length)
+            table = self._gather(names, strings.table.select(blocks), "symbols")
+            level = level.of_names(bits)
+        reduced = Strings(table, level, length)
         ranked = self.rank_suffixes(reduced, math.ceil(depth / 3), beside=strings.table)
-        self.scope.release(strings.table, reduced.table)
+        self.scope.release(strings.table)
         return ranked
 
     def rank_suffixes(
         self, strings: Strings, depth: int, beside: DataFrame
     ) -> tuple[DataFrame, int]:
-        """``beside`` with the ``ranks`` of all suffixes, and the width of those in bits."""
+        """``beside`` with the ``ranks`` of the wanted suffixes, and the width of those in bits."""
         if depth <= 3:
-            triples = Triples(strings.alphabet, sampled=False, count=depth)
-            return self._sort(strings.table, triples, strings.length, beside, "ranks")
-        sampled, bits = self.rank_sample(strings, depth)
-        suffixes = Suffixes(strings.alphabet, bits, depth)
-        merged = self._sort(sampled, suffixes, strings.length, beside, "ranks")
-        self.scope.release(sampled)
-        return merged
-
-    def _sort(
-        self, table: DataFrame, ordering: Ordering, n_records: int, beside: DataFrame, column: str
-    ) -> tuple[DataFrame, int]:
-        splitters = choose_splitters(table, ordering, n_records)
-        named = sort_and_answer(
-            table, ordering, splitters, beside=beside, column=column, wave_records=self.wave_records
-        )
-        return named, splitters.name_bits
+            table, ordering = strings.table, Triples(strings.level, sampled=False, count=depth)
+        else:
+            table, sample_bits = self.rank_sample(strings, depth)
+            ordering = Suffixes(strings.level, sample_bits, depth)
+        ranks, bits = self._sort(table, ordering, strings.length)
+        self.scope.release(table)
+        return self._gather(ranks, beside, "ranks"), bits
+
+    def _sort(self, table: DataFrame, ordering: Ordering, at_most: int) -> tuple[list, int]:
+        splitters = choose_splitters(table, ordering, at_most)
+        return sort_in_waves(table, ordering, splitters, self.wave_records), splitters.name_bits
+
+    def _gather(self, waves: list[DataFrame], beside: DataFrame, column: str) -> DataFrame:
+        gathered = stored(gather(waves, beside, column))
+        self.scope.release(*waves)
+        return gathered

@@ -76,7 +76,9 @@ def suspect_pieces(texts: DataFrame, n_bytes: int, window: int) -> DataFrame:
         return (_cut(batch, anchors) for batch in slices(batches))
 
     expected = 2 * n_bytes // (anchors.spacing + 1)
-    counts = tally(texts, anchors.distinct, if_shared, expected_keys=expected, ceiling=COUNT_CEILING)
+    counts = tally(
+        texts, anchors.distinct, if_shared, expected_keys=expected, ceiling=COUNT_CEILING
+    )
     counts = stored(counts.where(F.col("summary").isNotNull()).drop("n_keys"))
     rows = attach(texts.drop("copies", "n_bytes"), counts, "text_id", "inner")
     pieces = rows.mapInArrow(cut, "text_key binary, first_id long, start long, piece binary")

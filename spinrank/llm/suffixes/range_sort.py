@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame
 
 from spinrank.llm.common.arrays import from_binary, mix, run_bounds, to_binary
 from spinrank.llm.common.frames import stored, union_all
-from spinrank.runtime import scratch_scope
 
 RANGE_RECORDS = 500_000
 # The sample of splitters is collected, so beyond this many ranges they grow longer instead.
@@ -91,45 +90,39 @@ def map_blocks(table: DataFrame, work: Callable[[dict], dict], schema: str) -> D
     return table.mapInArrow(run, schema)
 
 
-def choose_splitters(table: DataFrame, ordering: Ordering, n_records: int) -> Splitters:
-    """Splitters for about ``n_records`` records. The sample only balances the work."""
-    ranges = min(MAX_RANGES, math.ceil(n_records / RANGE_RECORDS))
+def choose_splitters(table: DataFrame, ordering: Ordering, at_most: int) -> Splitters:
+    """Splitters for up to about ``at_most`` records. The sample only balances the work."""
+    range_records = max(RANGE_RECORDS, math.ceil(at_most / MAX_RANGES))
 
     def sample(block: dict) -> dict:
         positions, chance = ordering.positions(block), np.random.default_rng(block["block"])
-        size = chance.poisson(len(positions.leads) * ranges * SAMPLES_PER_RANGE / n_records)
+        size = chance.poisson(len(positions.leads) * SAMPLES_PER_RANGE / range_records)
         chosen = chance.integers(len(positions.leads), size=size)
         bounds = np.unique([0, size])
         records, leads = positions.records(chosen), positions.leads[chosen]
         return {"records": to_binary(records, bounds), "leads": to_binary(leads, bounds)}
 
-    rows = map_blocks(table, sample, "records binary, leads binary").collect() if ranges > 1 else []
+    samples = map_blocks(table, sample, "records binary, leads binary")
+    rows = samples.collect() if at_most > range_records else []
     records = np.frombuffer(b"".join(row.records for row in rows), ordering.dtype)
     leads = np.frombuffer(b"".join(row.leads for row in rows), np.uint64)
     ranks = ordering.ranks(records)
     chosen = np.argsort(ranks)[SAMPLES_PER_RANGE::SAMPLES_PER_RANGE]
     first_equal = np.searchsorted(ranks[chosen], ranks[chosen])
-    return Splitters(records[chosen], leads[chosen], first_equal, n_records // max(1, ranges))
-
-
-def sort_and_answer(
-    table: DataFrame,
-    ordering: Ordering,
-    splitters: Splitters,
-    *,
-    beside: DataFrame,
-    column: str,
-    wave_records: int,
-) -> DataFrame:
-    """Stores ``beside``, a table by block, with the answers to the block's slots in ``column``.
-
-    The ranges are sorted in waves of about ``wave_records``, so that the shuffle files of only one
-    wave are on disk at a time.
+    return Splitters(records[chosen], leads[chosen], first_equal, range_records)
+
+
+def sort_in_waves(
+    table: DataFrame, ordering: Ordering, splitters: Splitters, wave_records: int
+) -> list[DataFrame]:
+    """Stores the answers of all ranges, in one table per wave of about ``wave_records``.
+
+    The shuffle files of only one wave are on disk at a time.
     """
     ranges = len(splitters.records) + 1
     waves = min(ranges, max(1, math.ceil(ranges * splitters.range_records / wave_records)))
 
-    def replies(wave: int) -> DataFrame:
+    def answers(wave: int) -> DataFrame:
         own = range(wave * ranges // waves, (wave + 1) * ranges // waves)
         parcels = map_blocks(
             table,
@@ -141,11 +134,14 @@ def sort_and_answer(
             "block long, slots binary, answers binary",
         )
 
-    with scratch_scope() as scope:
-        parts = [replies(0)] if waves == 1 else [stored(replies(wave)) for wave in range(waves)]
-        paired = beside.groupBy("block").cogroup(union_all(parts).groupBy("block"))
-        schema = f"{beside.schema.toDDL()}, {column} binary"
-        return scope.keep(stored(paired.applyInArrow(lambda a, b: _gather(a, b, column), schema)))
+    return [stored(answers(wave)) for wave in range(waves)]
+
+
+def gather(waves: list[DataFrame], beside: DataFrame, column: str) -> DataFrame:
+    """``beside``, a table by block, with the answers to the block's slots in ``column``."""
+    paired = beside.groupBy("block").cogroup(union_all(waves).groupBy("block"))
+    schema = f"{beside.schema.toDDL()}, {column} binary"
+    return paired.applyInArrow(lambda row, replies: _gather(row, replies, column), schema)
 
 
 def _deal(block: dict, ordering: Ordering, splitters: Splitters, wave: range) -> dict:

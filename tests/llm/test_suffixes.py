@@ -15,6 +15,8 @@ from spinrank.llm.suffixes.range_sort import _deal, choose_splitters, unsigned
 from spinrank.runtime import scratch_scope
 from tests.llm.corpora import bag, frame, place, with_clashing_columns
 
+BLOCKS = "block long, symbols binary, wanted binary"
+
 
 def kept_by_brute_force(docs, window: int) -> Counter:
     contents = [(doc_id, (text or "").encode()) for doc_id, text in docs]
@@ -41,14 +43,16 @@ def test_equal_windows_hold_the_same_anchors_and_at_least_one(texts, window):
         for at in range(start, end - window + 1):
             inside = (starts >= at) & (starts + anchors.length <= at + window)
             held = (starts[inside] - at).tolist(), hashes[inside].tolist()
-            assert inside.any() and seen.setdefault(batch.data[at:][:window].tobytes(), held) == held
+            content = batch.data[at : at + window].tobytes()
+            assert inside.any() and seen.setdefault(content, held) == held
 
 
 def test_ranks_order_all_suffixes_to_the_given_depth(spark, as_if_huge):
     chance, depth = random.Random(5), 50
-    strings = [bytes(chance.choices(b"\0a\xff", [1, 12, 1], k=n)) for n in (*range(1, 14), 900, 901, 902)]
+    lengths = [*range(1, 14), 900, 901, 902]
+    strings = [bytes(chance.choices(b"\0a\xff", [1, 12, 1], k=length)) for length in lengths]
     strings += [b"a" * 800, b"ab" * 300, strings[-1]]
-    table = frame(spark, enumerate(strings), "block long, symbols binary")
+    table = frame(spark, [(n, s, b"\1" * len(s)) for n, s in enumerate(strings)], BLOCKS)
     with scratch_scope() as scope:
         source = Strings(table, BYTES, sum(map(len, strings)))
         ranked, bits = SuffixSorter(scope, 3000).rank_suffixes(source, depth, table)
@@ -62,8 +66,8 @@ def test_ranks_order_all_suffixes_to_the_given_depth(spark, as_if_huge):
 
 
 def test_one_hot_key_is_spread_over_all_ranges(spark, as_if_huge):
-    block, triples = {"block": 0, "symbols": b"a" * 20_000}, Triples(BYTES, sampled=False)
-    table = frame(spark, [block.values()], "block long, symbols binary")
+    block = {"block": 0, "symbols": b"a" * 20_000, "wanted": b"\1" * 20_000}
+    table, triples = frame(spark, [block.values()], BLOCKS), Triples(BYTES, sampled=False)
     splitters = choose_splitters(table, triples, 20_000)
     parcels = _deal(block, triples, splitters, range(len(splitters.records) + 1))
     sizes = [len(records) // triples.dtype.itemsize for records in parcels["records"].to_pylist()]

@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 from spinrank.functions.columns import TIE_DECIMALS, norm, tie_key
 from spinrank.functions.selection import PRUNING_MARGIN, Ranking
 from spinrank.models.factors import FactorModel
-from spinrank.operators.encoding import TRACK, USER
 from spinrank.operators.metrics import Scorecard, truth_sizes
 from spinrank.operators.numbering import number_rows
 from spinrank.operators.pairs import PAIR, of_users
@@ -42,26 +41,27 @@ TIERS_PER_DOUBLING = 8
 class Shelves:
     """A model's tracks, prepared for any number of searches.
 
-    ``head`` is the first shelf, whose size is bounded. ``rest`` holds the other tracks with their
-    shelf and tier, and ``tiers`` the bounds of each tier. A small catalog has no tiers.
+    ``head`` is the first shelf, whose size is bounded, and ``head_vectors`` its collected rows.
+    ``rest`` holds the other tracks with their shelf and tier, and ``tiers`` each tier's bounds.
+    A small catalog has no tiers.
     """
 
-    head: pa.Table
+    head: DataFrame
+    head_vectors: pa.Table
     rest: DataFrame | None
     tiers: list[Row]
 
     @classmethod
     def of(cls, model: FactorModel) -> "Shelves":
-        is_user = F.col("kind") == USER
-        count, rank, typical_norm = model.vectors.agg(
-            F.count_if(F.col("kind") == TRACK),
-            F.max(F.size("features")),
-            F.avg(F.when(is_user, norm("features"))),
-        ).first()
+        def with_head(head: DataFrame, rest: DataFrame | None, tiers: list[Row]) -> "Shelves":
+            return cls(head, head.select("track_id", track_vector()).toArrow(), rest, tiers)
+
+        count, rank = model.tracks.agg(F.count("*"), F.max(F.size("features"))).first()
         size = min(MAX_SHELF_TRACKS, MAX_SHELF_NUMBERS // (rank or 1))
         if count <= size:
-            return cls(model.tracks.select("track_id", track_vector()).toArrow(), None, [])
-        tracks = _shelve(model.tracks, typical_norm or 0.0, size)
+            return with_head(model.tracks, None, [])
+        typical_norm = model.users.agg(F.avg(norm("features"))).first()[0] or 0.0
+        tracks = _shelve(model.tracks, typical_norm, size)
         head, rest = tracks.where(F.col("place") < size), tracks.where(F.col("place") >= size)
         tiers = rest.groupBy("tier", "typical_norm").agg(
             F.min("shelf").alias("first_shelf"),
@@ -71,7 +71,7 @@ class Shelves:
             F.max("bias").alias("bias"),
             F.max("promise").alias("promise"),
         )
-        return cls(head.select("track_id", track_vector()).toArrow(), rest, tiers.collect())
+        return with_head(head, rest, tiers.collect())
 
 
 def top_tracks(
@@ -226,12 +226,11 @@ def _visit_head(
 ) -> DataFrame:
     """Send all users to the first shelf. It is bounded, so it and its ids are broadcast."""
     if marks:
-        on_shelf = users.sparkSession.createDataFrame(shelves.head.select(["track_id"]))
-        marks = marks.join(F.broadcast(on_shelf), "track_id", "left_semi")
+        marks = marks.join(F.broadcast(shelves.head.select("track_id")), "track_id", "left_semi")
     marks, place = _either(marks, guests), _head_place(slices)
     visits = users.withColumns(place | {"floor": F.lit(None).cast("double")})
     marks = marks and marks.withColumns(place)
-    return score_visits(visits, shelves.head, marks, slices, ranking, packed_marks)
+    return score_visits(visits, shelves.head_vectors, marks, slices, ranking, packed_marks)
 
 
 def _shelve(tracks: DataFrame, typical_norm: float, shelf_size: int) -> DataFrame:

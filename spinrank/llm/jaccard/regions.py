@@ -9,7 +9,7 @@ Bit ``n`` of ``guest`` tells that a copy came as a guest at level ``n``. A linke
 exactly one final region with no such bit in common, and is counted only there.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import count
 
 import numpy as np
@@ -20,6 +20,7 @@ from spinrank.llm.common.arrays import expand
 from spinrank.llm.common.frames import attach, stored, union_all
 from spinrank.llm.common.groups import map_groups
 from spinrank.llm.jaccard.shingles import Similarity, unpacked
+from spinrank.runtime import shuffle_partitions
 
 # A cell with more sets than this is split again, if the last split made it clearly smaller.
 LEAF_SETS = 256
@@ -27,7 +28,7 @@ MAX_REMAINING_SHARE = 0.9
 # There is one guest bit per level. Cells that are still large then are joined as they are.
 MAX_LEVELS = 63
 MAX_PIVOTS = 64
-# A large region is dealt to its cells by several tasks, with about this many sets each.
+# A large region is dealt to its cells in shares of at least this many sets, a few per task.
 SHARE_SETS = 256
 # Widens windows and narrows cores, so that rounding can neither lose nor invent a link.
 SLACK = 1e-9
@@ -64,19 +65,21 @@ def final_regions(members: DataFrame, similarity: Similarity) -> DataFrame:
 def _split(members: DataFrame, level: int, similarity: Similarity) -> DataFrame:
     """Each share of a region sees the same pivot candidates first, and then its own sets."""
     population = F.col("population")
-    shares = F.ceil(population / SHARE_SETS)
+    tasks = shuffle_partitions(members.sparkSession)
+    shares = F.least(F.ceil(population / SHARE_SETS), F.lit(4 * tasks))
     lot = F.pmod(F.xxhash64("text_id", F.lit(level)), population)
-    candidates = members.where(lot < F.least(F.sqrt(population), F.lit(MAX_PIVOTS))).select(
+    candidates = members.where(lot < F.least(2 * F.sqrt(population), F.lit(MAX_PIVOTS))).select(
         "*", F.explode(F.sequence(F.lit(0), shares - 1)).alias("share"), F.lit(False).alias("dealt")
     )
     dealt = members.withColumns({"share": lot % shares, "dealt": F.lit(True)})
 
     def deal(rows: Iterator[dict]) -> Iterator[dict]:
-        pivots = Pivots(similarity)
+        drawn, pivots = [], None
         for row in rows:
             if not row["dealt"]:
-                pivots.offer(unpacked(row))
+                drawn.append(unpacked(row))
                 continue
+            pivots = pivots or Pivots.among(drawn, similarity)
             for cell, radius, is_guest in pivots.cells(unpacked(row)):
                 guest = row["guest"] | is_guest << level
                 yield row | {"region": f"{row['region']}/{cell}", "radius": radius, "guest": guest}
@@ -96,19 +99,37 @@ class Pivots:
         self._holders = np.empty(0, np.int64)
         self._sizes = np.empty(0, np.int64)
 
+    @classmethod
+    def among(cls, candidates: Sequence[np.ndarray], similarity: Similarity) -> "Pivots":
+        """One pivot for each group of candidates so near that their windows would coincide.
+
+        A pivot need not be a text. It is made of the shingles that half of its group have, which
+        for near copies is their original: twice as near to each as they are to one another.
+        """
+        leaders, groups, pivots = cls(similarity), [], cls(similarity)
+        for shingles in candidates:
+            distances = leaders.distances(shingles)
+            if (distances > leaders._cell_radius + leaders._reach).all():
+                leaders._add(shingles)
+                groups.append([shingles])
+            elif distances.min() <= leaders._cell_radius:
+                groups[distances.argmin()].append(shingles)
+        for group in groups:
+            shingles, votes = np.unique(np.concatenate(group), return_counts=True)
+            pivots._add(shingles[votes >= min(len(group) / 2, votes.max())])
+        return pivots
+
+    def _add(self, shingles: np.ndarray) -> None:
+        places = np.searchsorted(self._shingles, shingles)
+        self._shingles = np.insert(self._shingles, places, shingles)
+        self._holders = np.insert(self._holders, places, len(self._sizes))
+        self._sizes = np.append(self._sizes, len(shingles))
+
     def distances(self, shingles: np.ndarray) -> np.ndarray:
         low, high = (np.searchsorted(self._shingles, shingles, side) for side in ("left", "right"))
         common = np.bincount(self._holders[expand(low, high - low)], minlength=len(self._sizes))
         return 1 - common / (len(shingles) + self._sizes - common)
 
-    def offer(self, shingles: np.ndarray) -> None:
-        """Take a set as a pivot, unless it is so near another that their windows would coincide."""
-        if (self.distances(shingles) > self._cell_radius + self._reach).all():
-            places = np.searchsorted(self._shingles, shingles)
-            self._shingles = np.insert(self._shingles, places, shingles)
-            self._holders = np.insert(self._holders, places, len(self._sizes))
-            self._sizes = np.append(self._sizes, len(shingles))
-
     def cells(self, shingles: np.ndarray) -> Iterator[tuple[int, float, bool]]:
         """(cell, distance to its pivot, whether as a guest) for each cell that needs the set."""
         distances = self.distances(shingles).tolist()

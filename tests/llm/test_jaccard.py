@@ -10,6 +10,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from spinrank.llm.common.components import connected_components
+from spinrank.llm.jaccard import leaves
 from spinrank.llm.jaccard.join import drop_near_duplicates, jaccard_join
 from spinrank.llm.jaccard.regions import final_regions
 from spinrank.llm.jaccard.shingles import Similarity
@@ -110,3 +111,15 @@ def test_components_of_a_scattered_chain_and_a_star(spark):
     assert set(labels) == {*range(301), *range(400, 600), 999}
     assert sorted(Counter(labels.values()).values()) == [201, 301]
     assert all(labels[a] == labels[b] for a, b in edges if a != b)
+
+
+def test_a_large_group_of_near_copies_is_counted_without_comparing_them(spark, monkeypatch):
+    def refuse(*_):
+        raise AssertionError("two tiles were compared")
+
+    monkeypatch.setattr(leaves, "_intersections", refuse)
+    chance = random.Random(11)
+    original = prose(chance, 200)
+    texts = {edited(chance, original, 2) for _ in range(1500)}
+    result = jaccard_join(frame(spark, enumerate(texts)))
+    assert bag(result, "component_id", "n_links") == {(0, len(texts) - 1): len(texts)}

@@ -22,12 +22,16 @@ _WIDE_ROW_OPTIONS = {
     "parquet.block.size": 16 * 2**20,
     "parquet.page.size.row.check.min": 1,
 }
-_DROP_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_LEAN_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # The JVM and each Python worker hold several copies of a batch, all outside the heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
 
 
 def stored(frame: DataFrame) -> DataFrame:
     """``materialize`` for wide rows. The shuffle files behind the table are dropped at once."""
-    with temporary_settings(frame.sparkSession, _DROP_SHUFFLE_FILES):
+    with temporary_settings(frame.sparkSession, _LEAN_SETTINGS):
         return materialize(frame, options=_WIDE_ROW_OPTIONS)
 
 

@@ -28,6 +28,8 @@ SESSION_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # By default every sort of a short task first allocates and clears a page of up to 64 MB.
     "spark.buffer.pageSize": "2m",
+    # A job that repeats dozens of small plans would otherwise compile them anew each time.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Training loops leave a shuffle behind per step; a collection lets Spark release them.
     "spark.cleaner.periodicGC.interval": "2min",
 }
@@ -167,6 +169,9 @@ def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iter
 @cache
 def _fixed_plan_session(spark: SparkSession) -> SparkSession:
     twin = spark.newSession()
+    for name, value in spark.conf.getAll.items() - twin.conf.getAll.items():
+        if twin.conf.isModifiable(name) or not name.startswith("spark."):
+            twin.conf.set(name, value)
     twin.conf.set("spark.sql.adaptive.enabled", "false")
     return twin
 

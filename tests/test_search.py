@@ -169,3 +169,13 @@ def test_strict_precision_quarantines_leaks_and_refuses_to_score(spark, odd_dir,
     with pytest.raises(LeakageError, match="in test"):
         stored_models.unseen_precision_at_k(spark, odd_dir, out_dir, strict=True)
     assert not snapshots.load(spark, f"{out_dir}/quarantine").read("leaked_pairs").isEmpty()
+
+
+def test_evaluation_over_many_shelves_stores_no_lists(spark, odd_dir, as_if_huge, monkeypatch):
+    truth = read_pairs(spark, odd_dir, "test")
+    holdout = Holdout(truth)
+    written = record_calls(monkeypatch, exact_search, "materialize")
+    holdout.scorecard(read_model(spark, odd_dir), 500)
+    with_tracks = [table for table, in written if "track_id" in table.schema.simpleString()]
+    assert [table.columns for table in with_tracks] == [["user_id", "rank", "track_id", "score"]]
+    assert with_tracks[0].count() <= truth.count()

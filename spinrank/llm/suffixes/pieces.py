@@ -1,6 +1,6 @@
 """The parts of a corpus whose suffixes are worth sorting.
 
-Sorting moves some seventy bytes per suffix, and most text repeats nowhere. Anchors are substrings
+Sorting moves some fifty bytes per suffix, and most text repeats nowhere. Anchors are substrings
 that are picked by their own content, so densely that every window holds one (closed syncmers). A
 window with an anchor that no other text has cannot be a repeat, and is left out. No repeat is lost.
 

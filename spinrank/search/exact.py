@@ -101,7 +101,11 @@ def search(
     head_lists = materialize(_visit_head(users, shelves, marks, slices, ranking))
     floors = head_lists.select("user_id", F.get("entries", ranking.k - 1)["score"].alias("floor"))
     deeper = _visit_tiers(users.join(floors, "user_id"), shelves, marks, None, ranking)
-    return best_per_user(_entries(head_lists.unionByName(deeper)), ranking)
+    # Only the lists to which a later shelf has something to add are sorted again.
+    deeper = materialize(deeper.where(F.size("entries") > 0))
+    final, challenged = (head_lists.join(deeper, "user_id", how) for how in ("anti", "semi"))
+    merged = best_per_user(_entries(challenged.unionByName(deeper)), ranking)
+    return _entries(final).unionByName(merged)
 
 
 class Holdout:

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 
 from spinrank.llm.common.arrays import from_binary, mix, run_bounds, to_binary
 from spinrank.llm.common.frames import stored, union_all
+from spinrank.runtime import settle_worker
 
 RANGE_RECORDS = 500_000
 # The sample of splitters is collected, so beyond this many ranges they grow longer instead.
@@ -83,6 +84,7 @@ def map_blocks(table: DataFrame, work: Callable[[dict], dict], schema: str) -> D
     """The columns that ``work`` returns for each row, with one row in Python's memory at a time."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        settle_worker()
         for batch in batches:
             for at in range(len(batch)):
                 yield pa.record_batch(work(batch.slice(at, 1).to_pylist()[0]))

@@ -114,7 +114,8 @@ def _judge_pieces(pieces: DataFrame, window: int, sorter: SuffixSorter) -> DataF
     repeats = sort_in_waves(ranked, windows, splitters, sorter.wave_records)
     marked = gather(repeats, ranked.select("block", "piece_keys", "sizes", "owners"), "repeated")
     schema = "piece_key binary, owner long, size long, spans array<long>"
-    return map_blocks(marked, lambda block: _piece_spans(block, window), schema)
+    # Unless they are stored in between, the two steps take two Python workers per task.
+    return map_blocks(stored(marked), lambda block: _piece_spans(block, window), schema)
 
 
 def _pack_blocks(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:

@@ -20,6 +20,7 @@ from spinrank.llm.common.arrays import (
     to_binary,
 )
 from spinrank.llm.common.texts import slices
+from spinrank.runtime import settle_worker
 
 BLOCK_KEYS = 1_000_000
 BUCKET_KEYS = 1_000_000
@@ -52,6 +53,7 @@ def tally(
         return len(keys) + len(batch), (batch["text_id"].to_numpy(), np.diff(bounds), keys)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        settle_worker()
         for block in in_chunks(map(keyed, slices(batches)), BLOCK_KEYS):
             yield from _ask(*map(np.concatenate, zip(*block)), buckets, ceiling)
 

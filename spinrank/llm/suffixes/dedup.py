@@ -33,7 +33,13 @@ from spinrank.llm.common.frames import (
 )
 from spinrank.llm.common.spans import cut_out, span
 from spinrank.llm.common.texts import hash_windows
-from spinrank.llm.suffixes.difference_cover import BYTES, Strings, Suffixes, SuffixSorter
+from spinrank.llm.suffixes.difference_cover import (
+    BYTES,
+    Strings,
+    Suffixes,
+    SuffixSorter,
+    pack_wanted,
+)
 from spinrank.llm.suffixes.pieces import suspect_pieces
 from spinrank.llm.suffixes.range_sort import (
     Positions,
@@ -127,7 +133,7 @@ def _pack_blocks(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.
         yield pa.record_batch(
             {
                 "symbols": [b"".join(pieces)],
-                "wanted": to_binary(expand(-sizes, sizes) <= -window),
+                "wanted": [pack_wanted(expand(-sizes, sizes) <= -window)],
                 "piece_keys": [b"".join(keys)],
                 "sizes": to_binary(sizes),
                 "owners": to_binary(np.array(owners, np.int64)),

@@ -35,7 +35,7 @@ class Level:
     """How to read the strings at one depth of the recursion from the rows of a table.
 
     ``symbols`` gives a row's symbols, which take ``bits`` each. ``wanted`` marks the suffixes whose
-    ranks are needed; it derives from the column of that name, which has a byte per original symbol.
+    ranks are needed; it derives from the column of that name, which ``pack_wanted`` makes.
     """
 
     bits: int
@@ -51,30 +51,42 @@ class Level:
 
         def symbols(row: dict) -> np.ndarray:
             narrow = self.symbols(row)
-            return self.leads(narrow, 3)[sampled_positions(len(narrow))].astype(np.uint32) + 1
+            padded = np.pad(narrow, (0, 3)).astype(np.uint32)
+            triples = (padded[:-2] << self.bits | padded[1:-1]) << self.bits | padded[2:]
+            return at_sample(triples) + 1
 
         return Level(3 * self.bits + 1, symbols, self._needed)
 
     def _needed(self, row: dict) -> np.ndarray:
         """A wanted suffix needs the ranks of the sampled ones at most two symbols on."""
         padded = np.pad(self.wanted(row), (2, 1))
-        return (padded[2:] | padded[1:-1] | padded[:-2])[sampled_positions(len(padded) - 3)]
+        return at_sample(padded[2:] | padded[1:-1] | padded[:-2])
 
-    def leads(self, symbols: np.ndarray, most: int) -> np.ndarray:
-        """From each position and the end, up to ``most`` symbols as far as they fit 64 bits."""
+    def leads(self, symbols: np.ndarray, places: np.ndarray, most: int) -> np.ndarray:
+        """From each place, up to ``most`` symbols as far as they fit 64 bits."""
         count = min(most, 64 // self.bits)
         padded = np.pad(symbols, (0, count))
-        leads = np.zeros(len(symbols) + 1, np.uint64)
-        for offset in range(count):
+        leads = padded.take(places).astype(np.uint64)
+        for offset in range(1, count):
             leads <<= self.bits
-            leads |= padded[offset : offset + len(leads)]
+            leads |= padded[offset:].take(places)
         return leads
 
 
+def pack_wanted(marks: np.ndarray) -> bytes:
+    """One bit per suffix, and a last one that tells where they end."""
+    return np.packbits(np.append(marks, True)).tobytes()
+
+
+def _unpack_wanted(row: dict) -> np.ndarray:
+    bits = np.unpackbits(np.frombuffer(row["wanted"], np.uint8)).view(bool)
+    return bits[: np.flatnonzero(bits[-8:])[-1] - 8]
+
+
 BYTES = Level(
     bits=9,
     symbols=lambda row: np.frombuffer(row["symbols"], np.uint8).astype(np.uint16) + 1,
-    wanted=lambda row: np.frombuffer(row["wanted"], bool),
+    wanted=_unpack_wanted,
 )
 
 
@@ -87,9 +99,12 @@ class Strings:
     length: int
 
 
-def sampled_positions(length: int) -> np.ndarray:
-    """Positions 1 and then 2 modulo 3. The last triple of the first part always meets the end."""
-    return np.concatenate([np.arange(1, length + 1, 3), np.arange(2, length, 3)])
+def at_sample(values: np.ndarray) -> np.ndarray:
+    """Of values for a string's positions and its end, those at 1 and then at 2 modulo 3.
+
+    The end counts in the first part only, whose last triple thus always meets it.
+    """
+    return np.concatenate([values[1::3], values[2:-1:3]])
 
 
 def _sorted_ranks(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -132,7 +147,7 @@ class Triples(Ordering):
     def positions(self, block: dict) -> Positions:
         symbols = self._level.symbols(block)
         if self._sampled:
-            places = sampled_positions(len(symbols))
+            places = at_sample(np.arange(len(symbols) + 1))
         else:
             places = np.flatnonzero(self._level.wanted(block))
         padded = np.pad(symbols, (0, 3))
@@ -144,7 +159,7 @@ class Triples(Ordering):
                 built[field] = padded[offset:][at]
             return built
 
-        return Positions(self._level.leads(symbols, len(self._fields))[places], records)
+        return Positions(self._level.leads(symbols, places, len(self._fields)), records)
 
     def ranks(self, records: np.ndarray) -> np.ndarray:
         return _ranks(_combined([records[field] for field in self._fields]))
@@ -174,7 +189,7 @@ class Suffixes(Ordering):
             built["at_one"], built["at_two"] = ones[(at + 1) // 3], twos[at // 3]
             return built
 
-        return Positions(self._level.leads(symbols, self._depth)[places], records)
+        return Positions(self._level.leads(symbols, places, self._depth), records)
 
     def ranks(self, records: np.ndarray) -> np.ndarray:
         """After each shift two of the three residue classes are sampled, and can be compared."""

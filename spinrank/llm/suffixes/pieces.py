@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spinrank.llm.common.arrays import distinct_per_row, expand, sliding_min
+from spinrank.llm.common.arrays import distinct_per_row, expand, run_heads, sliding_min
 from spinrank.llm.common.frames import attach, digest, stored
 from spinrank.llm.common.tally import tally
 from spinrank.llm.common.texts import Texts, hash_windows, overlapping, slices
@@ -105,7 +105,8 @@ def _cut(batch: pa.RecordBatch, anchors: Anchors) -> pa.RecordBatch:
         at[hashes % CUT_ODDS < counts**2],
         closes,
     ]
-    cuts = np.unique(np.concatenate(cuts))
+    cuts = np.sort(np.concatenate(cuts))
+    cuts = cuts[run_heads(cuts)]
     inside = np.searchsorted(opens, cuts, "right") > np.searchsorted(closes, cuts, "right")
     starts, ends = cuts[inside], cuts[np.roll(inside, 1)] + anchors.window - 1
 

@@ -9,7 +9,13 @@ from hypothesis import strategies as st
 
 from spinrank.llm.common.texts import Texts
 from spinrank.llm.suffixes.dedup import remove_repeats
-from spinrank.llm.suffixes.difference_cover import BYTES, Strings, SuffixSorter, Triples
+from spinrank.llm.suffixes.difference_cover import (
+    BYTES,
+    Strings,
+    SuffixSorter,
+    Triples,
+    pack_wanted,
+)
 from spinrank.llm.suffixes.pieces import Anchors
 from spinrank.llm.suffixes.range_sort import _deal, choose_splitters, unsigned
 from spinrank.runtime import scratch_scope
@@ -52,7 +58,8 @@ def test_ranks_order_all_suffixes_to_the_given_depth(spark, as_if_huge):
     lengths = [*range(1, 14), 900, 901, 902]
     strings = [bytes(chance.choices(b"\0a\xff", [1, 12, 1], k=length)) for length in lengths]
     strings += [b"a" * 800, b"ab" * 300, strings[-1]]
-    table = frame(spark, [(n, s, b"\1" * len(s)) for n, s in enumerate(strings)], BLOCKS)
+    rows = [(n, text, pack_wanted([True] * len(text))) for n, text in enumerate(strings)]
+    table = frame(spark, rows, BLOCKS)
     with scratch_scope() as scope:
         source = Strings(table, BYTES, sum(map(len, strings)))
         ranked, bits = SuffixSorter(scope, 3000).rank_suffixes(source, depth, table)
@@ -66,7 +73,7 @@ def test_ranks_order_all_suffixes_to_the_given_depth(spark, as_if_huge):
 
 
 def test_one_hot_key_is_spread_over_all_ranges(spark, as_if_huge):
-    block = {"block": 0, "symbols": b"a" * 20_000, "wanted": b"\1" * 20_000}
+    block = {"block": 0, "symbols": b"a" * 20_000, "wanted": pack_wanted([True] * 20_000)}
     table, triples = frame(spark, [block.values()], BLOCKS), Triples(BYTES, sampled=False)
     splitters = choose_splitters(table, triples, 20_000)
     parcels = _deal(block, triples, splitters, range(len(splitters.records) + 1))

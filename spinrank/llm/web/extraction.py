@@ -22,10 +22,11 @@ def page_text(html: str) -> tuple[str | None, str]:
 def extract_text(pages: DataFrame) -> DataFrame:
     """Every row with the ``title`` and the ``text`` of its ``html``, in one pass without a shuffle.
 
-    All visible text is kept, menus and footers included. Visibility follows the markup and inline
-    styles; style sheets and scripts are not evaluated. Broken markup is mended and never an error.
-    Null or empty html gives an empty text and a null title. Each row stands alone, so ids may be
-    null or repeated. Input columns named ``title`` or ``text`` are replaced.
+    All visible text is kept, menus and footers included. Visibility follows the markup, inline
+    styles and the sheets within the page; linked sheets and scripts are not evaluated. Broken
+    markup is mended and never an error. Null or empty html gives an empty text and a null title.
+    Each row stands alone, so ids may be null or repeated. Input columns named ``title`` or ``text``
+    are replaced.
     """
 
     def rendered(column: pa.Array) -> pa.Array:

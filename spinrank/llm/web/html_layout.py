@@ -7,6 +7,7 @@ from itertools import accumulate, count
 from typing import NamedTuple
 from unicodedata import combining, east_asian_width
 
+from spinrank.llm.web.html_styles import inline_styles
 from spinrank.llm.web.html_tree import BLOCKS, CELLS, HEADINGS, LISTS, ROW_GROUPS, Element
 
 COLUMN_GAP = 2
@@ -67,6 +68,7 @@ class _Flow:
 
 
 def render(root: Element) -> str:
+    inline_styles(root)
     return _contents(root, _Context()).replace("\xa0", " ")
 
 

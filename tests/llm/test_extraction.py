@@ -39,6 +39,19 @@ RENDERINGS = {
         "a  x   y  b\n   zz\n\nc"
     ),
     "<td>no</td><td>table</td><b unfinished": "no table",
+    "<p class='x ad'>no<p class=Ad>yes<p id=n>no<style>@import x; .ad,P#n{display:none": "yes",
+    "<style>.t.on{display:block} .t{display:none}</style><b class=t>no</b><b class='t on'>a</b>b": (
+        "a\nb"
+    ),
+    "<style>i{display:none!important} #a,b{display:inline} b{display:none}</style>"
+    "<i id=a>no</i><b>no</b><b style=display:inline>yes</b>": "yes",
+    "<style>/* p{display:none} */ @media print{p{display:none}} div p,p:hover{display:none}</style>"
+    "<style media=print>p{display:none}</style><p>yes": "yes",
+    "<style>.open > .menu{display:block} .menu,.ad{display:none}</style>"
+    "<div class=open><p class=menu>yes<p class=ad>no": "yes",
+    "<style>div{display:inline-block}</style><div>Home</div><div>About</div>": "Home\nAbout",
+    "<template><style>p{display:none}</style></template><style>b{visibility:hidden}</style>"
+    "<p>yes<b>no</b>": "yes",
 }
 
 
@@ -68,6 +81,12 @@ def test_endless_junk_is_no_error(junk):
     assert page_text("start " + junk * (300_000 // len(junk)))[1].startswith("start")
 
 
+@pytest.mark.parametrize("junk", ["{", "}", "/*", "; ", "a,", ".a", "p{display:block}", " "])
+def test_endless_style_sheets_are_no_error(junk):
+    sheet = f"<style>{junk * (300_000 // len(junk))}{{display:block}}</style>"
+    assert page_text(sheet + "<p>x" * 5000)[1].count("x") == 5000
+
+
 def test_given_pages_keep_the_text_that_another_parser_sees(spark, medium_dir):
     class Visible(HTMLParser):
         text = ""

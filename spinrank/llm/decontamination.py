@@ -2,7 +2,8 @@
 
 Every passage of every text is a query against a BM25 index of the items. All items above a
 threshold are retrieved, however many, and then verified word by word. The corpus is not shuffled:
-it is scanned once per shard of the index, and a shard takes a million words of items.
+it is scanned once per shard of the index. A shard takes a million words of items, and is built only
+when the scan for the one before is stored, so memory does not grow with the benchmark.
 
 Items have ``item_id`` and either ``question`` and ``answer``, or a ``text`` whose last sentence is
 taken as the answer. Null and empty items match nothing, and repeated items count once.
@@ -70,12 +71,12 @@ def find_leaks(
                 if leaks := _leaks_in(batch, shard, criteria):
                     yield pa.RecordBatch.from_pylist(leaks, schema)
 
-        return texts.mapInArrow(scan, _LEAK_SCHEMA)
+        return stored(texts.mapInArrow(scan, _LEAK_SCHEMA))
 
     with scratch_scope() as scope:
         found = [search(shard) for shard in index_shards(items, criteria.stride)]
         leaks = union_all(found or [records_frame(docs.sparkSession, [], _LEAK_SCHEMA)])
-        return scope.keep(stored(leaks))
+        return scope.keep(leaks if len(found) == 1 else stored(leaks))
 
 
 def flag_leaks(

@@ -1,7 +1,9 @@
 """The test items here are made up."""
 
+import gc
 import math
 import random
+import weakref
 from collections import Counter
 
 import numpy as np
@@ -9,7 +11,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from spinrank.llm import jobs
+from spinrank.llm import benchmark_index, jobs
 from spinrank.llm.benchmark_index import split_off_answer
 from spinrank.llm.decontamination import LeakCriteria, decontaminate, find_leaks, flag_leaks
 from spinrank.llm.wand import BlockMaxIndex
@@ -54,6 +56,24 @@ def test_items_are_found_at_every_offset_and_in_disguise(spark, at_both_scales):
     assert {row.doc_id: row.item_ids for row in flagged.collect()} == expected
 
 
+def test_the_shards_of_a_large_benchmark_are_not_all_held_at_once(spark, monkeypatch):
+    build, shards, alive = benchmark_index._shard, [], []
+
+    def watched(*tables):
+        gc.collect()
+        alive.append(sum(shard() is not None for shard in shards))
+        shards.append(weakref.ref(shard := build(*tables)))
+        return shard
+
+    monkeypatch.setattr(benchmark_index, "_shard", watched)
+    monkeypatch.setattr(benchmark_index, "SHARD_WORDS", 150)
+    chance = random.Random(3)
+    texts = [(n, prose(chance, 20)) for n in range(30)]
+    leaks = find_leaks(frame(spark, texts), frame(spark, texts, ITEMS))
+    assert bag(leaks, "doc_id", "item_id") == Counter((n, n) for n in range(30))
+    assert len(alive) == 4 and max(alive) <= 1
+
+
 def test_scores_are_bm25_and_question_and_answer_are_verified_apart(spark):
     question, answer = "which of the two rivers is the longer one", "the northern river"
     items = [(7, question, answer), (8, "name the capital", None)]

@@ -1,6 +1,7 @@
 """Each operator applied to its whole table in a data folder."""
 
 import os
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -77,15 +78,19 @@ def token_totals(
     vocabulary: str | None = None,
     batch: str | None = None,
 ) -> DataFrame:
-    """Add the documents to a token rollup; its totals by source, language and tokenizer version.
+    """Bring a token rollup up to date; its totals by source, language and tokenizer version.
 
     ``vocabulary`` is a tokenizer file, by default one in the folder that ``TOKENIZER_DIR`` names.
-    The batch is named after the data folder unless ``batch`` is given, so a rerun adds nothing.
+    The documents are the whole corpus: a rerun into ``out_dir`` applies only what was inserted,
+    deleted or revised since. With a ``batch`` name they are a delivery instead, and added once.
     """
     path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)
     rollup = TokenRollup(spark, output_folder(spark, out_dir, "token_totals"))
-    docs = read_documents(spark, data_dir)
-    rollup.commit(batch or data_dir, [Tokenizer.from_file(path)], inserts=docs)
+    docs, tokenizers = read_documents(spark, data_dir), [Tokenizer.from_file(path)]
+    if batch:
+        rollup.commit(batch, tokenizers, inserts=docs)
+    else:
+        rollup.sync(f"sync-{uuid.uuid4().hex}", tokenizers, docs)
     return rollup.totals()
 
 

@@ -1,7 +1,8 @@
 """Token totals by source, language and tokenizer version, kept current by signed changes.
 
 A batch tokenizes only the texts it brings. Deletions and revisions take back the counts on record,
-so they need no old texts, and reading the totals never touches a document.
+so they need no old texts, and reading the totals never touches a document. Where no log of changes
+is kept, they are found by comparing a corpus with the hashes on record.
 """
 
 import base64
@@ -12,7 +13,7 @@ from dataclasses import dataclass
 from pathlib import Path
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spinrank.llm.common.frames import attach, or_empty, stored, union_all
@@ -28,8 +29,8 @@ _GROUP = ["source", "lang", "tokenizer"]
 _GROUP_SCHEMA = "source string, lang string, tokenizer string"
 _TABLES = {
     "counts": TableSpec(
-        f"doc_id long, {_GROUP_SCHEMA}, n_tokens long, n_bytes long, copies long",
-        ["doc_id", *_GROUP, "n_tokens", "n_bytes"],
+        f"doc_id long, {_GROUP_SCHEMA}, n_tokens long, n_bytes long, text_hash long, copies long",
+        ["doc_id", *_GROUP, "n_tokens", "n_bytes", "text_hash"],
         {"copies": F.sum},
     ),
     "totals": TableSpec(
@@ -102,9 +103,10 @@ class Tokenizer:
 
 
 def count_tokens(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
-    """(doc_id, source, lang, tokenizer, n_tokens, n_bytes) per row. A null text has no tokens.
+    """(doc_id, source, lang, tokenizer, n_tokens, n_bytes, text_hash) per row.
 
-    No special tokens are added, and their spellings within a text count as ordinary text.
+    A null text has no tokens. No special tokens are added, and their spellings within a text count
+    as ordinary text.
     """
     load, content = _COUNTERS[Path(tokenizer.name).suffix], tokenizer.content
 
@@ -114,14 +116,29 @@ def count_tokens(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
             yield pa.array([counter(text.as_py()) for text in texts], pa.int64())
 
     return docs.select(
-        F.col("doc_id").cast("long").alias("doc_id"),
-        *(F.col(name).cast("string").alias(name) for name in ("source", "lang")),
+        *_labels(),
         F.lit(tokenizer.version).alias("tokenizer"),
         F.arrow_udf(count, "long")(F.make_valid_utf8(or_empty())).alias("n_tokens"),
         F.octet_length(or_empty()).cast("long").alias("n_bytes"),
+        _text_hash(),
     )
 
 
+def _labels() -> list[Column]:
+    types = {"doc_id": "long", "source": "string", "lang": "string"}
+    return [F.col(name).cast(kind).alias(name) for name, kind in types.items()]
+
+
+def _id_key() -> Column:
+    """Never null, so that the null id joins with itself."""
+    return or_empty("doc_id").alias("id_key")
+
+
+def _text_hash() -> Column:
+    """Only the texts of one id are ever compared by it, so 64 bits are enough."""
+    return F.xxhash64(or_empty()).alias("text_hash")
+
+
 class TokenRollup:
     """Per-document counts and their totals under ``root``, which change together or not at all.
 
@@ -176,6 +193,24 @@ class TokenRollup:
             self._store.upsert(tables, {"batches": [*committed, batch]})
         return True
 
+    def sync(self, batch: str, tokenizers: Sequence[Tokenizer], docs: DataFrame) -> bool:
+        """Commit the inserts, deletes and revisions that turn the record into the corpus ``docs``.
+
+        Only new and changed documents are tokenized, or all if ``tokenizers`` are not those on
+        record. Returns False, and does nothing, if nothing differs or the batch was committed.
+        """
+        if not (committed := self.batches()) or not tokenizers:
+            return self.commit(batch, tokenizers, inserts=docs)
+        if batch in committed:
+            return False
+        with scratch_scope():
+            changed = stored(self._changed_ids(tokenizers, docs).select("*", _id_key()))
+            if changed.isEmpty():
+                return False
+            rows = docs.select(*_labels(), "text").select("*", _id_key())
+            current = attach(rows, changed.select("id_key"), "id_key", "semi")
+            return self.commit(batch, tokenizers, inserts=current, deletes=changed)
+
     def counts(self) -> DataFrame:
         """The rows of ``count_tokens`` on record, with the number of ``copies`` of each."""
         return self._store.read("counts").where(F.col("copies") != 0)
@@ -184,8 +219,17 @@ class TokenRollup:
         """(source, lang, tokenizer, n_documents, n_tokens, n_bytes), without emptied groups."""
         return self._store.read("totals").where(F.col("n_documents") != 0)
 
+    def _changed_ids(self, tokenizers: Sequence[Tokenizer], docs: DataFrame) -> DataFrame:
+        """The ids whose rows in ``docs`` and on record do not cancel out."""
+        versions = F.explode(F.lit([tokenizer.version for tokenizer in tokenizers]))
+        present = docs.select(*_labels(), _text_hash()).withColumn("tokenizer", versions)
+        recorded = self.counts().select(*present.columns, (-F.col("copies")).alias("copies"))
+        signed = present.withColumn("copies", F.lit(1)).unionByName(recorded)
+        balance = signed.groupBy(present.columns).agg(F.sum("copies").alias("copies"))
+        return balance.where(F.col("copies") != 0).select("doc_id").distinct()
+
     def _taken_back(self, going: Sequence[DataFrame]) -> DataFrame:
-        key = or_empty("doc_id").alias("id_key")
+        key = _id_key()
         ids = stored(union_all(docs.select(key) for docs in going).distinct())
         on_record = attach(self.counts().select("*", key), ids, "id_key", "semi")
         return on_record.drop("id_key").withColumn("copies", -F.col("copies"))

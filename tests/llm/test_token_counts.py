@@ -7,11 +7,18 @@ import sentencepiece
 import tokenizers
 
 from spinrank.files import Location
-from spinrank.llm import jobs, tables
+from spinrank.llm import jobs, tables, token_counts
 from spinrank.llm.token_counts import Tokenizer, TokenRollup, count_tokens
 from spinrank.sources import upserts
 from tests.helpers import Stopped, fail_on_call
-from tests.llm.corpora import as_documents, bag, frame, odd_texts, with_clashing_columns
+from tests.llm.corpora import (
+    as_documents,
+    bag,
+    frame,
+    odd_texts,
+    with_clashing_columns,
+    write_corpus,
+)
 
 
 def vocabulary(name: str) -> Tokenizer:
@@ -34,6 +41,36 @@ def test_the_job_counts_odd_rows_and_a_rerun_adds_nothing(spark, odd_corpus, out
         assert bag(jobs.token_totals(spark, odd_corpus, out_dir).drop("tokenizer")) == expected
 
 
+def test_the_job_follows_a_corpus_that_changes_in_place(spark, tmp_path, out_dir):
+    for texts in ([(1, "aaaa aaaa"), (2, "gone")], [(1, "q z j x v"), (3, "new")], []):
+        data_dir = write_corpus(tmp_path, docs := as_documents(texts))
+        totals = jobs.token_totals(spark, data_dir, out_dir)
+        assert bag(totals.drop("tokenizer")) == totals_from_scratch(docs)
+
+
+def test_a_sync_tokenizes_only_what_changed(spark, out_dir, monkeypatch):
+    def sync(batch, docs, name="byte_bpe_50k.tiktoken"):
+        rows = with_clashing_columns(frame(spark, docs, tables.DOCUMENTS))
+        return rollup.sync(batch, [vocabulary(name)], rows)
+
+    def counting(docs, tokenizer):
+        tokenized.append(bag(docs, "doc_id"))
+        return count_tokens(docs, tokenizer)
+
+    rollup, tokenized = TokenRollup(spark, out_dir), []
+    monkeypatch.setattr(token_counts, "count_tokens", counting)
+    same = as_documents([(1, "stays"), (2, None), (3, "twice"), (3, "twice")])
+    before = same + as_documents([(None, "no id"), (4, "a twin"), (4, "a twin"), (5, "moves")])
+    after = same + as_documents([(None, "edited"), (4, "a twin")]) + [(5, "moves", "de", "x", 5)]
+    assert sync("first", before) and sync("second", after)
+    assert not sync("third", after) and not sync("second", before)
+    assert tokenized[1:] == [Counter([(None,), (4,), (5,)])]
+    assert bag(rollup.totals().drop("tokenizer")) == totals_from_scratch(after)
+
+    assert sync("other vocabulary", after, "byte_bpe_50k.json")
+    assert set(bag(rollup.totals(), "tokenizer")) == {(vocabulary("byte_bpe_50k.json").version,)}
+
+
 def test_totals_after_changes_equal_a_recount(spark, out_dir, monkeypatch):
     def rows(docs):
         return with_clashing_columns(frame(spark, docs, tables.DOCUMENTS))

@@ -18,6 +18,8 @@ SCORES_PER_STEP = 250_000
 MIN_USERS_PER_STEP = 16
 # The most promising tracks, this many list lengths of them, are scored first to find a floor.
 HEAD_FACTOR = 8
+# So many users of similar length share one order of the shelf.
+BAND_USERS = 512
 # More groups give a tighter lower bound, and make it dearer to find.
 GROUPS_PER_ENTRY = 4
 # A track is ruled out only if it falls short by more than ties and rounding errors could make up.
@@ -87,7 +89,7 @@ class Tile:
         self.track_ids = shelf["track_id"].combine_chunks()
         self.users, self.tracks = to_matrix(users["vector"]), to_matrix(shelf["vector"])
         self.floors = users["floor"].fill_null(-np.inf).to_numpy()
-        self.cells_scored = 0
+        self.norms, self.cells_scored = _norms(self.tracks), 0
 
         rows = np.concatenate([positions_in(part["user_id"], self.user_ids) for part in marks])
         wanted = np.concatenate([part["wanted"].to_numpy() for part in marks]) & (rows >= 0)
@@ -107,19 +109,26 @@ class Tile:
             scored = scored.cast(pa.string()).unique()
             guests = scored.filter(pc.invert(pc.is_in(scored, self.track_ids)))
             self.track_ids = pa.concat_arrays([self.track_ids, guests])
-        self.id_order = pc.rank(self.track_ids).to_numpy().astype(np.int64)
+        self.id_order = np.arange(len(self.tracks))
+        if len(self.track_ids) > len(self.tracks):
+            self.id_order = pc.rank(self.track_ids).to_numpy().astype(np.int64)
 
-    def scorer(self, tracks: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
-        """Gives some users' scores of ``tracks``, and minus infinity for excluded pairs."""
+    def scorer(self, tracks: np.ndarray) -> Callable[..., np.ndarray]:
+        """Gives some users' scores of ``tracks``, and minus infinity for excluded pairs.
+
+        Given a matrix to fill, it scores as many of the tracks as fit, from place ``first`` on.
+        """
         vectors = self.tracks.take(tracks, axis=0).T
         places = np.full(len(self.tracks), -1, np.int32)
         places[tracks] = np.arange(len(tracks))
 
-        def score(users: np.ndarray) -> np.ndarray:
-            scores = self.users[users] @ vectors
+        def score(users: np.ndarray, out: np.ndarray | None = None, first: int = 0) -> np.ndarray:
+            width = len(tracks) if out is None else out.shape[1]
+            scores = np.matmul(self.users[users], vectors[:, first : first + width], out=out)
             rows, marks = self.excluded.of(users)
-            columns = places[self.excluded.tracks[marks]]
-            scores[rows[columns >= 0], columns[columns >= 0]] = -np.inf
+            columns = places[self.excluded.tracks[marks]] - first
+            scored = (columns >= 0) & (columns < width)
+            scores[rows[scored], columns[scored]] = -np.inf
             self.cells_scored += scores.size
             return scores
 
@@ -153,24 +162,35 @@ def in_steps(users: np.ndarray, tracks: int) -> list[np.ndarray]:
 
 
 def exact_lists(tile: Tile, ranking: Ranking, users: np.ndarray | None = None) -> Iterator[Lists]:
-    """Scores the head of the shelf, and then only the other tracks that could reach its floor."""
-    lengths, norms, biases = _norms(tile.users), _norms(tile.tracks), tile.tracks[:, -1]
-    by_promise, head_size = np.argsort(-(lengths.mean() * norms + biases)), HEAD_FACTOR * ranking.k
-    head, tail = np.split(by_promise, [head_size if 2 * head_size < len(norms) else len(norms)])
-    score_head, norms, biases = tile.scorer(head), norms[tail], biases[tail]
-
-    users = np.arange(len(lengths)) if users is None else users
-    # Users of similar length can skip the same tracks.
-    for some in in_steps(users[np.argsort(lengths[users])], len(by_promise)):
-        scores, tracks = score_head(some), head
+    """Searches the users in bands of similar length, which can skip the same tracks."""
+    users = np.arange(len(tile.users)) if users is None else users
+    users = users[np.argsort(_norms(tile.users[users]))]
+    for start in range(0, len(users), BAND_USERS):
+        yield from _search_band(tile, users[start : start + BAND_USERS], ranking)
+
+
+def _search_band(tile: Tile, users: np.ndarray, ranking: Ranking) -> Iterator[Lists]:
+    """Scores the head of the shelf, and then on to the last track that could reach its floor.
+
+    The shelf is put in the band's order once, so that no step has to gather vectors.
+    """
+    tracks = np.argsort(-(_norms(tile.users[users]).mean() * tile.norms + tile.tracks[:, -1]))
+    head = HEAD_FACTOR * ranking.k if 2 * HEAD_FACTOR * ranking.k < len(tracks) else len(tracks)
+    norms, biases = tile.norms[tracks[head:]], tile.tracks[tracks[head:], -1]
+    score, steps = tile.scorer(tracks), in_steps(users, len(tracks))
+    select = _wanted_entries if ranking.wanted_only else best_entries
+    room = np.empty(len(steps[0]) * len(tracks))
+    for some in steps:
+        scores = head_scores = score(some, np.empty((len(some), head)))
         floors = raised_floors(tile.floors[some], scores, ranking)
         needed = floors - PRUNING_MARGIN * (1 + np.abs(floors)) - tile.users[some, -2]
-        if len(hopeful := tail[lengths[some].max() * norms + biases >= needed.min()]):
-            scores = np.hstack([scores, tile.scorer(hopeful)(some)])
-            tracks = np.concatenate([head, hopeful])
+        hopeful = np.flatnonzero(_norms(tile.users[some]).max() * norms + biases >= needed.min())
+        if len(hopeful):
+            scores = room[: len(some) * (head + hopeful[-1] + 1)].reshape(len(some), -1)
+            scores[:, :head] = head_scores
+            score(some, scores[:, head:], first=head)
             floors = np.maximum(floors, raised_floors(tile.floors[some], scores, ranking))
-        select = _wanted_entries if ranking.wanted_only else best_entries
-        yield select(tile, some, tracks, scores, floors, ranking)
+        yield select(tile, some, tracks[: scores.shape[1]], scores, floors, ranking)
 
 
 def raised_floors(floors: np.ndarray, scores: np.ndarray, ranking: Ranking) -> np.ndarray:

@@ -115,8 +115,7 @@ class _Tastes:
         spreads = np.sqrt(np.bincount(self.of_user, strays, len(centres)) / sizes)
         # One more dimension rewards long track vectors, which gain most when a user strays.
         self._centres = np.column_stack([centres, OPTIMISM * spreads, np.ones(len(centres))])
-        norms = np.linalg.norm(features, axis=1)
-        self._tracks = np.vstack([features.T, norms, tile.tracks[:, -1]])
+        self._tracks = np.ascontiguousarray(np.vstack([features.T, tile.norms, tile.tracks[:, -1]]))
 
     def ratings(self, centre: int) -> np.ndarray:
         return self._centres[centre] @ self._tracks

@@ -5,6 +5,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from spinrank.functions import selection
 from spinrank.functions.selection import Ranking, lower_bounds, rank_cells, rank_tile
 from spinrank.models.factors import read_model
 from spinrank.operators.chart import Chart
@@ -46,8 +47,9 @@ def test_selection_equals_a_stable_sort(seed, columns, k):
     assert list(zip(cells, ranks)) == expected
 
 
+@pytest.mark.parametrize("band_users", [selection.BAND_USERS, 3])
 @given(st.integers(0, 10_000), st.integers(1, 150), st.integers(1, 6), st.booleans())
-def test_pruning_within_a_tile_loses_nothing(seed, size, k, wanted_only):
+def test_pruning_within_a_tile_loses_nothing(band_users, seed, size, k, wanted_only):
     chance = np.random.default_rng(seed)
 
     def vectors(count):
@@ -62,7 +64,9 @@ def test_pruning_within_a_tile_loses_nothing(seed, size, k, wanted_only):
         requests += [{"user_id": user, "track_id": track, "wanted": flag} for user, track in marked]
     shelf = [{"track_id": t, "vector": [*y[:-1], 1, y[-1]]} for t, y in tracks.items()]
     tables = (pa.Table.from_struct_array(pa.array(rows)) for rows in (requests, shelf))
-    found = rank_tile(*tables, Ranking(k, 9, wanted_only)).to_pylist()
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(selection, "BAND_USERS", band_users)
+        found = rank_tile(*tables, Ranking(k, 9, wanted_only)).to_pylist()
 
     lists = brute_force.top_lists(users, tracks, k, heard)
     entries = {

@@ -1,11 +1,26 @@
 """Large inputs must be moved sparingly, and with the same results. All rows here are made up."""
 
+import pytest
 from pyspark.sql import functions as F
 
-from spinrank.operators import chart
+from spinrank.operators import chart, sampling, skew
+from spinrank.runtime import materialize
 from tests.helpers import record_calls, rows_of
 
 
+@pytest.fixture(scope="module")
+def plays(spark):
+    """Forty listeners and one with a third of all rows, some of them reported again or invalid."""
+    user = "IF(id % 3 = 0, 'heavy', string(id % 40)) AS user_id"
+    track = "string(int(sqrt(id % 397))) AS track_id"
+    return materialize(spark.range(600).selectExpr(user, "id % 7 AS count", track))
+
+
+def shrink_tasks(monkeypatch) -> None:
+    monkeypatch.setattr(skew, "HOT_KEY_ROWS", 100)
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 50)
+
+
 def test_only_unfilled_lists_are_joined_with_later_chart_pages(spark, monkeypatch):
     monkeypatch.setattr(chart, "PAGE_PLACES", 4)
     tracks = chart.Chart.by(spark.range(10).selectExpr("string(id) AS track_id"), F.lit(1.0))
@@ -16,3 +31,13 @@ def test_only_unfilled_lists_are_joined_with_later_chart_pages(spark, monkeypatc
     expected = [("heavy", 1, "3"), ("heavy", 2, "5"), ("light", 1, "1"), ("light", 2, "2")]
     assert sorted(rows_of(entries.select("user_id", "rank", "track_id")).elements()) == expected
     assert {row.user_id for facts, *_ in joins for row in facts.collect()} == {"heavy"}
+
+
+def test_a_draw_counts_copies_in_bounded_tasks_and_stays_the_same(plays, monkeypatch):
+    rows = materialize(plays.union(plays.selectExpr("'a'", "1L", "NULL")).coalesce(1))
+    expected = rows_of(sampling.draw_share(rows, 0.25, 1))
+    shrink_tasks(monkeypatch)
+    stores = record_calls(monkeypatch, sampling, "materialize")
+    assert rows_of(sampling.draw_share(rows, 0.25, 1)) == expected
+    tasks = rows_of(stores[0][0].where("user_id <> 'a'").select(F.spark_partition_id()))
+    assert max(tasks.values()) <= 50

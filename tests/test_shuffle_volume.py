@@ -1,9 +1,12 @@
 """Large inputs must be moved sparingly, and with the same results. All rows here are made up."""
 
+from itertools import groupby
+
 import pytest
 from pyspark.sql import functions as F
 
 from spinrank.operators import chart, sampling, skew
+from spinrank.operators.pairs import pairs_by_user, to_pairs
 from spinrank.runtime import materialize
 from tests.helpers import record_calls, rows_of
 
@@ -41,3 +44,20 @@ def test_a_draw_counts_copies_in_bounded_tasks_and_stays_the_same(plays, monkeyp
     assert rows_of(sampling.draw_share(rows, 0.25, 1)) == expected
     tasks = rows_of(stores[0][0].where("user_id <> 'a'").select(F.spark_partition_id()))
     assert max(tasks.values()) <= 50
+
+
+def test_an_ordinary_users_pairs_stand_together(plays, monkeypatch):
+    shrink_tasks(monkeypatch)
+    found = pairs_by_user(plays).collect()
+    assert sorted(found) == sorted(to_pairs(plays).collect())
+    runs = [user for user, _ in groupby(row.user_id for row in found) if user != "heavy"]
+    assert len(runs) == len(set(runs)) == 40
+
+
+def test_only_the_facts_of_the_long_tail_are_shuffled(plays, as_if_huge, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_KEYS", 10)
+    tracks = materialize(plays.groupBy("track_id").agg(F.count("*").alias("n"), F.max("count")))
+    joins = record_calls(monkeypatch, skew, "skew_join")
+    joined = skew.popular_join(plays, tracks, "track_id", "n")
+    assert rows_of(joined) == rows_of(plays.join(tracks.drop("n"), "track_id"))
+    assert 0 < joins[0][0].count() < plays.count() / 2

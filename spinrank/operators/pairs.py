@@ -7,7 +7,7 @@ an id like any other.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spinrank.operators.skew import aggregate_by_key, skew_join
+from spinrank.operators.skew import aggregate_by_key, hot_groups, reads_little, skew_join
 from spinrank.sources.tables import TEST, TRAIN, VALIDATION
 
 PAIR = ["user_id", "track_id"]
@@ -84,6 +84,19 @@ def of_users(rows: DataFrame, users: DataFrame) -> DataFrame:
     return skew_join(rows, users.select("user_id"), "user_id", "left_semi").select(rows.columns)
 
 
+def pairs_of_users(rows: DataFrame, users: DataFrame) -> DataFrame:
+    """The pairs of ``users`` among stored rows, with one shuffle to both select and sum them.
+
+    Only heavy listeners are spread by a salt, and need a second one.
+    """
+    rows, users = valid_rows(rows), users.select("user_id")
+    heavy = None if reads_little(users) else hot_groups(rows, ["user_id"])
+    if heavy is None:
+        return to_pairs(rows.join(users, "user_id", "left_semi"))
+    ordinary = to_pairs(rows.where(~heavy).join(users, "user_id", "left_semi"))
+    return ordinary.unionByName(to_pairs(of_users(rows.where(heavy), users.where(heavy))))
+
+
 def users_in_all(rows: DataFrame, *splits: str) -> DataFrame:
     """The users who have a row in each of ``splits``."""
     flags = [F.bool_or(F.col("split") == split).alias(split) for split in splits]

@@ -86,7 +86,7 @@ def star_join(
 ) -> DataFrame:
     """``skew_join`` with each (dimension, keys) in turn. Hot keys are found once, in ``facts``."""
     joins = [(rows, (keys,) if isinstance(keys, str) else tuple(keys)) for rows, keys in dimensions]
-    shuffled = [keys for rows, keys in joins if not _reads_little(rows)]
+    shuffled = [keys for rows, keys in joins if not reads_little(rows)]
     hot_by_keys = dict(zip(shuffled, _hot_key_sizes(facts, *shuffled)))
     for dimension, keys in joins:
         if not (hot := hot_by_keys.get(keys)):
@@ -106,7 +106,7 @@ def popular_join(facts: DataFrame, dimension: DataFrame, key: str, weight: str)
     ``dimension`` has one narrow row per key, and ``weight`` is about its number of facts. The
     heaviest keys are broadcast, so only the facts of the long tail are shuffled.
     """
-    if _reads_little(dimension) or dimension.count() <= MAX_BROADCAST_KEYS:
+    if reads_little(dimension) or dimension.count() <= MAX_BROADCAST_KEYS:
         return facts.join(F.broadcast(dimension.drop(weight)), key)
     # Counts that add up to n take fewer than sqrt(2n) + 1 different values.
     weights, sizes = zip(*sorted(dimension.groupBy(weight).count().collect(), reverse=True))
@@ -129,7 +129,7 @@ def _salts_per_key(key_hash: Column, hot: dict[int, float], tasks: int) -> Colum
     return F.when(key_hash.isin(list(salts)), F.expr(f"map({entries})")[key_hash]).otherwise(1)
 
 
-def _reads_little(frame: DataFrame) -> bool:
+def reads_little(frame: DataFrame) -> bool:
     """Whether all files behind ``frame`` together stay below the session's broadcast threshold."""
     spark = frame.sparkSession
     threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").lower()

@@ -10,13 +10,14 @@ from spinrank.models import bias
 from spinrank.models.bias import DAMPING, BiasModel
 from spinrank.operators.chart import Chart
 from spinrank.operators.metrics import CUTOFF, LIST_LENGTH, ideal_gains
-from spinrank.operators.pairs import of_users, to_pairs, users_of, valid_rows
+from spinrank.operators.pairs import of_users, pairs_by_user, to_pairs, users_of, valid_rows
 from spinrank.operators.sampling import draw_share
 from spinrank.plans.common import (
     for_each_held_out_split,
     publish_results,
     read_histories,
     read_pairs,
+    read_pairs_by_user,
     stored_pairs,
 )
 from spinrank.runtime import (
@@ -66,9 +67,9 @@ def bias_users(spark: SparkSession, data_dir: str, *, damping: float = DAMPING)
 def bias_score_pairs(spark: SparkSession, data_dir: str, *, damping: float = DAMPING) -> DataFrame:
     """Predict the plays of every held-out pair, including those of unknown users and tracks."""
     held_out = read_splits(spark, data_dir, HELD_OUT)
-    histories = read_histories(spark, data_dir, users_of(held_out))
-    model = BiasModel.fit(read_pairs(spark, data_dir, TRAIN), damping, histories)
-    return model.score(to_pairs(held_out))
+    histories = materialize(read_histories(spark, data_dir, users_of(held_out)))
+    model = BiasModel.fit(read_pairs_by_user(spark, data_dir, TRAIN), damping, histories)
+    return model.score(materialize(pairs_by_user(held_out)))
 
 
 @releases_scratch

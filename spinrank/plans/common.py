@@ -6,7 +6,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spinrank.operators.pairs import PAIR, of_users, pairs_by_user, refuse_leaks, to_pairs
+from spinrank.operators.pairs import PAIR, pairs_by_user, pairs_of_users, refuse_leaks, to_pairs
 from spinrank.runtime import map_concurrently, materialize
 from spinrank.sources import snapshots
 from spinrank.sources.records import records_frame
@@ -27,7 +27,7 @@ def read_pairs_by_user(spark: SparkSession, data_dir: str, split: str) -> DataFr
 
 def read_histories(spark: SparkSession, data_dir: str, users: DataFrame) -> DataFrame:
     """The training pairs of ``users``. Other users' rows are dropped before they are aggregated."""
-    return to_pairs(of_users(read_split(spark, data_dir, TRAIN), users))
+    return pairs_of_users(read_split(spark, data_dir, TRAIN), users)
 
 
 def stored_pairs(spark: SparkSession, data_dir: str, splits: Sequence[str]) -> list[DataFrame]:

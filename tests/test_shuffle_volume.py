@@ -5,8 +5,8 @@ from itertools import groupby
 import pytest
 from pyspark.sql import functions as F
 
-from spinrank.operators import chart, sampling, skew
-from spinrank.operators.pairs import pairs_by_user, to_pairs
+from spinrank.operators import chart, pairs, sampling, skew
+from spinrank.operators.pairs import pairs_by_user, pairs_of_users, to_pairs
 from spinrank.runtime import materialize
 from tests.helpers import record_calls, rows_of
 
@@ -61,3 +61,11 @@ def test_only_the_facts_of_the_long_tail_are_shuffled(plays, as_if_huge, monkeyp
     joined = skew.popular_join(plays, tracks, "track_id", "n")
     assert rows_of(joined) == rows_of(plays.join(tracks.drop("n"), "track_id"))
     assert 0 < joins[0][0].count() < plays.count() / 2
+
+
+def test_only_heavy_histories_are_salted(spark, plays, as_if_huge, monkeypatch):
+    shrink_tasks(monkeypatch)
+    users = spark.createDataFrame([("heavy",), ("1",), ("absent",)], "user_id string")
+    joins = record_calls(monkeypatch, pairs, "skew_join")
+    assert rows_of(pairs_of_users(plays, users)) == rows_of(to_pairs(plays.join(users, "user_id")))
+    assert {row.user_id for row in joins[0][0].collect()} == {"heavy"}

@@ -177,11 +177,12 @@ def most_listened_experiment(
     spark: SparkSession, data_dir: str, *, k: int = LIST_LENGTH, cutoff: int = CUTOFF
 ) -> DataFrame:
     """Score unheard tracks ranked by their number of listeners, with the factor models' metrics."""
+    totals = bias.track_totals(read_pairs_by_user(spark, data_dir, TRAIN))
     chart, truth = concurrently(
         spark,
-        lambda: Chart.by(bias.track_totals(read_pairs(spark, data_dir, TRAIN)), F.col("pairs")),
-        lambda: materialize(to_pairs(read_splits(spark, data_dir, HELD_OUT))),
+        lambda: Chart.by(totals, F.col("pairs")),
+        lambda: materialize(pairs_by_user(read_splits(spark, data_dir, HELD_OUT))),
     )
     users = users_of(truth)
-    lists = chart.lists(users, read_histories(spark, data_dir, users), k)
+    lists = chart.lists(users, materialize(read_histories(spark, data_dir, users)), k)
     return for_each_held_out_split(lists.scorecard(truth, ["split"]).summary(cutoff), "users")

@@ -10,7 +10,7 @@ from spinrank.models import bias
 from spinrank.models.bias import DAMPING, BiasModel
 from spinrank.operators.chart import Chart
 from spinrank.operators.metrics import CUTOFF, LIST_LENGTH, ideal_gains
-from spinrank.operators.pairs import of_users, pairs_by_user, to_pairs, users_of, valid_rows
+from spinrank.operators.pairs import of_users, pairs_by_user, users_of, valid_rows
 from spinrank.operators.sampling import draw_share
 from spinrank.plans.common import (
     for_each_held_out_split,
@@ -123,7 +123,8 @@ def bias_experiment(
 
     def load(split: str) -> DataFrame:
         rows = read_split(spark, data_dir, split)
-        return materialize(to_pairs(rows if fraction == 1 else draw_share(rows, fraction, seed)))
+        drawn = rows if fraction == 1 else draw_share(rows, fraction, seed)
+        return materialize(pairs_by_user(drawn))
 
     with Stopwatch() as loading:
         train, test = map_concurrently(spark, load, [TRAIN, TEST])

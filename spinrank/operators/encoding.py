@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spinrank.operators.numbering import number_rows
-from spinrank.operators.skew import star_join
+from spinrank.operators.skew import popular_join, star_join
 from spinrank.runtime import map_concurrently
 from spinrank.sources import snapshots
 
@@ -74,12 +74,12 @@ class IdIndex:
         return users.unionByName(tracks)
 
     def encode(self, pairs: DataFrame) -> DataFrame:
-        """Add user_idx and track_idx. Pairs with an id that has no code are dropped."""
-        codes = [
-            (self.of_kind(kind).select("id", "idx").toDF(f"{kind}_id", f"{kind}_idx"), f"{kind}_id")
-            for kind in KINDS
-        ]
-        return star_join(pairs, codes).select(*pairs.columns, "user_idx", "track_idx")
+        """Add user_idx and track_idx to stored pairs. Those with an uncoded id are dropped."""
+        users = self.users.select("id", "idx").toDF("user_id", "user_idx")
+        tracks = self.tracks.select("id", "idx", "pairs").toDF("track_id", "track_idx", "_pairs")
+        with_tracks = popular_join(pairs, tracks, "track_id", "_pairs")
+        coded = star_join(with_tracks, [(users, "user_id")], keyed_like=pairs)
+        return coded.select(*pairs.columns, "user_idx", "track_idx")
 
 
 def append_new_ids(folder: str, updates: DataFrame) -> IdIndex:

@@ -83,11 +83,15 @@ def star_join(
     facts: DataFrame,
     dimensions: Sequence[tuple[DataFrame, str | Sequence[str]]],
     how: str = "inner",
+    keyed_like: DataFrame | None = None,
 ) -> DataFrame:
-    """``skew_join`` with each (dimension, keys) in turn. Hot keys are found once, in ``facts``."""
+    """``skew_join`` with each (dimension, keys) in turn. Hot keys are found once, in ``facts``.
+
+    Facts that are dear to compute can name the stored rows that they are ``keyed_like`` for that.
+    """
     joins = [(rows, (keys,) if isinstance(keys, str) else tuple(keys)) for rows, keys in dimensions]
     shuffled = [keys for rows, keys in joins if not reads_little(rows)]
-    hot_by_keys = dict(zip(shuffled, _hot_key_sizes(facts, *shuffled)))
+    hot_by_keys = dict(zip(shuffled, _hot_key_sizes(keyed_like or facts, *shuffled)))
     for dimension, keys in joins:
         if not (hot := hot_by_keys.get(keys)):
             facts = facts.join(dimension, list(keys), how)

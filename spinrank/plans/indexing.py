@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spinrank.operators.encoding import IdIndex, append_new_ids
-from spinrank.operators.pairs import PAIR, to_pairs, valid_rows
+from spinrank.operators.pairs import PAIR, pairs_by_user, to_pairs, valid_rows
 from spinrank.runtime import materialize, output_folder, releases_scratch
 from spinrank.sources import snapshots
 from spinrank.sources.origins import record_origin, require_origin
@@ -31,11 +31,10 @@ def apply_index(spark: SparkSession, data_dir: str, *, index_dir: str | None = N
 
     ``index_dir`` names stored dictionaries; without it they are built from the training split.
     """
-    pairs = to_pairs(read_splits(spark, data_dir))
+    pairs = materialize(pairs_by_user(read_splits(spark, data_dir)))
     if index_dir:
         index = IdIndex.load(spark, index_dir)
     else:
-        pairs = materialize(pairs)
         index = IdIndex.by_frequency(in_split(pairs, TRAIN))
     return index.encode(pairs).select("split", *PAIR, "user_idx", "track_idx", "plays")
 

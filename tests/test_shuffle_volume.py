@@ -6,9 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from spinrank.operators import chart, pairs, sampling, skew
+from spinrank.operators.encoding import IdIndex
 from spinrank.operators.pairs import pairs_by_user, pairs_of_users, to_pairs
 from spinrank.runtime import materialize
-from tests.helpers import record_calls, rows_of
+from tests.helpers import plan_of, record_calls, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -69,3 +70,10 @@ def test_only_heavy_histories_are_salted(spark, plays, as_if_huge, monkeypatch):
     joins = record_calls(monkeypatch, pairs, "skew_join")
     assert rows_of(pairs_of_users(plays, users)) == rows_of(to_pairs(plays.join(users, "user_id")))
     assert {row.user_id for row in joins[0][0].collect()} == {"heavy"}
+
+
+def test_coding_shuffles_no_pair_by_a_popular_track(plays, as_if_huge, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_KEYS", 100)
+    coded = IdIndex.by_id(plays).encode(plays)
+    assert "hashpartitioning(track_id" not in plan_of(coded)
+    assert rows_of(coded.select(plays.columns)) == rows_of(plays)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spinrank.operators.encoding import IdIndex, append_new_ids
-from spinrank.operators.pairs import PAIR, pairs_by_user, to_pairs, valid_rows
+from spinrank.operators.pairs import PAIR, pairs_by_user, valid_rows
 from spinrank.runtime import materialize, output_folder, releases_scratch
 from spinrank.sources import snapshots
 from spinrank.sources.origins import record_origin, require_origin
@@ -67,7 +67,7 @@ def interaction_matrix(spark: SparkSession, data_dir: str, out_dir: str | None =
 
     A cell holds the binary ``label`` and the count ``plays``, so one table serves both uses.
     """
-    pairs = materialize(to_pairs(read_splits(spark, data_dir)))
+    pairs = materialize(pairs_by_user(read_splits(spark, data_dir)))
     index = IdIndex.by_id(pairs)
     label = F.lit(1.0).alias("label")
     cells = index.encode(pairs).select("split", "user_idx", "track_idx", label, "plays")

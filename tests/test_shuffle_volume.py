@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from spinrank.operators import chart, pairs, sampling, skew
 from spinrank.operators.encoding import IdIndex
 from spinrank.operators.pairs import pairs_by_user, pairs_of_users, to_pairs
+from spinrank.plans.sampling import cold_track_holdout
 from spinrank.runtime import materialize
+from spinrank.sources import snapshots
 from tests.helpers import plan_of, record_calls, rows_of
 
 
@@ -77,3 +79,12 @@ def test_coding_shuffles_no_pair_by_a_popular_track(plays, as_if_huge, monkeypat
     coded = IdIndex.by_id(plays).encode(plays)
     assert "hashpartitioning(track_id" not in plan_of(coded)
     assert rows_of(coded.select(plays.columns)) == rows_of(plays)
+
+
+def test_few_cold_tracks_are_flagged_without_a_shuffle(spark, odd_dir, as_if_huge, monkeypatch):
+    published = record_calls(monkeypatch, snapshots, "publish_table")
+    monkeypatch.setattr(skew, "MAX_BROADCAST_KEYS", 0)
+    expected = rows_of(cold_track_holdout(spark, odd_dir))
+    monkeypatch.setattr(skew, "MAX_BROADCAST_KEYS", 1000)
+    assert rows_of(cold_track_holdout(spark, odd_dir)) == expected
+    assert "SortMergeJoin" not in plan_of(published[1][2])

@@ -9,6 +9,7 @@ from spinrank.operators import chart, pairs, sampling, skew
 from spinrank.operators.encoding import IdIndex
 from spinrank.operators.pairs import pairs_by_user, pairs_of_users, to_pairs
 from spinrank.plans.sampling import cold_track_holdout
+from spinrank.plans.stored_models import factor_rerank_lists
 from spinrank.runtime import materialize
 from spinrank.sources import snapshots
 from tests.helpers import plan_of, record_calls, rows_of
@@ -88,3 +89,10 @@ def test_few_cold_tracks_are_flagged_without_a_shuffle(spark, odd_dir, as_if_hug
     monkeypatch.setattr(skew, "MAX_BROADCAST_KEYS", 1000)
     assert rows_of(cold_track_holdout(spark, odd_dir)) == expected
     assert "SortMergeJoin" not in plan_of(published[1][2])
+
+
+def test_reranking_looks_for_hot_keys_without_shuffling(spark, odd_dir, as_if_huge, monkeypatch):
+    monkeypatch.setattr(skew, "HOT_KEY_ROWS", 10_000)
+    searches = record_calls(monkeypatch, skew, "_hot_key_sizes")
+    factor_rerank_lists(spark, odd_dir)
+    assert searches and not any("Exchange" in plan_of(rows) for rows, *_ in searches)

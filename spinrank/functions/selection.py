@@ -232,7 +232,15 @@ def _wanted_entries(
     live = np.flatnonzero((values >= floors[rows]) & (values > -np.inf))
     lowest = np.full(len(users), np.inf)
     np.minimum.at(lowest, rows[live], values[live] - ranking.tie_width)
-    rivals = np.flatnonzero(scores >= lowest[:, None])
+    is_rival = scores >= lowest[:, None]
+    if len(users) > 1 and np.count_nonzero(is_rival) > SCORES_PER_STEP:
+        # Users for whom whole shelves tie, as they do for a zero vector, are sorted few at a time.
+        halves = slice(len(users) // 2), slice(len(users) // 2, None)
+        return Lists.joined(
+            _wanted_entries(tile, users[half], tracks, scores[half], floors[half], ranking)
+            for half in halves
+        )
+    rivals = np.flatnonzero(is_rival)
     rival_rows, rival_columns = np.divmod(rivals, len(tracks))
     order, positions = _list_order(
         np.append(rows[live], rival_rows),

@@ -1,10 +1,13 @@
 """Large inputs must be moved sparingly, and with the same results. All rows here are made up."""
 
+import tracemalloc
 from itertools import groupby
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from spinrank.functions.selection import Ranking, rank_tile
 from spinrank.operators import chart, pairs, sampling, skew
 from spinrank.operators.encoding import IdIndex
 from spinrank.operators.pairs import pairs_by_user, pairs_of_users, to_pairs
@@ -96,3 +99,21 @@ def test_reranking_looks_for_hot_keys_without_shuffling(spark, odd_dir, as_if_hu
     searches = record_calls(monkeypatch, skew, "_hot_key_sizes")
     factor_rerank_lists(spark, odd_dir)
     assert searches and not any("Exchange" in plan_of(rows) for rows, *_ in searches)
+
+
+def test_users_for_whom_a_whole_shelf_ties_take_little_memory():
+    tracks, users = [f"{n:06}" for n in range(131_072)], [f"{n:02}" for n in range(16)]
+    shelf = pa.table({"track_id": tracks, "vector": [[1.0, 1.0, 0.0]] * len(tracks)})
+    requests = {
+        "user_id": users * 2,
+        "vector": [[0.0, 0.0, 1.0]] * 32,
+        "floor": pa.nulls(32, pa.float64()),
+        "track_id": [None] * 16 + tracks[:16],
+        "wanted": [None] * 16 + [True] * 16,
+    }
+    tracemalloc.start()
+    lists = rank_tile(pa.table(requests), shelf, Ranking(20, 9, wanted_only=True))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    ranks = [entry["rank"] for (entry,) in lists.sort_by("user_id")["entries"].to_pylist()]
+    assert ranks == list(range(1, 17)) and peak < 100e6

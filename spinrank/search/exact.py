@@ -100,7 +100,7 @@ def search(
     marks = marks and materialize(marks)
     head_lists = materialize(_visit_head(users, shelves, marks, slices, ranking))
     floors = head_lists.select("user_id", F.get("entries", ranking.k - 1)["score"].alias("floor"))
-    deeper = _visit_tiers(users.join(floors, "user_id"), shelves, marks, None, ranking)
+    deeper = _visit_tiers(users.join(floors, "user_id"), shelves, marks, None, ranking, ranking.k)
     # Only the lists to which a later shelf has something to add are sorted again.
     deeper = materialize(deeper.where(F.size("entries") > 0))
     final, challenged = (head_lists.join(deeper, "user_id", how) for how in ("anti", "semi"))
@@ -135,7 +135,8 @@ class Holdout:
         users, pairs, heavy = concurrently(
             spark, self.sizes.count, marks.count, lambda: hot_groups(marks, ["user_id"])
         )
-        self._slices = _head_slices(spark, users, pairs // max(1, users) + 1)
+        self._marks_per_user = pairs // max(1, users) + 1
+        self._slices = _head_slices(spark, users, self._marks_per_user)
         self._heavy_marks = None if heavy is None else marks.where(heavy)
         light = marks if heavy is None else marks.where(~heavy)
         self._packed = materialize(pack_marks(light.withColumns(_head_place(self._slices))))
@@ -166,9 +167,11 @@ class Holdout:
 
         hopeful = materialize(hopeful)
         floors = hopeful.groupBy("user_id").agg(F.min("score").alias("floor"))
-        excluded = self._excluded and _marks(self._excluded, wanted=False)
+        excluded = self._excluded and materialize(of_users(self._excluded, floors))
+        excluded = excluded and _marks(excluded, wanted=False)
         guests = hopeful.select(*PAIR, F.lit(True).alias("wanted"), "score")
-        deeper = _visit_tiers(users.join(floors, "user_id"), shelves, excluded, guests, ranking)
+        users, entries = users.join(floors, "user_id"), min(ranking.k, self._marks_per_user)
+        deeper = _visit_tiers(users, shelves, excluded, guests, ranking, entries)
         counts = hopeful.unionByName(_entries(deeper).where(F.col("rank") > 1))
         rank = (F.sum(F.col("rank") - 1) + 1).cast("int").alias("rank")
         return counts.groupBy(*PAIR).agg(rank).where(F.col("rank") <= ranking.k)
@@ -180,7 +183,8 @@ class Holdout:
         pairs = self._pairs
         if self._excluded:
             pairs = pairs.join(self._excluded, PAIR, "left_anti")
-        scored = best_per_user(FactorModel.of(users, shelves.rest).score(pairs), ranking)
+        scored = FactorModel.of(users, shelves.rest).score(pairs, keyed_like=self._pairs)
+        scored = best_per_user(scored, ranking)
         return scored.select(*PAIR, F.lit(True).alias("wanted"), "score")
 
 
@@ -262,10 +266,12 @@ def _visit_tiers(
     marks: DataFrame | None,
     guests: DataFrame | None,
     ranking: Ranking,
+    entries_per_visit: int,
 ) -> DataFrame:
     """Send each user, with their floor, to all shelves of the tiers that could reach it.
 
-    A mark goes to the shelf of its track, and a guest to every shelf that its user visits.
+    A mark goes to the shelf of its track, and a guest to every shelf that its user visits. Each
+    slice of visitors gets a copy of the shelf, so fewer ``entries_per_visit`` mean fewer copies.
     """
     tiers = {tier.tier: tier for tier in shelves.tiers}
     reachable = F.array(*[F.when(_could_reach_floor(tiers[at], ranking), at) for at in tiers])
@@ -274,7 +280,7 @@ def _visit_tiers(
 
     layout, tiles = [], 0
     for at, count in visitors.groupBy("tier").count().collect():
-        tier, slices = tiers[at], slices_for(count, ranking.k)
+        tier, slices = tiers[at], slices_for(count, entries_per_visit)
         layout.append(tier.asDict() | {"slices": slices, "tier_start": tiles})
         tiles += slices * (tier.last_shelf - tier.first_shelf + 1)
     schema = "tier int, first_shelf int, last_shelf int, slices int, tier_start int"

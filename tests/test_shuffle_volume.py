@@ -8,12 +8,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from spinrank.functions.selection import Ranking, rank_tile
+from spinrank.models.factors import FactorModel
 from spinrank.operators import chart, pairs, sampling, skew
 from spinrank.operators.encoding import IdIndex
 from spinrank.operators.pairs import pairs_by_user, pairs_of_users, to_pairs
 from spinrank.plans.sampling import cold_track_holdout
 from spinrank.plans.stored_models import factor_rerank_lists
 from spinrank.runtime import materialize
+from spinrank.search import exact
 from spinrank.sources import snapshots
 from tests.helpers import plan_of, record_calls, rows_of
 
@@ -117,3 +119,20 @@ def test_users_for_whom_a_whole_shelf_ties_take_little_memory():
     tracemalloc.stop()
     ranks = [entry["rank"] for (entry,) in lists.sort_by("user_id")["entries"].to_pylist()]
     assert ranks == list(range(1, 17)) and peak < 100e6
+
+
+def falling_model(spark) -> FactorModel:
+    """Every user's order is track 0, 1, 2 and so on."""
+    users = spark.range(40).selectExpr("string(id) AS user_id", "array(1d) features", "0d bias")
+    columns = "string(id) AS track_id", "array(20d - id) features", "0d bias"
+    return FactorModel.of(users, spark.range(20).selectExpr(*columns))
+
+
+def test_evaluation_copies_shelves_by_its_marks_and_not_the_list_length(spark, plays, monkeypatch):
+    monkeypatch.setattr(exact, "MAX_SHELF_TRACKS", 10)
+    truth = materialize(to_pairs(plays).where("user_id <> 'heavy'"))
+    holdout = exact.Holdout(truth)
+    cuts = record_calls(monkeypatch, exact, "slices_for")
+    hits = holdout.scorecard(falling_model(spark), 500).hits
+    assert hits.where("position = int(track_id) + 1").count() == truth.count()
+    assert cuts and all(entries <= 20 for _, entries in cuts)

@@ -32,6 +32,10 @@ MAX_SHELF_TRACKS = 131_072
 MAX_SHELF_NUMBERS = 8_000_000
 # Fewer users than this do not repay a task of their own.
 MIN_TILE_USERS = 256
+# If a first shelf of more tracks serves at most so many tiles, it is shuffled to them instead of
+# being collected, which would add up over the many models of a parameter search.
+SMALL_HEAD_TRACKS = 32_768
+MAX_HEAD_COPIES = 16
 # Shelves are ruled out in tiers that grow geometrically, this many per doubling of the catalog. So
 # even a trillion tracks make fewer than 200 tiers.
 TIERS_PER_DOUBLING = 8
@@ -41,19 +45,21 @@ TIERS_PER_DOUBLING = 8
 class Shelves:
     """A model's tracks, prepared for any number of searches.
 
-    ``head`` is the first shelf, whose size is bounded, and ``head_vectors`` its collected rows.
+    ``head`` is the first shelf, of bounded size, and ``head_vectors`` its rows if collected.
     ``rest`` holds the other tracks with their shelf and tier, and ``tiers`` each tier's bounds.
     A small catalog has no tiers.
     """
 
     head: DataFrame
-    head_vectors: pa.Table
+    head_vectors: pa.Table | None
     rest: DataFrame | None
     tiers: list[Row]
 
     @classmethod
-    def of(cls, model: FactorModel) -> "Shelves":
+    def of(cls, model: FactorModel, few_tiles: bool = False) -> "Shelves":
         def with_head(head: DataFrame, rest: DataFrame | None, tiers: list[Row]) -> "Shelves":
+            if few_tiles and min(count, size) > SMALL_HEAD_TRACKS:
+                return cls(head, None, rest, tiers)
             return cls(head, head.select("track_id", track_vector()).toArrow(), rest, tiers)
 
         count, rank = model.tracks.agg(F.count("*"), F.max(F.size("features"))).first()
@@ -151,7 +157,8 @@ class Holdout:
         _check_length(k)
         users = model.users.join(self.sizes, "user_id", "left_semi")
         ranking = Ranking(k, decimals, wanted_only=True)
-        positions = self._positions(users, Shelves.of(model), ranking)
+        shelves = Shelves.of(model, few_tiles=self._slices <= MAX_HEAD_COPIES)
+        positions = self._positions(users, shelves, ranking)
         hits = self._truth.join(positions.select(*PAIR, F.col("rank").alias("position")), PAIR)
         return Scorecard(self.sizes.join(model.users, "user_id", "left_semi"), hits, self._groups)
 
@@ -232,13 +239,14 @@ def _visit_head(
     guests: DataFrame | None = None,
     packed_marks: DataFrame | None = None,
 ) -> DataFrame:
-    """Send all users to the first shelf. It is bounded, so it and its ids are broadcast."""
+    """Send all users to the first shelf. It is bounded, so it and its ids can be broadcast."""
     if marks:
         marks = marks.join(F.broadcast(shelves.head.select("track_id")), "track_id", "left_semi")
     marks, place = _either(marks, guests), _head_place(slices)
     visits = users.withColumns(place | {"floor": F.lit(None).cast("double")})
     marks = marks and marks.withColumns(place)
-    return score_visits(visits, shelves.head_vectors, marks, slices, ranking, packed_marks)
+    head = shelves.head.withColumns(place) if shelves.head_vectors is None else shelves.head_vectors
+    return score_visits(visits, head, marks, slices, ranking, packed_marks)
 
 
 def _shelve(tracks: DataFrame, typical_norm: float, shelf_size: int) -> DataFrame:

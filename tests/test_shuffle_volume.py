@@ -136,3 +136,12 @@ def test_evaluation_copies_shelves_by_its_marks_and_not_the_list_length(spark, p
     hits = holdout.scorecard(falling_model(spark), 500).hits
     assert hits.where("position = int(track_id) + 1").count() == truth.count()
     assert cuts and all(entries <= 20 for _, entries in cuts)
+
+
+def test_a_large_first_shelf_reaches_few_tiles_without_being_collected(spark, plays, monkeypatch):
+    monkeypatch.setattr(exact, "SMALL_HEAD_TRACKS", 10)
+    truth = materialize(to_pairs(plays).where("user_id = '1'"))
+    visits = record_calls(monkeypatch, exact, "score_visits")
+    hits = exact.Holdout(truth).scorecard(falling_model(spark), 500).hits
+    assert hits.where("position = int(track_id) + 1").count() == truth.count() > 0
+    assert not isinstance(visits[0][1], pa.Table)

@@ -92,14 +92,31 @@ def _cells(centres: np.ndarray, count: int) -> Column:
 
 
 def _visit_cells(filed: DataFrame, centres: np.ndarray, reach: int, k: int) -> DataFrame:
+    """A track's own cell gives its list a floor, so the other cells return only what reaches it."""
+    ranking, cell = Ranking(k, TIE_DECIMALS), F.col("cell")
+    visitors = filed.withColumnRenamed("track_id", "user_id")
+    visitors = materialize(visitors.withColumn("cells", _cells(centres, reach)))
+    at_home = visitors.where(F.array_contains("cells", cell))
+    near = _cell_lists(filed, at_home.withColumn("floor", F.lit(None).cast("double")), ranking)
+    near = materialize(near)
+    floors = near.groupBy("user_id").agg(F.max(F.get("entries", k - 1)["score"]).alias("floor"))
+    away = materialize(visitors.join(floors, "user_id", "left"))
+    far = _cell_lists(filed, away.withColumn("cell", F.explode(_other_cells())), ranking)
+    entries = near.unionByName(far).select("user_id", F.inline("entries"))
+    return exact.best_per_user(entries, ranking)
+
+
+def _other_cells() -> Column:
+    return F.array_except("cells", F.array("cell"))
+
+
+def _cell_lists(filed: DataFrame, visitors: DataFrame, ranking: Ranking) -> DataFrame:
     """A crowded cell is split into shelves, and its visitors into slices."""
-    visitors = materialize(_as_users(filed).withColumn("cells", _cells(centres, reach)))
-    visitors = visitors.withColumn("cell", F.explode("cells")).drop("cells")
     visits = dict(visitors.groupBy("cell").count().collect())
     layout, tiles = [], 0
     for cell, size in filed.groupBy("cell").count().collect():
         shelves = math.ceil(size / exact.MAX_SHELF_TRACKS)
-        slices = slices_for(visits.get(cell, 1), k)
+        slices = slices_for(visits.get(cell, 1), ranking.k)
         layout.append({"cell": cell, "start": tiles, "shelves": shelves, "slices": slices})
         tiles += shelves * slices
     schema = "cell int, start int, shelves int, slices int"
@@ -113,8 +130,4 @@ def _visit_cells(filed: DataFrame, centres: np.ndarray, reach: int, k: int) -> D
     shelves = placed(filed, F.pmod(F.hash("track_id"), F.col("shelves")))
     visitors = placed(visitors, F.explode(F.sequence(F.lit(0), F.col("shelves") - 1)))
     itself = {"user_id": F.col("track_id"), "wanted": F.lit(False), "score": unknown}
-    ranking = Ranking(k, TIE_DECIMALS)
-    lists = score_visits(
-        visitors.withColumn("floor", unknown), shelves, shelves.withColumns(itself), tiles, ranking
-    )
-    return exact.best_per_user(lists.select("user_id", F.inline("entries")), ranking)
+    return score_visits(visitors, shelves, shelves.withColumns(itself), tiles, ranking)

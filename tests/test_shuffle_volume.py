@@ -3,6 +3,7 @@
 import tracemalloc
 from itertools import groupby
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from spinrank.operators.pairs import pairs_by_user, pairs_of_users, to_pairs
 from spinrank.plans.sampling import cold_track_holdout
 from spinrank.plans.stored_models import factor_rerank_lists
 from spinrank.runtime import materialize
-from spinrank.search import exact
+from spinrank.search import exact, neighbours
 from spinrank.sources import snapshots
 from tests.helpers import plan_of, record_calls, rows_of
 
@@ -145,3 +146,15 @@ def test_a_large_first_shelf_reaches_few_tiles_without_being_collected(spark, pl
     hits = exact.Holdout(truth).scorecard(falling_model(spark), 500).hits
     assert hits.where("position = int(track_id) + 1").count() == truth.count() > 0
     assert not isinstance(visits[0][1], pa.Table)
+
+
+def test_far_cells_return_only_neighbours_that_can_be_listed(spark, monkeypatch):
+    centres = np.array([[1.0, 0.0], [0.0, 1.0], [-1.0, 0.0], [0.0, -1.0]])
+    columns = "string(id) AS track_id", "array(cos(id), sin(id)) AS features", "0d AS bias"
+    tracks = spark.range(100).selectExpr(*columns)
+    filed = materialize(tracks.withColumn("cell", neighbours._cells(centres, 1)[0]))
+    expected = neighbours._exact_lists(neighbours._as_users(filed), filed, 3)
+    merges = record_calls(monkeypatch, exact, "best_per_user")
+    found = neighbours._visit_cells(filed, centres, 4, 3)
+    assert rows_of(found.drop("score")) == rows_of(expected.drop("score"))
+    assert merges[0][0].count() < 100 * 3 * 2

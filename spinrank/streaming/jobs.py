@@ -18,7 +18,14 @@ from spinrank.models import bias
 from spinrank.models.factors import read_model
 from spinrank.operators.lists import RankedLists
 from spinrank.operators.metrics import CUTOFF
-from spinrank.operators.pairs import PAIR, of_users, rejected_rows, to_pairs, users_of, valid_rows
+from spinrank.operators.pairs import (
+    PAIR,
+    of_users,
+    pairs_by_user,
+    rejected_rows,
+    users_of,
+    valid_rows,
+)
 from spinrank.operators.skew import skew_join
 from spinrank.runtime import concurrently, materialize, output_folder, releases_scratch
 from spinrank.search.exact import Shelves, search
@@ -115,7 +122,7 @@ def stream_bias_tracks(
     store = UpsertStore(spark, output_folder(spark, out_dir, "stream_bias_tracks"), TRACK_TOTALS)
     train = valid_rows(read_split(spark, data_dir, TRAIN))
     require_origin(store.root, train)
-    pairs = PartedTable.kept_in(f"{store.root}/static/pairs", train, PAIR, to_pairs)
+    pairs = PartedTable.kept_in(f"{store.root}/static/pairs", train, ["user_id"], pairs_by_user)
     if not store.exists():
         store.upsert({"track_totals": bias.track_totals(pairs.rows)})
 

@@ -17,7 +17,8 @@ from spinrank.plans.sampling import cold_track_holdout
 from spinrank.plans.stored_models import factor_rerank_lists
 from spinrank.runtime import materialize
 from spinrank.search import exact, neighbours
-from spinrank.sources import snapshots
+from spinrank.sources import parted, snapshots
+from spinrank.streaming.jobs import stream_bias_tracks
 from tests.helpers import plan_of, record_calls, rows_of
 
 
@@ -158,3 +159,11 @@ def test_far_cells_return_only_neighbours_that_can_be_listed(spark, monkeypatch)
     found = neighbours._visit_cells(filed, centres, 4, 3)
     assert rows_of(found.drop("score")) == rows_of(expected.drop("score"))
     assert merges[0][0].count() < 100 * 3 * 2
+
+
+def test_the_bias_stream_stores_a_users_pairs_in_one_part(spark, odd_dir, out_dir, monkeypatch):
+    monkeypatch.setattr(parted, "PART_ROWS", 60)
+    stream_bias_tracks(spark, odd_dir, out_dir)
+    stored = snapshots.load(spark, f"{out_dir}/static/pairs").read("rows")
+    users, parts = zip(*stored.select("user_id", parted.PART).distinct().collect())
+    assert len(users) == len(set(users)) and len(set(parts)) > 1

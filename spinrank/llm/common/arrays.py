@@ -1,6 +1,6 @@
 """NumPy helpers for the tasks. A ragged array is flat values plus the ``bounds`` of its rows."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -45,6 +45,44 @@ def run_bounds(values: np.ndarray) -> np.ndarray:
     return np.append(np.flatnonzero(run_heads(values)), len(values))
 
 
+def _digits(columns: Sequence[np.ndarray], bits: int) -> list[np.ndarray]:
+    """The tuples as numbers in digits of ``bits`` bits, the least significant first."""
+    digits, used = [np.zeros(len(columns[0]), np.uint64)], 0
+    for column in reversed(columns):
+        column = column.astype(np.uint64)
+        column -= column.min(initial=2**64 - 1)
+        width = int(column.max(initial=0)).bit_length()
+        while used + width > bits:
+            room = bits - used
+            digits[-1] |= (column & (2**room - 1)) << used
+            digits.append(np.zeros_like(column))
+            column, width, used = column >> room, width - room, 0
+        column <<= used
+        digits[-1] |= column
+        used += width
+    return digits
+
+
+def sort_tuples(columns: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The stable order of tuples of unsigned numbers, and in that order their ``run_heads``.
+
+    Each digit is sorted with its place in its low bits, which is much faster than ``argsort``.
+    """
+    places = np.arange(len(columns[0]), dtype=np.uint64)
+    place_bits, order = len(places).bit_length(), None
+    digits = _digits(columns, 64 - place_bits)
+    for digit in digits:
+        keys = (digit if order is None else digit.take(order)) << place_bits
+        keys |= places
+        keys.sort()
+        moved = (keys & (2**place_bits - 1)).view(np.int64)
+        order = moved if order is None else order.take(moved)
+    heads = run_heads(keys >> place_bits)
+    for digit in digits[:-1]:
+        heads |= run_heads(digit.take(order))
+    return order, heads
+
+
 def frequencies(values: np.ndarray) -> np.ndarray:
     """For each value, how often it occurs."""
     order = np.argsort(values)

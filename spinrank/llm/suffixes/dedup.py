@@ -19,6 +19,7 @@ from spinrank.llm.common.arrays import (
     in_chunks,
     merge_spans,
     run_bounds,
+    sort_tuples,
     to_binary,
 )
 from spinrank.llm.common.frames import (
@@ -167,7 +168,7 @@ class Windows(Suffixes):
         return Positions(suffixes.leads, records)
 
     def answers(self, records: np.ndarray, names: np.ndarray) -> np.ndarray:
-        order = np.argsort(names)
+        order, _ = sort_tuples([names])
         runs, owners = run_bounds(records["prefix"][order]), records["owner"][order]
         repeated = np.empty(len(records), np.uint8)
         repeated[order] = owners > np.repeat(np.minimum.reduceat(owners, runs[:-1]), np.diff(runs))

@@ -15,19 +15,22 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark.sql import DataFrame
 
-from spinrank.llm.common.arrays import run_heads
+from spinrank.llm.common.arrays import sort_tuples
 from spinrank.llm.common.frames import stored
 from spinrank.llm.suffixes.range_sort import (
     Ordering,
     Positions,
     choose_splitters,
     gather,
+    name_bits,
+    name_offsets,
     sort_in_waves,
     unsigned,
 )
 from spinrank.runtime import ScratchScope
 
-_SYMBOL_FIELDS = ("first", "second", "third")
+# Up to this many symbols, one sort moves less than the three of another level of recursion.
+_SYMBOL_FIELDS = ("first", "second", "third", "fourth", "fifth", "sixth")
 
 
 @dataclass(frozen=True)
@@ -107,33 +110,10 @@ def at_sample(values: np.ndarray) -> np.ndarray:
     return np.concatenate([values[1::3], values[2:-1:3]])
 
 
-def _sorted_ranks(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The order of the keys, and in that order how many keys are smaller."""
-    order = np.argsort(keys)
-    return order, np.maximum.accumulate(run_heads(keys[order]) * np.arange(len(keys)))
-
-
-def _ranks(keys: np.ndarray) -> np.ndarray:
-    order, smaller = _sorted_ranks(keys)
-    ranks = np.empty_like(smaller)
-    ranks[order] = smaller
-    return ranks
-
-
-def _combined(columns: Sequence[np.ndarray]) -> np.ndarray:
-    """One 64-bit key that orders like the tuples. What is too wide gives way to its ranks."""
-
-    def width(values: np.ndarray) -> int:
-        return int(values.max(initial=0)).bit_length()
-
-    keys = columns[0].astype(np.uint64)
-    for column in columns[1:]:
-        if width(keys) + width(column) > 64:
-            keys = _ranks(keys).view(np.uint64)
-            if width(keys) + width(column) > 64:
-                column = _ranks(column).view(np.uint64)
-        keys = keys << width(column) | column
-    return keys
+def _sorted_ranks(columns: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The order of the tuples, and in that order how many tuples are smaller."""
+    order, heads = sort_tuples(columns)
+    return order, np.maximum.accumulate(heads * np.arange(len(order)))
 
 
 class Triples(Ordering):
@@ -150,7 +130,7 @@ class Triples(Ordering):
             places = at_sample(np.arange(len(symbols) + 1))
         else:
             places = np.flatnonzero(self._level.wanted(block))
-        padded = np.pad(symbols, (0, 3))
+        padded = np.pad(symbols, (0, len(self._fields)))
 
         def records(chosen: np.ndarray) -> np.ndarray:
             built, at = np.empty(len(chosen), self.dtype), places[chosen]
@@ -162,7 +142,10 @@ class Triples(Ordering):
         return Positions(self._level.leads(symbols, places, len(self._fields)), records)
 
     def ranks(self, records: np.ndarray) -> np.ndarray:
-        return _ranks(_combined([records[field] for field in self._fields]))
+        order, smaller = _sorted_ranks([records[field] for field in self._fields])
+        ranks = np.empty_like(smaller)
+        ranks[order] = smaller
+        return ranks
 
 
 class Suffixes(Ordering):
@@ -198,8 +181,8 @@ class Suffixes(Ordering):
             at = np.flatnonzero(residues != -shift % 3)
             both, on_two = records.take(at), residues[at] == (2 - shift) % 3
             sampled = np.where(on_two, both["at_two"], both["at_one"])
-            keys = _combined([*(both[field] for field in _SYMBOL_FIELDS[:shift]), sampled])
-            order, smaller = _sorted_ranks(keys)
+            symbols = [both[field] for field in _SYMBOL_FIELDS[:shift]]
+            order, smaller = _sorted_ranks([*symbols, sampled])
             # A class counts its own members only at the shift that takes it to residue 1.
             on_two = on_two[order]
             ranks[at[order]] += smaller - on_two * (np.cumsum(on_two) - on_two)[smaller]
@@ -219,9 +202,9 @@ class SuffixSorter:
         if 3 * level.bits < 32:
             table, level = strings.table.select(*blocks, "symbols"), level.of_packed_triples()
         else:
-            names, bits = self._sort(strings.table, Triples(level, sampled=True), length)
-            table = self._gather(names, strings.table.select(blocks), "symbols")
-            level = level.of_names(bits)
+            names, offsets = self._sort(strings.table, Triples(level, sampled=True), length)
+            table = self._gather(names, offsets, strings.table.select(blocks), "symbols")
+            level = level.of_names(name_bits(offsets))
         reduced = Strings(table, level, length)
         ranked = self.rank_suffixes(reduced, math.ceil(depth / 3), beside=strings.table)
         self.scope.release(strings.table)
@@ -231,20 +214,23 @@ class SuffixSorter:
         self, strings: Strings, depth: int, beside: DataFrame
     ) -> tuple[DataFrame, int]:
         """``beside`` with the ``ranks`` of the wanted suffixes, and the width of those in bits."""
-        if depth <= 3:
+        if depth <= len(_SYMBOL_FIELDS):
             table, ordering = strings.table, Triples(strings.level, sampled=False, count=depth)
         else:
             table, sample_bits = self.rank_sample(strings, depth)
             ordering = Suffixes(strings.level, sample_bits, depth)
-        ranks, bits = self._sort(table, ordering, strings.length)
+        ranks, offsets = self._sort(table, ordering, strings.length)
         self.scope.release(table)
-        return self._gather(ranks, beside, "ranks"), bits
+        return self._gather(ranks, offsets, beside, "ranks"), name_bits(offsets)
 
-    def _sort(self, table: DataFrame, ordering: Ordering, at_most: int) -> tuple[list, int]:
+    def _sort(self, table: DataFrame, ordering: Ordering, at_most: int) -> tuple[list, np.ndarray]:
         splitters = choose_splitters(table, ordering, at_most)
-        return sort_in_waves(table, ordering, splitters, self.wave_records), splitters.name_bits
+        waves = sort_in_waves(table, ordering, splitters, self.wave_records)
+        return waves, name_offsets(waves, splitters)
 
-    def _gather(self, waves: list[DataFrame], beside: DataFrame, column: str) -> DataFrame:
-        gathered = stored(gather(waves, beside, column))
+    def _gather(
+        self, waves: list[DataFrame], offsets: np.ndarray, beside: DataFrame, column: str
+    ) -> DataFrame:
+        gathered = stored(gather(waves, beside, column, offsets))
         self.scope.release(*waves)
         return gathered

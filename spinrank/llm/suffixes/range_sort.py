@@ -14,8 +14,9 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from spinrank.llm.common.arrays import from_binary, mix, run_bounds, to_binary
+from spinrank.llm.common.arrays import bounds_of, from_binary, mix, run_bounds, to_binary
 from spinrank.llm.common.frames import stored, union_all
 from spinrank.runtime import settle_worker
 
@@ -23,9 +24,7 @@ RANGE_RECORDS = 500_000
 # The sample of splitters is collected, so beyond this many ranges they grow longer instead.
 MAX_RANGES = 2**17
 SAMPLES_PER_RANGE = 32
-# A range leaves room for the ranks of this many times its expected records.
-_HEADROOM = 8
-_MIN_RANK_BITS = 16
+_MIN_NAME_BITS = 16
 
 
 @dataclass(frozen=True)
@@ -54,27 +53,19 @@ class Ordering(ABC):
         """For each record, the number of smaller ones."""
 
     def answers(self, records: np.ndarray, names: np.ndarray) -> np.ndarray:
-        """What each record of a range learns, given its name in the whole order. 0 is not sent."""
+        """What each record of a range learns, given its name within the range. 0 is not sent."""
         return names
 
 
 @dataclass(frozen=True)
 class Splitters:
-    """The records between the ranges, in order. A name is a range's number above a rank in it."""
+    """The records between the ranges, in order."""
 
     records: np.ndarray
     leads: np.ndarray
     first_equal: np.ndarray
     range_records: int
 
-    @property
-    def rank_bits(self) -> int:
-        return max(_MIN_RANK_BITS, (_HEADROOM * self.range_records).bit_length())
-
-    @property
-    def name_bits(self) -> int:
-        return self.rank_bits + len(self.records).bit_length()
-
 
 def unsigned(bits: int) -> np.dtype:
     return np.min_scalar_type(2**bits - 1)
@@ -133,17 +124,40 @@ def sort_in_waves(
         )
         return parcels.groupBy("range").applyInArrow(
             lambda parcels: _sort_range(parcels, ordering, splitters),
-            "block long, slots binary, answers binary",
+            "block long, range long, names long, slots binary, answers binary",
         )
 
     return [stored(answers(wave)) for wave in range(waves)]
 
 
-def gather(waves: list[DataFrame], beside: DataFrame, column: str) -> DataFrame:
-    """``beside``, a table by block, with the answers to the block's slots in ``column``."""
-    paired = beside.groupBy("block").cogroup(union_all(waves).groupBy("block"))
+def name_offsets(waves: list[DataFrame], splitters: Splitters) -> np.ndarray:
+    """What turns each range's names into those of the whole order, and lastly the highest name.
+
+    A range names its distinct records from 1, its two splitters included, so its last name is the
+    next range's first. Names thus have no gaps, and are as narrow as they can be.
+    """
+    # A range without records of its own takes a step only if its splitters differ.
+    steps = np.append(np.diff(splitters.first_equal, prepend=0) > 0, 0)
+    for number, names in union_all(waves).groupBy("range").agg(F.max("names")).collect():
+        steps[number] = names - 1
+    steps[-1] += 1
+    return bounds_of(steps)
+
+
+def name_bits(offsets: np.ndarray) -> int:
+    return max(_MIN_NAME_BITS, int(offsets[-1]).bit_length())
+
+
+def gather(
+    waves: list[DataFrame], beside: DataFrame, column: str, offsets: np.ndarray | None = None
+) -> DataFrame:
+    """``beside``, a table by block, with the answers to the block's slots in ``column``.
+
+    Answers that are names need their ``name_offsets``.
+    """
+    paired = beside.groupBy("block").cogroup(union_all(waves).drop("names").groupBy("block"))
     schema = f"{beside.schema.toDDL()}, {column} binary"
-    return paired.applyInArrow(lambda row, replies: _gather(row, replies, column), schema)
+    return paired.applyInArrow(lambda row, replies: _gather(row, replies, column, offsets), schema)
 
 
 def _deal(block: dict, ordering: Ordering, splitters: Splitters, wave: range) -> dict:
@@ -171,24 +185,22 @@ def _deal(block: dict, ordering: Ordering, splitters: Splitters, wave: range) ->
 
 
 def _sort_range(parcels: pa.Table, ordering: Ordering, splitters: Splitters) -> pa.Table:
-    number, bits = parcels["range"][0].as_py(), splitters.rank_bits
+    number = parcels["range"][0].as_py()
     own, bounds = from_binary(parcels["records"], ordering.dtype)
     edges = slice(max(0, number - 1), number + 1)
     records = np.concatenate([own, splitters.records[edges]])
-    if len(records) + 1 >= 2**bits:
-        raise RuntimeError(f"range {number} got {len(records)} records, far beyond its share")
-    ranks = ordering.ranks(records)
-    names = ranks + ((number << bits) + 1)
-    # What ties with a splitter may lie in several ranges, and must get one name in all of them.
-    for rank, first in zip(ranks[len(own) :], splitters.first_equal[edges]):
-        names[ranks == rank] = ((first + 1) << bits) - 1
+    ranks, taken = ordering.ranks(records), np.zeros(len(records), bool)
+    taken[ranks] = True
+    names = np.cumsum(taken, dtype=np.uint32)
 
-    answers = ordering.answers(records, names.astype(unsigned(splitters.name_bits)))[: len(own)]
+    answers = ordering.answers(records, names[ranks])[: len(own)]
     sent = np.flatnonzero(answers)
     bounds = np.searchsorted(sent, bounds)
     return pa.table(
         {
             "block": parcels["block"],
+            "range": parcels["range"],
+            "names": np.full(len(parcels), names[-1], np.int64),
             "slots": to_binary(_as_steps(own["slot"][sent], bounds), bounds),
             "answers": to_binary(answers[sent], bounds),
         }
@@ -203,13 +215,16 @@ def _as_steps(slots: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return steps
 
 
-def _gather(row: pa.Table, replies: pa.Table, column: str) -> pa.Table:
+def _gather(row: pa.Table, replies: pa.Table, column: str, offsets: np.ndarray | None) -> pa.Table:
     """Slots after the last answered one are left off."""
     steps, bounds = from_binary(replies["slots"], np.uint32)
     reached = np.concatenate([[0], np.cumsum(steps, dtype=np.int64)])
     slots = reached[1:] - np.repeat(reached[bounds[:-1]], np.diff(bounds))
     packed, _ = from_binary(replies["answers"], np.uint8)
     answers = packed.view(f"u{len(packed) // len(slots)}") if len(slots) else packed
+    if offsets is not None:
+        own_offsets = offsets[replies["range"].to_numpy()].astype(unsigned(name_bits(offsets)))
+        answers = np.repeat(own_offsets, np.diff(bounds)) + answers.astype(own_offsets.dtype)
     by_slot = np.zeros(slots.max(initial=-1) + 1, answers.dtype)
     by_slot[slots] = answers
     return row.append_column(column, to_binary(by_slot))

@@ -7,7 +7,9 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from spinrank.llm.common.arrays import sort_tuples
 from spinrank.llm.common.texts import Texts
+from spinrank.llm.suffixes import difference_cover
 from spinrank.llm.suffixes.dedup import remove_repeats
 from spinrank.llm.suffixes.difference_cover import (
     BYTES,
@@ -19,6 +21,7 @@ from spinrank.llm.suffixes.difference_cover import (
 from spinrank.llm.suffixes.pieces import Anchors
 from spinrank.llm.suffixes.range_sort import _deal, choose_splitters, unsigned
 from spinrank.runtime import scratch_scope
+from tests.helpers import record_calls
 from tests.llm.corpora import bag, frame, place, with_clashing_columns
 
 BLOCKS = "block long, symbols binary, wanted binary"
@@ -72,6 +75,26 @@ def test_ranks_order_all_suffixes_to_the_given_depth(spark, as_if_huge):
     assert all(a == b or low < high for (a, low), (b, high) in zip(suffixes, suffixes[1:]))
 
 
+@given(st.lists(st.tuples(*[st.sampled_from([0, 1, 2**40, 2**63, 2**64 - 1])] * 3)))
+def test_tuples_of_any_width_are_sorted_stably(tuples):
+    order, heads = sort_tuples(np.array(tuples, np.uint64).reshape(-1, 3).T)
+    assert order.tolist() == sorted(range(len(tuples)), key=tuples.__getitem__)
+    assert [tuples[at] for at in order[heads]] == sorted(set(tuples))
+
+
+def test_shallow_suffixes_take_one_sort_and_get_ranks_without_gaps(spark, as_if_huge, monkeypatch):
+    text = bytes(random.Random(3).choices(b"abc", [9, 1, 1], k=5000))
+    table = frame(spark, [(0, text, pack_wanted([True] * len(text)))], BLOCKS)
+    sorts = record_calls(monkeypatch, difference_cover, "sort_in_waves")
+    with scratch_scope() as scope:
+        source = Strings(table, BYTES, len(text))
+        ranked, bits = SuffixSorter(scope, 9000).rank_suffixes(source, 6, table)
+        ranks = np.frombuffer(ranked.first().ranks, unsigned(bits))
+    prefixes = [text[at : at + 6] for at in range(len(text))]
+    names = {prefix: name for name, prefix in enumerate(sorted(set(prefixes)), start=1)}
+    assert ranks.tolist() == [names[prefix] for prefix in prefixes] and len(sorts) == 1
+
+
 def test_one_hot_key_is_spread_over_all_ranges(spark, as_if_huge):
     block = {"block": 0, "symbols": b"a" * 20_000, "wanted": pack_wanted([True] * 20_000)}
     table, triples = frame(spark, [block.values()], BLOCKS), Triples(BYTES, sampled=False)

@@ -5,6 +5,7 @@ from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -167,3 +168,14 @@ def test_the_bias_stream_stores_a_users_pairs_in_one_part(spark, odd_dir, out_di
     stored = snapshots.load(spark, f"{out_dir}/static/pairs").read("rows")
     users, parts = zip(*stored.select("user_id", parted.PART).distinct().collect())
     assert len(users) == len(set(users)) and len(set(parts)) > 1
+
+
+def test_lists_over_many_shelves_are_not_stored_on_the_way(spark, monkeypatch):
+    monkeypatch.setattr(exact, "MAX_SHELF_TRACKS", 10)
+    lists = exact.top_tracks(falling_model(spark), 12)
+    expected = {(str(u), at + 1, str(at), 20.0 - at): 1 for u in range(40) for at in range(12)}
+    assert rows_of(lists) == expected
+    stored = [pq.read_table(file) for file in lists.inputFiles()]
+    by_user = [table for table in stored if "user_id" in table.column_names]
+    tracks = {int(track) for table in by_user for track in table["track_id"].to_pylist()}
+    assert tracks == set(range(10, 20))

@@ -17,7 +17,7 @@ from spinrank.operators.pairs import pairs_by_user, pairs_of_users, to_pairs
 from spinrank.plans.sampling import cold_track_holdout
 from spinrank.plans.stored_models import factor_rerank_lists
 from spinrank.runtime import materialize
-from spinrank.search import exact, neighbours
+from spinrank.search import exact, neighbours, scoring
 from spinrank.sources import parted, snapshots
 from spinrank.streaming.jobs import stream_bias_tracks
 from tests.helpers import plan_of, record_calls, rows_of
@@ -179,3 +179,14 @@ def test_lists_over_many_shelves_are_not_stored_on_the_way(spark, monkeypatch):
     by_user = [table for table in stored if "user_id" in table.column_names]
     tracks = {int(track) for table in by_user for track in table["track_id"].to_pylist()}
     assert tracks == set(range(10, 20))
+
+
+def test_visitors_take_turns_at_one_copy_of_a_later_shelf(spark, plays, monkeypatch):
+    monkeypatch.setattr(exact, "MAX_SHELF_TRACKS", 10)
+    monkeypatch.setattr(exact, "task_slots", lambda _: 2)
+    monkeypatch.setattr(scoring, "MAX_TILE_USERS", 2)
+    truth = materialize(to_pairs(plays).where("user_id <> 'heavy'"))
+    passes = record_calls(monkeypatch, exact, "score_visits")
+    hits = exact.Holdout(truth).scorecard(falling_model(spark), 500).hits
+    assert hits.where("position = int(track_id) + 1").count() == truth.count()
+    assert [tiles for _, _, _, tiles, *_ in passes] == [20, 4]

@@ -9,7 +9,10 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from spinrank.functions import parcels
+from spinrank.functions.matrices import pack
 from spinrank.functions.selection import Ranking, rank_tile
+from spinrank.models import logistic
 from spinrank.models.factors import FactorModel
 from spinrank.operators import chart, pairs, sampling, skew
 from spinrank.operators.encoding import IdIndex
@@ -190,3 +193,29 @@ def test_visitors_take_turns_at_one_copy_of_a_later_shelf(spark, plays, monkeypa
     hits = exact.Holdout(truth).scorecard(falling_model(spark), 500).hits
     assert hits.where("position = int(track_id) + 1").count() == truth.count()
     assert [tiles for _, _, _, tiles, *_ in passes] == [20, 4]
+
+
+def test_gradients_equal_sums_cell_by_cell_and_take_little_memory():
+    chance, width = np.random.default_rng(0), 101
+    users = 2 * chance.integers(9000, size=40_000)
+    tracks = 2 * chance.geometric(0.002, size=len(users)) + 1
+    counts = chance.integers(3, size=len(users))
+    cells = pa.table({"tile": 0 * users, "user": users, "track": tracks, "plays": counts})
+    nodes, (users, tracks) = np.unique([users, tracks], return_inverse=True)
+    values = chance.normal(scale=0.1, size=(len(nodes), width)).astype(np.float32)
+    sent = {"tile": [0], "nodes": pack(nodes), "rows": pack(values), "role": [parcels.PER_NODE]}
+    packed, wire = parcels.pack_tile(cells), parcels.Wire(width, "float32")
+    tracemalloc.start()
+    sums = logistic._gradients(0.5, parcels.unpack_tile(pa.table(sent), packed, wire))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+
+    biases, vectors = values[:, -1].astype(float), values.astype(float)
+    vectors[:, -1] = 1
+    scores = (vectors[users] * vectors[tracks]).sum(axis=1) - 1 + biases[users] + biases[tracks]
+    errors = (1 + 0.5 * counts) * (1 / (1 + np.exp(-scores)) - (counts > 0))
+    expected = np.zeros_like(vectors)
+    for own, other in ((users, tracks), (tracks, users)):
+        np.add.at(expected, own, errors[:, None] * vectors[other])
+    np.testing.assert_allclose(sums.rows, expected, rtol=1e-6, atol=1e-12)
+    assert peak < 4 * values.nbytes

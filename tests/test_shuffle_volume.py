@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from spinrank.files import Location
 from spinrank.functions import parcels
 from spinrank.functions.matrices import pack
 from spinrank.functions.selection import Ranking, rank_tile
@@ -17,10 +18,11 @@ from spinrank.models.factors import FactorModel
 from spinrank.operators import chart, pairs, sampling, skew
 from spinrank.operators.encoding import IdIndex
 from spinrank.operators.pairs import pairs_by_user, pairs_of_users, to_pairs
+from spinrank.plans import stored_models
 from spinrank.plans.sampling import cold_track_holdout
 from spinrank.plans.stored_models import factor_rerank_lists
 from spinrank.runtime import materialize
-from spinrank.search import exact, neighbours, scoring
+from spinrank.search import approximate, exact, neighbours, scoring
 from spinrank.sources import parted, snapshots
 from spinrank.streaming.jobs import stream_bias_tracks
 from tests.helpers import plan_of, record_calls, rows_of
@@ -219,3 +221,21 @@ def test_gradients_equal_sums_cell_by_cell_and_take_little_memory():
         np.add.at(expected, own, errors[:, None] * vectors[other])
     np.testing.assert_allclose(sums.rows, expected, rtol=1e-6, atol=1e-12)
     assert peak < 4 * values.nbytes
+
+
+@pytest.fixture
+def long_lists(spark):
+    """Half a million entries that name 70,000 tracks, in one file."""
+    track = "left(md5(string(pmod(hash(id), 70000))), 18) AS track_id"
+    columns = "string(id DIV 500) AS user_id", "int(id % 500) AS rank", track, "0d AS score"
+    return spark.range(0, 500_000, 1, 1).selectExpr(*columns)
+
+
+def bytes_per_row(table) -> float:
+    sizes = (Location.of_uri(table.sparkSession, file).size() for file in table.inputFiles())
+    return sum(sizes) / table.count()
+
+
+def test_approximate_lists_store_each_track_id_once(spark, odd_dir, long_lists, monkeypatch):
+    monkeypatch.setattr(approximate, "search", lambda *_: long_lists)
+    assert bytes_per_row(stored_models.approx_recommend(spark, odd_dir)) < 5

@@ -239,3 +239,8 @@ def bytes_per_row(table) -> float:
 def test_approximate_lists_store_each_track_id_once(spark, odd_dir, long_lists, monkeypatch):
     monkeypatch.setattr(approximate, "search", lambda *_: long_lists)
     assert bytes_per_row(stored_models.approx_recommend(spark, odd_dir)) < 5
+
+
+def test_exact_lists_store_each_track_id_once(spark, odd_dir, long_lists, monkeypatch):
+    monkeypatch.setattr(stored_models, "top_tracks", lambda *_: long_lists)
+    assert bytes_per_row(stored_models.factor_recommend(spark, odd_dir)) < 5

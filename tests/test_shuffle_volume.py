@@ -244,3 +244,14 @@ def test_approximate_lists_store_each_track_id_once(spark, odd_dir, long_lists,
 def test_exact_lists_store_each_track_id_once(spark, odd_dir, long_lists, monkeypatch):
     monkeypatch.setattr(stored_models, "top_tracks", lambda *_: long_lists)
     assert bytes_per_row(stored_models.factor_recommend(spark, odd_dir)) < 5
+
+
+@pytest.mark.parametrize("shelf_tracks", [10, 20])
+def test_hits_are_labelled_where_the_lists_are_made(spark, plays, shelf_tracks, monkeypatch):
+    monkeypatch.setattr(exact, "MAX_SHELF_TRACKS", shelf_tracks)
+    truth = to_pairs(plays).select("user_id", "track_id")
+    lists, played = exact.top_tracks(falling_model(spark), 12, truth=truth), rows_of(truth)
+    entries = [(str(user), str(track)) for user in range(40) for track in range(12)]
+    expected = {(u, int(track) + 1, track, (u, track) in played): 1 for u, track in entries}
+    assert rows_of(lists.drop("score")) == expected
+    assert "Exchange" not in plan_of(lists).partition("FlatMapGroupsInArrow")[0]

@@ -1,6 +1,7 @@
 """Large inputs must be moved sparingly, and with the same results. All rows here are made up."""
 
 import tracemalloc
+from dataclasses import replace
 from itertools import groupby
 
 import numpy as np
@@ -13,8 +14,9 @@ from spinrank.files import Location
 from spinrank.functions import parcels
 from spinrank.functions.matrices import pack
 from spinrank.functions.selection import Ranking, rank_tile
-from spinrank.models import logistic
+from spinrank.models import als, als_blocks, logistic
 from spinrank.models.factors import FactorModel
+from spinrank.models.matrix import PlayMatrix
 from spinrank.operators import chart, pairs, sampling, skew
 from spinrank.operators.encoding import IdIndex
 from spinrank.operators.pairs import pairs_by_user, pairs_of_users, to_pairs
@@ -25,7 +27,7 @@ from spinrank.runtime import materialize
 from spinrank.search import approximate, exact, neighbours, scoring
 from spinrank.sources import parted, snapshots
 from spinrank.streaming.jobs import stream_bias_tracks
-from tests.helpers import plan_of, record_calls, rows_of
+from tests.helpers import Stopped, fail_on_call, plan_of, record_calls, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -255,3 +257,14 @@ def test_hits_are_labelled_where_the_lists_are_made(spark, plays, shelf_tracks,
     expected = {(u, int(track) + 1, track, (u, track) in played): 1 for u, track in entries}
     assert rows_of(lists.drop("score")) == expected
     assert "Exchange" not in plan_of(lists).partition("FlatMapGroupsInArrow")[0]
+
+
+def test_a_large_fold_in_is_cut_into_small_blocks(spark, plays, monkeypatch):
+    matrix = replace(PlayMatrix.of(to_pairs(plays)), size=100_000_000)
+    monkeypatch.setattr(PlayMatrix, "of", lambda _: matrix)
+    fail_on_call(monkeypatch, als_blocks, "_layout", 1)
+    layouts = record_calls(monkeypatch, als_blocks, "_layout")
+    with pytest.raises(Stopped):
+        als.fold_in(plays, falling_model(spark).tracks, als.AlsSettings(rank=1))
+    ((_, blocks, width),) = layouts
+    assert matrix.size * width / blocks <= 2_000_000

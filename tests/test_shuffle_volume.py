@@ -15,6 +15,7 @@ from spinrank.functions import parcels
 from spinrank.functions.matrices import pack
 from spinrank.functions.selection import Ranking, rank_tile
 from spinrank.models import als, als_blocks, logistic
+from spinrank.models.bias import BiasModel
 from spinrank.models.factors import FactorModel
 from spinrank.models.matrix import PlayMatrix
 from spinrank.operators import chart, pairs, sampling, skew
@@ -268,3 +269,9 @@ def test_a_large_fold_in_is_cut_into_small_blocks(spark, plays, monkeypatch):
         als.fold_in(plays, falling_model(spark).tracks, als.AlsSettings(rank=1))
     ((_, blocks, width),) = layouts
     assert matrix.size * width / blocks <= 2_000_000
+
+
+def test_a_saved_bias_model_takes_less_room_than_its_ids(spark, out_dir):
+    columns = "sha1(string(id)) AS user_id", "string(id % 9) AS track_id", "1 + id % 4 AS plays"
+    model = BiasModel.fit(spark.range(20_000).selectExpr(*columns)).save(out_dir)
+    assert bytes_per_row(model.users) < 30
